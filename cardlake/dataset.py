@@ -48,6 +48,10 @@ class Dataset(ABC):
     def stored(self, *feeds: Feed) -> Lake:
         """A lake from which these silver tables can be read."""
 
+    def gold(self) -> DataFrame:
+        """The gold table, without the run stamp."""
+        return gold.enrich(*map(self.silver, gold.INPUTS))
+
     def transactions(self, *columns: str) -> DataFrame:
         """The named columns of the silver transactions."""
         return self.silver(TRANSACTIONS).select(*columns)
@@ -88,6 +92,9 @@ class LoadedLake(Dataset):
     def silver(self, feed: Feed) -> DataFrame:
         return self.lake.silver(feed).read().selectExpr(*feed.columns)
 
+    def gold(self) -> DataFrame:
+        return self.lake.gold.read().selectExpr(*gold.COLUMNS)
+
     def stored(self, *feeds: Feed) -> Lake:
         return self.lake
 

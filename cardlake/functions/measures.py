@@ -28,26 +28,33 @@ def mean_to_cents(total: Column, count: Column) -> Column:
     return (cents.cast("decimal(19,0)") / 100).cast("decimal(19,2)")
 
 
-def fraud_measures() -> list[Column]:
-    """The volume and fraud figures of a group of transactions with `amount` and `is_fraud`."""
+def purchases_and_refunds() -> list[Column]:
+    """The sum of a group's positive amounts, and that of its negative ones as a positive value."""
+    amount = F.col("amount")
     return [
-        F.count("*").alias("transaction_count"),
-        money_sum(F.abs("amount")).alias("total_value"),
-        F.count("is_fraud").alias("labelled_count"),
-        F.count_if("is_fraud").alias("fraud_count"),
+        money_sum(amount, where=amount > 0).alias("purchase_value"),
+        money_sum(-amount, where=amount < 0).alias("refund_value"),
     ]
 
 
-def summed_fraud_measures() -> list[Column]:
-    """`fraud_measures` rolled up from finer groups; 0 where no group has any."""
+def _fraud_figures(count: Column, value: Column, labelled: Column, fraud: Column) -> list[Column]:
     return [
-        F.zeroifnull(F.sum("transaction_count")).alias("transaction_count"),
-        money_sum("total_value").alias("total_value"),
-        F.zeroifnull(F.sum("labelled_count")).alias("labelled_count"),
-        F.zeroifnull(F.sum("fraud_count")).alias("fraud_count"),
+        count.alias("transaction_count"),
+        value.alias("total_value"),
+        labelled.alias("labelled_count"),
+        fraud.alias("fraud_count"),
+        ratio(fraud, labelled).alias("fraud_rate"),
     ]
 
 
-def fraud_rate() -> Column:
-    """The share of fraud among the labelled transactions of a row of `fraud_measures`."""
-    return ratio("fraud_count", "labelled_count")
+def fraud_measures() -> list[Column]:
+    """Volume and fraud of a group with `amount` and `is_fraud`. The rate is among labelled rows only."""
+    return _fraud_figures(F.count("*"), money_sum(F.abs("amount")), F.count("is_fraud"), F.count_if("is_fraud"))
+
+
+def summed_fraud_measures() -> list[Column]:
+    """`fraud_measures` rolled up from finer groups. Counts and value are 0 where no group has any."""
+    count, labelled, fraud = (
+        F.zeroifnull(F.sum(name)) for name in ("transaction_count", "labelled_count", "fraud_count")
+    )
+    return _fraud_figures(count, money_sum("total_value"), labelled, fraud)

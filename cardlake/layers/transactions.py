@@ -39,6 +39,9 @@ SCHEMA = """
 """
 MONTH = ("transaction_year", "transaction_month")
 
+# A row is late if it is delivered more than this many days after the transaction.
+ON_TIME_DAYS = 3
+
 # Rejection reasons in the order in which they are tried, each with what breaks its rule.
 RULES = {
     "INVALID_TRANSACTION_ID": "transaction_id IS NULL",

@@ -80,17 +80,14 @@ class OwnFolder:
     """A new, uniquely named folder: the only kind that this library ever moves files in or removes."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self._spark = spark
         self.path = join(parent, uuid.uuid4().hex)
-        make_folder(spark, self.path)
+        self._system, self._folder = _resolve(spark, self.path)
+        self._system.mkdirs(self._folder)
 
     def move(self, source: str, target: str) -> None:
         """Rename something inside the folder; both paths are relative to it."""
-        system, old = _resolve(self._spark, join(self.path, source))
-        _, new = _resolve(self._spark, join(self.path, target))
-        if not system.rename(old, new):
+        if not self._system.rename(self._folder.suffix(f"/{source}"), self._folder.suffix(f"/{target}")):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
     def remove(self) -> None:
-        system, folder = _resolve(self._spark, self.path)
-        system.delete(folder, True)
+        self._system.delete(self._folder, True)

@@ -2,11 +2,14 @@
 
 import atexit
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_scratch: dict[str, files.OwnFolder] = {}
+_scratch_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single machine may do without the setting."""
@@ -36,8 +42,20 @@ def _single_machine_folder(master: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path in the shared folder. It lasts until `release_scratch` or the end of the process."""
+    shared = shared_folder(spark)
+    with _scratch_lock:
+        if shared not in _scratch:
+            _scratch[shared] = files.OwnFolder(spark, shared)
+        return files.join(_scratch[shared].path, f"{purpose}-{uuid.uuid4().hex}")
+
+
+@atexit.register
+def release_scratch() -> None:
+    """Remove the scratch folders that this process made. Query results that read them become invalid."""
+    with _scratch_lock, suppress(Py4JError, ConnectionError):
+        while _scratch:
+            _scratch.popitem()[1].remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
