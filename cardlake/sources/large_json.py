@@ -27,20 +27,22 @@ _CUT = "<cut>"
 
 
 def read_member_entries(
-    spark: SparkSession,
-    folder: str,
-    member: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    chunk_fragments: int = CHUNK_FRAGMENTS,
+    spark: SparkSession, folder: str, member: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """`key`, `value`, `file_name` and `delivery_date` of each entry, by the rules of `parse_member`."""
     entries = member_entries(read_documents(spark, folder, whole_file_bytes), member)
     if files.total_size(spark, folder) <= whole_file_bytes:
         return entries
-    fragments = spark.read.text(folder, lineSep=",").where(F.col("_metadata.file_size") > whole_file_bytes)
+    return entries.unionByName(read_split_entries(spark, folder, member, above_bytes=whole_file_bytes))
+
+
+def read_split_entries(
+    spark: SparkSession, folder: str, member: str, above_bytes: int = 0, chunk_fragments: int = CHUNK_FRAGMENTS
+) -> DataFrame:
+    """The entries of the files larger than `above_bytes`, read piece by piece."""
+    fragments = spark.read.text(folder, lineSep=",").where(F.col("_metadata.file_size") > above_bytes)
     chunks = materialise(_chunks(fragments, chunk_fragments))
-    pieces = materialise(_parsed_pieces(chunks, member))
-    return entries.unionByName(_entries_of_pieces(pieces, member))
+    return _entries_of_pieces(materialise(_parsed_pieces(chunks, member)), member)
 
 
 def _rejoined(order: str, text: str) -> Column:

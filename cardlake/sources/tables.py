@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cardlake.sources import files
 
@@ -22,13 +23,15 @@ _SETTLED = "settled"
 class Table:
     """A Parquet folder with a declared schema, so that it stays readable when it holds no rows.
 
-    Partition columns are integers. One job at a time may write a table.
+    Partition columns are integers. Files are ordered by `sort_by`, so that a filter on that column skips
+    most of their pages. One job at a time may write a table.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    sort_by: str | None = None
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -66,7 +69,14 @@ class Table:
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Gather rows into evenly sized files: small partitions get one, large ones are split."""
-        return rows.hint("rebalance", *self.partition_by)
+        balanced = rows.hint("rebalance", *self.partition_by)
+        return balanced.sortWithinPartitions(*self.partition_by, self.sort_by) if self.sort_by else balanced
+
+    def appender(self, stream: DataFrame) -> DataStreamWriter:
+        """A file sink into the table. Its log of finished files shows readers each row exactly once."""
+        self.prepare()
+        writer = stream.writeStream.format("parquet").options(path=self.path, compression="snappy")
+        return writer.partitionBy(*self.partition_by)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make `rows`, which may come from the table itself, the new content of `partitions`.
