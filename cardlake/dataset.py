@@ -105,6 +105,7 @@ class Snapshot(Dataset):
     _DOCUMENT_TABLES = {CATEGORIES.name: "mcc_files", LABELS.name: "label_files"}
     # Spark gives a scan task at least this much of a file, however much text it unpacks to.
     _SMALLEST_SPLIT = 4 * 1024 * 1024
+    _WORTH_A_TASK = 100 * 1024
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -147,7 +148,7 @@ class Snapshot(Dataset):
         def unpack(feed: Feed) -> bool:
             folder = files.join(root, "bronze", feed.name)
             if feed.csv_fields:
-                return write_csv(self.spark.read.parquet(self._path(feed.name)).drop("delivery_date"), folder)
+                return write_csv(self._read(feed.name).drop("delivery_date"), folder)
             write_documents(self._documents(self._DOCUMENT_TABLES[feed.name]), folder)
             return False
 
@@ -159,14 +160,20 @@ class Snapshot(Dataset):
 
     def _records(self, table: str, feed: Feed) -> DataFrame:
         texts = ", ".join(f"{name} string" for name in source_columns(feed.csv_fields))
-        return self.spark.read.schema(f"{texts}, delivery_date date").parquet(self._path(table))
+        return self._read(table, f"{texts}, delivery_date date")
 
     def _documents(self, table: str) -> DataFrame:
+        return self._read(table, "file_name string, delivery_date date, file_text string")
+
+    def _read(self, table: str, schema: str | None = None) -> DataFrame:
+        """Scan a table, spreading it out if it is worth several tasks but too small to be split among all cores."""
         path, cores = self._path(table), self.spark.sparkContext.defaultParallelism
-        documents = self.spark.read.schema("file_name string, delivery_date date, file_text string").parquet(path)
-        if files.total_size(self.spark, path) < cores * self._SMALLEST_SPLIT:
-            return documents.repartition(cores, "file_name")
-        return documents
+        rows = self.spark.read.load(path, "parquet", schema)
+        size = files.total_size(self.spark, path)
+        tasks = min(size // self._WORTH_A_TASK, cores)
+        if tasks > 1 and size < cores * self._SMALLEST_SPLIT / 2:
+            return rows.repartition(tasks, "_metadata.row_index")
+        return rows
 
 
 def open_dataset(spark: SparkSession, folder: str) -> Dataset:
