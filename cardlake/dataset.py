@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.lake import Lake, read_feed
 from cardlake.layers import gold, labels, transactions
-from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS, USERS, Feed
+from cardlake.layers.feeds import CARDS, CATEGORIES, FEEDS, LABELS, TRANSACTIONS, USERS, Feed
 from cardlake.layers.runs import Run
 from cardlake.operators.fields import source_columns
 from cardlake.operators.json_members import member_entries
 from cardlake.sources import files
 from cardlake.sources.csv_folders import write_csv
 from cardlake.sources.documents import read_documents, write_documents
+from cardlake.sources.tables import Table
 from cardlake.workspace import scratch_folder, side_by_side
 
+# The bronze sources that feed no silver table of their own.
+_CARD_UPDATES, _TRANSACTION_FILES = "card_updates", "transaction_files"
+
 
 class Dataset(ABC):
     """The bronze and silver rows of one issuer."""
@@ -44,13 +48,21 @@ class Dataset(ABC):
     def silver(self, feed: Feed) -> DataFrame:
         """A silver table, without the run stamp."""
 
+    @abstractmethod
+    def unloaded(self, *feeds: Feed) -> Lake:
+        """A scratch lake that has the CSV and JSON files of these feeds, and no table yet."""
+
     @abstractmethod
     def stored(self, *feeds: Feed) -> Lake:
         """A lake from which these silver tables can be read."""
 
+    @abstractmethod
+    def stored_gold(self) -> Table:
+        """The gold table as a folder, which can be registered."""
+
     def gold(self) -> DataFrame:
         """The gold table, without the run stamp."""
-        return gold.enrich(*map(self.silver, gold.INPUTS))
+        return gold.enrich(*map(self.silver, gold.INPUTS)).selectExpr(*gold.COLUMNS)
 
     def transactions(self, *columns: str) -> DataFrame:
         """The named columns of the silver transactions."""
@@ -58,9 +70,7 @@ class Dataset(ABC):
 
     def labelled(self, *columns: str) -> DataFrame:
         """`transaction_id`, the named columns and `is_fraud` of the silver transactions."""
-        # Labels grow with the transactions, so they are never broadcast.
-        labels_by_id = self.silver(LABELS).hint("merge")
-        return gold.with_labels(self.transactions("transaction_id", *columns), labels_by_id)
+        return gold.with_labels(self.transactions("transaction_id", *columns), self.silver(LABELS))
 
     def cards(self, *columns: str) -> DataFrame:
         """`card_id` and the named columns of the silver cards that have an id."""
@@ -81,13 +91,13 @@ class LoadedLake(Dataset):
         return self.lake.raw(feed)
 
     def raw_card_updates(self) -> DataFrame:
-        return read_feed(self.lake.spark, CARDS, self.lake.folder("bronze", "card_updates"))
+        return read_feed(self.lake.spark, CARDS, self.lake.bronze(_CARD_UPDATES))
 
     def label_files(self) -> DataFrame:
-        return read_documents(self.lake.spark, self.lake.folder("bronze", LABELS.name))
+        return read_documents(self.lake.spark, self.lake.bronze(LABELS.name))
 
     def transaction_files(self) -> DataFrame:
-        return read_documents(self.lake.spark, self.lake.folder("bronze", "transaction_files"))
+        return read_documents(self.lake.spark, self.lake.bronze(_TRANSACTION_FILES))
 
     def silver(self, feed: Feed) -> DataFrame:
         return self.lake.silver(feed).read().selectExpr(*feed.columns)
@@ -95,14 +105,20 @@ class LoadedLake(Dataset):
     def gold(self) -> DataFrame:
         return self.lake.gold.read().selectExpr(*gold.COLUMNS)
 
+    def unloaded(self, *feeds: Feed) -> Lake:
+        return Lake.scratch(self.lake.spark, bronze_root=self.lake.folder("bronze"))
+
     def stored(self, *feeds: Feed) -> Lake:
         return self.lake
 
+    def stored_gold(self) -> Table:
+        return self.lake.gold
+
 
 class Snapshot(Dataset):
     """A folder with one `bronze_<name>.parquet` per source: CSV records as text, other files whole."""
 
-    _DOCUMENT_TABLES = {CATEGORIES.name: "mcc_files", LABELS.name: "label_files"}
+    _FILE_TABLES = {CATEGORIES.name: "mcc_files", LABELS.name: "label_files", _TRANSACTION_FILES: _TRANSACTION_FILES}
     # Spark gives a scan task at least this much of a file, however much text it unpacks to.
     _SMALLEST_SPLIT = 4 * 1024 * 1024
     _WORTH_A_TASK = 100 * 1024
@@ -114,20 +130,22 @@ class Snapshot(Dataset):
     def raw(self, feed: Feed) -> DataFrame:
         if feed.csv_fields:
             return self._records(feed.name, feed)
-        documents = self._documents(self._DOCUMENT_TABLES[feed.name])
+        documents = self._documents(feed.name)
         return member_entries(documents, labels.MEMBER) if feed is LABELS else documents
 
     def raw_card_updates(self) -> DataFrame:
-        return self._records("card_updates", CARDS)
+        return self._records(_CARD_UPDATES, CARDS)
 
     def label_files(self) -> DataFrame:
-        return self._documents("label_files")
+        return self._documents(LABELS.name)
 
     def transaction_files(self) -> DataFrame:
-        return self._documents("transaction_files")
+        return self._documents(_TRANSACTION_FILES)
 
     def silver(self, feed: Feed) -> DataFrame:
-        return feed.silver(self.raw(feed))
+        rows = feed.silver(self.raw(feed))
+        # Spark sizes the labels by their compressed documents, far too low to justify a broadcast.
+        return rows.hint("merge") if feed is LABELS else rows
 
     def transactions(self, *columns: str) -> DataFrame:
         return transactions.silver_columns(self.raw(TRANSACTIONS), columns)
@@ -141,33 +159,39 @@ class Snapshot(Dataset):
         side_by_side(self.spark, *[partial(store, feed) for feed in feeds])
         return lake
 
-    def restore(self, *feeds: Feed, root: str | None = None) -> Lake:
-        """Unpack feeds, value for value, into the CSV and JSON bronze folders of a new lake."""
-        root = root or scratch_folder(self.spark, "lake")
+    def stored_gold(self) -> Table:
+        table = Lake.scratch(self.spark).gold
+        table.overwrite(Run().stamp(self.gold()))
+        return table
 
-        def unpack(feed: Feed) -> bool:
-            folder = files.join(root, "bronze", feed.name)
-            if feed.csv_fields:
-                return write_csv(self._read(feed.name).drop("delivery_date"), folder)
-            write_documents(self._documents(self._DOCUMENT_TABLES[feed.name]), folder)
-            return False
+    def unloaded(self, *feeds: Feed) -> Lake:
+        lake = Lake.scratch(self.spark)
+        side_by_side(self.spark, *[partial(self._unpack, feed.name, lake) for feed in feeds])
+        return lake
 
-        line_breaks = side_by_side(self.spark, *[partial(unpack, feed) for feed in feeds])
-        return Lake(self.spark, root, multiline=any(line_breaks))
+    def unpack(self, lake: Lake) -> None:
+        """Write all sources, value for value, to the bronze folders of a new lake, one subfolder per delivery."""
+        sources = [*[feed.name for feed in FEEDS], _CARD_UPDATES, _TRANSACTION_FILES]
+        side_by_side(self.spark, *[partial(self._unpack, source, lake, by_delivery=True) for source in sources])
 
-    def _path(self, table: str) -> str:
-        return files.join(self.folder, f"bronze_{table}.parquet")
+    def _unpack(self, source: str, lake: Lake, by_delivery: bool = False) -> None:
+        rows = self._read(self._FILE_TABLES.get(source, source))
+        write = write_documents if source in self._FILE_TABLES else write_csv
+        if by_delivery and "delivery_date" in rows.columns:
+            write(rows.hint("rebalance", "delivery_date"), lake.bronze(source), ["delivery_date"])
+        else:
+            write(rows.drop("delivery_date"), lake.bronze(source))
 
     def _records(self, table: str, feed: Feed) -> DataFrame:
         texts = ", ".join(f"{name} string" for name in source_columns(feed.csv_fields))
         return self._read(table, f"{texts}, delivery_date date")
 
-    def _documents(self, table: str) -> DataFrame:
-        return self._read(table, "file_name string, delivery_date date, file_text string")
+    def _documents(self, source: str) -> DataFrame:
+        return self._read(self._FILE_TABLES[source], "file_name string, delivery_date date, file_text string")
 
     def _read(self, table: str, schema: str | None = None) -> DataFrame:
         """Scan a table, spreading it out if it is worth several tasks but too small to be split among all cores."""
-        path, cores = self._path(table), self.spark.sparkContext.defaultParallelism
+        path, cores = files.join(self.folder, f"bronze_{table}.parquet"), self.spark.sparkContext.defaultParallelism
         rows = self.spark.read.load(path, "parquet", schema)
         size = files.total_size(self.spark, path)
         tasks = min(size // self._WORTH_A_TASK, cores)

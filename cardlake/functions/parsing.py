@@ -45,7 +45,7 @@ def read_real(text: Column) -> Column:
 
 def read_money(text: Column) -> Column:
     """An amount such as `$-1,234.50`, rounded to cents with halves away from zero."""
-    number = F.translate(text, "$,", "")
+    number = F.replace(F.replace(text, F.lit("$")), F.lit(","))
     return F.when(number.rlike(_REAL), number.try_cast(MONEY))
 
 

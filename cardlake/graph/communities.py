@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.measures import ratio
-from cardlake.graph.links import stored_links
+from cardlake.graph.links import SIDES, stored_links
 from cardlake.operators.joins import lookup
 from cardlake.workspace import materialise
 
@@ -22,11 +22,6 @@ def find_communities(links: DataFrame, tolerance: float = 0.01, max_sweeps: int
     """
     [(total,)] = links.agg(F.sum("weight")).collect()
     total = total or 1
-    for side in ("card", "merchant"):
-        strengths = links.groupBy(f"{side}_id").agg(F.sum("weight").alias(f"{side}_strength"))
-        links = lookup(links, strengths, [f"{side}_id"], "inner")
-    links = materialise(links)
-
     start = links.selectExpr("merchant_id AS node_id", "merchant_strength AS strength", "merchant_id AS community_id")
     grouping, best, best_modularity = start.distinct(), None, -1.0
     for _ in range(max_sweeps):
@@ -110,7 +105,7 @@ def compare_communities(links: DataFrame, members: DataFrame) -> DataFrame:
         )
     )
     sizes = members.groupBy("community_id").agg(
-        *[F.count_if(F.col("node_type") == side).alias(f"{side}_count") for side in ("card", "merchant")]
+        *[F.count_if(F.col("node_type") == side).alias(f"{side}_count") for side in SIDES]
     )
     return (
         sizes.join(activity, "community_id", "left")

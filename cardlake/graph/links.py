@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
+from cardlake.operators.joins import lookup
 from cardlake.workspace import materialise
 
+SIDES = ("card", "merchant")
+
 
 def card_merchant_links(transactions: DataFrame) -> DataFrame:
-    """Each pair's `weight` in transactions, and how many of those are labelled and are fraud."""
-    return (
+    """Each pair's `weight` in transactions, and how many of those are labelled and are fraud.
+
+    Each side's `_strength` and `_frauds` are the totals over all its links. The result is stored,
+    for algorithms that read it many times.
+    """
+    links = pairs = materialise(
         transactions.where("merchant_id IS NOT NULL")
         .groupBy("card_id", "merchant_id")
         .agg(
@@ -18,8 +25,12 @@ def card_merchant_links(transactions: DataFrame) -> DataFrame:
             F.count_if("is_fraud").alias("fraud_count"),
         )
     )
+    for side in SIDES:
+        totals = [F.sum("weight").alias(f"{side}_strength"), F.sum("fraud_count").alias(f"{side}_frauds")]
+        links = lookup(links, pairs.groupBy(f"{side}_id").agg(*totals), [f"{side}_id"])
+    return materialise(links)
 
 
 def stored_links(spark: SparkSession, folder: str) -> DataFrame:
-    """The links of a dataset, computed once for an algorithm that reads them many times."""
-    return materialise(card_merchant_links(open_dataset(spark, folder).labelled("card_id", "merchant_id")))
+    """The links of a dataset."""
+    return card_merchant_links(open_dataset(spark, folder).labelled("card_id", "merchant_id"))

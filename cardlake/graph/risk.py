@@ -5,46 +5,40 @@ from pyspark.sql import functions as F
 
 from cardlake.graph.links import stored_links
 from cardlake.operators.joins import lookup
-from cardlake.workspace import materialise, side_by_side
+from cardlake.workspace import materialise
 
-_SIDES = ("card", "merchant")
+# A node's scores after two consecutive iterations.
+_SCORES = ("earlier", "later")
 
 
-def propagate_risk(links: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def propagate_risk(links: DataFrame, round_trips: int = 5, damping: float = 0.85) -> DataFrame:
     """Each node's score after risk has spread from the defrauded cards, which start with equal parts of 1.
 
     In an iteration every node hands its score to its neighbours by link weight, and then has `damping`
-    times what it received plus the rest times its start. Unrolled, that is a weighted sum of the
-    positions of a random walk from the defrauded cards. The walk is always on one side of the network,
-    so each step follows the links in one direction only, at half the cost of updating all nodes.
+    times what it received plus the rest times its start. A round trip is two iterations.
+
+    A side's scores depend only on the other side's previous ones. Carrying two consecutive iterations
+    together, each step therefore follows the links in one direction only. The steps form one query,
+    in which Spark shuffles the links once per direction and reuses them.
     """
-    spark = links.sparkSession
-    cards, merchants = side_by_side(spark, lambda: _nodes(links, "card"), lambda: _nodes(links, "merchant"))
-    nodes = dict(zip(_SIDES, (cards, merchants)))
-    sources = cards.where("fraud_count > 0")
-    walk = sources.select("node_id", F.lit(1 / max(sources.count(), 1)).alias("mass"))
-    scores = cards.union(merchants).select("node_type", "node_id", F.lit(0.0).alias("risk_score"))
-    for step in range(iterations + 1):
-        here, there = _SIDES[step % 2], _SIDES[1 - step % 2]
-        is_last = step == iterations
-        part = damping**step * (1 if is_last else 1 - damping)
-        scores = scores.union(walk.select(F.lit(here), "node_id", F.col("mass") * part))
-        if not is_last:
-            walk = materialise(_step(links, walk.join(nodes[here], "node_id"), here, there))
-    return scores.groupBy("node_type", "node_id").agg(F.sum("risk_score").alias("risk_score"))
-
-
-def _nodes(links: DataFrame, side: str) -> DataFrame:
-    per_node = links.groupBy(F.lit(side).alias("node_type"), F.col(f"{side}_id").alias("node_id"))
-    return materialise(per_node.agg(F.sum("weight").alias("strength"), F.sum("fraud_count").alias("fraud_count")))
-
-
-def _step(links: DataFrame, walk: DataFrame, here: str, there: str) -> DataFrame:
-    outgoing = walk.selectExpr(f"node_id AS {here}_id", "mass / strength AS per_transaction")
+    links = links.withColumn("start", F.expr("double(card_frauds > 0)"))
+    cards = links.selectExpr("card_id", "start AS earlier", f"{1 - damping}D * start AS later").distinct()
+
+    def spread(scores: DataFrame, here: str, there: str) -> DataFrame:
+        restart = (1 - damping) * F.max("start") if there == "card" else F.lit(0.0)
+        received = {name: F.expr(f"sum({name} * weight / {here}_strength)") for name in _SCORES}
+        arriving = lookup(links, scores, [f"{here}_id"], "inner").groupBy(f"{there}_id")
+        return arriving.agg(*[(restart + damping * received[name]).alias(name) for name in _SCORES])
+
+    merchants = spread(cards, "card", "merchant")
+    for _ in range(round_trips - 1):
+        merchants = spread(spread(merchants, "merchant", "card"), "card", "merchant")
+    merchants = materialise(merchants)
+    sources = max(cards.where("earlier > 0").count(), 1)
     return (
-        lookup(links, outgoing, [f"{here}_id"], "inner")
-        .groupBy(F.col(f"{there}_id").alias("node_id"))
-        .agg(F.expr("sum(weight * per_transaction) AS mass"))
+        spread(merchants, "merchant", "card")
+        .selectExpr("'card' AS node_type", "card_id AS node_id", f"earlier / {sources} AS risk_score")
+        .union(merchants.selectExpr("'merchant'", "merchant_id", f"later / {sources}"))
     )
 
 

@@ -28,15 +28,14 @@ _VERSION = column_names(_VERSION_SCHEMA)
 
 @dataclass(frozen=True)
 class IncrementalCardReport:
-    """A ledger of the versions that started (+1) and stopped (-1) counting, and the totals per period."""
+    """A log of the least version of each id in each period's deliveries, and the totals per period."""
 
     spark: SparkSession
     folder: str
 
     @property
-    def _ledger(self) -> BatchLog:
-        schema = f"transaction_id bigint, {_VERSION_SCHEMA}, sign int"
-        return BatchLog(self.spark, files.join(self.folder, "ledger"), schema)
+    def _versions(self) -> BatchLog:
+        return BatchLog(self.spark, files.join(self.folder, "versions"), f"transaction_id bigint, {_VERSION_SCHEMA}")
 
     @property
     def _totals(self) -> BatchLog:
@@ -45,7 +44,8 @@ class IncrementalCardReport:
     def apply(self, period_start: date, raw: DataFrame, labels: DataFrame, cards: DataFrame) -> None:
         """Add the raw rows delivered in a period. Periods come oldest first; repeating one changes nothing."""
         batch = int(period_start.strftime("%Y%m%d"))
-        postings = self._ledger.write(batch, _postings(raw, self._ledger.read(before=batch)))
+        offered = self._versions.write(batch, transactions.silver_columns(raw, ["transaction_id", *_VERSION]))
+        postings = _postings(offered, self._versions.read(before=batch))
         changes = contributions(with_labels(postings, labels), F.col("sign"))
         totals = add_to_totals(self._totals.previous(batch).drop("period_start"), changes, cards)
         self._totals.write(batch, totals.withColumn("period_start", F.lit(period_start)))
@@ -55,12 +55,10 @@ class IncrementalCardReport:
         return report_of(self._totals.read(), "period_start", *GROUP)
 
 
-def _postings(raw: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The batch's rows that become their id's survivor, and the reversal of those that they displace."""
+def _postings(offered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """With `sign` 1 the offered rows that become their id's survivor, with -1 those that they displace."""
     version = f"struct({', '.join(_VERSION)})"
-    offered = transactions.silver_columns(raw, ["transaction_id", *_VERSION])
-    # Each survivor is less than the one before, so the least version ever posted is the current one.
-    current = keep_least(ledger.drop("sign"), ["transaction_id"])
+    current = keep_least(earlier.join(offered, "transaction_id", "left_semi"), ["transaction_id"])
     return (
         offered.selectExpr("transaction_id", f"{version} AS new")
         .join(current.selectExpr("transaction_id", f"{version} AS old"), "transaction_id", "left")

@@ -13,7 +13,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 def file_layout(table: Table) -> dict[Partition, tuple[int, int]]:
     """The number of data files and their bytes in each partition, from the listing alone."""
-    if not table.partitions():
+    if not table.has_files():
         return {}
     listing = table.spark.read.format("binaryFile").load(table.path)
     sizes = listing.groupBy(*table.partition_by).agg(F.count("*"), F.sum("length"))
@@ -40,5 +40,5 @@ def compact(table: Table, key: str, target_bytes: int = TARGET_FILE_BYTES) -> se
         placed = lookup(rows, small_frame(table.spark, plan, schema), table.partition_by, "inner")
         file_number = F.col("_first_file") + F.pmod(F.hash(key), F.col("_files"))
         arranged = placed.repartitionById(total, file_number).sortWithinPartitions(*table.partition_by, key)
-        table.replace_partitions(arranged.select(*rows.columns), fragmented)
+        table.add(arranged.select(*rows.columns), replacing=fragmented)
     return fragmented

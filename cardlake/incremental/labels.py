@@ -44,7 +44,8 @@ def update_flags(gold_table: Table, labels: DataFrame) -> DataFrame:
         .withColumn("is_fraud", F.expr("if(changed, new_is_fraud, is_fraud)"))
         .drop("new_is_fraud", "changed")
     )
-    gold_table.replace_partitions(gold_table.arranged(rows), affected)
+    if affected:
+        gold_table.add(gold_table.arranged(rows), replacing=affected)
     return changes
 
 

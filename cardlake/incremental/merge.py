@@ -1,4 +1,4 @@
-"""Merge a batch into a stored table, rewriting only the partitions in which something changes."""
+"""Merge a batch into a stored table: new keys are appended, and only partitions that lose a row are rewritten."""
 
 from collections.abc import Sequence
 
@@ -10,44 +10,54 @@ from cardlake.sources.tables import Table
 from cardlake.workspace import materialise
 
 
-def merge(table: Table, batch: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+def merge(table: Table, batch: DataFrame, keys: list[str], precedence: Sequence[str]) -> DataFrame:
     """Make the table hold, for each key, the least of its stored row and the batch's rows.
 
     Rows are compared by the SQL expressions in `precedence`, nulls first; on a tie the stored row
     stays. So the order and grouping of batches do not matter, and a repeated batch touches no file.
 
-    Returns one row per inserted or replaced key with its partition columns, `replaced`, and the
-    partition that the replaced row was in as `old_<column>`.
+    Returns the keys whose stored row was replaced, with the new row's partition columns and the old
+    row's as `old_<column>`.
     """
     table.prepare()
-    candidates = keep_least(batch, keys, [F.expr(part) for part in precedence]).persist()
-    try:
-        stored = table.read()
-        changes = materialise(_changes(table, stored, candidates, keys, precedence))
-        vacated = changes.where("replaced").selectExpr(*[f"old_{name} AS {name}" for name in table.partition_by])
-        affected = table.partitions_of(changes.select(*table.partition_by).union(vacated))
-        kept = stored.where(table.within(affected)).join(changes.where("replaced"), list(keys), "left_anti")
-        rows = kept.unionByName(candidates.join(changes, list(keys), "left_semi"))
-        table.replace_partitions(table.arranged(rows), affected)
-    finally:
-        candidates.unpersist()
-    return changes
-
-
-def _changes(
-    table: Table, stored: DataFrame, candidates: DataFrame, keys: Sequence[str], precedence: Sequence[str]
-) -> DataFrame:
-    if table.partitions():
+    offered = keep_least(batch, keys, [F.expr(part) for part in precedence])
+    if table.has_files():
+        try:
+            clashes = _merge_with_stored(table, offered.persist(), keys, precedence)
+        finally:
+            offered.unpersist()
+    else:
+        clashes = _clashes(table, table.read(), offered, keys, precedence).limit(0)
+        table.add(table.arranged(offered))
+    return clashes.where("wins").drop("wins")
+
+
+def _merge_with_stored(table: Table, offered: DataFrame, keys: list[str], precedence: Sequence[str]) -> DataFrame:
+    # Counting fills the cache, whose true size then decides whether the batch can be broadcast.
+    stored, offered_count = table.read(), offered.count()
+    if table.partition_by:
         # A key may be stored in any partition. Finding it takes the key columns only; whole rows are
         # then read just where it was found.
-        holding = table.partitions_of(stored.join(candidates, list(keys), "left_semi"))
-        stored = stored.where(table.within(holding))
+        stored = stored.where(table.within(table.partitions_of(stored.join(offered, keys, "left_semi"))))
+    clashes = materialise(_clashes(table, stored, offered, keys, precedence))
+    outcomes = clashes.groupBy("wins", *[f"old_{name}" for name in table.partition_by]).count().collect()
+    if offered_count > sum(count for wins, *_, count in outcomes if not wins):
+        rewritten = {tuple(partition) for wins, *partition, _ in outcomes if wins}
+        kept = stored.where(table.within(rewritten)).join(clashes.where("wins"), keys, "left_anti")
+        accepted = offered.join(clashes.where("NOT wins"), keys, "left_anti")
+        table.add(table.arranged(kept.unionByName(accepted)), replacing=rewritten)
+    return clashes
+
+
+def _clashes(
+    table: Table, stored: DataFrame, offered: DataFrame, keys: list[str], precedence: Sequence[str]
+) -> DataFrame:
+    """The keys found on both sides, each with both partitions and whether the offered row `wins`."""
     standing = f"struct({', '.join(precedence)})"
     rivals = stored.selectExpr(*keys, f"{standing} AS rival", *[f"{name} AS old_{name}" for name in table.partition_by])
     return (
-        candidates.selectExpr(*keys, f"{standing} AS standing", *table.partition_by)
-        .join(rivals, list(keys), "left")
-        .where("rival IS NULL OR standing < rival")
-        .withColumn("replaced", F.col("rival").isNotNull())
+        offered.selectExpr(*keys, f"{standing} AS standing", *table.partition_by)
+        .join(rivals, keys)
+        .withColumn("wins", F.expr("standing < rival"))
         .drop("standing", "rival")
     )

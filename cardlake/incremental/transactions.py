@@ -37,38 +37,39 @@ def apply_delivery(
 ) -> DataFrame:
     """Merge the valid rows of a raw batch, and quarantine the others under the batch's number.
 
-    Applying the batch again leaves the same rows. Returns the changes, as `merge` does.
+    Applying the batch again leaves the same rows. Returns the replaced ids, as `merge` does.
     """
     run = Run()
-    keep = ["delivery_date"] if "delivery_date" in column_names(table.schema) else []
-    cleaned = run.stamp(transactions.derive(transactions.clean(raw, keep)))
-    rejected = cleaned.where(TRANSACTIONS.rejected).selectExpr(*column_names(quarantine.schema))
-    changes, _ = side_by_side(
+    cleaned = transactions.clean(raw, ["delivery_date"] if "delivery_date" in column_names(table.schema) else [])
+    valid = run.stamp(transactions.derive(TRANSACTIONS.accepted(cleaned)))
+    replaced, _ = side_by_side(
         table.spark,
-        lambda: merge(table, TRANSACTIONS.accepted(cleaned), [TRANSACTIONS.key], precedence),
-        lambda: quarantine.write(batch, rejected),
+        lambda: merge(table, valid, [TRANSACTIONS.key], precedence),
+        lambda: quarantine.write(batch, run.stamp(TRANSACTIONS.quarantined(cleaned.drop("delivery_date")))),
     )
-    return changes
+    return replaced
 
 
 def backfill(table: Table, quarantine: BatchLog, raw: DataFrame, batch: int) -> DataFrame:
     """Add new and late rows to silver, and report for every month what that changed."""
     table.prepare()
-    before = materialise(table.read().groupBy(*MONTH).agg(F.count("*").alias("rows_before")))
-    changes = apply_delivery(table, quarantine, raw, batch)
-    stayed = " AND ".join(f"{name} <=> old_{name}" for name in MONTH)
-    parts = [
-        table.read().selectExpr(*MONTH, "1 AS rows_after", "amount"),
-        changes.selectExpr(*MONTH, f"int(NOT ({stayed})) AS added_ids", f"int({stayed}) AS changed_ids"),
-        changes.where(f"replaced AND NOT ({stayed})").selectExpr(
-            *[f"old_{name} AS {name}" for name in MONTH], "1 AS removed_ids"
-        ),
-    ]
-    for part in parts:
-        before = before.unionByName(part, allowMissingColumns=True)
-    counts = ("rows_before", "rows_after", "added_ids", "removed_ids", "changed_ids")
-    return before.groupBy(*MONTH).agg(
-        *[F.zeroifnull(F.sum(name)).alias(name) for name in counts], money_sum("amount").alias("net_amount_after")
+    figures = materialise(table.read().groupBy(*MONTH).agg(F.count("*").alias("before")))
+    replaced = apply_delivery(table, quarantine, raw, batch)
+    stayed = " AND ".join(f"{name} = old_{name}" for name in MONTH)
+    old_month = [f"old_{name} AS {name}" for name in MONTH]
+    for part in (
+        table.read().selectExpr(*MONTH, "1 AS after", "amount"),
+        replaced.selectExpr(f"int({stayed}) AS changed", f"int(NOT ({stayed})) AS removed", *old_month),
+    ):
+        figures = figures.unionByName(part, allowMissingColumns=True)
+    before, after, removed, changed = (F.zeroifnull(F.sum(name)) for name in ("before", "after", "removed", "changed"))
+    return figures.groupBy(*MONTH).agg(
+        before.alias("rows_before"),
+        after.alias("rows_after"),
+        (after - before + removed).alias("added_ids"),
+        removed.alias("removed_ids"),
+        changed.alias("changed_ids"),
+        money_sum("amount").alias("net_amount_after"),
     )
 
 

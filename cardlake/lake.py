@@ -12,7 +12,7 @@ from cardlake.layers.transactions import MONTH
 from cardlake.operators.fields import source_columns
 from cardlake.sources import files
 from cardlake.sources.catalog import Catalog
-from cardlake.sources.csv_folders import read_csv
+from cardlake.sources.csv_folders import read_csv, stream_csv
 from cardlake.sources.documents import read_documents, with_delivery_date
 from cardlake.sources.large_json import read_member_entries
 from cardlake.sources.tables import Table
@@ -21,10 +21,10 @@ from cardlake.workspace import scratch_folder
 QUARANTINE_SCHEMA = f"{TRANSACTIONS.schema}, rejection_reason string, {STAMP_SCHEMA}"
 
 
-def read_feed(spark: SparkSession, feed: Feed, folder: str, multiline: bool = False) -> DataFrame:
+def read_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """The raw rows of a feed's bronze folder, each with its `delivery_date`."""
     if feed.csv_fields:
-        return with_delivery_date(read_csv(spark, folder, source_columns(feed.csv_fields), multiline))
+        return with_delivery_date(read_csv(spark, folder, source_columns(feed.csv_fields)))
     if feed is LABELS:
         return read_member_entries(spark, folder, labels.MEMBER)
     return read_documents(spark, folder)
@@ -42,17 +42,17 @@ def quarantine_table(spark: SparkSession, folder: str) -> Table:
 class Lake:
     """A root with `bronze`, `silver`, `quarantine`, `gold` and `audit` folders, one subfolder per table.
 
-    `multiline` says that the bronze CSV files have line breaks inside quoted values.
+    With `bronze_root`, the raw files are taken from there instead.
     """
 
     spark: SparkSession
     root: str
-    multiline: bool = False
+    bronze_root: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, bronze_root: str | None = None) -> "Lake":
         """A new, empty lake in the shared folder."""
-        return cls(spark, scratch_folder(spark, "lake"))
+        return cls(spark, scratch_folder(spark, "lake"), bronze_root)
 
     def folder(self, *parts: str) -> str:
         return files.join(self.root, *parts)
@@ -61,8 +61,15 @@ class Lake:
         """The database for the lake's tables. Without a name it is a new one, which nobody else uses."""
         return Catalog(self.spark, database or f"cardlake_{uuid.uuid4().hex}", self.folder("catalog"))
 
+    def bronze(self, source: str) -> str:
+        return files.join(self.bronze_root or self.folder("bronze"), source)
+
     def raw(self, feed: Feed) -> DataFrame:
-        return read_feed(self.spark, feed, self.folder("bronze", feed.name), self.multiline)
+        return read_feed(self.spark, feed, self.bronze(feed.name))
+
+    def raw_stream(self, feed: Feed) -> DataFrame:
+        """The raw rows of a CSV feed as its files land."""
+        return with_delivery_date(stream_csv(self.spark, self.bronze(feed.name), source_columns(feed.csv_fields)))
 
     def silver(self, feed: Feed) -> Table:
         return silver_table(self.spark, feed, self.folder("silver", feed.name))

@@ -25,6 +25,7 @@ class Feed:
     schema: str
     clean: Callable[..., DataFrame]
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    least_per_key: Callable[[DataFrame, list[str]], DataFrame] = keep_least
     rejected: str = "false"
     csv_fields: tuple[Field, ...] = ()
     partition_by: tuple[str, ...] = ()
@@ -37,9 +38,13 @@ class Feed:
         """The cleaned rows that may enter silver, repeated keys included."""
         return cleaned.where(f"NOT ({self.rejected})").drop("rejection_reason")
 
+    def quarantined(self, cleaned: DataFrame) -> DataFrame:
+        """The rejected rows. Every input split has a few, so they are gathered into files of a useful size."""
+        return self.derive(cleaned.where(self.rejected)).hint("rebalance")
+
     def survivors(self, cleaned: DataFrame) -> DataFrame:
         """The silver rows. Of several accepted rows with one key, the least survives whole."""
-        return self.derive(keep_least(self.accepted(cleaned), [self.key]))
+        return self.derive(self.least_per_key(self.accepted(cleaned), [self.key]))
 
     def silver(self, raw: DataFrame) -> DataFrame:
         return self.survivors(self.clean(raw))
@@ -58,7 +63,14 @@ TRANSACTIONS = Feed(
 CARDS = Feed("cards", "card_id", cards.SCHEMA, cards.clean, csv_fields=cards.FIELDS)
 USERS = Feed("users", "client_id", users.SCHEMA, users.clean, users.derive, csv_fields=users.FIELDS)
 CATEGORIES = Feed("mcc", "mcc", categories.SCHEMA, categories.clean)
-LABELS = Feed("fraud_labels", "transaction_id", labels.SCHEMA, labels.clean, rejected="transaction_id IS NULL")
+LABELS = Feed(
+    "fraud_labels",
+    "transaction_id",
+    labels.SCHEMA,
+    labels.clean,
+    least_per_key=labels.least_flag,
+    rejected="transaction_id IS NULL",
+)
 
 CSV_FEEDS = (TRANSACTIONS, CARDS, USERS)
 FEEDS = (*CSV_FEEDS, CATEGORIES, LABELS)

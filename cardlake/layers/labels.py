@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardlake.functions.parsing import read_flag, read_id
 from cardlake.operators.fields import Field, read_fields
@@ -14,7 +15,21 @@ FIELDS = (Field("transaction_id", "key", read_id), Field("is_fraud", "value", re
 
 SCHEMA = "transaction_id bigint, is_fraud boolean"
 
+_LEAST_FLAG = "min_by(is_fraud, coalesce(int(is_fraud), -1)) AS is_fraud"
+
 
 def clean(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the `key` and `value` of every entry."""
     return read_fields(entries, FIELDS, keep)
+
+
+def least_flag(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One flag per key: null before false before true. As a hash aggregate, this needs no sort."""
+    return labels.groupBy(*keys).agg(F.expr(_LEAST_FLAG))
+
+
+def dated(entries: DataFrame) -> DataFrame:
+    """The silver labels with their `label_date`, the day on which the id's first entry was delivered."""
+    per_id = clean(entries, ["delivery_date"]).where("transaction_id IS NOT NULL").groupBy("transaction_id")
+    # Labels grow with the transactions, so they are never broadcast.
+    return per_id.agg(F.expr(_LEAST_FLAG), F.min("delivery_date").alias("label_date")).hint("merge")

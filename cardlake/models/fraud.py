@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
 from cardlake.detection.velocity import with_velocity
+from cardlake.functions.dates import month_start
 from cardlake.functions.measures import ratio
 from cardlake.incremental.batches import DEFAULT_CUTOFF
 from cardlake.layers.feeds import CARDS, USERS
 from cardlake.models.features import FEATURES, TRANSACTION_COLUMNS, with_context
 from cardlake.models.scorecard import Scorecard, train_scorecard
 from cardlake.operators.ranking import share_of, with_rank
+from cardlake.operators.sequences import with_running_total
 from cardlake.workspace import materialise, scratch_folder
 
 REVIEW_PERCENTS = (1, 2, 5, 10, 20, 50, 100)
@@ -65,6 +67,34 @@ def explain_top_scores(model: Scorecard, scored: DataFrame, percent: int = 1, re
     )
 
 
+def monthly_performance(scored: DataFrame) -> DataFrame:
+    """Per month of labelled, scored rows: the mean score beside the fraud rate, and the area under the ROC curve.
+
+    The area is exact, ties counting half. It comes from a running total over the distinct scores.
+    """
+    month = month_start("transaction_date").alias("month_start")
+    histogram = (
+        scored.where("is_fraud IS NOT NULL")
+        .groupBy(month, "fraud_score")
+        .agg(F.count_if("is_fraud").alias("frauds"), F.count_if(~F.col("is_fraud")).alias("others"))
+    )
+    # Scores crowd near 0, so slices are even on a logarithmic scale.
+    score_slice = F.expr("floor(100 * ln(greatest(fraud_score, 1e-12)))")
+    count, frauds = F.expr("sum(frauds + others)"), F.sum("frauds")
+    outranked = F.expr("sum(frauds * (running_total - others / 2))")
+    return (
+        with_running_total(histogram, ["month_start"], ["fraud_score"], score_slice, "others")
+        .groupBy("month_start")
+        .agg(
+            count.alias("labelled_count"),
+            frauds.alias("fraud_count"),
+            ratio(frauds, count).alias("fraud_rate"),
+            ratio(F.expr("sum(fraud_score * (frauds + others))"), count).alias("average_score"),
+            ratio(ratio(outranked, frauds), F.sum("others")).alias("roc_area"),
+        )
+    )
+
+
 def _scored(spark: SparkSession, folder: str, cutoff: date, model_folder: str | None = None):
     data = open_dataset(spark, folder)
     inputs = data.labelled(*TRANSACTION_COLUMNS), data.silver(CARDS), data.silver(USERS)
@@ -88,3 +118,9 @@ def fraud_review_budget_curve(spark: SparkSession, folder: str, cutoff: date = D
 def fraud_score_explanations(spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Up to three reasons for each transaction in the hundredth that the fraud model scores highest."""
     return explain_top_scores(*_scored(spark, folder, cutoff))
+
+
+def fraud_model_monitoring(spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """How well the fraud model ranks and is calibrated in each month after training, to tell when to retrain."""
+    _, scored = _scored(spark, folder, cutoff)
+    return monthly_performance(scored)

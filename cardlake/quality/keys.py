@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
-from cardlake.layers.feeds import CARDS, CATEGORIES, FEEDS, LABELS, USERS, Feed
+from cardlake.functions.measures import ratio
+from cardlake.layers.feeds import CARDS, CATEGORIES, FEEDS, LABELS, TRANSACTIONS, USERS, Feed
 
 
 def repeated_keys(feed: Feed, raw: DataFrame) -> DataFrame:
@@ -21,6 +22,18 @@ def repeated_keys(feed: Feed, raw: DataFrame) -> DataFrame:
     )
 
 
+def corrected_fields(feed: Feed, raw: DataFrame) -> DataFrame:
+    """For each column, how many of the ids that arrive more than once have versions that differ in it."""
+    accepted = feed.accepted(feed.clean(raw)).where(F.col(feed.key).isNotNull())
+    names = [name for name in accepted.columns if name != feed.key]
+    differs = [F.expr(f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*)) AS {name}") for name in names]
+    repeated = accepted.groupBy(feed.key).agg(F.count("*").alias("copies"), *differs).where("copies > 1")
+    counts = repeated.agg(F.count("*").alias("repeated_ids"), *[F.count_if(name).alias(name) for name in names])
+    return counts.unpivot("repeated_ids", names, "column_name", "corrected_ids").select(
+        "column_name", "repeated_ids", "corrected_ids", ratio("corrected_ids", "repeated_ids").alias("corrected_share")
+    )
+
+
 def orphans(relation: str, referring: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Each value of `key` that `target` lacks, with the number of rows that use it."""
     used = referring.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
@@ -35,6 +48,11 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, [repeated_keys(feed, data.raw(feed)) for feed in FEEDS])
 
 
+def transaction_correction_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns change when a transaction is sent again."""
+    return corrected_fields(TRANSACTIONS, open_dataset(spark, folder).raw(TRANSACTIONS))
+
+
 def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """The links between silver tables that lead nowhere and would leave gaps in gold."""
     data = open_dataset(spark, folder)

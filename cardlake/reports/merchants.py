@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
-from cardlake.functions.measures import fraud_measures, money_sum
+from cardlake.functions.measures import fraud_measures, money_sum, ratio, summed_fraud_measures
 from cardlake.functions.text import UNKNOWN, ascii_upper
 from cardlake.layers.feeds import CATEGORIES
 from cardlake.operators.joins import with_share
@@ -67,6 +67,35 @@ def location_fraud(transactions: DataFrame) -> DataFrame:
     return with_share(per_city, "total_value", "state_value_share", within=["state"])
 
 
+def merchant_profiles(transactions: DataFrame) -> DataFrame:
+    """One row per merchant with its commonest category, reach, trading period, refunds and fraud."""
+    known = transactions.where("merchant_id IS NOT NULL")
+    count = F.sum("transaction_count")
+    per_category = known.groupBy("merchant_id", "mcc").agg(
+        *fraud_measures(),
+        F.count_if(~F.col("is_card_present")).alias("online"),
+        F.count_if(F.col("amount") < 0).alias("refunds"),
+        F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"),
+    )
+    profiles = per_category.groupBy("merchant_id").agg(
+        F.min(F.struct(-F.col("transaction_count"), "mcc"))["mcc"].alias("main_mcc"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        *summed_fraud_measures(),
+        ratio(F.sum("online"), count).alias("online_share"),
+        ratio(F.sum("refunds"), count).alias("refund_share"),
+    )
+    reach = known.groupBy("merchant_id").agg(F.count_distinct("card_id").alias("card_count"))
+    return profiles.join(reach, "merchant_id")
+
+
+def merchant_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """The merchant table that no feed delivers, derived from the transactions."""
+    columns = ("merchant_id", "card_id", "transaction_date", "amount", "is_card_present", "mcc")
+    return merchant_profiles(open_dataset(spark, folder).labelled(*columns))
+
+
 def merchant_category_fraud(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, fraud rate and fraud losses across merchant categories."""
     data = open_dataset(spark, folder)

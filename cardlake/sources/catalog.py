@@ -77,15 +77,15 @@ class Catalog:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.full_name(name)}").collect()
         return {tuple(int(part.split("=")[1]) for part in row.partition.split("/")) for row in rows}
 
-    def register_csv(self, name: str, folder: str, multiline: bool = False) -> dict[str, str]:
+    def register_csv(self, name: str, folder: str) -> dict[str, str]:
         """Register or refresh a CSV folder under the names in its headers; returns each column's status."""
         if not files.exists(self.spark, folder):
             return self._keep_entry(name, folder)
-        columns = dict(read_csv(self.spark, folder, multiline=multiline).dtypes)
+        columns = dict(read_csv(self.spark, folder).dtypes)
         # Only a partition folder can give a column of a text file a type.
         partition_by = tuple(column for column, data_type in columns.items() if data_type != "string")
         found = Listing(columns, partition_by, files.qualified(self.spark, folder))
-        return self._register(name, found, "csv", read_options(multiline))
+        return self._register(name, found, "csv", read_options(self.spark, folder))
 
     def register_table(self, name: str, table: Table) -> dict[str, str]:
         """Register or refresh a Parquet folder with the schema of its files; returns each column's status."""

@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.errors import HeaderError
+from cardlake.sources import files
 
+# A file of this name declares that a folder has line breaks inside quoted values. Its files are then read
+# whole. Without it every line is a record, so that large files can be split among tasks.
+MULTILINE_MARKER = "_MULTILINE"
 
-def read_options(multiline: bool = False) -> dict[str, str]:
-    """How bronze CSV is read. Line breaks inside quotes need `multiline`, which forbids splitting files."""
+
+def read_options(spark: SparkSession, folder: str) -> dict[str, str]:
+    """How a bronze CSV folder is read."""
     options = {
         "header": "true",
         "escape": '"',
@@ -20,17 +25,17 @@ def read_options(multiline: bool = False) -> dict[str, str]:
         "enforceSchema": "false",
         "columnPruning": "false",
     }
-    return {**options, "multiLine": "true", "lineSep": "\n"} if multiline else options
+    if files.exists(spark, files.join(folder, MULTILINE_MARKER)):
+        options.update(multiLine="true", lineSep="\n")
+    return options
 
 
-def read_csv(
-    spark: SparkSession, folder: str, required: Sequence[str] = (), multiline: bool = False
-) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, required: Sequence[str] = ()) -> DataFrame:
     """Read by the names in the header, since a declared schema would bind columns by position.
 
     A file with another header fails the scan; see `reporting_header_errors`.
     """
-    rows = spark.read.options(**read_options(multiline)).csv(folder)
+    rows = spark.read.options(**read_options(spark, folder)).csv(folder)
     present = {name.lower() for name in rows.columns}
     absent = [name for name in required if name not in present]
     if absent:
@@ -38,6 +43,12 @@ def read_csv(
     return rows
 
 
+def stream_csv(spark: SparkSession, folder: str, required: Sequence[str] = ()) -> DataFrame:
+    """The files that land in a folder, which must all have the header of those already there."""
+    schema = read_csv(spark, folder, required).schema
+    return spark.readStream.options(**read_options(spark, folder)).schema(schema).csv(folder)
+
+
 @contextmanager
 def reporting_header_errors(source: str) -> Iterator[None]:
     """Turn the task failure that a disagreeing header causes into a `HeaderError`."""
@@ -49,12 +60,13 @@ def reporting_header_errors(source: str) -> Iterator[None]:
         raise HeaderError(f"the files of {source} have different headers") from error
 
 
-def write_csv(rows: DataFrame, folder: str) -> bool:
-    """Write text columns unchanged to a new folder, and say whether reading them needs `multiline`."""
+def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write text columns to a new folder, from which `read_csv` gets them back unchanged."""
     seen = Observation()
-    record = F.concat_ws("", *rows.columns)
+    record = F.concat_ws("", *[name for name in rows.columns if name not in partition_by])
     watched = rows.observe(seen, F.bool_or(record.contains("\n") | record.contains("\r")).alias("breaks"))
-    watched.write.csv(
+    watched.write.partitionBy(*partition_by).csv(
         folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    return bool(seen.get["breaks"])
+    if seen.get["breaks"]:
+        files.write_text(rows.sparkSession, files.join(folder, MULTILINE_MARKER), "")

@@ -1,5 +1,7 @@
 """Folders of text files, one row per file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ def read_documents(spark: SparkSession, folder: str, max_bytes: int | None = Non
     )
 
 
-def write_documents(documents: DataFrame, folder: str) -> None:
+def write_documents(documents: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write each `file_text` to a file of its own in a new folder."""
-    documents.select("file_text").write.option("maxRecordsPerFile", 1).text(folder)
+    writer = documents.select("file_text", *partition_by).write.partitionBy(*partition_by)
+    writer.option("maxRecordsPerFile", 1).text(folder)

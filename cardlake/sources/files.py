@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so they work on every file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -42,13 +43,29 @@ def total_size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def _visible(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    system, target = _resolve(spark, folder)
+    for status in system.listStatus(target) if system.exists(target) else ():
+        entry = Entry(status.getPath().toString(), status.getLen())
+        if not entry.name.startswith(("_", ".")):
+            yield entry
+
+
 def children(spark: SparkSession, folder: str) -> list[Entry]:
     """What lies directly in a folder, by name, without the hidden entries that Spark skips too."""
-    system, target = _resolve(spark, folder)
-    if not system.exists(target):
-        return []
-    entries = [Entry(status.getPath().toString(), status.getLen()) for status in system.listStatus(target)]
-    return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+    return sorted(_visible(spark, folder))
+
+
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is missing or has no `children`."""
+    return next(_visible(spark, folder), None) is None
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. It never takes the place of another."""
+    system, origin = _resolve(spark, source)
+    if exists(spark, target) or not system.rename(origin, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -77,17 +94,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 class OwnFolder:
-    """A new, uniquely named folder: the only kind that this library ever moves files in or removes."""
+    """A new, uniquely named folder: the only kind that this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str):
+        self.spark = spark
         self.path = join(parent, uuid.uuid4().hex)
         self._system, self._folder = _resolve(spark, self.path)
         self._system.mkdirs(self._folder)
 
     def move(self, source: str, target: str) -> None:
         """Rename something inside the folder; both paths are relative to it."""
-        if not self._system.rename(self._folder.suffix(f"/{source}"), self._folder.suffix(f"/{target}")):
-            raise OSError(f"could not move {source} to {target} in {self.path}")
+        move(self.spark, join(self.path, source), join(self.path, target))
 
     def remove(self) -> None:
         self._system.delete(self._folder, True)

@@ -1,4 +1,4 @@
-"""Snappy Parquet tables that can be overwritten whole or replaced partition by partition."""
+"""Snappy Parquet tables that can be overwritten whole or changed partition by partition."""
 
 import json
 import logging
@@ -36,12 +36,19 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
+    def has_files(self) -> bool:
+        return not files.is_empty(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All rows. Partition columns come last, as always in Spark."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def stream(self) -> DataFrame:
+        """The rows as a file stream, for a table that is only ever appended to."""
+        return self.spark.readStream.schema(self.schema).parquet(self.path)
+
     def partitions(self) -> set[Partition]:
-        """The partitions that have a folder; none if the table is not partitioned."""
+        """The partitions that have a folder. An unpartitioned table is the single partition `()`."""
         found = {(): self.path}
         for name in self.partition_by:
             found = {
@@ -49,7 +56,7 @@ class Table:
                 for values, folder in found.items()
                 for child in files.children(self.spark, folder)
             }
-        return set(found) - {()}
+        return set(found)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong to. For months, the calendar bounds their number."""
@@ -68,9 +75,10 @@ class Table:
         self._writer(self.arranged(rows), "static").parquet(self.path)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather rows into evenly sized files: small partitions get one, large ones are split."""
-        balanced = rows.hint("rebalance", *self.partition_by)
-        return balanced.sortWithinPartitions(*self.partition_by, self.sort_by) if self.sort_by else balanced
+        """Gather each partition's rows into evenly sized files: a small one gets one, a large one is split."""
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.sortWithinPartitions(*self.partition_by, self.sort_by) if self.sort_by else rows
 
     def appender(self, stream: DataFrame) -> DataStreamWriter:
         """A file sink into the table. Its log of finished files shows readers each row exactly once."""
@@ -78,18 +86,16 @@ class Table:
         writer = stream.writeStream.format("parquet").options(path=self.path, compression="snappy")
         return writer.partitionBy(*self.partition_by)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Make `rows`, which may come from the table itself, the new content of `partitions`.
+    def add(self, rows: DataFrame, replacing: Collection[Partition] = ()) -> None:
+        """Add `rows`, and drop what the partitions in `replacing` held before. No other file is touched.
 
         Spark's overwrite deletes a partition before it moves the new files in, and a stop in between
-        would lose rows that exist nowhere else. So the rows are first completed in a journal beside
-        the table, from which `prepare` finishes an interrupted replacement.
+        would lose rows that exist nowhere else. So the rows, which may come from the table itself, are
+        first completed in a journal beside it, from which `prepare` finishes an interrupted change.
         """
-        if not partitions:
-            return
         entry = files.OwnFolder(self.spark, self._journal)
         self._writer(rows, "static").parquet(files.join(entry.path, "rows"))
-        files.write_text(self.spark, files.join(entry.path, "draft"), json.dumps(sorted(partitions)))
+        files.write_text(self.spark, files.join(entry.path, "draft"), json.dumps(sorted(replacing)))
         entry.move("draft", _READY)
         self._publish(entry.path)
         # Removing a folder takes many steps, so the entry must stop counting as ready first.
@@ -116,18 +122,30 @@ class Table:
             and not files.exists(self.spark, files.join(entry.path, _SETTLED))
         ]
 
+    def _spec(self, partition: Partition) -> list[str]:
+        return [f"{name}={value}" for name, value in zip(self.partition_by, partition)]
+
     def _publish(self, entry: str) -> None:
+        """Carry out a journal entry. Stopped at any point, this can be done again."""
         staged = replace(self, path=files.join(entry, "rows"))
-        self._writer(staged.read(), "dynamic").parquet(self.path)
-        for partition in json.loads(files.read_text(self.spark, files.join(entry, _READY))):
-            spec = [f"{name}={value}" for name, value in zip(self.partition_by, partition)]
-            if not files.exists(self.spark, files.join(staged.path, *spec)):
-                # A dynamic overwrite skips a partition that gets no rows; it has to be named.
-                self.spark.sql(
-                    f"INSERT OVERWRITE {{table}} PARTITION ({', '.join(spec)}) SELECT * FROM {{nothing}}",
-                    table=self.read(),
-                    nothing=staged.read().drop(*self.partition_by).limit(0),
-                )
+        filled = staged.partitions()
+        replacing = set(map(tuple, json.loads(files.read_text(self.spark, files.join(entry, _READY)))))
+        for partition in filled - replacing:
+            folder = files.join(self.path, *self._spec(partition))
+            files.make_folder(self.spark, folder)
+            for file in files.children(self.spark, files.join(staged.path, *self._spec(partition))):
+                # An object store renames by copying, so a stop can leave a file in both places.
+                if not files.exists(self.spark, files.join(folder, file.name)):
+                    files.move(self.spark, file.path, files.join(folder, file.name))
+        if replacing & filled:
+            self._writer(staged.read().where(self.within(replacing)), "dynamic").parquet(self.path)
+        for partition in replacing - filled:
+            # A dynamic overwrite skips a partition that gets no rows; it has to be named.
+            self.spark.sql(
+                f"INSERT OVERWRITE {{table}} PARTITION ({', '.join(self._spec(partition))}) SELECT * FROM {{nothing}}",
+                table=self.read(),
+                nothing=staged.read().drop(*self.partition_by).limit(0),
+            )
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.write.mode("overwrite").partitionBy(*self.partition_by)

@@ -1,7 +1,7 @@
 """Silver, gold and the card report, kept current as files land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardlake.dataset import open_dataset
 from cardlake.incremental.transactions import apply_delivery, quarantine_log
@@ -12,7 +12,7 @@ from cardlake.layers.runs import Run
 from cardlake.reports.card_totals import GROUP, REPORT_SCHEMA, TOTALS_SCHEMA, add_to_totals, contributions, report_of
 from cardlake.sources.batch_log import BatchLog
 from cardlake.sources.tables import Table
-from cardlake.streaming.runner import Replay, run_replay
+from cardlake.streaming.runner import Replay, run_replay, start
 from cardlake.workspace import scratch_folder, side_by_side
 
 
@@ -22,6 +22,13 @@ def silver_job(raw: DataFrame, silver: Table, quarantine: BatchLog) -> DataStrea
     return raw.writeStream.foreachBatch(lambda rows, batch: apply_delivery(silver, quarantine, rows, batch))
 
 
+def follow_transactions(lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Start or resume `silver_job` on a lake's own folders. Rejected rows go to `quarantine/deliveries`."""
+    quarantine = quarantine_log(lake.spark, lake.folder("quarantine", "deliveries"))
+    job = silver_job(lake.raw_stream(TRANSACTIONS), lake.silver(TRANSACTIONS), quarantine)
+    return start(job, lake.folder("checkpoints", TRANSACTIONS.name), every)
+
+
 def gold_job(transactions: DataFrame, lookups: Lake, target: Table) -> DataStreamWriter:
     """Append silver transactions to gold. One without a label, category or card is not held back."""
     rows = gold.enrich(transactions, *[lookups.silver(feed).read() for feed in (LABELS, CATEGORIES, CARDS)])
