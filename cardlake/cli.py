@@ -16,7 +16,7 @@ from cardlake.plans.gold import build_customer_gold, build_gold
 from cardlake.plans.lakehouse import run_lakehouse
 from cardlake.plans.registration import register_lake
 from cardlake.plans.silver import labels_to_silver, raw_to_silver
-from cardlake.queries import QUERIES
+from cardlake.queries import AREAS, QUERIES
 from cardlake.session import build_session
 from cardlake.streaming.layers import follow_transactions
 
@@ -111,7 +111,10 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
 
 
 def _query_list() -> str:
-    return "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
+    lines = []
+    for area, queries in AREAS.items():
+        lines += [f"\n{area}:", *[f"  {query.__name__}: {query.__doc__}" for query in queries]]
+    return "\n".join(lines)
 
 
 def _parser() -> argparse.ArgumentParser:

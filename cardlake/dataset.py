@@ -9,20 +9,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake.functions.parsing import read_id
 from cardlake.lake import Lake, read_feed
 from cardlake.layers import gold, labels, transactions
 from cardlake.layers.feeds import CARDS, CATEGORIES, FEEDS, LABELS, TRANSACTIONS, USERS, Feed
 from cardlake.layers.runs import Run
 from cardlake.operators.fields import source_columns
 from cardlake.operators.json_members import member_entries
+from cardlake.operators.skew import heavy_keys
 from cardlake.sources import files
 from cardlake.sources.csv_folders import write_csv
 from cardlake.sources.documents import read_documents, write_documents
 from cardlake.sources.tables import Table
-from cardlake.workspace import scratch_folder, side_by_side
+from cardlake.workspace import side_by_side
 
 # The bronze sources that feed no silver table of their own.
 _CARD_UPDATES, _TRANSACTION_FILES = "card_updates", "transaction_files"
+_DELIVERED_OVER_TIME = (TRANSACTIONS.name, LABELS.name, _CARD_UPDATES, _TRANSACTION_FILES)
+# The sources of which a snapshot holds whole files, and their tables.
+_FILE_TABLES = {CATEGORIES.name: "mcc_files", LABELS.name: "label_files", _TRANSACTION_FILES: _TRANSACTION_FILES}
+
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 100 * 1024
 
 
 class Dataset(ABC):
@@ -72,6 +80,10 @@ class Dataset(ABC):
         """`transaction_id`, the named columns and `is_fraud` of the silver transactions."""
         return gold.with_labels(self.transactions("transaction_id", *columns), self.silver(LABELS))
 
+    def busy_cards(self) -> list[int]:
+        """The few cards that have too many transactions for one task."""
+        return heavy_keys(self.transactions("card_id"), "card_id")
+
     def cards(self, *columns: str) -> DataFrame:
         """`card_id` and the named columns of the silver cards that have an id."""
         return self.silver(CARDS).where("card_id IS NOT NULL").select("card_id", *columns)
@@ -118,11 +130,6 @@ class LoadedLake(Dataset):
 class Snapshot(Dataset):
     """A folder with one `bronze_<name>.parquet` per source: CSV records as text, other files whole."""
 
-    _FILE_TABLES = {CATEGORIES.name: "mcc_files", LABELS.name: "label_files", _TRANSACTION_FILES: _TRANSACTION_FILES}
-    # Spark gives a scan task at least this much of a file, however much text it unpacks to.
-    _SMALLEST_SPLIT = 4 * 1024 * 1024
-    _WORTH_A_TASK = 100 * 1024
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -150,6 +157,10 @@ class Snapshot(Dataset):
     def transactions(self, *columns: str) -> DataFrame:
         return transactions.silver_columns(self.raw(TRANSACTIONS), columns)
 
+    def busy_cards(self) -> list[int]:
+        # Raw rows tell this well enough, and need no validation or deduplication.
+        return heavy_keys(self.raw(TRANSACTIONS).select(read_id("card_id").alias("card_id")), "card_id")
+
     def stored(self, *feeds: Feed) -> Lake:
         lake, run = Lake.scratch(self.spark), Run()
 
@@ -175,28 +186,30 @@ class Snapshot(Dataset):
         side_by_side(self.spark, *[partial(self._unpack, source, lake, by_delivery=True) for source in sources])
 
     def _unpack(self, source: str, lake: Lake, by_delivery: bool = False) -> None:
-        rows = self._read(self._FILE_TABLES.get(source, source))
-        write = write_documents if source in self._FILE_TABLES else write_csv
-        if by_delivery and "delivery_date" in rows.columns:
+        if source in _FILE_TABLES:
+            rows, write = self._documents(source), write_documents
+        else:
+            rows, write = self.spark.read.parquet(self._path(source)), write_csv
+        if by_delivery and source in _DELIVERED_OVER_TIME:
             write(rows.hint("rebalance", "delivery_date"), lake.bronze(source), ["delivery_date"])
         else:
             write(rows.drop("delivery_date"), lake.bronze(source))
 
+    def _path(self, table: str) -> str:
+        return files.join(self.folder, f"bronze_{table}.parquet")
+
     def _records(self, table: str, feed: Feed) -> DataFrame:
         texts = ", ".join(f"{name} string" for name in source_columns(feed.csv_fields))
-        return self._read(table, f"{texts}, delivery_date date")
+        return self.spark.read.load(self._path(table), "parquet", f"{texts}, delivery_date date")
 
     def _documents(self, source: str) -> DataFrame:
-        return self._read(self._FILE_TABLES[source], "file_name string, delivery_date date, file_text string")
-
-    def _read(self, table: str, schema: str | None = None) -> DataFrame:
-        """Scan a table, spreading it out if it is worth several tasks but too small to be split among all cores."""
-        path, cores = files.join(self.folder, f"bronze_{table}.parquet"), self.spark.sparkContext.defaultParallelism
-        rows = self.spark.read.load(path, "parquet", schema)
-        size = files.total_size(self.spark, path)
-        tasks = min(size // self._WORTH_A_TASK, cores)
-        if tasks > 1 and size < cores * self._SMALLEST_SPLIT / 2:
-            return rows.repartition(tasks, "_metadata.row_index")
+        path = self._path(_FILE_TABLES[source])
+        rows = self.spark.read.load(path, "parquet", "file_name string, delivery_date date, file_text string")
+        # A few megabytes of compressed documents are a single scan task, but work for many cores.
+        size, cores = files.total_size(self.spark, path), self.spark.sparkContext.defaultParallelism
+        tasks = min(size // _BYTES_WORTH_A_TASK, cores)
+        if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES:
+            return rows.repartition(tasks, "file_name")
         return rows
 
 

@@ -40,7 +40,7 @@ def reactivations(transactions: DataFrame, min_idle_days: int = 90) -> DataFrame
     """The days on which a card is used again after a long pause. Its window has one row per day of use."""
     return (
         transactions.groupBy("card_id", "transaction_date")
-        .agg(F.count("*").alias("transaction_count"), money_sum(F.abs("amount")).alias("total_value"))
+        .agg(F.count("*").alias("transaction_count"), money_sum("abs(amount)").alias("total_value"))
         .withColumn("idle_days", _days_since_previous())
         .where(F.col("idle_days") >= min_idle_days)
     )

@@ -1,60 +1,65 @@
 """How heavily a card was used just before each of its transactions."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
 from cardlake.functions.dates import DAY, HOUR, micros, period_number, whole_seconds
 from cardlake.functions.measures import TOTAL
-from cardlake.operators.joins import lookup
-from cardlake.operators.sequences import IS_OWN, SLICE, greatest_of_earlier_slices, with_overlap
+from cardlake.operators.sequences import IS_OWN, SLICE, greatest_of_earlier_slices
 
 FEATURES = ("count_1h", "count_24h", "value_24h", "seconds_since_previous", "new_merchant")
 
 _TIME = "transaction_timestamp"
 
 
-def with_velocity(transactions: DataFrame, slice_width: timedelta = DAY) -> DataFrame:
+def with_velocity(transactions: DataFrame, busy_cards: Sequence[int]) -> DataFrame:
     """Add the `FEATURES`, each from the same card's strictly earlier transactions.
 
-    Windows cover one card and time slice, plus the day before it. They subtract two running totals,
-    because Spark adds up a sliding frame anew for every row, which is quadratic on a busy card.
+    An ordinary card is one window. Each of the `busy_cards` is cut into one window per day, so its
+    history is spread over many tasks. Which cards are named changes the speed, never the result.
     """
-    timed = transactions.withColumn("_at", F.unix_micros(_TIME))
-    first_visits = timed.groupBy("card_id", "merchant_id").agg(F.min("_at").alias("_first_visit"))
-    own_slices = timed.withColumn(SLICE, period_number(_TIME, slice_width))
-    last_uses = greatest_of_earlier_slices(own_slices, ["card_id"], "_at", "_before_slice")
-
-    in_slice = Window.partitionBy("card_id", SLICE).orderBy("_at")
-
-    def older_than(age: timedelta, aggregate: Column) -> Column:
-        return aggregate.over(in_slice.rangeBetween(Window.unboundedPreceding, -micros(age) - 1))
-
-    def during(age: timedelta, total: Column) -> Column:
-        return F.zeroifnull(older_than(timedelta(0), total)) - F.zeroifnull(older_than(age, total))
-
-    visits = lookup(timed, first_visits, ["card_id", "merchant_id"])
-    return (
-        with_overlap(visits, _TIME, DAY, slice_width)
-        .withColumns(
-            {
-                "count_1h": during(HOUR, F.count("*")),
-                "count_24h": during(DAY, F.count("*")),
-                "value_24h": during(DAY, F.sum(F.abs("amount"))).cast(TOTAL),
-                "_previous": older_than(timedelta(0), F.max("_at")),
-                "new_merchant": F.col("_at") == F.col("_first_visit"),
-            }
-        )
-        .where(IS_OWN)
-        .join(last_uses, ["card_id", SLICE])
-        .withColumn("seconds_since_previous", whole_seconds(F.col("_at") - F.coalesce("_previous", "_before_slice")))
-        .select(*transactions.columns, *FEATURES)
+    is_busy = F.expr(f"card_id IN ({', '.join(map(str, busy_cards))})" if busy_cards else "false")
+    timeline = transactions.withColumns(
+        {"_at": F.unix_micros(_TIME), SLICE: F.when(is_busy, period_number(_TIME, DAY)), IS_OWN: F.lit(True)}
     )
+    for context in _earlier_context(timeline.where(is_busy)) if busy_cards else ():
+        timeline = timeline.unionByName(context.where("_at IS NOT NULL"), allowMissingColumns=True)
+    first_visit = f"min(_at) OVER (PARTITION BY card_id, {SLICE}, merchant_id)"
+    features = {
+        "count_1h": F.expr(_during(HOUR, "count(amount)")),
+        "count_24h": F.expr(_during(DAY, "count(amount)")),
+        "value_24h": F.expr(_during(DAY, "sum(abs(amount))")).cast(TOTAL),
+        "seconds_since_previous": whole_seconds(F.expr(f"_at - {_older_than(timedelta(0), 'max(_at)')}")),
+        "new_merchant": F.expr(f"if(merchant_id IS NULL, NULL, _at = {first_visit})"),
+    }
+    return timeline.withColumns(features).where(IS_OWN).select(*transactions.columns, *FEATURES)
+
+
+def _earlier_context(busy: DataFrame) -> list[DataFrame]:
+    """What a day's window needs of the past: the day before, the last use, and each merchant's last visit."""
+    return [
+        busy.selectExpr("card_id", f"{SLICE} + 1 AS {SLICE}", "_at", "amount"),
+        greatest_of_earlier_slices(busy, ["card_id"], "_at", "_at"),
+        greatest_of_earlier_slices(busy, ["card_id", "merchant_id"], "_at", "_at"),
+    ]
+
+
+def _older_than(age: timedelta, aggregate: str) -> str:
+    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {micros(age) + 1}L PRECEDING"
+    return f"{aggregate} OVER (PARTITION BY card_id, {SLICE} ORDER BY _at {frame})"
+
+
+def _during(age: timedelta, total: str) -> str:
+    """The difference of two running totals. Spark would add up a sliding frame anew for every row."""
+    return f"zeroifnull({_older_than(timedelta(0), total)}) - zeroifnull({_older_than(age, total)})"
 
 
 def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """For every transaction, how heavily its card was used in the hour and the day before."""
-    transactions = open_dataset(spark, folder).transactions("transaction_id", "card_id", _TIME, "amount", "merchant_id")
-    return with_velocity(transactions).select("transaction_id", "card_id", *FEATURES)
+    data = open_dataset(spark, folder)
+    transactions = data.transactions("transaction_id", "card_id", _TIME, "amount", "merchant_id")
+    return with_velocity(transactions, data.busy_cards()).select("transaction_id", "card_id", *FEATURES)

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardlake.functions.parsing import read_plain
-
 # A comma, then either an opening quote with the text up to its closing quote, or unquoted text.
 _FIELD = r',("(?:[^"]++|"")*+|[^,]*+)[^,]*+'
 
@@ -22,4 +20,4 @@ def split_fields(line: Column) -> Column:
 def field_value(field: Column) -> Column:
     """The text of a field from `split_fields`, null if empty. Inside quotes, `""` is one quote."""
     unquoted = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
-    return read_plain(F.when(field.startswith('"'), unquoted).otherwise(field))
+    return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))

@@ -1,4 +1,7 @@
-"""Calendar and clock arithmetic in UTC, whatever the session's time zone."""
+"""Calendar and clock arithmetic in UTC, whatever the session's time zone.
+
+Instants and days are given as SQL expressions, such as column names.
+"""
 
 from datetime import timedelta
 
@@ -14,26 +17,34 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def period_number(instant: Column | str, length: timedelta) -> Column:
+def _period_sql(instant: str, length: timedelta) -> str:
+    return f"floor(unix_seconds({instant}) / {length.total_seconds()}D)"
+
+
+def period_number(instant: str, length: timedelta) -> Column:
     """How many whole periods of `length`, in whole seconds, lie between the epoch and the instant."""
-    return F.floor(F.unix_seconds(instant) / length.total_seconds())
+    return F.expr(_period_sql(instant, length))
+
+
+def utc_date_sql(instant: str) -> str:
+    return f"date_from_unix_date(int({_period_sql(instant, DAY)}))"
 
 
-def utc_date(instant: Column | str) -> Column:
-    return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
+def utc_date(instant: str) -> Column:
+    return F.expr(utc_date_sql(instant))
 
 
-def utc_hour(instant: Column | str) -> Column:
-    return F.pmod(period_number(instant, HOUR), 24).cast("int")
+def utc_hour(instant: str) -> Column:
+    return F.expr(f"int(pmod({_period_sql(instant, HOUR)}, 24))")
 
 
-def month_start(day: Column | str) -> Column:
-    return F.trunc(day, "month")
+def month_start(day: str) -> Column:
+    return F.expr(f"trunc({day}, 'month')")
 
 
-def month_number(day: Column | str) -> Column:
+def month_number(day: str) -> Column:
     """A number that grows by one from each calendar month to the next."""
-    return F.year(day) * 12 + F.month(day)
+    return F.expr(f"year({day}) * 12 + month({day})")
 
 
 def whole_seconds(microseconds: Column) -> Column:

@@ -1,34 +1,25 @@
-"""Strict parsing of whole JSON documents.
+"""Strict parsing of whole JSON documents, as SQL expressions over the columns named.
 
 On its own, `from_json` ignores whatever follows the first value and salvages what it can from a
 broken document. A damaged delivery must give nothing at all, so the document is parsed inside an
 envelope whose last member is only reached when the text is exactly one JSON value.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
-_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 
-
-def parse_object(text: Column, schema: str) -> Column:
+def parse_object(text: str, schema: str) -> str:
     """Parse a JSON object. Keep the result in a column, and ask `is_intact` and `content` about it."""
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"envelope_closed":true}'))
-    envelope_schema = f"values array<{schema}>, envelope_closed boolean, error string"
-    return F.when(text.rlike(_OPENS_OBJECT), F.from_json(envelope, envelope_schema, _STRICT))
+    envelope = f"""'{{"documents":[' || {text} || '],"envelope_closed":true}}'"""
+    return f"from_json({envelope}, 'documents array<{schema}>, envelope_closed boolean, error string', {_STRICT})"
 
 
-def is_intact(parsed: Column) -> Column:
+def is_intact(parsed: str) -> str:
     """Whether the text was one well-formed object whose members fit the schema. Never null."""
-    intact = parsed["error"].isNull() & parsed["envelope_closed"] & (F.size(parsed["values"]) == 1)
-    return F.coalesce(intact, F.lit(False))
+    single_object = f"size({parsed}.documents) = 1 AND {content(parsed)} IS NOT NULL"
+    return f"(({parsed}.error IS NULL AND {parsed}.envelope_closed AND {single_object}) IS TRUE)"
 
 
-def content(parsed: Column) -> Column:
+def content(parsed: str) -> str:
     """The object, or as much of it as could be read. A map keeps repeated keys."""
-    return F.get(parsed["values"], 0)
+    return f"get({parsed}.documents, 0)"

@@ -1,14 +1,17 @@
-"""One-way masks for card numbers and addresses."""
+"""One-way masks for a column of card numbers or addresses, given by name."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardlake.functions.parsing import read_plain
 
-def mask(secret: Column, salt: Column | None = None) -> Column:
+
+def mask(secret: str, salt: Column | None = None) -> Column:
     """The hex SHA-256 of the untrimmed text, preceded by the salt if any. Null without text."""
-    return F.when(secret != "", F.sha2(secret if salt is None else F.concat(salt, secret), 256))
+    text = read_plain(secret)
+    return F.sha2(text if salt is None else F.concat(salt, text), 256)
 
 
-def last_four(secret: Column) -> Column:
+def last_four(secret: str) -> Column:
     """The last four characters, or all of a shorter text. Null without text."""
-    return F.when(secret != "", F.right(secret, F.lit(4)))
+    return F.right(read_plain(secret), F.lit(4))

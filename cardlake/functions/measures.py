@@ -1,4 +1,7 @@
-"""Aggregates that many reports share. Money stays decimal, so sums are exact in any row order."""
+"""Aggregates that many reports share. Money stays decimal, so sums are exact in any row order.
+
+An argument given as text is a SQL expression, such as a column name.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,55 +9,59 @@ from pyspark.sql import functions as F
 TOTAL = "decimal(28,2)"
 
 
-def money_sum(amount: Column | str, where: Column | None = None) -> Column:
+def _money_sum(amount: str, where: str | None = None) -> str:
+    counted = f"CASE WHEN {where} THEN {amount} END" if where else amount
+    return f"cast(coalesce(sum({counted}), 0) AS {TOTAL})"
+
+
+def money_sum(amount: str, where: str | None = None) -> Column:
     """The sum of the amounts, of the matching rows only if `where` is given; 0 if there are none."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.zeroifnull(F.sum(amount if where is None else F.when(where, amount))).cast(TOTAL)
+    return F.expr(_money_sum(amount, where))
+
+
+def _as_double(value: Column | str) -> Column:
+    return F.expr(f"double({value})") if isinstance(value, str) else value.cast("double")
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient as a double; null if the denominator is 0."""
-    top, bottom = (F.col(side) if isinstance(side, str) else side for side in (numerator, denominator))
-    return F.try_divide(top.cast("double"), bottom.cast("double"))
+    return F.try_divide(_as_double(numerator), _as_double(denominator))
 
 
-def mean_to_cents(total: Column, count: Column) -> Column:
+def mean_to_cents(total: str, count: str) -> Column:
     """A non-negative total divided by a positive count, rounded half up to cents.
 
     Whole-number division rounds once. `round(avg(...), 2)` rounds to six places first, which moves
     a mean just under half a cent to the wrong side.
     """
-    cents = F.call_function("div", total * 200 + count, count * 2)
-    return (cents.cast("decimal(19,0)") / 100).cast("decimal(19,2)")
+    cents = f"cast(({total} * 200 + {count}) div ({count} * 2) AS decimal(19,0))"
+    return F.expr(f"cast({cents} / 100 AS decimal(19,2))")
 
 
 def purchases_and_refunds() -> list[Column]:
     """The sum of a group's positive amounts, and that of its negative ones as a positive value."""
-    amount = F.col("amount")
     return [
-        money_sum(amount, where=amount > 0).alias("purchase_value"),
-        money_sum(-amount, where=amount < 0).alias("refund_value"),
+        money_sum("amount", where="amount > 0").alias("purchase_value"),
+        money_sum("-amount", where="amount < 0").alias("refund_value"),
     ]
 
 
-def _fraud_figures(count: Column, value: Column, labelled: Column, fraud: Column) -> list[Column]:
+def _fraud_figures(count: str, value: str, labelled: str, fraud: str) -> list[Column]:
     return [
-        count.alias("transaction_count"),
-        value.alias("total_value"),
-        labelled.alias("labelled_count"),
-        fraud.alias("fraud_count"),
-        ratio(fraud, labelled).alias("fraud_rate"),
+        F.expr(f"{count} AS transaction_count"),
+        F.expr(f"{value} AS total_value"),
+        F.expr(f"{labelled} AS labelled_count"),
+        F.expr(f"{fraud} AS fraud_count"),
+        F.expr(f"try_divide({fraud}, {labelled}) AS fraud_rate"),
     ]
 
 
 def fraud_measures() -> list[Column]:
     """Volume and fraud of a group with `amount` and `is_fraud`. The rate is among labelled rows only."""
-    return _fraud_figures(F.count("*"), money_sum(F.abs("amount")), F.count("is_fraud"), F.count_if("is_fraud"))
+    return _fraud_figures("count(*)", _money_sum("abs(amount)"), "count(is_fraud)", "count_if(is_fraud)")
 
 
 def summed_fraud_measures() -> list[Column]:
     """`fraud_measures` rolled up from finer groups. Counts and value are 0 where no group has any."""
-    count, labelled, fraud = (
-        F.zeroifnull(F.sum(name)) for name in ("transaction_count", "labelled_count", "fraud_count")
-    )
-    return _fraud_figures(count, money_sum("total_value"), labelled, fraud)
+    count, labelled, fraud = (f"coalesce(sum({name}_count), 0)" for name in ("transaction", "labelled", "fraud"))
+    return _fraud_figures(count, _money_sum("total_value"), labelled, fraud)

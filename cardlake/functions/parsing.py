@@ -1,4 +1,4 @@
-"""Read raw text as typed values. Missing and unreadable text both give null.
+"""Read a raw text column, given by name, as typed values. Missing and unreadable text both give null.
 
 A pattern decides what is readable before Spark casts it. The result therefore depends neither on
 ANSI mode nor on the session's time zone, and Spark's leniencies (`NaN`, `1.5d`, a bare time of day
@@ -10,75 +10,87 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
+_INTEGER = r"[+-]?\d++(?:\.\d*+)?"
+# The exponent is kept short: rounding a value like 1e-999999999 would stall a task.
+_REAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?"
+_USUAL_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+_ZONED_TIME = r"\d{4}-\d\d?-\d\d?[ T]\d\d?:\d\d?:\d\d?(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)"
+_ZONELESS_TIME = r"\d{4}(?:-\d\d?(?:-\d\d?(?:[ T]\d\d?(?::\d\d?(?::\d\d?(?:\.\d+)?)?)?)?)?)?"
+_MONTH = r"\d\d/\d{4}"
 
-def _padded(pattern: str) -> str:
-    return rf"\A[ \t\r\n]*+{pattern}[ \t\r\n]*+\z"
 
+def _is_exactly(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
 
-_INTEGER = _padded(r"[+-]?\d++(?:\.\d*+)?")
-# The exponent is kept short: rounding a value like 1e-999999999 would stall a task.
-_REAL = _padded(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?")
-_USUAL_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_ZONED_TIME = _padded(r"\d{4}-\d\d?-\d\d?[ T]\d\d?:\d\d?:\d\d?(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)")
-_ZONELESS_TIME = _padded(r"\d{4}(?:-\d\d?(?:-\d\d?(?:[ T]\d\d?(?::\d\d?(?::\d\d?(?:\.\d+)?)?)?)?)?)?")
-_MONTH = r"\A\d\d/\d{4}\z"
 
+def _is_padded(text: str, pattern: str) -> str:
+    return _is_exactly(text, rf"[ \t\r\n]*+{pattern}[ \t\r\n]*+")
 
-def _whole_number(text: Column, sql_type: str) -> Column:
-    return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(sql_type))
+
+def _whole_number(text: str, sql_type: str) -> Column:
+    # The cast is lenient only about a text's ends, so usual values are spared the far costlier pattern.
+    digit_at_both_ends = f"{text} >= '0' AND {text} < ':' AND substr({text}, -1) BETWEEN '0' AND '9'"
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN {digit_at_both_ends} AND NOT contains({text}, '.') THEN {text}
+            WHEN {_is_padded(text, _INTEGER)} THEN substring_index({text}, '.', 1)
+        END AS {sql_type})"""
+    )
 
 
-def read_id(text: Column) -> Column:
+def read_id(text: str) -> Column:
     """A 64-bit integer. A fraction is cut off, so `5812.0` is 5812."""
     return _whole_number(text, "bigint")
 
 
-def read_integer(text: Column) -> Column:
+def read_integer(text: str) -> Column:
     """A 32-bit integer. A fraction is cut off, so `-1.9` is -1."""
     return _whole_number(text, "int")
 
 
-def read_real(text: Column) -> Column:
+def read_real(text: str) -> Column:
     """A decimal number with an optional sign and exponent."""
-    return F.when(text.rlike(_REAL), text.try_cast("double"))
+    return F.expr(f"CASE WHEN {_is_padded(text, _REAL)} THEN try_cast({text} AS double) END")
 
 
-def read_money(text: Column) -> Column:
+def read_money(text: str) -> Column:
     """An amount such as `$-1,234.50`, rounded to cents with halves away from zero."""
-    number = F.replace(F.replace(text, F.lit("$")), F.lit(","))
-    return F.when(number.rlike(_REAL), number.try_cast(MONEY))
+    number = f"replace(replace({text}, '$'), ',')"
+    return F.expr(f"CASE WHEN {_is_padded(number, _REAL)} THEN try_cast({number} AS {MONEY}) END")
 
 
-def read_time(text: Column) -> Column:
+def read_time(text: str) -> Column:
     """An instant given from the year down to any precision. Without a zone it is in UTC."""
-    utc = F.lit("Z")
-    with_zone = (
-        F.when(text.rlike(_USUAL_TIME), F.concat(text, utc))
-        .when(text.rlike(_ZONED_TIME), text)
-        .when(text.rlike(_ZONELESS_TIME), F.concat(text.try_cast("timestamp_ntz").cast("string"), utc))
+    # Looking up a zone doubles the cost of the cast, so it is named only where the session has another.
+    utc = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN {_is_exactly(text, _USUAL_TIME)} THEN {text} || {utc}
+            WHEN {_is_padded(text, _ZONED_TIME)} THEN {text}
+            WHEN {_is_padded(text, _ZONELESS_TIME)} THEN string(try_cast({text} AS timestamp_ntz)) || 'Z'
+        END AS timestamp_ltz)"""
     )
-    return with_zone.try_cast("timestamp_ltz")
 
 
-def read_month(text: Column) -> Column:
+def read_month(text: str) -> Column:
     """The first day of a month written exactly as MM/yyyy."""
-    return F.when(text.rlike(_MONTH), F.concat_ws("-", text.substr(4, 4), text.substr(1, 2)).try_cast("date"))
+    year_first = f"right({text}, 4) || '-' || left({text}, 2)"
+    return F.expr(f"CASE WHEN {_is_exactly(text, _MONTH)} THEN try_cast({year_first} AS date) END")
 
 
-def read_flag(text: Column) -> Column:
+def read_flag(text: str) -> Column:
     """True for yes and false for no, whatever the case and surrounding spaces."""
-    word = F.lower(F.trim(text))
-    return F.when(word == "no", False).when(word == "yes", True)
+    return F.expr(f"CASE lower(trim({text})) WHEN 'no' THEN false WHEN 'yes' THEN true END")
 
 
-def read_name(text: Column) -> Column:
+def read_name(text: str) -> Column:
     """Text without its surrounding spaces. Spaces alone give the empty text, not null."""
-    return F.when(text != "", F.trim(text))
+    return F.expr(f"CASE WHEN {text} != '' THEN trim({text}) END")
 
 
-def read_plain(text: Column) -> Column:
+def read_plain(text: str) -> Column:
     """Text as it stands."""
-    return F.when(text != "", text)
+    return F.expr(f"nullif({text}, '')")
 
 
 # The readers that can meet text they cannot read.

@@ -42,7 +42,8 @@ def _typed(members: DataFrame, side: str) -> DataFrame:
 
 
 def _with_community(links: DataFrame, members: DataFrame, side: str, name: str = "community_id") -> DataFrame:
-    return lookup(links, members.selectExpr(f"node_id AS {side}_id", f"community_id AS {name}"), [f"{side}_id"], "inner")
+    key = f"{side}_id"
+    return lookup(links, members.selectExpr(f"node_id AS {key}", f"community_id AS {name}"), [key], "inner")
 
 
 def _volumes(members: DataFrame) -> DataFrame:

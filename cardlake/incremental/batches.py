@@ -16,19 +16,10 @@ def even_runs(items: list, count: int) -> list[list]:
     return [items[start:end] for start, end in pairwise(bounds)]
 
 
-def delivery_dates(raw: DataFrame) -> list[date]:
-    """The days with a delivery, oldest first. The calendar bounds their number."""
-    return sorted(day for (day,) in raw.select("delivery_date").distinct().collect())
-
-
-def delivered_on(raw: DataFrame, days: list[date]) -> DataFrame:
-    """The rows delivered from the first of the days to the last."""
-    return raw.where(F.col("delivery_date").between(days[0], days[-1]))
-
-
 def delivery_batches(raw: DataFrame, count: int) -> list[DataFrame]:
-    """The rows in up to `count` batches of whole delivery dates, oldest first."""
-    return [delivered_on(raw, days) for days in even_runs(delivery_dates(raw), count) if days]
+    """The rows in up to `count` batches of whole delivery dates, oldest first. Only the dates are collected."""
+    days = sorted(day for (day,) in raw.select("delivery_date").distinct().collect())
+    return [raw.where(F.col("delivery_date").between(run[0], run[-1])) for run in even_runs(days, count) if run]
 
 
 def split_at(raw: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

@@ -1,84 +1,84 @@
-"""Keep the card report current from each delivery and the rows that it replaces."""
+"""Keep the card report current from each quarter's deliveries and the rows that they replace."""
 
 from dataclasses import dataclass
-from datetime import date
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
-from cardlake.incremental.batches import delivered_on, delivery_dates
-from cardlake.layers import transactions
-from cardlake.layers.feeds import CARDS, LABELS, TRANSACTIONS, column_names
+from cardlake.layers.feeds import LABELS, TRANSACTIONS, column_names
 from cardlake.layers.gold import with_labels
 from cardlake.operators.dedup import keep_least
+from cardlake.operators.joins import lookup
 from cardlake.reports.card_totals import GROUP, TOTALS_SCHEMA, add_to_totals, contributions, report_of
 from cardlake.sources import files
 from cardlake.sources.batch_log import BatchLog
 from cardlake.workspace import scratch_folder
 
-# The leading silver columns: enough to choose the survivor as far as the report can tell.
+# The leading silver columns, which choose the survivor as far as the report can tell, and what it counts as.
 _VERSION_SCHEMA = """
-    transaction_timestamp timestamp, client_id bigint, card_id bigint, amount decimal(18,2),
-    transaction_method string
+    transaction_id bigint, transaction_timestamp timestamp, client_id bigint, card_id bigint,
+    amount decimal(18,2), transaction_method string
 """
-_VERSION = column_names(_VERSION_SCHEMA)
+_STAGED_SCHEMA = f"{_VERSION_SCHEMA}, is_fraud boolean, card_brand string, card_type string"
 
 
 @dataclass(frozen=True)
-class IncrementalCardReport:
-    """A log of the least version of each id in each period's deliveries, and the totals per period."""
+class QuarterlyCardReport:
+    """The least version of each id in each quarter's deliveries, and the totals after each quarter.
+
+    A quarter's batch number is its first day, counted from the epoch.
+    """
 
     spark: SparkSession
     folder: str
 
     @property
     def _versions(self) -> BatchLog:
-        return BatchLog(self.spark, files.join(self.folder, "versions"), f"transaction_id bigint, {_VERSION_SCHEMA}")
+        return BatchLog(self.spark, files.join(self.folder, "versions"), _STAGED_SCHEMA)
 
     @property
     def _totals(self) -> BatchLog:
-        return BatchLog(self.spark, files.join(self.folder, "totals"), f"{TOTALS_SCHEMA}, period_start date")
+        return BatchLog(self.spark, files.join(self.folder, "totals"), f"{TOTALS_SCHEMA}, quarter_start date")
+
+    def apply(self, raw: DataFrame, labels: DataFrame, cards: DataFrame) -> None:
+        """Add all raw rows delivered in the next quarters. Applying a quarter again changes nothing.
 
-    def apply(self, period_start: date, raw: DataFrame, labels: DataFrame, cards: DataFrame) -> None:
-        """Add the raw rows delivered in a period. Periods come oldest first; repeating one changes nothing."""
-        batch = int(period_start.strftime("%Y%m%d"))
-        offered = self._versions.write(batch, transactions.silver_columns(raw, ["transaction_id", *_VERSION]))
-        postings = _postings(offered, self._versions.read(before=batch))
-        changes = contributions(with_labels(postings, labels), F.col("sign"))
-        totals = add_to_totals(self._totals.previous(batch).drop("period_start"), changes, cards)
-        self._totals.write(batch, totals.withColumn("period_start", F.lit(period_start)))
+        The rows are cleaned in one job; the totals then advance quarter by quarter.
+        """
+        raw = raw.selectExpr("*", "unix_date(trunc(delivery_date, 'quarter')) AS batch")
+        self._versions.write_batches(_least_versions(raw, labels, cards))
+        for (batch,) in sorted(raw.select("batch").distinct().collect()):
+            changes = _changes(self._versions.read_batch(batch), self._versions.read(before=batch))
+            totals = add_to_totals(self._totals.previous(batch).drop("quarter_start"), changes)
+            self._totals.write(batch, totals.selectExpr("*", f"date_from_unix_date({batch}) AS quarter_start"))
 
     def snapshots(self) -> DataFrame:
-        """The report as it stood after each period."""
-        return report_of(self._totals.read(), "period_start", *GROUP)
-
-
-def _postings(offered: DataFrame, earlier: DataFrame) -> DataFrame:
-    """With `sign` 1 the offered rows that become their id's survivor, with -1 those that they displace."""
-    version = f"struct({', '.join(_VERSION)})"
-    current = keep_least(earlier.join(offered, "transaction_id", "left_semi"), ["transaction_id"])
-    return (
-        offered.selectExpr("transaction_id", f"{version} AS new")
-        .join(current.selectExpr("transaction_id", f"{version} AS old"), "transaction_id", "left")
-        .where("old IS NULL OR new < old")
-        .selectExpr("transaction_id", "stack(2, new, 1, old, -1) AS (version, sign)")
-        .where("version IS NOT NULL")
-        .select("transaction_id", "version.*", "sign")
-    )
+        """The report as it stood after each quarter."""
+        return report_of(self._totals.read(), "quarter_start", *GROUP)
 
 
-def _quarter_start(day: date) -> date:
-    return date(day.year, day.month - (day.month - 1) % 3, 1)
+def _least_versions(raw: DataFrame, labels: DataFrame, cards: DataFrame) -> DataFrame:
+    valid = TRANSACTIONS.accepted(TRANSACTIONS.clean(raw, keep=["batch"]))
+    least = keep_least(valid.selectExpr(*column_names(_VERSION_SCHEMA), "batch"), ["transaction_id", "batch"])
+    return lookup(with_labels(least, labels), cards.select("card_id", *GROUP), ["card_id"])
+
+
+def _changes(offered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Count every offered row, and take out the greater of the two wherever its id was counted before."""
+    version = f"struct({', '.join(offered.columns)})"
+    losers = (
+        earlier.selectExpr("transaction_id", f"{version} AS old")
+        .join(offered.selectExpr("transaction_id", f"{version} AS new"), "transaction_id")
+        .groupBy("transaction_id")
+        .agg(F.expr("greatest(min(old), min(new)) AS loser"))
+        .select("loser.*")
+    )
+    return contributions(offered).union(contributions(losers, sign=-1))
 
 
 def card_report_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The card brand and type report as it stands after each quarter's deliveries."""
-    data = open_dataset(spark, folder)
-    lake, raw = data.stored(LABELS, CARDS), data.raw(TRANSACTIONS)
-    labels, cards = lake.silver(LABELS).read(), lake.silver(CARDS).read()
-    report = IncrementalCardReport(spark, scratch_folder(spark, "card-report"))
-    for quarter, days in groupby(delivery_dates(raw), _quarter_start):
-        report.apply(quarter, delivered_on(raw, list(days)), labels, cards)
-    return report.snapshots().withColumnRenamed("period_start", "quarter_start")
+    data, report = open_dataset(spark, folder), QuarterlyCardReport(spark, scratch_folder(spark, "card-report"))
+    report.apply(data.raw(TRANSACTIONS), data.silver(LABELS), data.cards(*GROUP))
+    return report.snapshots()

@@ -2,9 +2,13 @@
 
 import math
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.layers.feeds import TRANSACTIONS
+from cardlake.layers.transactions import MONTH
 from cardlake.operators.joins import lookup
+from cardlake.quality.deliveries import control_totals
 from cardlake.sources.literals import small_frame
 from cardlake.sources.tables import Partition, Table
 
@@ -42,3 +46,12 @@ def compact(table: Table, key: str, target_bytes: int = TARGET_FILE_BYTES) -> se
         arranged = placed.repartitionById(total, file_number).sortWithinPartitions(*table.partition_by, key)
         table.add(arranged.select(*rows.columns), replacing=fragmented)
     return fragmented
+
+
+def compaction_report(transactions: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact a transaction table, and give each month's control totals and its files before and after."""
+    before = file_layout(transactions)
+    compact(transactions, TRANSACTIONS.key, target_bytes)
+    counts = [(*month, before[month][0], count) for month, (count, _) in file_layout(transactions).items()]
+    schema = "transaction_year int, transaction_month int, files_before bigint, files_after bigint"
+    return control_totals(transactions.read()).join(small_frame(transactions.spark, counts, schema), [*MONTH])

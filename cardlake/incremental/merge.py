@@ -20,7 +20,7 @@ def merge(table: Table, batch: DataFrame, keys: list[str], precedence: Sequence[
     row's as `old_<column>`.
     """
     table.prepare()
-    offered = keep_least(batch, keys, [F.expr(part) for part in precedence])
+    offered = keep_least(batch, keys, precedence)
     if table.has_files():
         try:
             clashes = _merge_with_stored(table, offered.persist(), keys, precedence)

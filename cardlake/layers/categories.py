@@ -16,9 +16,8 @@ def clean(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Reading each object as a map needs no schema inference, and a file adds nothing for codes it lacks.
     """
-    parsed = F.col("parsed")
     return (
-        documents.select(parse_object(F.col("file_text"), "map<string,string>").alias("parsed"), *keep)
-        .select(F.explode(F.when(is_intact(parsed), content(parsed))), *keep)
-        .select(read_integer(F.col("key")).alias("mcc"), F.col("value").alias("mcc_description"), *keep)
+        documents.selectExpr(f"{parse_object('file_text', 'map<string,string>')} AS parsed", *keep)
+        .selectExpr(f"explode(CASE WHEN {is_intact('parsed')} THEN {content('parsed')} END)", *keep)
+        .select(read_integer("key").alias("mcc"), F.col("value").alias("mcc_description"), *keep)
     )

@@ -40,7 +40,7 @@ class Feed:
 
     def quarantined(self, cleaned: DataFrame) -> DataFrame:
         """The rejected rows. Every input split has a few, so they are gathered into files of a useful size."""
-        return self.derive(cleaned.where(self.rejected)).hint("rebalance")
+        return self.derive(cleaned.where(self.rejected)).selectExpr(*self.columns, "rejection_reason").hint("rebalance")
 
     def survivors(self, cleaned: DataFrame) -> DataFrame:
         """The silver rows. Of several accepted rows with one key, the least survives whole."""

@@ -20,7 +20,7 @@ _LEAST_FLAG = "min_by(is_fraud, coalesce(int(is_fraud), -1)) AS is_fraud"
 
 def clean(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the `key` and `value` of every entry."""
-    return read_fields(entries, FIELDS, keep)
+    return read_fields(entries, FIELDS, keep, checked=["transaction_id"])
 
 
 def least_flag(labels: DataFrame, keys: Sequence[str]) -> DataFrame:

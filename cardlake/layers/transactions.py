@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cardlake.functions.dates import utc_date
+from cardlake.functions.dates import utc_date_sql
 from cardlake.functions.parsing import read_id, read_integer, read_money, read_name, read_plain, read_time
 from cardlake.operators.dedup import keep_least
 from cardlake.operators.fields import Field, read_fields
@@ -54,37 +53,30 @@ RULES = {
     "INVALID_TRANSACTION_METHOD": f"(transaction_method IN ('{SWIPE}', '{CHIP}', '{ONLINE}')) IS FALSE",
 }
 
-_DERIVED_FROM = {
-    "transaction_date": "transaction_timestamp",
-    "transaction_year": "transaction_timestamp",
-    "transaction_month": "transaction_timestamp",
-    "has_transaction_error": "transaction_errors",
-    "is_card_present": "transaction_method",
+# The parsed columns that the rules look at.
+_CHECKED = ("transaction_id", "transaction_timestamp", "client_id", "card_id", "amount", "mcc")
+
+_UTC_DATE = utc_date_sql("transaction_timestamp")
+# Each derived column with the field that it comes from, and its expression.
+_DERIVED = {
+    "transaction_date": ("transaction_timestamp", _UTC_DATE),
+    "transaction_year": ("transaction_timestamp", f"year({_UTC_DATE})"),
+    "transaction_month": ("transaction_timestamp", f"month({_UTC_DATE})"),
+    "has_transaction_error": ("transaction_errors", "coalesce(transaction_errors, '') != ''"),
+    "is_card_present": ("transaction_method", f"transaction_method IN ('{SWIPE}', '{CHIP}')"),
 }
 
 
-def _derived_columns() -> dict[str, Column]:
-    day = utc_date("transaction_timestamp")
-    return {
-        "transaction_date": day,
-        "transaction_year": F.year(day),
-        "transaction_month": F.month(day),
-        "has_transaction_error": F.expr("coalesce(transaction_errors, '') != ''"),
-        "is_card_present": F.expr(f"transaction_method IN ('{SWIPE}', '{CHIP}')"),
-    }
-
-
 def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type every raw row and add its `rejection_reason`: the first rule it breaks, or null."""
     cases = " ".join(f"WHEN {broken} THEN '{reason}'" for reason, broken in RULES.items())
-    return read_fields(raw, FIELDS, keep).withColumn("rejection_reason", F.expr(f"CASE {cases} END"))
+    return read_fields(raw, FIELDS, keep, _CHECKED).selectExpr("*", f"CASE {cases} END AS rejection_reason")
 
 
 def derive(rows: DataFrame) -> DataFrame:
     """Add the calendar columns and flags of which `rows` has the source."""
     present = set(rows.columns)
-    derived = _derived_columns()
-    return rows.withColumns({name: derived[name] for name in derived if _DERIVED_FROM[name] in present})
+    return rows.selectExpr("*", *[f"{sql} AS {name}" for name, (source, sql) in _DERIVED.items() if source in present])
 
 
 def valid(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -98,7 +90,7 @@ def silver_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     Survivors are chosen column by column, so fields after the last one needed cannot change the
     result. They are neither read nor shuffled.
     """
-    needed = max(FIELD_NAMES.index(_DERIVED_FROM.get(name, name)) for name in columns)
+    needed = max(FIELD_NAMES.index(_DERIVED[name][0] if name in _DERIVED else name) for name in columns)
     leading = FIELD_NAMES[: max(needed, 1) + 1]
     candidates = clean(raw).where("rejection_reason IS NULL").selectExpr(*leading)
     return derive(keep_least(candidates, leading[:1], leading[1:])).selectExpr(*columns)

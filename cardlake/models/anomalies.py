@@ -11,7 +11,12 @@ from cardlake.operators.ranking import share_of, with_rank
 from cardlake.workspace import materialise
 
 # Each trait of a transaction, and the context in which its frequency is counted.
-HABITS = {"channel": "card_id", "size": "mcc", "hour": "transaction_method", "has_transaction_error": "transaction_method"}
+HABITS = {
+    "channel": "card_id",
+    "size": "mcc",
+    "hour": "transaction_method",
+    "has_transaction_error": "transaction_method",
+}
 
 
 def anomaly_scores(transactions: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardlake.functions.dates import utc_hour
 from cardlake.layers.transactions import ONLINE, SWIPE
@@ -44,8 +43,8 @@ ROW_FEATURES = {
     "refund": Feature("amount < 0", "is a refund"),
     "amount_size": Feature("ln(1 + abs(amount))", "size of the amount"),
     "tiny_amount": Feature("amount BETWEEN 0 AND 3", "amount is small enough to be a card test"),
-    "limit_share": Feature("if(credit_limit > 0, least(abs(amount) / credit_limit, 1), 0)", "share of the credit limit"),
-    "income_days": Feature("if(yearly_income > 0, ln(1 + 365 * abs(amount) / yearly_income), 0)", "days of income spent"),
+    "limit_share": Feature("if(credit_limit > 0, least(abs(amount) / credit_limit, 1), 0)", "share of credit limit"),
+    "income_days": Feature("if(yearly_income > 0, ln(1 + 365 * abs(amount) / yearly_income), 0)", "days of income"),
     "category_risk": Feature("category_log_odds", "past fraud in the merchant's category"),
     "dark_web": Feature("card_on_dark_web", "card was seen on the dark web"),
     "no_chip": Feature("NOT has_chip", "card has no chip"),
@@ -75,4 +74,4 @@ def with_context(transactions: DataFrame, cards: DataFrame, users: DataFrame) ->
     )
     incomes = users.selectExpr("client_id", "double(yearly_income) AS yearly_income")
     known = lookup(lookup(transactions, card_facts, ["card_id"]), incomes, ["client_id"])
-    return known.withColumn("hour", utc_hour(F.col("transaction_timestamp")))
+    return known.withColumn("hour", utc_hour("transaction_timestamp"))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.dataset import open_dataset
+from cardlake.dataset import Dataset, open_dataset
 from cardlake.detection.velocity import with_velocity
 from cardlake.functions.dates import month_start
 from cardlake.functions.measures import ratio
@@ -21,14 +21,13 @@ from cardlake.workspace import materialise, scratch_folder
 REVIEW_PERCENTS = (1, 2, 5, 10, 20, 50, 100)
 
 
-def train_and_score(
-    transactions: DataFrame, cards: DataFrame, users: DataFrame, cutoff: date, model_folder: str
-) -> tuple[Scorecard, DataFrame]:
+def train_and_score(data: Dataset, cutoff: date, model_folder: str) -> tuple[Scorecard, DataFrame]:
     """Train on the labelled transactions before the cutoff, save the model, and score all later ones."""
-    prepared = materialise(with_context(with_velocity(transactions), cards, users))
+    history = with_velocity(data.labelled(*TRANSACTION_COLUMNS), data.busy_cards())
+    prepared = materialise(with_context(history, data.silver(CARDS), data.silver(USERS)))
     is_past = F.col("transaction_date") < cutoff
     train_scorecard(prepared.where(is_past), list(FEATURES), model_folder)
-    model = Scorecard.load(transactions.sparkSession, model_folder)
+    model = Scorecard.load(prepared.sparkSession, model_folder)
     return model, model.score(prepared.where(~is_past))
 
 
@@ -38,7 +37,8 @@ def _by_falling_score(scored: DataFrame) -> tuple[DataFrame, int]:
 
 def review_curve(scored: DataFrame, percents: Sequence[int] = REVIEW_PERCENTS) -> DataFrame:
     """How much fraud is caught by reviewing each top share of the labelled, scored transactions."""
-    ranked, count = _by_falling_score(scored.where("is_fraud IS NOT NULL").select("transaction_id", "is_fraud", "fraud_score"))
+    labelled = scored.where("is_fraud IS NOT NULL").select("transaction_id", "is_fraud", "fraud_score")
+    ranked, count = _by_falling_score(labelled)
     budgets = [
         F.struct(
             F.lit(percent).alias("review_percent"),
@@ -95,10 +95,10 @@ def monthly_performance(scored: DataFrame) -> DataFrame:
     )
 
 
-def _scored(spark: SparkSession, folder: str, cutoff: date, model_folder: str | None = None):
-    data = open_dataset(spark, folder)
-    inputs = data.labelled(*TRANSACTION_COLUMNS), data.silver(CARDS), data.silver(USERS)
-    return train_and_score(*inputs, cutoff, model_folder or scratch_folder(spark, "fraud-model"))
+def _scored(
+    spark: SparkSession, folder: str, cutoff: date, model_folder: str | None = None
+) -> tuple[Scorecard, DataFrame]:
+    return train_and_score(open_dataset(spark, folder), cutoff, model_folder or scratch_folder(spark, "fraud-model"))
 
 
 def fraud_model_scores(

@@ -22,6 +22,8 @@ from cardlake.sources.tables import Table
 # A category's fraud rate is pulled towards the overall rate as if by this many average transactions.
 _CATEGORY_PRIOR = 500
 _REGULARISATION = 0.001
+# Each iteration is a pass over the examples. Beyond this tolerance the ranking no longer improves.
+_TOLERANCE = 1e-3
 
 
 def _category_table(spark: SparkSession, folder: str) -> Table:
@@ -103,5 +105,5 @@ def _fit(examples: DataFrame, features: Sequence[str]) -> tuple[float, Sequence[
     values = [F.expr(feature_sql(name)) for name in features]
     [means] = examples.agg(*map(F.avg, values)).collect()
     vectors = examples.select(array_to_vector(F.array(*values)).alias("features"), F.expr("double(is_fraud) AS label"))
-    model = LogisticRegression(regParam=_REGULARISATION).fit(vectors)
+    model = LogisticRegression(regParam=_REGULARISATION, tol=_TOLERANCE).fit(vectors)
     return model.intercept, model.coefficients.toArray(), means

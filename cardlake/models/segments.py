@@ -28,7 +28,8 @@ def _standardised_point(habits: DataFrame) -> Column:
     spreads = [f"struct(avg({axis}), if(min({axis}) < max({axis}), stddev_pop({axis}), NULL))" for axis in _AXES]
     [moments] = habits.selectExpr(*spreads).collect()
     scaled = [
-        (F.expr(axis) - mean) / deviation if deviation else F.lit(0.0) for axis, (mean, deviation) in zip(_AXES, moments)
+        (F.expr(axis) - mean) / deviation if deviation else F.lit(0.0)
+        for axis, (mean, deviation) in zip(_AXES, moments)
     ]
     return array_to_vector(F.array(*scaled))
 

@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def keep_least(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()) -> DataFrame:
-    """One whole row per key: the first by `order`, which defaults to all other columns, nulls first.
+def keep_least(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """One whole row per key: the first by the SQL expressions in `order`, or by all other columns.
 
-    Null is a key like any other. Spark applies the rank limit before the shuffle as well, so even
-    a key with a third of all rows sends just one row per input partition.
+    Nulls come first, and null is a key like any other. Spark applies the rank limit before the
+    shuffle as well, so even a key with a third of all rows sends just one row per input partition.
     """
     order = order or [name for name in rows.columns if name not in keys]
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")

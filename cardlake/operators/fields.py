@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cardlake.functions.parsing import FALLIBLE_READERS
 
@@ -14,14 +13,14 @@ class Field(NamedTuple):
 
     name: str
     source: str
-    read: Callable[[Column], Column]
+    read: Callable[[str], Column]
 
     @property
     def fallible(self) -> bool:
         return self.read in FALLIBLE_READERS
 
-    def column(self) -> Column:
-        return self.read(F.col(self.source)).alias(self.name)
+    def value(self) -> Column:
+        return self.read(self.source)
 
 
 def source_columns(fields: Sequence[Field]) -> tuple[str, ...]:
@@ -29,12 +28,17 @@ def source_columns(fields: Sequence[Field]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(field.source for field in fields))
 
 
-def read_fields(raw: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
+def read_fields(
+    raw: DataFrame, fields: Sequence[Field], keep: Sequence[str] = (), checked: Sequence[str] = ()
+) -> DataFrame:
     """The fields of every raw row, followed by the columns in `keep`.
 
-    The parsed values pass through a one-row generator. Catalyst would otherwise push every later
-    filter below the projection, where it parses the same text a second time.
+    The fields in `checked` pass through a one-row generator. Catalyst would otherwise push a filter
+    on them below the projection, where it parses the same text a second time.
     """
-    parsed = F.inline(F.array(F.struct(*[field.column() for field in fields if field.fallible])))
-    texts = [field.column() for field in fields if not field.fallible]
-    return raw.select(parsed, *texts, *keep).selectExpr(*[field.name for field in fields], *keep)
+    names = [*[field.name for field in fields], *keep]
+    typed = raw.select(*[field.value() for field in fields], *keep).toDF(*names)
+    if not checked:
+        return typed
+    others = [name for name in names if name not in checked]
+    return typed.selectExpr(f"inline(array(struct({', '.join(checked)})))", *others).selectExpr(*names)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.measures import ratio
-from cardlake.workspace import checkpoint
+from cardlake.workspace import materialise
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,7 +29,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
 def with_share(groups: DataFrame, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add each row's share of the total of `value`, over all rows or those alike in `within`."""
-    groups = checkpoint(groups)
+    groups = materialise(groups)
     totals = groups.groupBy(*within).agg(F.sum(value).alias("_total"))
     if not within:
         return groups.withColumn(name, ratio(value, totals.scalar()))

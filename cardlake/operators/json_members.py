@@ -1,37 +1,58 @@
-"""Take the object under one top-level key out of JSON documents that fit in a row."""
+"""Take the object under one top-level key out of JSON documents that fit in a row.
+
+Spark's JSON parser interns every key, which takes three quarters of its time when the keys are
+millions of different ids. So `"123": "Yes"` is parsed as `"<marker>": "123 Yes"` and taken apart
+afterwards. The change neither breaks nor mends a document.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.json_text import content, is_intact, parse_object
 
+# The delete character: JSON allows it in a key, but no text uses it.
+_MARKER = "\x7f"
+_NUMBERED_STRING = r'"(?<!\\")(\d++)"[ \t\r\n]*+:[ \t\r\n]*+"'
+
 
 def parse_member(documents: DataFrame, member: str) -> DataFrame:
     """Add `well_formed` and `entries` to rows with a `file_text`.
 
-    `entries` is the object under the last top-level key named `member`, as a map that keeps repeated
-    keys. It is null if the text is no well-formed JSON object, or the member is absent or no object.
+    `entries` holds the object under the last top-level key named `member`, for `explode_entries`.
+    It is null if the text is no well-formed JSON object, or the member is absent or no object.
     """
-    text, as_map, as_text = F.col("file_text"), F.col("_as_map"), F.col("_as_text")
-    fits = is_intact(as_map)
+    packed = f"""regexp_replace(file_text, r'{_NUMBERED_STRING}', '"{_MARKER}":"$1 ')"""
+    fits, parses = is_intact("_as_map"), is_intact("_as_text")
     # Only a document that does not fit is parsed again, to tell bad syntax from a wrongly typed member.
-    second_look = F.when(~fits, parse_object(text, f"struct<`{member}`:string>"))
-    last_is_object = is_intact(as_text) & content(as_text)[member].startswith("{")
+    second_look = f"CASE WHEN NOT {fits} THEN {parse_object(packed, f'struct<`{member}`:string>')} END"
+    last_is_object = f"{parses} AND startswith({content('_as_text')}.`{member}`, '{{')"
     return (
-        documents.withColumn("_as_map", parse_object(text, f"struct<`{member}`:map<string,string>>"))
-        .withColumn("_as_text", second_look)
-        .withColumns(
-            {
-                "well_formed": fits | is_intact(as_text),
-                "entries": F.when(fits | last_is_object, content(as_map)[member]),
-            }
+        documents.withColumn("_as_map", F.expr(parse_object(packed, f"struct<`{member}`:map<string,string>>")))
+        .withColumn("_as_text", F.expr(second_look))
+        .selectExpr(
+            "* EXCEPT (_as_map, _as_text)",
+            f"{fits} OR {parses} AS well_formed",
+            f"CASE WHEN {fits} OR {last_is_object} THEN {content('_as_map')}.`{member}` END AS entries",
         )
-        .drop("_as_map", "_as_text")
+    )
+
+
+def explode_entries(parsed: DataFrame, outer: bool = False) -> DataFrame:
+    """Replace `entries` by one row per `key` and `value`, repeated keys included.
+
+    Values are meant to be scalars; a nested object comes as text in which numbered keys are still
+    marked. With `outer`, a document without entries keeps one row, whose key is null.
+    """
+    marked = f"key = '{_MARKER}'"
+    # For a bare column Catalyst would add an "is not empty" filter that parses the text again.
+    generator = f"{'inline_outer' if outer else 'inline'}(map_entries(entries))"
+    return parsed.selectExpr(generator, "*").selectExpr(
+        f"if({marked}, substring_index(value, ' ', 1), key) AS key",
+        f"if({marked}, substr(value, instr(value, ' ') + 1), value) AS value",
+        "* EXCEPT (key, value, entries)",
     )
 
 
 def member_entries(documents: DataFrame, member: str) -> DataFrame:
     """One row per entry of the member: its `key` and `value`, and the document's other columns."""
-    others = [name for name in documents.columns if name != "file_text"]
-    # For a bare column Catalyst would add an "is not empty" filter that parses the text again.
-    return parse_member(documents, member).select(F.inline(F.map_entries("entries")), *others)
+    return explode_entries(parse_member(documents, member).drop("file_text", "well_formed"))

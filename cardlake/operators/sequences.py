@@ -26,7 +26,7 @@ def with_overlap(rows: DataFrame, time: str, reach: timedelta, width: timedelta)
     A window over key and slice then sees all rows up to `reach` back. `IS_OWN` is false for copies.
     """
     own = period_number(time, width)
-    last = period_number(F.timestamp_micros(F.unix_micros(time) + micros(reach)), width)
+    last = period_number(f"timestamp_micros(unix_micros({time}) + {micros(reach)})", width)
     return rows.withColumn(SLICE, F.explode(F.sequence(own, last))).withColumn(IS_OWN, F.col(SLICE) == own)
 
 

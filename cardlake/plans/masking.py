@@ -4,7 +4,6 @@ Card numbers are few enough to hash them all, so the unsalted silver hashes must
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
 from cardlake.functions.masking import mask
@@ -20,9 +19,7 @@ def salted_tokens(raw_cards: DataFrame, raw_users: DataFrame, salt: str) -> Data
     )
     # As a literal, the salt would be printed in query plans and event logs; as data it is not.
     hidden_salt = small_frame(raw_cards.sparkSession, [(salt,)], "salt string").scalar()
-    tokens = secrets.select(
-        "entity", read_id(F.col("id")).alias("entity_id"), mask(F.col("secret"), hidden_salt).alias("token")
-    )
+    tokens = secrets.select("entity", read_id("id").alias("entity_id"), mask("secret", hidden_salt).alias("token"))
     return tokens.where("entity_id IS NOT NULL").distinct()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
 from cardlake.layers import labels
-from cardlake.operators.json_members import parse_member
+from cardlake.operators.json_members import explode_entries, parse_member
 
 
 def audit_label_files(documents: DataFrame) -> DataFrame:
@@ -17,13 +17,9 @@ def audit_label_files(documents: DataFrame) -> DataFrame:
         .when(F.size("entries") == 0, "NO_ENTRIES")
         .otherwise("OK")
     )
-    entries = (
-        parse_member(documents, labels.MEMBER)
-        .withColumn("status", status)
-        .select("file_name", "status", F.explode_outer("entries"))
-    )
+    judged = parse_member(documents, labels.MEMBER).select("file_name", status.alias("status"), "entries")
     per_id = (
-        labels.clean(entries, keep=["file_name", "status", "key"])
+        labels.clean(explode_entries(judged, outer=True), keep=["file_name", "status", "key"])
         .groupBy("file_name", "status", "transaction_id")
         .agg(
             F.count("key").alias("entries"),

@@ -18,10 +18,7 @@ _OUTCOMES = "table_name string, column_name string, lost_text string, row_count
 def _outcomes(table: str, raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """How often each column loses each text. It is null for readable values, and empty for missing ones."""
     typed = [field for field in fields if field.fallible]
-    lost = [
-        F.when(field.read(F.col(field.source)).isNull(), F.coalesce(field.source, F.lit(""))).alias(field.source)
-        for field in typed
-    ]
+    lost = [F.when(F.isnull(field.value()), F.coalesce(field.source, F.lit(""))).alias(field.source) for field in typed]
     counted = (
         raw.select(*lost)
         .unpivot([], [field.source for field in typed], "column_name", "lost_text")

@@ -1,28 +1,188 @@
-"""Find the queries by name. A query is any public function that takes `(spark, folder)` and returns rows."""
+"""The queries by name. Each takes a session and the folder of a lake or snapshot, and returns rows."""
 
-import inspect
-import pkgutil
-from collections.abc import Callable, Iterator
-from importlib import import_module
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
-
-_PACKAGES = ("plans", "quality", "incremental", "reports", "detection", "streaming", "graph", "sketches", "models")
-
+from cardlake.detection.backtest import detection_rule_backtest
+from cardlake.detection.breaches import common_purchase_points
+from cardlake.detection.card_use import card_use_exceptions, rapid_location_change
+from cardlake.detection.charges import recurring_payments, refund_matching, repeated_charges
+from cardlake.detection.outliers import client_amount_outliers
+from cardlake.detection.takeover import card_testing_attacks, dormant_card_reactivation, fraud_episodes
+from cardlake.detection.velocity import card_velocity
+from cardlake.graph.communities import card_merchant_communities
+from cardlake.graph.exposure import fraud_exposure_distance
+from cardlake.graph.groups import fraud_ring_components, linked_client_groups
+from cardlake.graph.risk import merchant_risk_propagation
+from cardlake.incremental.card_report import card_report_incremental
+from cardlake.incremental.cards import card_update_upsert, card_version_history, gold_point_in_time_cards
+from cardlake.incremental.labels import gold_label_upsert
+from cardlake.incremental.transactions import late_delivery_backfill, transaction_delivery_upsert
+from cardlake.models.anomalies import transaction_anomaly_scores
+from cardlake.models.forecast import daily_volume_forecast
+from cardlake.models.fraud import (
+    fraud_model_monitoring,
+    fraud_model_scores,
+    fraud_review_budget_curve,
+    fraud_score_explanations,
+)
+from cardlake.models.segments import customer_spend_clusters
+from cardlake.plans.gold import (
+    customer_card_analysis,
+    fraud_flag_counts,
+    gold_customer_enrichment,
+    gold_fraud_analytics,
+)
+from cardlake.plans.history import run_row_accounting
+from cardlake.plans.lakehouse import lakehouse_full_run
+from cardlake.plans.masking import salted_identifier_masking
+from cardlake.plans.registration import bronze_catalog_registration, silver_catalog_registration
+from cardlake.plans.silver import (
+    quarantine_transactions,
+    raw_to_silver_job,
+    silver_cards,
+    silver_fraud_labels,
+    silver_mcc,
+    silver_transactions,
+    silver_users,
+)
+from cardlake.quality.csv_files import csv_header_validation, csv_transaction_read
+from cardlake.quality.deliveries import delivery_quality_report, layer_reconciliation, quarantine_resolution
+from cardlake.quality.expectations import silver_expectation_report
+from cardlake.quality.keys import duplicate_key_report, orphan_key_report, transaction_correction_report
+from cardlake.quality.label_files import fraud_label_validation
+from cardlake.quality.monitoring import delivery_volume_alerts, label_maturity_report, monthly_feed_drift
+from cardlake.quality.values import mandatory_field_validation, type_standardisation_audit
+from cardlake.reports.card_totals import card_report_cube
+from cardlake.reports.cards import card_cohort_activity, card_monthly_utilisation, card_security_exposure
+from cardlake.reports.customers import customer_segment_report, customer_spend_profile
+from cardlake.reports.merchants import (
+    merchant_category_fraud,
+    merchant_directory,
+    merchant_fraud_ranking,
+    merchant_location_report,
+)
+from cardlake.reports.methods import monthly_fraud_trend, transaction_error_breakdown
+from cardlake.sketches.distinct import approx_merchant_reach, approx_rolling_active_clients
+from cardlake.sketches.frequent import approx_heavy_merchants
+from cardlake.sketches.quantiles import approx_amount_quantiles
+from cardlake.streaming.bursts import stream_card_bursts
+from cardlake.streaming.daily_totals import stream_daily_totals
+from cardlake.streaming.label_matching import stream_label_matching
+from cardlake.streaming.layers import stream_card_report, stream_gold_enrichment, stream_raw_to_silver
+from cardlake.streaming.limit_alerts import stream_credit_limit_alerts
+from cardlake.streaming.scoring import stream_fraud_scoring
+from cardlake.streaming.velocity_alerts import stream_velocity_alerts
 
-def _is_query(function: Callable) -> bool:
-    signature = inspect.signature(function)
-    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
-    return required == ["spark", "folder"] and signature.return_annotation is DataFrame
-
-
-def _queries_in(package: str) -> Iterator[tuple[str, Query]]:
-    for found in pkgutil.iter_modules(import_module(package).__path__, f"{package}."):
-        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-            if function.__module__ == found.name and not name.startswith("_") and _is_query(function):
-                yield name, function
+Query = Callable[[SparkSession, str], DataFrame]
 
+AREAS: dict[str, tuple[Query, ...]] = {
+    "Loads and catalog": (
+        raw_to_silver_job,
+        silver_transactions,
+        quarantine_transactions,
+        silver_cards,
+        silver_users,
+        silver_mcc,
+        silver_fraud_labels,
+        gold_fraud_analytics,
+        customer_card_analysis,
+        fraud_flag_counts,
+        lakehouse_full_run,
+        bronze_catalog_registration,
+        silver_catalog_registration,
+        gold_customer_enrichment,
+        salted_identifier_masking,
+        run_row_accounting,
+    ),
+    "Data quality": (
+        csv_transaction_read,
+        csv_header_validation,
+        fraud_label_validation,
+        type_standardisation_audit,
+        mandatory_field_validation,
+        duplicate_key_report,
+        orphan_key_report,
+        layer_reconciliation,
+        delivery_quality_report,
+        quarantine_resolution,
+        delivery_volume_alerts,
+        monthly_feed_drift,
+        label_maturity_report,
+        silver_expectation_report,
+        transaction_correction_report,
+    ),
+    "Incremental updates": (
+        transaction_delivery_upsert,
+        late_delivery_backfill,
+        gold_label_upsert,
+        card_report_incremental,
+        card_update_upsert,
+        card_version_history,
+        gold_point_in_time_cards,
+    ),
+    "Reports": (
+        merchant_category_fraud,
+        monthly_fraud_trend,
+        card_report_cube,
+        customer_segment_report,
+        customer_spend_profile,
+        merchant_fraud_ranking,
+        merchant_location_report,
+        transaction_error_breakdown,
+        card_security_exposure,
+        card_monthly_utilisation,
+        card_cohort_activity,
+        merchant_directory,
+    ),
+    "Detection rules": (
+        card_use_exceptions,
+        card_velocity,
+        rapid_location_change,
+        repeated_charges,
+        refund_matching,
+        recurring_payments,
+        client_amount_outliers,
+        common_purchase_points,
+        card_testing_attacks,
+        dormant_card_reactivation,
+        fraud_episodes,
+        detection_rule_backtest,
+    ),
+    "Streams": (
+        stream_raw_to_silver,
+        stream_gold_enrichment,
+        stream_card_report,
+        stream_label_matching,
+        stream_daily_totals,
+        stream_velocity_alerts,
+        stream_card_bursts,
+        stream_credit_limit_alerts,
+        stream_fraud_scoring,
+    ),
+    "Networks": (
+        fraud_ring_components,
+        linked_client_groups,
+        fraud_exposure_distance,
+        merchant_risk_propagation,
+        card_merchant_communities,
+    ),
+    "Estimates": (
+        approx_merchant_reach,
+        approx_amount_quantiles,
+        approx_heavy_merchants,
+        approx_rolling_active_clients,
+    ),
+    "Models": (
+        fraud_model_scores,
+        fraud_review_budget_curve,
+        transaction_anomaly_scores,
+        customer_spend_clusters,
+        daily_volume_forecast,
+        fraud_score_explanations,
+        fraud_model_monitoring,
+    ),
+}
 
-QUERIES: dict[str, Query] = {name: query for package in _PACKAGES for name, query in _queries_in(f"cardlake.{package}")}
+QUERIES: dict[str, Query] = {query.__name__: query for area in AREAS.values() for query in area}

@@ -38,7 +38,7 @@ def spend_profiles(clients: DataFrame, cards: DataFrame, transactions: DataFrame
     bought = F.col("purchase_value")
     spent = per_category.groupBy("client_id").agg(
         F.sum("transaction_count").alias("transaction_count"),
-        money_sum(bought).alias("purchase_value"),
+        money_sum("purchase_value").alias("purchase_value"),
         money_sum("refund_value").alias("refund_value"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),

@@ -11,7 +11,7 @@ from cardlake.operators.joins import with_share
 
 
 def _fraud_value() -> Column:
-    return money_sum(F.abs("amount"), where=F.col("is_fraud")).alias("fraud_value")
+    return money_sum("abs(amount)", where="is_fraud").alias("fraud_value")
 
 
 def _merchant_count() -> Column:

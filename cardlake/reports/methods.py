@@ -7,7 +7,7 @@ from cardlake.dataset import open_dataset
 from cardlake.functions.dates import month_number, month_start
 from cardlake.functions.measures import fraud_measures, ratio, summed_fraud_measures
 from cardlake.operators.joins import lookup
-from cardlake.workspace import checkpoint
+from cardlake.workspace import materialise
 
 
 def fraud_trend(transactions: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def fraud_trend(transactions: DataFrame) -> DataFrame:
 def error_breakdown(transactions: DataFrame) -> DataFrame:
     """Figures per single error and method. A transaction counts once for each error that it lists."""
     # Few different lists occur, so they are counted first and split afterwards.
-    per_list = checkpoint(transactions.groupBy("transaction_method", "transaction_errors").agg(*fraud_measures()))
+    per_list = materialise(transactions.groupBy("transaction_method", "transaction_errors").agg(*fraud_measures()))
     per_method = per_list.groupBy("transaction_method").agg(F.sum("transaction_count").alias("method_count"))
     pieces = F.transform(F.split("transaction_errors", ","), lambda piece: F.trim(piece))
     per_error = (

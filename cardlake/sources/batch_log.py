@@ -26,25 +26,34 @@ class BatchLog:
     def batches(self) -> list[int]:
         return sorted(int(entry.name.removeprefix("batch=")) for entry in files.children(self.spark, self.path))
 
+    def write_batches(self, rows: DataFrame) -> None:
+        """Store several batches in one job, from rows with a `batch` column."""
+        writer = rows.hint("rebalance", "batch").write.mode("overwrite").partitionBy("batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
         self._table(batch).overwrite(rows)
         return self.read_batch(batch)
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self._table(batch).read()
+        table = self._table(batch)
+        return table.read() if table.exists() else self._no_rows()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""
         if not files.exists(self.spark, self.path):
-            return small_frame(self.spark, [], self.schema)
+            return self._no_rows()
         rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
         return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")
 
     def previous(self, batch: int) -> DataFrame:
         """The rows of the last batch before the given one; none if it is the first."""
         earlier = [number for number in self.batches() if number < batch]
-        return self.read_batch(earlier[-1]) if earlier else small_frame(self.spark, [], self.schema)
+        return self.read_batch(earlier[-1]) if earlier else self._no_rows()
+
+    def _no_rows(self) -> DataFrame:
+        return small_frame(self.spark, [], self.schema)
 
     def _table(self, batch: int) -> Table:
         return Table(self.spark, files.join(self.path, f"batch={batch}"), self.schema, sort_by=self.sort_by)

@@ -13,8 +13,7 @@ Small files are parsed whole. A large one is never held by any task:
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.operators.json_members import member_entries, parse_member
-from cardlake.sources import files
+from cardlake.operators.json_members import explode_entries, member_entries, parse_member
 from cardlake.sources.documents import read_documents, with_delivery_date
 from cardlake.workspace import materialise
 
@@ -31,7 +30,7 @@ def read_member_entries(
 ) -> DataFrame:
     """`key`, `value`, `file_name` and `delivery_date` of each entry, by the rules of `parse_member`."""
     entries = member_entries(read_documents(spark, folder, whole_file_bytes), member)
-    if files.total_size(spark, folder) <= whole_file_bytes:
+    if _fragments(spark, folder, whole_file_bytes).isEmpty():
         return entries
     return entries.unionByName(read_split_entries(spark, folder, member, above_bytes=whole_file_bytes))
 
@@ -40,11 +39,14 @@ def read_split_entries(
     spark: SparkSession, folder: str, member: str, above_bytes: int = 0, chunk_fragments: int = CHUNK_FRAGMENTS
 ) -> DataFrame:
     """The entries of the files larger than `above_bytes`, read piece by piece."""
-    fragments = spark.read.text(folder, lineSep=",").where(F.col("_metadata.file_size") > above_bytes)
-    chunks = materialise(_chunks(fragments, chunk_fragments))
+    chunks = materialise(_chunks(_fragments(spark, folder, above_bytes), chunk_fragments))
     return _entries_of_pieces(materialise(_parsed_pieces(chunks, member)), member)
 
 
+def _fragments(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
+    return spark.read.text(folder, lineSep=",").where(f"_metadata.file_size > {above_bytes}")
+
+
 def _rejoined(order: str, text: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], ",")
 
@@ -128,7 +130,7 @@ def _parsed_pieces(chunks: DataFrame, member: str) -> DataFrame:
         "well_formed",
         F.array_contains(own_keys, member).alias("names_member"),
         F.try_element_at(own_keys, F.lit(-1)).alias("last_key"),
-        F.map_entries("entries").alias("entries"),
+        "entries",
     )
 
 
@@ -140,8 +142,5 @@ def _entries_of_pieces(pieces: DataFrame, member: str) -> DataFrame:
     continues = (piece > start) & (F.last("last_key", ignorenulls=True).over(before) == member)
     counts = F.bool_and("well_formed").over(in_file) & ((piece == start) | continues)
     counted = pieces.select("file_name", "piece", counts.alias("counts")).where("counts")
-    return (
-        pieces.join(counted, ["file_name", "piece"], "left_semi")
-        .select(F.inline("entries"), "file_name", "delivery_date")
-        .where(F.col("key") != _CUT)
-    )
+    in_member = pieces.join(counted, ["file_name", "piece"], "left_semi")
+    return explode_entries(in_member.select("file_name", "delivery_date", "entries")).where(F.col("key") != _CUT)

@@ -40,7 +40,7 @@ class Table:
         return not files.is_empty(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """All rows. Partition columns come last, as always in Spark."""
+        """All rows. Spark decides where the partition columns stand, so pick columns by name."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def stream(self) -> DataFrame:

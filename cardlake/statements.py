@@ -15,8 +15,12 @@ def _files() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def statement_names() -> set[str]:
+    return set(_files())
+
+
 def _inputs(select: str) -> list[str]:
-    return sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", select)) & _files().keys())
+    return sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", select)) & statement_names())
 
 
 def with_inputs(select: str) -> str:

@@ -78,9 +78,9 @@ def _stretches(transactions: DataFrame, quiet: timedelta) -> DataFrame:
 
 def _within_reach(postings: DataFrame, transactions: DataFrame, quiet: timedelta) -> DataFrame:
     """The postings of bursts that lie within `quiet` of the time spanned by their card's new transactions."""
-    at = F.unix_micros("transaction_timestamp")
-    earliest, latest = F.timestamp_micros(F.min(at) - micros(quiet)), F.timestamp_micros(F.max(at) + micros(quiet))
-    spans = transactions.groupBy("card_id").agg(earliest.alias("earliest"), latest.alias("latest"))
+    earliest = f"timestamp_micros(unix_micros(min(transaction_timestamp)) - {micros(quiet)})"
+    latest = f"timestamp_micros(unix_micros(max(transaction_timestamp)) + {micros(quiet)})"
+    spans = transactions.groupBy("card_id").agg(F.expr(f"{earliest} AS earliest"), F.expr(f"{latest} AS latest"))
     [(first_day,)] = transactions.agg(F.unix_date(utc_date(earliest))).collect()
     recent = postings.where(F.col("end_date") >= F.date_from_unix_date(F.lit(first_day)))
     return lookup(recent, spans, ["card_id"], "inner").where("burst_end >= earliest AND burst_start <= latest")
@@ -90,8 +90,8 @@ def _joined_up(parts: DataFrame, quiet: timedelta) -> DataFrame:
     in_order = Window.partitionBy("card_id").orderBy("burst_start", "burst_end")
     busy_until = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_anew = F.unix_micros("burst_start") - F.unix_micros(busy_until) > micros(quiet)
-    numbered = parts.withColumn("starts_anew", starts_anew).withColumn("burst", F.count_if("starts_anew").over(in_order))
-    return _combined(numbered, F.col("burst"))
+    marked = parts.withColumn("starts_anew", starts_anew)
+    return _combined(marked.withColumn("burst", F.count_if("starts_anew").over(in_order)), F.col("burst"))
 
 
 def stream_card_bursts(spark: SparkSession, folder: str) -> DataFrame:

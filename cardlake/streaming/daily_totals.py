@@ -1,6 +1,6 @@
 """Daily totals of the feed as delivered. The calendar bounds this state, so it lives in the state store."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,26 +18,25 @@ TOTALS_SCHEMA = """
 """
 LATE_ROWS_SCHEMA = f"{TRANSACTIONS.schema}, delivery_date date"
 
-
-def _is_late() -> Column:
-    """Lateness is read from the row itself. By a watermark it would depend on how batches happen to fall."""
-    return F.datediff("delivery_date", "transaction_date") > transactions.ON_TIME_DAYS
+# Lateness is read from the row itself. By a watermark it would depend on how batches happen to fall.
+_IS_LATE = f"datediff(delivery_date, transaction_date) > {transactions.ON_TIME_DAYS}"
 
 
 def totals_job(raw: DataFrame, totals: Table) -> DataStreamWriter:
     """Publish counts and values per day and method. Late rows never change a closed day's on-time figures."""
     measures = []
-    for name, matching in {"on_time": ~_is_late(), "late": _is_late()}.items():
-        measures.append(F.count_if(matching).alias(f"{name}_count"))
-        measures.append(money_sum(F.abs("amount"), where=matching).alias(f"{name}_value"))
-    daily = transactions.valid(raw, keep=["delivery_date"]).groupBy("transaction_date", "transaction_method").agg(*measures)
+    for name, matching in {"on_time": f"NOT ({_IS_LATE})", "late": _IS_LATE}.items():
+        measures.append(F.expr(f"count_if({matching}) AS {name}_count"))
+        measures.append(money_sum("abs(amount)", where=matching).alias(f"{name}_value"))
+    valid = transactions.valid(raw, keep=["delivery_date"])
+    daily = valid.groupBy("transaction_date", "transaction_method").agg(*measures)
     totals.prepare()
     return daily.writeStream.outputMode("complete").foreachBatch(lambda rows, _: totals.overwrite(rows))
 
 
 def late_rows_job(raw: DataFrame, late_rows: Table) -> DataStreamWriter:
     """Set aside the valid rows that arrive after their day has closed."""
-    return late_rows.appender(transactions.valid(raw, keep=["delivery_date"]).where(_is_late()))
+    return late_rows.appender(transactions.valid(raw, keep=["delivery_date"]).where(_IS_LATE))
 
 
 def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,12 +47,12 @@ def _new_matches(new: DataFrame, earlier: DataFrame, within_days: int) -> DataFr
         .agg(F.bool_and("is_new").alias("is_new"))
     )
     made = known.where("NOT is_label").selectExpr("transaction_id", "day AS transaction_date", "is_new")
-    judged = known.where("is_label").selectExpr("transaction_id", "day AS label_date", "is_fraud", "is_new AS new_label")
+    judged = known.where("is_label").withColumnsRenamed({"day": "label_date", "is_new": "new_label"})
     return (
         made.join(judged, "transaction_id")
         .withColumn("delay_days", F.datediff("label_date", "transaction_date"))
         .where(f"(is_new OR new_label) AND delay_days BETWEEN 0 AND {within_days}")
-        .drop("is_new", "new_label")
+        .drop("is_new", "new_label", "is_label")
     )
 
 
@@ -60,7 +60,9 @@ def stream_label_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Stream transactions and label files side by side, and return the pairs at most thirty days apart."""
     data, matches = open_dataset(spark, folder), BatchLog(spark, scratch_folder(spark, "matches"), MATCH_SCHEMA)
     replays = side_by_side(
-        spark, lambda: Replay(data.raw(TRANSACTIONS), "delivery_date"), lambda: Replay(data.label_files(), "delivery_date")
+        spark,
+        lambda: Replay(data.raw(TRANSACTIONS), "delivery_date"),
+        lambda: Replay(data.label_files(), "delivery_date"),
     )
     streams = [replay.stream for replay in replays]
     run_replay(replays, matching_job(*streams, scratch_folder(spark, "arrivals"), matches))

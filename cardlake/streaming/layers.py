@@ -9,7 +9,14 @@ from cardlake.lake import Lake
 from cardlake.layers import gold
 from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS, column_names
 from cardlake.layers.runs import Run
-from cardlake.reports.card_totals import GROUP, REPORT_SCHEMA, TOTALS_SCHEMA, add_to_totals, contributions, report_of
+from cardlake.reports.card_totals import (
+    GROUP,
+    REPORT_SCHEMA,
+    TOTALS_SCHEMA,
+    add_to_totals,
+    card_contributions,
+    report_of,
+)
 from cardlake.sources.batch_log import BatchLog
 from cardlake.sources.tables import Table
 from cardlake.streaming.runner import Replay, run_replay, start
@@ -38,12 +45,12 @@ def gold_job(transactions: DataFrame, lookups: Lake, target: Table) -> DataStrea
 def card_report_job(transactions: DataFrame, lookups: Lake, state_folder: str, report: Table) -> DataStreamWriter:
     """Add each batch of silver transactions to stored totals, and publish the report from them."""
     totals = BatchLog(report.spark, state_folder, TOTALS_SCHEMA)
-    labels, cards = lookups.silver(LABELS).read(), lookups.silver(CARDS).read()
+    frauds, cards = lookups.silver(LABELS).read().where("is_fraud"), lookups.silver(CARDS).read()
     report.prepare()
 
     def update(rows: DataFrame, batch: int) -> None:
-        changes = contributions(gold.with_labels(rows, labels))
-        current = totals.write(batch, add_to_totals(totals.previous(batch), changes, cards))
+        changes = card_contributions(gold.with_labels(rows, frauds), cards)
+        current = totals.write(batch, add_to_totals(totals.previous(batch), changes))
         report.overwrite(report_of(current, *GROUP))
 
     return transactions.writeStream.foreachBatch(update)

@@ -31,11 +31,11 @@ def limit_job(transactions: DataFrame, cards: DataFrame, state_folder: str, aler
     limits = cards.where("credit_limit > 0").select("card_id", "credit_limit")
 
     def update(rows: DataFrame, batch: int) -> None:
-        amount = F.col("amount")
-        sums = [money_sum(amount).alias("net"), money_sum(amount, where=amount > 0).alias("purchases")]
+        sums = [money_sum("amount").alias("net"), money_sum("amount", where="amount > 0").alias("purchases")]
         spent = spending.write(batch, rows.groupBy(*_STATEMENT).agg(*sums))
         same_months = near_days_of(spent, "month_start", 0)
-        opening = spending.read(before=batch).where(same_months).groupBy(*_STATEMENT).agg(money_sum("net").alias("opening"))
+        spent_before = spending.read(before=batch).where(same_months)
+        opening = spent_before.groupBy(*_STATEMENT).agg(money_sum("net").alias("opening"))
         # Only statements that could pass their limit in this batch are followed row by row.
         at_risk = (
             spent.join(limits, "card_id")

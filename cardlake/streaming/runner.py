@@ -26,7 +26,8 @@ class Replay:
         self.spark = rows.sparkSession
         self._folder = files.OwnFolder(self.spark, scratch_folder(self.spark, "replay"))
         waiting, inbox = files.join(self._folder.path, "waiting"), files.join(self._folder.path, "inbox")
-        rows.withColumn("month", month_number(day)).hint("rebalance", "month").write.parquet(waiting, partitionBy="month")
+        by_month = rows.withColumn("month", month_number(day)).hint("rebalance", "month")
+        by_month.write.parquet(waiting, partitionBy="month")
         months = sorted(int(entry.name.removeprefix("month=")) for entry in files.children(self.spark, waiting))
         self.pending = even_runs(months, deliveries)
         files.make_folder(self.spark, inbox)

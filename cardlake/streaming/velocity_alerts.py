@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardlake.dataset import open_dataset
-from cardlake.functions.dates import HOUR, period_number
+from cardlake.functions.dates import HOUR, period_number, utc_date
 from cardlake.incremental.merge import merge
 from cardlake.layers import transactions
 from cardlake.layers.feeds import TRANSACTIONS, column_names
@@ -14,11 +14,15 @@ from cardlake.sources.tables import Table
 from cardlake.streaming.runner import Replay, run_replay
 from cardlake.workspace import scratch_folder
 
-ALERT_SCHEMA = "card_id bigint, window_start timestamp, window_end timestamp, event_count bigint"
-
+_ALERT_SCHEMA = "card_id bigint, window_start timestamp, window_end timestamp, event_count bigint"
 _EVENT_SCHEMA = "transaction_id bigint, card_id bigint, transaction_timestamp timestamp, transaction_date date"
 
 
+def alert_table(spark: SparkSession, folder: str) -> Table:
+    """The alerts, partitioned by `window_month` (yyyyMM) so that a batch rewrites only the months it touches."""
+    return Table(spark, folder, f"{_ALERT_SCHEMA}, window_month int", ("window_month",))
+
+
 def velocity_job(raw: DataFrame, state_folder: str, alerts: Table, min_events: int = 5) -> DataStreamWriter:
     """Keep one alert per card and busy hour, for hours that start every 15 minutes. A re-sent row counts once."""
     events = BatchLog(alerts.spark, state_folder, _EVENT_SCHEMA, sort_by="transaction_date")
@@ -47,12 +51,13 @@ def _hourly_counts(events: DataFrame) -> DataFrame:
         .groupBy("card_id", F.window("transaction_timestamp", "1 hour", "15 minutes"))
         .count()
         .selectExpr("card_id", "window.start AS window_start", "window.end AS window_end", "count AS event_count")
+        .withColumn("window_month", F.year(utc_date("window_start")) * 100 + F.month(utc_date("window_start")))
     )
 
 
 def stream_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw transactions, and return the hours in which a card made five or more."""
     replay = Replay(open_dataset(spark, folder).raw(TRANSACTIONS), "delivery_date")
-    alerts = Table(spark, scratch_folder(spark, "velocity-alerts"), ALERT_SCHEMA)
+    alerts = alert_table(spark, scratch_folder(spark, "velocity-alerts"))
     run_replay([replay], velocity_job(replay.stream, scratch_folder(spark, "events"), alerts))
-    return alerts.read()
+    return alerts.read().drop("window_month")

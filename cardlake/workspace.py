@@ -1,4 +1,4 @@
-"""Scratch space and checkpoints in the shared folder, where they outlive any executor."""
+"""Scratch tables in the shared folder, where they outlive any executor."""
 
 import atexit
 import tempfile
@@ -58,14 +58,8 @@ def release_scratch() -> None:
             _scratch.popitem()[1].remove()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table.
+    """Compute `rows` once into a scratch table, which cuts their lineage.
 
     Unlike a checkpoint, the table is compressed, lets later steps read single columns, and tells
     the planner its true size, on which the choice between a broadcast and a shuffle rests.

@@ -1,9 +1,75 @@
 """Helpers shared by the tests."""
 
+import os
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from cardlake.queries import Query
+from cardlake.statements import statement
+
+
+def sample_folder(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or these expressions of them, in ascending order with nulls first."""
+    table = (frame.selectExpr(*columns) if columns else frame).toArrow()
+    rows = zip(*[column.to_pylist() for column in table.columns])
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(frame, column)]
+
+
+def stored_files(folder: str | Path) -> dict[str, int]:
+    """Each data file below a folder, with the time at which it was written."""
+    found = [path for path in Path(folder).rglob("*") if path.is_file() and path.name[0] not in "._"]
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
+def write_files(folder: str | Path, **texts: str) -> str:
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        Path(folder, name).write_bytes(text.encode())
+    return str(folder)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan after adaptive execution has run it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, folder: str, queries: Mapping[str, Query]) -> dict[str, Future[pa.Table]]:
+    """Run queries a few at a time; on data this small, one alone leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(lambda run: run(spark, folder).toArrow(), query) for name, query in queries.items()}
+
+
+def selected(request, queries: Mapping[str, Query]) -> dict[str, Query]:
+    """The queries that the tests about to run with this fixture name in their `name` parameter."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return {name: queries[name] for name in (item.callspec.params["name"] for item in users)}
 
 
 def snapshot_connection(folder: str):
@@ -15,6 +81,11 @@ def snapshot_connection(folder: str):
     return connection
 
 
+def stated(folder: str, name: str) -> pa.Table:
+    """The rows of a named statement on a snapshot, worked out without Spark."""
+    return pa.table(snapshot_connection(folder).sql(statement(name)))
+
+
 def _comparable(table: pa.Table) -> pa.Table:
     """The rows in a fixed order, with timestamps as plain UTC."""
     fields = [
