@@ -1,10 +1,12 @@
 """The command line: one subcommand per job, and `query` for the reports and audits."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.dataset import Snapshot
 from cardlake.errors import CardlakeError
@@ -78,9 +80,29 @@ def _compact(spark: SparkSession, lake: str, megabytes: int) -> None:
     print(f"{len(months)} months compacted")
 
 
-def _query(spark: SparkSession, name: str, folder: str, output: str | None) -> None:
+def _query(spark: SparkSession, name: str, folder: str, parameter: list[str], output: str | None) -> None:
     """Run a report, audit or model on a lake or a snapshot."""
-    rows = QUERIES[name](spark, folder)
+    _deliver(QUERIES[name](spark, folder, **dict(_typed(name, assignment) for assignment in parameter)), output)
+
+
+def _sql(spark: SparkSession, lake: str, statement: str, database: str, output: str | None) -> None:
+    """Run a SQL statement on the lake's tables by name, such as gold_fraud_analytics."""
+    opened = Lake(spark, lake)
+    register_lake(opened.catalog(database), opened)
+    spark.catalog.setCurrentDatabase(database)
+    _deliver(spark.sql(statement), output)
+
+
+def _typed(query: str, assignment: str) -> tuple[str, object]:
+    """A `name=value` argument of a query, read as the type of the parameter's default."""
+    name, _, text = assignment.partition("=")
+    defaults = {key: found.default for key, found in list(inspect.signature(QUERIES[query]).parameters.items())[2:]}
+    if name not in defaults:
+        raise CardlakeError(f"{query} has no parameter '{name}'; it has {', '.join(defaults) or 'none'}")
+    return name, {date: date.fromisoformat, int: int}.get(type(defaults[name]), str)(text)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
@@ -94,6 +116,7 @@ _OPTIONS = {
     "--customers": {"action": "store_true", "help": "also build the table with client attributes"},
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--megabytes": {"type": int, "default": TARGET_FILE_BYTES // _MEGABYTE, "help": "the target file size"},
+    "--parameter": {"action": "append", "default": [], "help": "an argument of the query, such as cutoff=2023-10-01"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
 }
 _COMMANDS: dict[str, tuple[Callable, str]] = {
@@ -106,7 +129,8 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "follow": (_follow, "lake --every"),
     "apply-labels": (_apply_labels, "lake source"),
     "compact": (_compact, "lake --megabytes"),
-    "query": (_query, "name folder --output"),
+    "query": (_query, "name folder --parameter --output"),
+    "sql": (_sql, "lake statement --database --output"),
 }
 
 

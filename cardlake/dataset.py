@@ -15,11 +15,12 @@ from cardlake.layers import gold, labels, transactions
 from cardlake.layers.feeds import CARDS, CATEGORIES, FEEDS, LABELS, TRANSACTIONS, USERS, Feed
 from cardlake.layers.runs import Run
 from cardlake.operators.fields import source_columns
-from cardlake.operators.json_members import member_entries
+from cardlake.operators.json_members import explode_entries, parse_member
 from cardlake.operators.skew import heavy_keys
 from cardlake.sources import files
 from cardlake.sources.csv_folders import write_csv
 from cardlake.sources.documents import read_documents, write_documents
+from cardlake.sources.large_json import read_member
 from cardlake.sources.tables import Table
 from cardlake.workspace import side_by_side
 
@@ -52,6 +53,10 @@ class Dataset(ABC):
     def transaction_files(self) -> DataFrame:
         """The same of the side feed of small transaction files, whose headers vary."""
 
+    @abstractmethod
+    def parsed_label_files(self) -> DataFrame:
+        """The label documents as `parse_member` gives them. A large one may fill many rows."""
+
     @abstractmethod
     def silver(self, feed: Feed) -> DataFrame:
         """A silver table, without the run stamp."""
@@ -111,6 +116,9 @@ class LoadedLake(Dataset):
     def transaction_files(self) -> DataFrame:
         return read_documents(self.lake.spark, self.lake.bronze(_TRANSACTION_FILES))
 
+    def parsed_label_files(self) -> DataFrame:
+        return read_member(self.lake.spark, self.lake.bronze(LABELS.name), labels.MEMBER)
+
     def silver(self, feed: Feed) -> DataFrame:
         return self.lake.silver(feed).read().selectExpr(*feed.columns)
 
@@ -137,8 +145,7 @@ class Snapshot(Dataset):
     def raw(self, feed: Feed) -> DataFrame:
         if feed.csv_fields:
             return self._records(feed.name, feed)
-        documents = self._documents(feed.name)
-        return member_entries(documents, labels.MEMBER) if feed is LABELS else documents
+        return explode_entries(self.parsed_label_files()) if feed is LABELS else self._documents(feed.name)
 
     def raw_card_updates(self) -> DataFrame:
         return self._records(_CARD_UPDATES, CARDS)
@@ -149,6 +156,9 @@ class Snapshot(Dataset):
     def transaction_files(self) -> DataFrame:
         return self._documents(_TRANSACTION_FILES)
 
+    def parsed_label_files(self) -> DataFrame:
+        return parse_member(self.label_files(), labels.MEMBER)
+
     def silver(self, feed: Feed) -> DataFrame:
         rows = feed.silver(self.raw(feed))
         # Spark sizes the labels by their compressed documents, far too low to justify a broadcast.

@@ -23,7 +23,7 @@ def use_exceptions(transactions: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per transaction and exception. A test does not apply where the card's value is unknown."""
     found = F.array(*[F.when(F.expr(test), name) for name, test in EXCEPTIONS.items()])
     return (
-        lookup(transactions, cards.withColumnRenamed("client_id", "holder_id"), ["card_id"], "inner")
+        lookup(transactions, cards.withColumnRenamed("client_id", "holder_id"), ["card_id"])
         .withColumn("exception_type", F.explode(found))
         .where("exception_type IS NOT NULL")
         .select("transaction_id", "exception_type", "card_id", "client_id", "holder_id", "transaction_date", "amount")

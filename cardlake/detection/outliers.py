@@ -37,8 +37,9 @@ def amount_outliers(transactions: DataFrame, min_purchases: int = 20) -> DataFra
     fence = F.expr("upper_quartile + 3 * (upper_quartile - lower_quartile)")
     fences = exact_quartiles(purchases, min_purchases).withColumn("threshold", fence)
     return (
-        lookup(purchases, fences, ["client_id"], "inner")
-        .where("amount > threshold")
+        lookup(purchases, fences, ["client_id"])
+        # On a plain comparison Spark would make this an inner join, in which it may broadcast the purchases.
+        .where("amount > coalesce(threshold, amount)")
         .select("transaction_id", "client_id", "amount", "lower_quartile", "upper_quartile", "threshold")
         .withColumn("threshold", F.col("threshold").try_cast(MONEY))
     )

@@ -13,6 +13,7 @@ MONEY = "decimal(18,2)"
 _INTEGER = r"[+-]?\d++(?:\.\d*+)?"
 # The exponent is kept short: rounding a value like 1e-999999999 would stall a task.
 _REAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?"
+_USUAL_MONEY = r"[$]-?\d++\.\d\d"
 _USUAL_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _ZONED_TIME = r"\d{4}-\d\d?-\d\d?[ T]\d\d?:\d\d?:\d\d?(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)"
 _ZONELESS_TIME = r"\d{4}(?:-\d\d?(?:-\d\d?(?:[ T]\d\d?(?::\d\d?(?::\d\d?(?:\.\d+)?)?)?)?)?)?"
@@ -56,7 +57,12 @@ def read_real(text: str) -> Column:
 def read_money(text: str) -> Column:
     """An amount such as `$-1,234.50`, rounded to cents with halves away from zero."""
     number = f"replace(replace({text}, '$'), ',')"
-    return F.expr(f"CASE WHEN {_is_padded(number, _REAL)} THEN try_cast({number} AS {MONEY}) END")
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN {_is_exactly(text, _USUAL_MONEY)} THEN substr({text}, 2)
+            WHEN {_is_padded(number, _REAL)} THEN {number}
+        END AS {MONEY})"""
+    )
 
 
 def read_time(text: str) -> Column:

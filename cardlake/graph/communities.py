@@ -43,7 +43,7 @@ def _typed(members: DataFrame, side: str) -> DataFrame:
 
 def _with_community(links: DataFrame, members: DataFrame, side: str, name: str = "community_id") -> DataFrame:
     key = f"{side}_id"
-    return lookup(links, members.selectExpr(f"node_id AS {key}", f"community_id AS {name}"), [key], "inner")
+    return lookup(links, members.selectExpr(f"node_id AS {key}", f"community_id AS {name}"), [key])
 
 
 def _volumes(members: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def _best_choice(ties: DataFrame, others: DataFrame, total: int) -> DataFrame:
     """For each node, the community of `others` with the greatest `excess` of weight over chance."""
     excess = f"weight - strength / {total} * volume AS excess"
     return (
-        lookup(ties, _volumes(others), ["community_id"], "inner")
+        lookup(ties, _volumes(others), ["community_id"])
         .groupBy("node_id", "strength")
         .agg(F.expr(f"max(struct({excess}, community_id)) AS choice"))
         .select("node_id", "strength", "choice.*")
@@ -79,7 +79,7 @@ def _merged(links: DataFrame, cards: DataFrame, merchants: DataFrame, total: int
         .groupBy("node_id", "community_id")
         .agg(F.sum("weight").alias("weight"))
     )
-    choices = _best_choice(lookup(ties, sizes.toDF("node_id", "strength"), ["node_id"], "inner"), cards, total)
+    choices = _best_choice(lookup(ties, sizes.toDF("node_id", "strength"), ["node_id"]), cards, total)
     # Only the smaller of two may move, or they would just swap names.
     moves = choices.join(sizes, "community_id").where("excess > 0 AND (strength, node_id) < (volume, community_id)")
     moved = lookup(merchants, moves.selectExpr("node_id AS community_id", "community_id AS target"), ["community_id"])
@@ -120,4 +120,4 @@ def card_merchant_communities(spark: SparkSession, folder: str) -> DataFrame:
     links = stored_links(spark, folder)
     members = find_communities(links)
     communities = compare_communities(links, members)
-    return lookup(members, communities, ["community_id"], "inner").select("node_type", "node_id", *communities.columns)
+    return lookup(members, communities, ["community_id"]).select("node_type", "node_id", *communities.columns)

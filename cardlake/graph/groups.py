@@ -20,7 +20,7 @@ def fraud_rings(transactions: DataFrame) -> DataFrame:
     )
     members = linked_groups(links, "card_id", via=["merchant_id"]).withColumnRenamed("group_id", "ring_id")
     rings = (
-        lookup(links, members, ["card_id"], "inner")
+        lookup(links, members, ["card_id"])
         .groupBy("ring_id")
         .agg(
             F.count_distinct("card_id").alias("ring_cards"),
@@ -28,7 +28,7 @@ def fraud_rings(transactions: DataFrame) -> DataFrame:
             money_sum("fraud_value").alias("ring_fraud_value"),
         )
     )
-    return lookup(members, rings, ["ring_id"], "inner").select("card_id", *rings.columns)
+    return lookup(members, rings, ["ring_id"]).select("card_id", *rings.columns)
 
 
 def client_groups(users: DataFrame, cards: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def client_groups(users: DataFrame, cards: DataFrame) -> DataFrame:
     tokens = materialise(addresses.union(numbers).where("client_id IS NOT NULL").distinct())
     members = linked_groups(tokens, "client_id", via=["kind", "token"])
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(members, sizes, ["group_id"], "inner").select("client_id", "group_id", "group_size")
+    return lookup(members, sizes, ["group_id"]).select("client_id", "group_id", "group_size")
 
 
 def fraud_ring_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ def propagate_risk(links: DataFrame, round_trips: int = 5, damping: float = 0.85
     def spread(scores: DataFrame, here: str, there: str) -> DataFrame:
         restart = (1 - damping) * F.max("start") if there == "card" else F.lit(0.0)
         received = {name: F.expr(f"sum({name} * weight / {here}_strength)") for name in _SCORES}
-        arriving = lookup(links, scores, [f"{here}_id"], "inner").groupBy(f"{there}_id")
+        arriving = lookup(links, scores, [f"{here}_id"]).groupBy(f"{there}_id")
         return arriving.agg(*[(restart + damping * received[name]).alias(name) for name in _SCORES])
 
     merchants = spread(cards, "card", "merchant")

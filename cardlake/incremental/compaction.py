@@ -41,7 +41,7 @@ def compact(table: Table, key: str, target_bytes: int = TARGET_FILE_BYTES) -> se
     if plan:
         schema = ", ".join(f"{name} int" for name in (*table.partition_by, "_first_file", "_files"))
         rows = table.read().where(table.within(fragmented))
-        placed = lookup(rows, small_frame(table.spark, plan, schema), table.partition_by, "inner")
+        placed = lookup(rows, small_frame(table.spark, plan, schema), table.partition_by)
         file_number = F.col("_first_file") + F.pmod(F.hash(key), F.col("_files"))
         arranged = placed.repartitionById(total, file_number).sortWithinPartitions(*table.partition_by, key)
         table.add(arranged.select(*rows.columns), replacing=fragmented)

@@ -1,63 +1,64 @@
 """Merge a batch into a stored table: new keys are appended, and only partitions that lose a row are rewritten."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardlake.operators.dedup import keep_least
-from cardlake.sources.tables import Table
-from cardlake.workspace import materialise
+from cardlake.sources.tables import Partition, Table
+from cardlake.workspace import cached
 
 
-def merge(table: Table, batch: DataFrame, keys: list[str], precedence: Sequence[str]) -> DataFrame:
+class Replaced(NamedTuple):
+    """How many stored rows of the `old` partition gave way to rows of the `new` one, which may be the same."""
+
+    old: Partition
+    new: Partition
+    rows: int
+
+
+def merge(table: Table, batch: DataFrame, keys: list[str], precedence: Sequence[str]) -> list[Replaced]:
     """Make the table hold, for each key, the least of its stored row and the batch's rows.
 
     Rows are compared by the SQL expressions in `precedence`, nulls first; on a tie the stored row
     stays. So the order and grouping of batches do not matter, and a repeated batch touches no file.
-
-    Returns the keys whose stored row was replaced, with the new row's partition columns and the old
-    row's as `old_<column>`.
     """
     table.prepare()
     offered = keep_least(batch, keys, precedence)
-    if table.has_files():
-        try:
-            clashes = _merge_with_stored(table, offered.persist(), keys, precedence)
-        finally:
-            offered.unpersist()
-    else:
-        clashes = _clashes(table, table.read(), offered, keys, precedence).limit(0)
+    if not table.has_files():
         table.add(table.arranged(offered))
-    return clashes.where("wins").drop("wins")
+        return []
+    with cached(offered):
+        return _merge_with_stored(table, offered, keys, precedence)
 
 
-def _merge_with_stored(table: Table, offered: DataFrame, keys: list[str], precedence: Sequence[str]) -> DataFrame:
+def _merge_with_stored(table: Table, offered: DataFrame, keys: list[str], precedence: Sequence[str]) -> list[Replaced]:
     # Counting fills the cache, whose true size then decides whether the batch can be broadcast.
     stored, offered_count = table.read(), offered.count()
     if table.partition_by:
         # A key may be stored in any partition. Finding it takes the key columns only; whole rows are
         # then read just where it was found.
         stored = stored.where(table.within(table.partitions_of(stored.join(offered, keys, "left_semi"))))
-    clashes = materialise(_clashes(table, stored, offered, keys, precedence))
-    outcomes = clashes.groupBy("wins", *[f"old_{name}" for name in table.partition_by]).count().collect()
-    if offered_count > sum(count for wins, *_, count in outcomes if not wins):
-        rewritten = {tuple(partition) for wins, *partition, _ in outcomes if wins}
-        kept = stored.where(table.within(rewritten)).join(clashes.where("wins"), keys, "left_anti")
-        accepted = offered.join(clashes.where("NOT wins"), keys, "left_anti")
-        table.add(table.arranged(kept.unionByName(accepted)), replacing=rewritten)
-    return clashes
+    clashes = _clashes(stored, offered, keys, precedence, table.partition_by)
+    with cached(clashes):
+        outcomes = clashes.groupBy("wins", "old", "new").count().collect()
+        replaced = [Replaced(tuple(old), tuple(new), count) for wins, old, new, count in outcomes if wins]
+        if offered_count > sum(count for wins, _, _, count in outcomes if not wins):
+            rewritten = {change.old for change in replaced}
+            kept = stored.where(table.within(rewritten)).join(clashes.where("wins"), keys, "left_anti")
+            accepted = offered.join(clashes.where("NOT wins"), keys, "left_anti")
+            table.add(table.arranged(kept.unionByName(accepted)), replacing=rewritten)
+    return replaced
 
 
 def _clashes(
-    table: Table, stored: DataFrame, offered: DataFrame, keys: list[str], precedence: Sequence[str]
+    stored: DataFrame, offered: DataFrame, keys: list[str], precedence: Sequence[str], partition_by: Sequence[str]
 ) -> DataFrame:
-    """The keys found on both sides, each with both partitions and whether the offered row `wins`."""
-    standing = f"struct({', '.join(precedence)})"
-    rivals = stored.selectExpr(*keys, f"{standing} AS rival", *[f"{name} AS old_{name}" for name in table.partition_by])
+    """The keys found on both sides, with their `old` and `new` partition and whether the offered row `wins`."""
+    standing, partition = f"struct({', '.join(precedence)})", f"cast(array({', '.join(partition_by)}) AS array<int>)"
     return (
-        offered.selectExpr(*keys, f"{standing} AS standing", *table.partition_by)
-        .join(rivals, keys)
-        .withColumn("wins", F.expr("standing < rival"))
-        .drop("standing", "rival")
+        offered.selectExpr(*keys, f"{standing} AS standing", f"{partition} AS new")
+        .join(stored.selectExpr(*keys, f"{standing} AS rival", f"{partition} AS old"), keys)
+        .selectExpr(*keys, "old", "new", "standing < rival AS wins")
     )

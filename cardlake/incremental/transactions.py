@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from cardlake.dataset import open_dataset
 from cardlake.functions.measures import money_sum
 from cardlake.incremental.batches import DEFAULT_CUTOFF, delivery_batches, split_at
-from cardlake.incremental.merge import merge
+from cardlake.incremental.merge import Replaced, merge
 from cardlake.lake import QUARANTINE_SCHEMA, Lake
 from cardlake.layers import transactions
 from cardlake.layers.feeds import TRANSACTIONS, column_names
 from cardlake.layers.runs import STAMP_SCHEMA, Run
 from cardlake.layers.transactions import MONTH
 from cardlake.sources.batch_log import BatchLog
+from cardlake.sources.literals import small_frame
 from cardlake.sources.tables import Table
-from cardlake.workspace import materialise, scratch_folder, side_by_side
+from cardlake.workspace import cached, materialise, scratch_folder, side_by_side
 
 # Which of two rows with one id survives: the least, as in a full load, or the last delivered.
 LEAST_ROW = transactions.FIELD_NAMES[1:]
@@ -34,19 +35,20 @@ def quarantine_log(spark: SparkSession, folder: str) -> BatchLog:
 
 def apply_delivery(
     table: Table, quarantine: BatchLog, raw: DataFrame, batch: int, precedence: tuple[str, ...] = LEAST_ROW
-) -> DataFrame:
+) -> list[Replaced]:
     """Merge the valid rows of a raw batch, and quarantine the others under the batch's number.
 
-    Applying the batch again leaves the same rows. Returns the replaced ids, as `merge` does.
+    The batch is scanned once. Applying it again leaves the same rows.
     """
     run = Run()
     cleaned = transactions.clean(raw, ["delivery_date"] if "delivery_date" in column_names(table.schema) else [])
     valid = run.stamp(transactions.derive(TRANSACTIONS.accepted(cleaned)))
-    replaced, _ = side_by_side(
-        table.spark,
-        lambda: merge(table, valid, [TRANSACTIONS.key], precedence),
-        lambda: quarantine.write(batch, run.stamp(TRANSACTIONS.quarantined(cleaned.drop("delivery_date")))),
-    )
+    with cached(cleaned):
+        replaced, _ = side_by_side(
+            table.spark,
+            lambda: merge(table, valid, [TRANSACTIONS.key], precedence),
+            lambda: quarantine.write(batch, run.stamp(TRANSACTIONS.quarantined(cleaned))),
+        )
     return replaced
 
 
@@ -55,11 +57,10 @@ def backfill(table: Table, quarantine: BatchLog, raw: DataFrame, batch: int) ->
     table.prepare()
     figures = materialise(table.read().groupBy(*MONTH).agg(F.count("*").alias("before")))
     replaced = apply_delivery(table, quarantine, raw, batch)
-    stayed = " AND ".join(f"{name} = old_{name}" for name in MONTH)
-    old_month = [f"old_{name} AS {name}" for name in MONTH]
+    losses = [(*old, rows, 0) if new == old else (*old, 0, rows) for old, new, rows in replaced]
     for part in (
         table.read().selectExpr(*MONTH, "1 AS after", "amount"),
-        replaced.selectExpr(f"int({stayed}) AS changed", f"int(NOT ({stayed})) AS removed", *old_month),
+        small_frame(table.spark, losses, "transaction_year int, transaction_month int, changed bigint, removed bigint"),
     ):
         figures = figures.unionByName(part, allowMissingColumns=True)
     before, after, removed, changed = (F.zeroifnull(F.sum(name)) for name in ("before", "after", "removed", "changed"))

@@ -10,11 +10,12 @@ from cardlake.layers.feeds import LABELS, TRANSACTIONS, Feed
 from cardlake.layers.runs import STAMP_SCHEMA
 from cardlake.layers.transactions import MONTH
 from cardlake.operators.fields import source_columns
+from cardlake.operators.json_members import explode_entries
 from cardlake.sources import files
 from cardlake.sources.catalog import Catalog
 from cardlake.sources.csv_folders import read_csv, stream_csv
 from cardlake.sources.documents import read_documents, with_delivery_date
-from cardlake.sources.large_json import read_member_entries
+from cardlake.sources.large_json import read_member
 from cardlake.sources.tables import Table
 from cardlake.workspace import scratch_folder
 
@@ -26,7 +27,7 @@ def read_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     if feed.csv_fields:
         return with_delivery_date(read_csv(spark, folder, source_columns(feed.csv_fields)))
     if feed is LABELS:
-        return read_member_entries(spark, folder, labels.MEMBER)
+        return explode_entries(read_member(spark, folder, labels.MEMBER))
     return read_documents(spark, folder)
 
 

@@ -53,6 +53,8 @@ RULES = {
     "INVALID_TRANSACTION_METHOD": f"(transaction_method IN ('{SWIPE}', '{CHIP}', '{ONLINE}')) IS FALSE",
 }
 
+# Spelled out rule by rule, this also tells the optimizer which columns of a valid row are never null.
+_IS_VALID = " AND ".join(f"NOT ({broken})" for broken in RULES.values())
 # The parsed columns that the rules look at.
 _CHECKED = ("transaction_id", "transaction_timestamp", "client_id", "card_id", "amount", "mcc")
 
@@ -81,7 +83,7 @@ def derive(rows: DataFrame) -> DataFrame:
 
 def valid(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The silver columns of the rows that break no rule, repeated ids included."""
-    return derive(clean(raw, keep).where("rejection_reason IS NULL").drop("rejection_reason"))
+    return derive(clean(raw, keep).where(_IS_VALID).drop("rejection_reason"))
 
 
 def silver_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -92,5 +94,5 @@ def silver_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     needed = max(FIELD_NAMES.index(_DERIVED[name][0] if name in _DERIVED else name) for name in columns)
     leading = FIELD_NAMES[: max(needed, 1) + 1]
-    candidates = clean(raw).where("rejection_reason IS NULL").selectExpr(*leading)
+    candidates = clean(raw).where(_IS_VALID).selectExpr(*leading)
     return derive(keep_least(candidates, leading[:1], leading[1:])).selectExpr(*columns)

@@ -31,7 +31,7 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     )
     scored = traits.withColumn("anomaly_score", F.lit(0.0))
     for trait, context in HABITS.items():
-        scored = lookup(scored, _surprise(traits, trait, context), [context, trait], "inner")
+        scored = lookup(scored, _surprise(traits, trait, context), [context, trait])
         scored = scored.withColumn("anomaly_score", F.expr("anomaly_score + surprise")).drop("surprise")
     return scored.select("transaction_id", "card_id", "anomaly_score")
 

@@ -24,7 +24,7 @@ def linked_groups(links: DataFrame, member: str, via: Sequence[str]) -> DataFram
     """
     # Tying each member to one other per shared value connects the same groups as all pairs would.
     anchors = links.groupBy(*via).agg(F.min(member).alias("b"))
-    edges = _simple(lookup(links, anchors, via, "inner").select(F.col(member).alias("a"), "b"))
+    edges = _simple(lookup(links, anchors, via).select(F.col(member).alias("a"), "b"))
     steps = []
     while not edges.isEmpty():
         moves = _moves(edges, seed=len(steps) // _STEPS_PER_HASH)
@@ -39,7 +39,7 @@ def linked_groups(links: DataFrame, member: str, via: Sequence[str]) -> DataFram
             destinations = _moved(moves, "target", destinations)
         members = materialise(_moved(members, "target", destinations))
     names = members.groupBy("target").agg(F.min(member).alias("group_id"))
-    return lookup(members, names, ["target"], "inner").select(member, "group_id")
+    return lookup(members, names, ["target"]).select(member, "group_id")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Joins on keys of which one may hold a large part of the rows.
 
 No join here forces a broadcast. Spark broadcasts a side only after comparing its size with
-`spark.sql.autoBroadcastJoinThreshold`, and shuffles both sides otherwise.
+`spark.sql.autoBroadcastJoinThreshold`, and shuffles both sides otherwise. Left joins are preferred even
+where every key matches, because they rule out a broadcast of the facts on a low estimate.
 """
 
 from collections.abc import Sequence

@@ -16,7 +16,7 @@ _NUMBERED_STRING = r'"(?<!\\")(\d++)"[ \t\r\n]*+:[ \t\r\n]*+"'
 
 
 def parse_member(documents: DataFrame, member: str) -> DataFrame:
-    """Add `well_formed` and `entries` to rows with a `file_text`.
+    """Replace the `file_text` of each row by `blank`, `well_formed` and `entries`.
 
     `entries` holds the object under the last top-level key named `member`, for `explode_entries`.
     It is null if the text is no well-formed JSON object, or the member is absent or no object.
@@ -30,9 +30,10 @@ def parse_member(documents: DataFrame, member: str) -> DataFrame:
         documents.withColumn("_as_map", F.expr(parse_object(packed, f"struct<`{member}`:map<string,string>>")))
         .withColumn("_as_text", F.expr(second_look))
         .selectExpr(
-            "* EXCEPT (_as_map, _as_text)",
+            "* EXCEPT (file_text, _as_map, _as_text)",
+            r"file_text NOT RLIKE r'\S' AS blank",
             f"{fits} OR {parses} AS well_formed",
-            f"CASE WHEN {fits} OR {last_is_object} THEN {content('_as_map')}.`{member}` END AS entries",
+            f"CASE WHEN {fits} OR {last_is_object} THEN map_entries({content('_as_map')}.`{member}`) END AS entries",
         )
     )
 
@@ -44,9 +45,9 @@ def explode_entries(parsed: DataFrame, outer: bool = False) -> DataFrame:
     marked. With `outer`, a document without entries keeps one row, whose key is null.
     """
     marked = f"key = '{_MARKER}'"
-    # For a bare column Catalyst would add an "is not empty" filter that parses the text again.
-    generator = f"{'inline_outer' if outer else 'inline'}(map_entries(entries))"
-    return parsed.selectExpr(generator, "*").selectExpr(
+    # For a plain `inline` Catalyst would add an "is not empty" filter that parses the text again.
+    entries = parsed.drop("blank", "well_formed").selectExpr("inline_outer(entries)", "*")
+    return (entries if outer else entries.where("key IS NOT NULL")).selectExpr(
         f"if({marked}, substring_index(value, ' ', 1), key) AS key",
         f"if({marked}, substr(value, instr(value, ' ') + 1), value) AS value",
         "* EXCEPT (key, value, entries)",
@@ -55,4 +56,4 @@ def explode_entries(parsed: DataFrame, outer: bool = False) -> DataFrame:
 
 def member_entries(documents: DataFrame, member: str) -> DataFrame:
     """One row per entry of the member: its `key` and `value`, and the document's other columns."""
-    return explode_entries(parse_member(documents, member).drop("file_text", "well_formed"))
+    return explode_entries(parse_member(documents, member))

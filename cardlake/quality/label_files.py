@@ -1,47 +1,45 @@
 """Audit of the fraud label files, which the load would skip or thin out without a word."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
 from cardlake.layers import labels
-from cardlake.operators.json_members import explode_entries, parse_member
+from cardlake.operators.json_members import explode_entries
 
+_FAULT = """CASE
+    WHEN blank THEN 'EMPTY' WHEN NOT well_formed THEN 'MALFORMED' WHEN entries IS NULL THEN 'NO_TARGET'
+END"""
 
-def audit_label_files(documents: DataFrame) -> DataFrame:
-    """For each file its structural status, and how many entries are unreadable, yes, no or repeated."""
-    status = (
-        F.when(~F.col("file_text").rlike(r"\S"), "EMPTY")
-        .when(~F.col("well_formed"), "MALFORMED")
-        .when(F.col("entries").isNull(), "NO_TARGET")
-        .when(F.size("entries") == 0, "NO_ENTRIES")
-        .otherwise("OK")
-    )
-    judged = parse_member(documents, labels.MEMBER).select("file_name", status.alias("status"), "entries")
+
+def audit_label_files(parsed: DataFrame) -> DataFrame:
+    """For each parsed file its structural status, and how many entries are unreadable, yes, no or repeated."""
+    entries = explode_entries(parsed.selectExpr("file_name", f"{_FAULT} AS fault", "entries"), outer=True)
     per_id = (
-        labels.clean(explode_entries(judged, outer=True), keep=["file_name", "status", "key"])
-        .groupBy("file_name", "status", "transaction_id")
+        labels.clean(entries, keep=["file_name", "fault", "key"])
+        .groupBy("file_name", "fault", "transaction_id")
         .agg(
             F.count("key").alias("entries"),
             F.count_if("is_fraud").alias("yes"),
             F.count_if(~F.col("is_fraud")).alias("no"),
         )
     )
-    readable = F.col("transaction_id").isNotNull()
 
-    def total(count: str, where=readable):
-        return F.sum(F.when(where, F.expr(count)).otherwise(0))
+    def total(count: str, where: str = "transaction_id IS NOT NULL") -> Column:
+        return F.expr(f"sum(if({where}, {count}, 0))")
 
-    return per_id.groupBy("file_name", "status").agg(
+    per_file = per_id.groupBy("file_name", "fault").agg(
+        F.expr("coalesce(fault, if(sum(entries) = 0, 'NO_ENTRIES', 'OK'))").alias("status"),
         F.sum("entries").alias("entry_count"),
-        total("entries", ~readable).alias("bad_id_count"),
+        total("entries", where="transaction_id IS NULL").alias("bad_id_count"),
         total("yes").alias("yes_count"),
         total("no").alias("no_count"),
         total("entries - yes - no").alias("unknown_count"),
         total("entries - 1").alias("repeated_count"),
     )
+    return per_file.drop("fault")
 
 
 def fraud_label_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Broken structure, unreadable ids and values, and repeated keys in each label file."""
-    return audit_label_files(open_dataset(spark, folder).label_files())
+    return audit_label_files(open_dataset(spark, folder).parsed_label_files())

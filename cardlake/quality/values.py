@@ -19,11 +19,13 @@ def _outcomes(table: str, raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """How often each column loses each text. It is null for readable values, and empty for missing ones."""
     typed = [field for field in fields if field.fallible]
     lost = [F.when(F.isnull(field.value()), F.coalesce(field.source, F.lit(""))).alias(field.source) for field in typed]
+    # Nearly all rows lose nothing, and collapse into one before each is turned into a row per column.
     counted = (
-        raw.select(*lost)
-        .unpivot([], [field.source for field in typed], "column_name", "lost_text")
+        raw.groupBy(*lost)
+        .count()
+        .unpivot("count", [field.source for field in typed], "column_name", "lost_text")
         .groupBy(F.lit(table).alias("table_name"), "column_name", "lost_text")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
     )
     every_column = small_frame(raw.sparkSession, [(table, field.source, None, 0) for field in typed], _OUTCOMES)
     return counted.union(every_column)

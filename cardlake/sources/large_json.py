@@ -13,34 +13,42 @@ Small files are parsed whole. A large one is never held by any task:
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.operators.json_members import explode_entries, member_entries, parse_member
+from cardlake.operators.json_members import parse_member
 from cardlake.sources.documents import read_documents, with_delivery_date
 from cardlake.workspace import materialise
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 # About half a megabyte of labels. A prime, so that no regular layout hides every cut inside a string.
 CHUNK_FRAGMENTS = 25_013
+# A string, array or nested object cannot be cut. Beyond this size it fails the job with the file's name.
+LARGEST_PIECE_BYTES = 256 * 1024 * 1024
 
 # The key of the made-up members that stand for the text before and after a piece.
 _CUT = "<cut>"
 
 
-def read_member_entries(
-    spark: SparkSession, folder: str, member: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """`key`, `value`, `file_name` and `delivery_date` of each entry, by the rules of `parse_member`."""
-    entries = member_entries(read_documents(spark, folder, whole_file_bytes), member)
+def read_member(spark: SparkSession, folder: str, member: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """What `parse_member` makes of a folder's files, except that a large file's entries fill many rows."""
+    parsed = parse_member(read_documents(spark, folder, whole_file_bytes), member)
     if _fragments(spark, folder, whole_file_bytes).isEmpty():
-        return entries
-    return entries.unionByName(read_split_entries(spark, folder, member, above_bytes=whole_file_bytes))
+        return parsed
+    return parsed.unionByName(read_member_in_pieces(spark, folder, member, above_bytes=whole_file_bytes))
 
 
-def read_split_entries(
+def read_member_in_pieces(
     spark: SparkSession, folder: str, member: str, above_bytes: int = 0, chunk_fragments: int = CHUNK_FRAGMENTS
 ) -> DataFrame:
-    """The entries of the files larger than `above_bytes`, read piece by piece."""
+    """The same of the files larger than `above_bytes`, none of which any task holds whole."""
     chunks = materialise(_chunks(_fragments(spark, folder, above_bytes), chunk_fragments))
-    return _entries_of_pieces(materialise(_parsed_pieces(chunks, member)), member)
+    pieces = materialise(_parsed_pieces(chunks, member))
+    intact = pieces.groupBy("file_name").agg(F.bool_and("well_formed").alias("well_formed"))
+    return (
+        chunks.groupBy("file_name", "delivery_date")
+        .agg(F.expr("count(*) = 1 AND bool_and(blank) AS blank"))
+        .join(intact, "file_name", "left")
+        .fillna({"well_formed": False})
+        .transform(_with_entries, pieces, member)
+    )
 
 
 def _fragments(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
@@ -48,11 +56,11 @@ def _fragments(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
 
 
 def _rejoined(order: str, text: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], ",")
+    return F.expr(f"array_join(sort_array(collect_list(struct({order}, {text}))).{text}, ',') AS text")
 
 
 def _count(text: str, character: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, character, ""))
+    return F.expr(f"length({text}) - length(replace({text}, '{character}'))")
 
 
 def _chunks(fragments: DataFrame, size: int) -> DataFrame:
@@ -60,87 +68,105 @@ def _chunks(fragments: DataFrame, size: int) -> DataFrame:
     numbered = with_delivery_date(fragments).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_size",
-        "_metadata.file_block_start",
         "delivery_date",
-        "value",
+        f"struct(_metadata.file_block_start, monotonically_increasing_id() div {size} AS run) AS chunk",
         "monotonically_increasing_id() AS position",
+        "value",
     )
-    chunk = F.struct("file_block_start", F.expr(f"position div {size} AS run")).alias("chunk")
     marks = F.regexp_replace("text", r'(?s)\\.|[^"{}\[\]\\]++', "")
     return (
-        numbered.groupBy("file_name", "file_size", "delivery_date", chunk)
-        .agg(_rejoined("position", "value").alias("text"))
-        .withColumns({"marks": F.replace(marks, F.lit('""')), "bytes": F.octet_length("text") + 1})
+        numbered.groupBy("file_name", "file_size", "delivery_date", "chunk")
+        .agg(_rejoined("position", "value"))
+        .withColumn("marks", F.replace(marks, F.lit('""')))
+        .selectExpr("*", "octet_length(text) + 1 AS bytes", r"text NOT RLIKE r'\S' AS blank")
     )
 
 
-def _layout(chunks: DataFrame) -> DataFrame:
-    """For each chunk its piece, and how deep in objects that piece opens and closes.
+def _cuts(chunks: DataFrame) -> DataFrame:
+    """The chunks of files whose quotes and brackets add up, with a depth as `cut` where a piece can start.
 
     The windows see one row of a few bytes per chunk, never the text.
     """
     in_file = Window.partitionBy("file_name")
     in_order = in_file.orderBy("chunk")
 
-    def sum_before(value: Column) -> Column:
-        return F.sum(value).over(in_order) - value
+    def before(name: str) -> Column:
+        return F.sum(name).over(in_order) - F.col(name)
 
-    in_string = F.col("in_string")
-    unquoted = F.regexp_replace(F.concat(F.when(in_string, '"').otherwise(""), "marks"), r'"[^"]*+"?', "")
-    depth = sum_before(_count("unquoted", "{") - _count("unquoted", "}"))
-    in_array = sum_before(_count("unquoted", "[") - _count("unquoted", "]")) != 0
-    is_first = F.row_number().over(in_order) == 1
+    def total(name: str) -> Column:
+        return F.sum(name).over(in_file)
+
+    unquoted = F.regexp_replace(F.expr("""if(in_string, '"', '') || marks"""), r'"[^"]*+"?', "")
+    between_members = ~F.col("in_string") & (before("arrays") == 0) & before("objects").between(1, 2)
+    all_closed = (total("quotes") % 2 == 0) & (total("objects") == 0) & (total("arrays") == 0)
+    # The scan swallows a comma at the very end of a file; only the file's size shows it.
+    ends_in_comma = total("bytes") == F.col("file_size")
     return (
-        chunks.select("file_name", "file_size", "chunk", "marks", "bytes")
-        .withColumn("in_string", sum_before(_count("marks", '"')) % 2 == 1)
+        chunks.withColumn("quotes", _count("marks", '"'))
+        .withColumn("in_string", before("quotes") % 2 == 1)
         .withColumn("unquoted", unquoted)
-        .withColumn("cut", F.when(is_first | (~in_string & ~in_array & depth.between(1, 2)), depth))
-        .select(
+        .withColumn("objects", _count("unquoted", "{") - _count("unquoted", "}"))
+        .withColumn("arrays", _count("unquoted", "[") - _count("unquoted", "]"))
+        .withColumn("cut", F.when((before("bytes") == 0) | between_members, before("objects")))
+        .withColumn("adds_up", all_closed & ~ends_in_comma)
+        .where("adds_up")
+    )
+
+
+def _layout(chunks: DataFrame) -> DataFrame:
+    """For each chunk its piece, and how deep in objects that piece opens and closes."""
+    in_order = "OVER (PARTITION BY file_name ORDER BY chunk)"
+    too_large = f"file_name || ' has a single value of more than {LARGEST_PIECE_BYTES} bytes'"
+    return (
+        _cuts(chunks)
+        .selectExpr(
             "file_name",
             "chunk",
-            F.count("cut").over(in_order).alias("piece"),
-            F.last("cut", ignorenulls=True).over(in_order).alias("opens"),
-            F.zeroifnull(F.expr("lead(cut) IGNORE NULLS OVER (PARTITION BY file_name ORDER BY chunk)")).alias(
-                "closes"
-            ),
-            # The scan swallows a comma at the very end of a file; only the file's size shows it.
-            (F.sum("bytes").over(in_file) == F.col("file_size")).alias("ends_in_comma"),
+            "bytes",
+            f"count(cut) {in_order} AS piece",
+            f"last(cut) IGNORE NULLS {in_order} AS opens",
+            f"coalesce(lead(cut) IGNORE NULLS {in_order}, 0) AS closes",
         )
-        .where("NOT ends_in_comma")
+        .withColumn("piece_bytes", F.expr("sum(bytes) OVER (PARTITION BY file_name, piece)"))
+        .where(f"assert_true(piece_bytes <= {LARGEST_PIECE_BYTES}, {too_large}) IS NULL")
     )
 
 
 def _parsed_pieces(chunks: DataFrame, member: str) -> DataFrame:
     """Parse each piece as if an object that it starts in were the member; its real owner is found later."""
-    opens, closes, filler = F.col("opens"), F.col("closes"), f'"{_CUT}":null'
-    head = F.when(opens == 1, f"{{{filler},").when(opens == 2, f'{{"{member}":{{{filler},').otherwise("")
-    tail = F.when(closes == 1, f",{filler}}}").when(closes == 2, f",{filler}}}}}").otherwise("")
+    filler = f'"{_CUT}":null'
+    # The text that a piece lacks, by how many objects deep it is cut.
+    heads = F.lit(["", f"{{{filler},", f'{{"{member}":{{{filler},'])
+    tails = F.lit(["", f",{filler}}}", f",{filler}}}}}"])
     documents = (
         chunks.join(_layout(chunks), ["file_name", "chunk"])
         .groupBy("file_name", "delivery_date", "piece", "opens", "closes")
-        .agg(_rejoined("chunk", "text").alias("text"))
-        .withColumn("file_text", F.concat(head, "text", tail))
+        .agg(_rejoined("chunk", "text"))
+        .withColumn("file_text", F.concat(heads[F.col("opens")], "text", tails[F.col("closes")]))
     )
-    keys = F.when((opens < 2) | F.col("text").contains("}"), F.json_object_keys("file_text"))
-    own_keys = F.filter(keys, lambda key, place: (key != _CUT) & ((place > 0) | (opens == 0)))
-    return parse_member(documents, member).select(
+    keys = "CASE WHEN opens < 2 OR contains(text, '}') THEN json_object_keys(file_text) END"
+    own_keys = f"filter({keys}, (key, place) -> key != '{_CUT}' AND (place > 0 OR opens = 0))"
+    return parse_member(documents.withColumn("own_keys", F.expr(own_keys)), member).selectExpr(
         "file_name",
         "delivery_date",
         "piece",
+        "blank",
         "well_formed",
-        F.array_contains(own_keys, member).alias("names_member"),
-        F.try_element_at(own_keys, F.lit(-1)).alias("last_key"),
-        "entries",
+        "entries IS NOT NULL AS has_entries",
+        f"array_contains(own_keys, '{member}') AS names_member",
+        "try_element_at(own_keys, -1) AS last_key",
+        f"filter(entries, entry -> entry.key != '{_CUT}') AS entries",
     )
 
 
-def _entries_of_pieces(pieces: DataFrame, member: str) -> DataFrame:
+def _with_entries(verdicts: DataFrame, pieces: DataFrame, member: str) -> DataFrame:
+    """One row for each piece that lies in a well-formed file's member, and one for each file without such."""
     in_file = Window.partitionBy("file_name")
     before = in_file.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     piece = F.col("piece")
     start = F.max(F.when(F.col("names_member"), piece)).over(in_file)
     continues = (piece > start) & (F.last("last_key", ignorenulls=True).over(before) == member)
-    counts = F.bool_and("well_formed").over(in_file) & ((piece == start) | continues)
+    counts = F.bool_and("well_formed").over(in_file) & F.col("has_entries") & ((piece == start) | continues)
     counted = pieces.select("file_name", "piece", counts.alias("counts")).where("counts")
-    in_member = pieces.join(counted, ["file_name", "piece"], "left_semi")
-    return explode_entries(in_member.select("file_name", "delivery_date", "entries")).where(F.col("key") != _CUT)
+    in_member = pieces.join(counted, ["file_name", "piece"], "left_semi").select(*verdicts.columns, "entries")
+    return in_member.unionByName(verdicts.join(counted, "file_name", "left_anti"), allowMissingColumns=True)

@@ -43,10 +43,6 @@ class Table:
         """All rows. Spark decides where the partition columns stand, so pick columns by name."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def stream(self) -> DataFrame:
-        """The rows as a file stream, for a table that is only ever appended to."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
-
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder. An unpartitioned table is the single partition `()`."""
         found = {(): self.path}

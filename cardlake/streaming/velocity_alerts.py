@@ -1,11 +1,11 @@
 """Alerts for cards that are used many times within a sliding hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardlake.dataset import open_dataset
-from cardlake.functions.dates import HOUR, period_number, utc_date
+from cardlake.functions.dates import HOUR, micros, period_number, utc_date
 from cardlake.incremental.merge import merge
 from cardlake.layers import transactions
 from cardlake.layers.feeds import TRANSACTIONS, column_names
@@ -29,9 +29,9 @@ def velocity_job(raw: DataFrame, state_folder: str, alerts: Table, min_events: i
     alerts.prepare()
 
     def update(rows: DataFrame, batch: int) -> None:
-        new = events.write(batch, rows.distinct())
+        new = events.write(batch, rows)
         earlier = events.read(before=batch).where(near_days_of(new, "transaction_date", 1))
-        busy = _hourly_counts(new.unionByName(_neighbours(earlier, new))).where(F.col("event_count") >= min_events)
+        busy = _busy_hours(new.unionByName(_neighbours(earlier, new)), min_events)
         # A window at the edge of what was read may be undercounted, but counts only grow: the greatest is right.
         merge(alerts, busy, ["card_id", "window_start"], ["-event_count"])
 
@@ -39,19 +39,30 @@ def velocity_job(raw: DataFrame, state_folder: str, alerts: Table, min_events: i
 
 
 def _neighbours(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The earlier events that may share a window with a new one: those of its card and adjacent hours."""
-    hour = period_number("transaction_timestamp", HOUR)
-    touched = new.select("card_id", F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")).distinct()
-    return earlier.withColumn("hour", hour).join(touched, ["card_id", "hour"], "left_semi").drop("hour")
+    """The earlier events that may share a window with a new one: its card's, on the days within an hour of it."""
+    first, last = (utc_date(f"transaction_timestamp {sign} INTERVAL 1 HOUR") for sign in "-+")
+    touched = new.select("card_id", F.explode(F.array_distinct(F.array(first, last))).alias("transaction_date"))
+    return earlier.join(touched.distinct(), touched.columns, "left_semi")
 
 
-def _hourly_counts(events: DataFrame) -> DataFrame:
+def _busy_hours(events: DataFrame, min_events: int) -> DataFrame:
+    """Few quarter hours have enough events around them; only those are copied into their four windows.
+
+    The search sees one row per card and quarter hour, so the calendar bounds it.
+    """
+    around = Window.partitionBy("card_id").orderBy("quarter").rangeBetween(-3, 3)
+    start, day = F.timestamp_micros(F.col("quarter") * micros(HOUR / 4)), utc_date("window_start")
     return (
         events.distinct()
-        .groupBy("card_id", F.window("transaction_timestamp", "1 hour", "15 minutes"))
+        .groupBy("card_id", period_number("transaction_timestamp", HOUR / 4).alias("quarter"))
         .count()
-        .selectExpr("card_id", "window.start AS window_start", "window.end AS window_end", "count AS event_count")
-        .withColumn("window_month", F.year(utc_date("window_start")) * 100 + F.month(utc_date("window_start")))
+        .withColumn("nearby", F.sum("count").over(around))
+        .where(f"nearby >= {min_events}")
+        .groupBy("card_id", F.window(start, "1 hour", "15 minutes"))
+        .agg(F.sum("count").alias("event_count"))
+        .where(f"event_count >= {min_events}")
+        .selectExpr("card_id", "window.start AS window_start", "window.end AS window_end", "event_count")
+        .withColumn("window_month", F.year(day) * 100 + F.month(day))
     )
 
 

@@ -4,9 +4,9 @@ import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from py4j.protocol import Py4JError
@@ -69,6 +69,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep rows on the executors for the actions in the block. Lost parts are computed again from their source."""
+    try:
+        for rows in frames:
+            rows.persist()
+        yield
+    finally:
+        for rows in frames:
+            rows.unpersist()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that small ones use cores the large ones leave idle."""
     shared_folder(spark)

@@ -1,6 +1,7 @@
 """The batch jobs, from bronze files to the published report, and the command line that starts them."""
 
 from decimal import Decimal
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -185,7 +186,7 @@ def test_an_unpacked_and_loaded_lake_answers_like_its_snapshot(spark, tmp_path):
 
 def test_each_job_can_be_started_on_its_own(spark, lake, tmp_path):
     def run(*arguments: str) -> None:
-        assert main(arguments, spark) == 0
+        assert main(arguments, spark.newSession()) == 0
 
     sources = [lake.bronze(feed.name) for feed in RAW_FEEDS]
     run("raw-to-silver", *sources, lake.folder("silver"), lake.folder("quarantine"))
@@ -196,14 +197,23 @@ def test_each_job_can_be_started_on_its_own(spark, lake, tmp_path):
     run("silver-to-gold", lake.root, "--customers")
     run("apply-labels", lake.root, write_files(tmp_path / "new-labels", one=label_text({6: "Yes"})))
     run("register", lake.root, "--database", "stepwise")
-    run("query", "fraud_flag_counts", lake.root, "--output", str(tmp_path / "counts"))
+    flag_counts = "SELECT is_fraud, count(*) AS n FROM gold_fraud_analytics GROUP BY is_fraud"
+    run("sql", lake.root, flag_counts, "--output", str(tmp_path / "counts"))
 
     assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [(None, 2), (False, 1), (True, 2)]
     assert len(stored_files(lake.silver(TRANSACTIONS).path)) == 2
     assert spark.table("stepwise.bronze_transactions").count() == 7
-    assert values_of(lake.customer_gold.read(), "client_known") == [False, True, True, True, True]
+    assert values_of(spark.table("stepwise.gold_customer_analytics"), "client_known") == [False, *[True] * 4]
 
 
 def test_a_refused_delivery_gives_a_message_and_a_failing_status(spark, tmp_path, caplog):
     assert main(["labels-to-silver", write_files(tmp_path / "in", one="{}"), str(tmp_path / "out")], spark) == 1
     assert "no usable entry" in caplog.text
+
+
+def test_a_query_takes_its_parameters_from_the_command_line(spark, loaded_lake, capsys, caplog):
+    query = ["query", "salted_identifier_masking", loaded_lake.root, "--parameter"]
+    assert main([*query, "salt="], spark) == 0
+    assert sha256(CARD["card_number"].encode()).hexdigest()[:30] in capsys.readouterr().out
+    assert main([*query, "pepper=1"], spark) == 1
+    assert "it has salt" in caplog.text

@@ -4,10 +4,13 @@ import json
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from cardlake.operators.json_members import member_entries
+from cardlake.operators.json_members import explode_entries, parse_member
+from cardlake.quality.label_files import audit_label_files
+from cardlake.sources import large_json
 from cardlake.sources.documents import read_documents
-from cardlake.sources.large_json import read_member_entries, read_split_entries
+from cardlake.sources.large_json import read_member, read_member_in_pieces
 from tests.support import rows_of, settings, write_files
 
 TRICKY = (
@@ -23,8 +26,10 @@ TRICKY = (
     '[{"target": {"1": "Yes", "2": "No"}}]',
     '{"target": {"1": "Yes"}, "list": ["1": "No"]}',
     "{'target': {'1': 'Yes'}}",
+    '{"a": 1, "target": {}, "b": 2}',
     "null",
-    "",
+    " , ",
+    " \n",
 )
 
 
@@ -32,14 +37,18 @@ class Members(list):
     """The members of an object, in order and with repeats."""
 
 
-def expected_entries(text: str) -> list[tuple]:
+def status_and_entries(text: str) -> tuple[str, list[tuple]]:
     try:
         document = json.loads(text, object_pairs_hook=Members)
     except ValueError:
-        return []
-    target = dict(document).get("target") if isinstance(document, Members) else None
-    entries = target if isinstance(target, Members) else []
-    return [(key, value if value is None or isinstance(value, str) else json.dumps(value)) for key, value in entries]
+        document = None
+    if not isinstance(document, Members):
+        return "MALFORMED" if text.strip() else "EMPTY", []
+    target = dict(document).get("target")
+    if not isinstance(target, Members):
+        return "NO_TARGET", []
+    entries = [(key, value if value is None or isinstance(value, str) else json.dumps(value)) for key, value in target]
+    return "OK" if entries else "NO_ENTRIES", entries
 
 
 def damaged_copies(count: int) -> list[str]:
@@ -53,18 +62,22 @@ def damaged_copies(count: int) -> list[str]:
 
 
 READERS = {
-    "whole": lambda spark, folder: member_entries(read_documents(spark, folder), "target"),
-    "cut_at_every_comma": lambda spark, folder: read_split_entries(spark, folder, "target", chunk_fragments=1),
-    "cut_at_some_commas": lambda spark, folder: read_split_entries(spark, folder, "target", chunk_fragments=3),
-    "by_file_size": lambda spark, folder: read_member_entries(spark, folder, "target", whole_file_bytes=190),
+    "whole": lambda spark, folder: parse_member(read_documents(spark, folder), "target"),
+    "cut_at_every_comma": lambda spark, folder: read_member_in_pieces(spark, folder, "target", chunk_fragments=1),
+    "cut_at_some_commas": lambda spark, folder: read_member_in_pieces(spark, folder, "target", chunk_fragments=3),
+    "by_file_size": lambda spark, folder: read_member(spark, folder, "target", whole_file_bytes=190),
 }
 
 
 @pytest.mark.parametrize("reader", READERS)
-def test_entries_are_those_that_python_finds(spark, tmp_path, reader):
+def test_entries_and_faults_are_those_that_python_finds(spark, tmp_path, reader):
     texts = {f"f{number:03}": text for number, text in enumerate([*TRICKY, *damaged_copies(80)])}
-    found = rows_of(READERS[reader](spark, write_files(tmp_path, **texts)), "right(file_name, 4)", "key", "value")
-    assert found == sorted((name, *entry) for name, text in texts.items() for entry in expected_entries(text))
+    expected = {name: status_and_entries(text) for name, text in texts.items()}
+    parsed = READERS[reader](spark, write_files(tmp_path, **texts))
+    found = rows_of(explode_entries(parsed), "right(file_name, 4)", "key", "value")
+    assert found == sorted((name, *entry) for name, (_, entries) in expected.items() for entry in entries)
+    audit = rows_of(audit_label_files(parsed), "right(file_name, 4)", "status", "entry_count")
+    assert audit == [(name, status, len(entries)) for name, (status, entries) in expected.items()]
 
 
 @pytest.mark.parametrize("indent", [None, 2])
@@ -73,5 +86,15 @@ def test_a_file_that_many_tasks_read_loses_and_doubles_no_entry(spark, tmp_path,
     text = json.dumps({"target": labels}, indent=indent)
     folder = write_files(tmp_path, whole=text, cut_off=text[:-1])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
-        entries = read_split_entries(spark, folder, "target", chunk_fragments=101)
+        entries = explode_entries(read_member_in_pieces(spark, folder, "target", chunk_fragments=101))
     assert rows_of(entries, "key", "value") == sorted(labels.items())
+
+
+def test_no_task_gathers_more_than_the_largest_piece(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_json, "LARGEST_PIECE_BYTES", 500)
+    text = json.dumps({"target": dict.fromkeys(range(200), "No")})
+    folder = write_files(tmp_path, whole=text, lost_quote=text.replace('"No"', '"No', 1))
+    assert explode_entries(read_member_in_pieces(spark, folder, "target", chunk_fragments=7)).count() == 200
+    write_files(tmp_path, long_list=json.dumps({"target": {}, "list": [0] * 500}))
+    with pytest.raises(SparkRuntimeException, match="long_list has a single value"):
+        read_member_in_pieces(spark, folder, "target", chunk_fragments=7)
