@@ -6,20 +6,24 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.dataset import Snapshot
 from cardlake.errors import CardlakeError
+from cardlake.incremental.cards import apply_card_updates, current_cards, start_card_table
 from cardlake.incremental.compaction import TARGET_FILE_BYTES, compact
+from cardlake.incremental.gold import refresh_gold
 from cardlake.incremental.labels import apply_labels
 from cardlake.lake import Lake, read_feed
-from cardlake.layers.feeds import LABELS, TRANSACTIONS
-from cardlake.plans.gold import build_customer_gold, build_gold
+from cardlake.layers.feeds import CARDS, LABELS, TRANSACTIONS
+from cardlake.plans.gold import GOLD_TABLE, build_customer_gold, build_gold, publish_card_report
 from cardlake.plans.lakehouse import run_lakehouse
 from cardlake.plans.registration import register_lake
 from cardlake.plans.silver import labels_to_silver, raw_to_silver
 from cardlake.queries import AREAS, QUERIES
 from cardlake.session import build_session
+from cardlake.sources.csv_folders import reporting_header_errors
 from cardlake.streaming.layers import follow_transactions
 
 log = logging.getLogger(__name__)
@@ -62,6 +66,14 @@ def _register(spark: SparkSession, lake: str, database: str) -> None:
         print(table, *sorted(set(columns.values())))
 
 
+def _publish_report(spark: SparkSession, lake: str, database: str) -> None:
+    """Create or replace the card report table from gold as it is now."""
+    opened = Lake(spark, lake)
+    catalog = opened.catalog(database)
+    catalog.register_table(GOLD_TABLE, opened.gold)
+    publish_card_report(catalog, opened.card_report_folder)
+
+
 def _follow(spark: SparkSession, lake: str, every: str | None) -> None:
     """Merge new transaction files into silver, once or continuously."""
     follow_transactions(Lake(spark, lake), every).awaitTermination()
@@ -74,6 +86,22 @@ def _apply_labels(spark: SparkSession, lake: str, source: str) -> None:
     print(f"{changes.count()} flags changed")
 
 
+def _apply_card_updates(spark: SparkSession, lake: str, source: str) -> None:
+    """Merge a folder of weekly card extracts into the table of current cards."""
+    opened = Lake(spark, lake)
+    table = current_cards(opened)
+    table.prepare()
+    if not table.has_files():
+        start_card_table(table, opened.silver(CARDS).read().select(*CARDS.columns))
+    with reporting_header_errors(source):
+        apply_card_updates(table, read_feed(spark, CARDS, source))
+
+
+def _refresh_gold(spark: SparkSession, lake: str) -> None:
+    """Rebuild only the gold months whose silver transactions have changed."""
+    print(f"{len(refresh_gold(Lake(spark, lake)))} months rebuilt")
+
+
 def _compact(spark: SparkSession, lake: str, megabytes: int) -> None:
     """Merge the small files of the silver transactions."""
     months = compact(Lake(spark, lake).silver(TRANSACTIONS), TRANSACTIONS.key, megabytes * _MEGABYTE)
@@ -126,8 +154,11 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "labels-to-silver": (_labels_to_silver, "source target"),
     "silver-to-gold": (_silver_to_gold, "lake --customers"),
     "register": (_register, "lake --database"),
+    "publish-report": (_publish_report, "lake --database"),
     "follow": (_follow, "lake --every"),
     "apply-labels": (_apply_labels, "lake source"),
+    "apply-card-updates": (_apply_card_updates, "lake source"),
+    "refresh-gold": (_refresh_gold, "lake"),
     "compact": (_compact, "lake --megabytes"),
     "query": (_query, "name folder --parameter --output"),
     "sql": (_sql, "lake statement --database --output"),
@@ -165,7 +196,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("cardlake").setLevel(logging.INFO)
     try:
         options.pop("action")(spark or build_session(), **options)
-    except CardlakeError as error:
+    except (CardlakeError, AnalysisException) as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
     return 0

@@ -172,12 +172,8 @@ class Snapshot(Dataset):
         return heavy_keys(self.raw(TRANSACTIONS).select(read_id("card_id").alias("card_id")), "card_id")
 
     def stored(self, *feeds: Feed) -> Lake:
-        lake, run = Lake.scratch(self.spark), Run()
-
-        def store(feed: Feed) -> None:
-            lake.silver(feed).overwrite(run.stamp(self.silver(feed)))
-
-        side_by_side(self.spark, *[partial(store, feed) for feed in feeds])
+        lake = Lake.scratch(self.spark)
+        lake.store({feed: self.silver(feed) for feed in feeds})
         return lake
 
     def stored_gold(self) -> Table:

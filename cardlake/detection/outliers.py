@@ -22,12 +22,13 @@ def exact_quartiles(purchases: DataFrame, min_purchases: int) -> DataFrame:
     amount_slice = F.expr(f"amount div {_AMOUNT_SLICE}")
     return (
         with_running_total(histogram, ["client_id"], ["amount"], amount_slice, "purchases")
-        .where(F.col("grand_total") >= min_purchases)
         .groupBy("client_id")
         .agg(
             F.expr("min(amount) FILTER (WHERE 4 * running_total >= grand_total) AS lower_quartile"),
             F.expr("min(amount) FILTER (WHERE 4 * running_total >= 3 * grand_total) AS upper_quartile"),
+            F.sum("purchases").alias("purchases"),
         )
+        .where(F.col("purchases") >= min_purchases)
     )
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +11,23 @@ from pyspark.sql import functions as F
 DEFAULT_CUTOFF = date(2023, 7, 1)
 
 
+class Batch(NamedTuple):
+    first_day: date
+    last_day: date
+    rows: DataFrame
+
+
 def even_runs(items: list, count: int) -> list[list]:
     """`count` consecutive runs of nearly equal length; some are empty if there are too few items."""
     bounds = [len(items) * index // count for index in range(count + 1)]
     return [items[start:end] for start, end in pairwise(bounds)]
 
 
-def delivery_batches(raw: DataFrame, count: int) -> list[DataFrame]:
+def delivery_batches(raw: DataFrame, count: int) -> list[Batch]:
     """The rows in up to `count` batches of whole delivery dates, oldest first. Only the dates are collected."""
     days = sorted(day for (day,) in raw.select("delivery_date").distinct().collect())
-    return [raw.where(F.col("delivery_date").between(run[0], run[-1])) for run in even_runs(days, count) if run]
+    spans = [(run[0], run[-1]) for run in even_runs(days, count) if run]
+    return [Batch(*span, raw.where(F.col("delivery_date").between(*span))) for span in spans]
 
 
 def split_at(raw: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
-from cardlake.layers.feeds import LABELS, TRANSACTIONS, column_names
+from cardlake.layers.feeds import LABELS, TRANSACTIONS
 from cardlake.layers.gold import with_labels
 from cardlake.operators.dedup import keep_least
 from cardlake.operators.joins import lookup
 from cardlake.reports.card_totals import GROUP, TOTALS_SCHEMA, add_to_totals, contributions, report_of
+from cardlake.schemas import column_names
 from cardlake.sources import files
 from cardlake.sources.batch_log import BatchLog
 from cardlake.workspace import scratch_folder

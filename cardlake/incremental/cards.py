@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from cardlake.dataset import open_dataset
 from cardlake.incremental.batches import delivery_batches
 from cardlake.incremental.merge import merge
-from cardlake.layers.feeds import CARDS, column_names
+from cardlake.lake import Lake
+from cardlake.layers.feeds import CARDS
 from cardlake.layers.runs import STAMP_COLUMNS, STAMP_SCHEMA, Run
 from cardlake.operators.dedup import keep_least
 from cardlake.operators.joins import lookup
+from cardlake.schemas import column_names
 from cardlake.sources.tables import Table
 from cardlake.workspace import scratch_folder
 
 _TRACKED_SCHEMA = "card_type string, credit_limit decimal(18,2), expiry_date date, card_on_dark_web boolean"
 TRACKED = column_names(_TRACKED_SCHEMA)
 
-CURRENT_SCHEMA = f"{CARDS.schema}, last_update_date date, is_new boolean, {STAMP_SCHEMA}"
 HISTORY_SCHEMA = f"card_id bigint, version int, valid_from date, valid_to date, {_TRACKED_SCHEMA}"
 
 # Any update beats the full extract, a later one an earlier one, and on one day the least row wins.
@@ -27,8 +28,14 @@ def _updates(raw_updates: DataFrame) -> DataFrame:
     return CARDS.clean(raw_updates, keep=["delivery_date"]).where("card_id IS NOT NULL")
 
 
+def current_cards(lake: Lake) -> Table:
+    """The table with each card's newest state, which lies beside the full extract in silver."""
+    schema = f"{CARDS.schema}, last_update_date date, is_new boolean, {STAMP_SCHEMA}"
+    return Table(lake.spark, lake.folder("silver", "current_cards"), schema)
+
+
 def start_card_table(table: Table, cards: DataFrame) -> None:
-    """Fill a table of `CURRENT_SCHEMA` with the silver cards that have an id."""
+    """Fill `current_cards` with the silver cards that have an id."""
     untouched = {"last_update_date": F.lit(None).cast("date"), "is_new": F.lit(False)}
     table.overwrite(Run().stamp(cards.where("card_id IS NOT NULL").withColumns(untouched)))
 
@@ -86,10 +93,10 @@ def with_card_version(transactions: DataFrame, history: DataFrame) -> DataFrame:
 def card_update_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
     """The card table after all weekly extracts have been merged into it."""
     data = open_dataset(spark, folder)
-    table = Table(spark, scratch_folder(spark, "cards"), CURRENT_SCHEMA)
+    table = current_cards(Lake.scratch(spark))
     start_card_table(table, data.silver(CARDS))
-    for raw_updates in delivery_batches(data.raw_card_updates(), batches):
-        apply_card_updates(table, raw_updates)
+    for batch in delivery_batches(data.raw_card_updates(), batches):
+        apply_card_updates(table, batch.rows)
     return table.read().drop(*STAMP_COLUMNS)
 
 

@@ -51,10 +51,10 @@ def update_flags(gold_table: Table, labels: DataFrame) -> DataFrame:
 
 def gold_label_upsert(spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Store gold with the labels known at the cutoff, apply the later ones, and list the changed flags."""
-    data, lake, run = open_dataset(spark, folder), Lake.scratch(spark), Run()
+    data, lake = open_dataset(spark, folder), Lake.scratch(spark)
     labels = lake.silver(LABELS)
     early, late = split_at(data.raw(LABELS), cutoff)
-    labels.overwrite(run.stamp(LABELS.silver(early)))
+    lake.store({LABELS: LABELS.silver(early)})
     rows = gold.enrich(data.silver(TRANSACTIONS), labels.read(), data.silver(CATEGORIES), data.silver(CARDS))
-    lake.gold.overwrite(run.stamp(rows.selectExpr(*gold.COLUMNS)))
+    lake.gold.overwrite(Run().stamp(rows.selectExpr(*gold.COLUMNS)))
     return apply_labels(labels, lake.gold, late)

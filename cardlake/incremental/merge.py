@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from cardlake.operators.dedup import keep_least
 from cardlake.sources.tables import Partition, Table
-from cardlake.workspace import cached
+from cardlake.workspace import materialised
 
 
 class Replaced(NamedTuple):
@@ -29,22 +29,20 @@ def merge(table: Table, batch: DataFrame, keys: list[str], precedence: Sequence[
     if not table.has_files():
         table.add(table.arranged(offered))
         return []
-    with cached(offered):
+    with materialised(offered) as offered:
         return _merge_with_stored(table, offered, keys, precedence)
 
 
 def _merge_with_stored(table: Table, offered: DataFrame, keys: list[str], precedence: Sequence[str]) -> list[Replaced]:
-    # Counting fills the cache, whose true size then decides whether the batch can be broadcast.
-    stored, offered_count = table.read(), offered.count()
+    stored = table.read()
     if table.partition_by:
         # A key may be stored in any partition. Finding it takes the key columns only; whole rows are
         # then read just where it was found.
         stored = stored.where(table.within(table.partitions_of(stored.join(offered, keys, "left_semi"))))
-    clashes = _clashes(stored, offered, keys, precedence, table.partition_by)
-    with cached(clashes):
+    with materialised(_clashes(stored, offered, keys, precedence, table.partition_by)) as clashes:
         outcomes = clashes.groupBy("wins", "old", "new").count().collect()
         replaced = [Replaced(tuple(old), tuple(new), count) for wins, old, new, count in outcomes if wins]
-        if offered_count > sum(count for wins, _, _, count in outcomes if not wins):
+        if replaced or offered.count() > sum(count for wins, _, _, count in outcomes if not wins):
             rewritten = {change.old for change in replaced}
             kept = stored.where(table.within(rewritten)).join(clashes.where("wins"), keys, "left_anti")
             accepted = offered.join(clashes.where("NOT wins"), keys, "left_anti")

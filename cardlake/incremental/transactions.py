@@ -11,26 +11,24 @@ from cardlake.incremental.batches import DEFAULT_CUTOFF, delivery_batches, split
 from cardlake.incremental.merge import Replaced, merge
 from cardlake.lake import QUARANTINE_SCHEMA, Lake
 from cardlake.layers import transactions
-from cardlake.layers.feeds import TRANSACTIONS, column_names
+from cardlake.layers.feeds import TRANSACTIONS
 from cardlake.layers.runs import STAMP_SCHEMA, Run
 from cardlake.layers.transactions import MONTH
+from cardlake.sources import files
 from cardlake.sources.batch_log import BatchLog
 from cardlake.sources.literals import small_frame
 from cardlake.sources.tables import Table
-from cardlake.workspace import cached, materialise, scratch_folder, side_by_side
+from cardlake.workspace import cached, materialise, side_by_side
 
 # Which of two rows with one id survives: the least, as in a full load, or the last delivered.
 LEAST_ROW = transactions.FIELD_NAMES[1:]
 LATEST_DELIVERY = ("-unix_date(delivery_date)", *LEAST_ROW)
 
 
-def corrected_table(spark: SparkSession, folder: str) -> Table:
-    """A transaction table for `LATEST_DELIVERY`, which also stores when each row was delivered."""
-    return Table(spark, folder, f"{TRANSACTIONS.schema}, delivery_date date, {STAMP_SCHEMA}", MONTH)
-
-
-def quarantine_log(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, folder, QUARANTINE_SCHEMA)
+def corrected_table(lake: Lake) -> Table:
+    """The transaction table for `LATEST_DELIVERY`, which also stores when each row was delivered."""
+    schema = f"{TRANSACTIONS.schema}, delivery_date date, {STAMP_SCHEMA}"
+    return Table(lake.spark, lake.folder("silver", "corrected_transactions"), schema, MONTH)
 
 
 def apply_delivery(
@@ -41,7 +39,7 @@ def apply_delivery(
     The batch is scanned once. Applying it again leaves the same rows.
     """
     run = Run()
-    cleaned = transactions.clean(raw, ["delivery_date"] if "delivery_date" in column_names(table.schema) else [])
+    cleaned = transactions.clean(raw, ["delivery_date"] if "delivery_date" in table.columns else [])
     valid = run.stamp(transactions.derive(TRANSACTIONS.accepted(cleaned)))
     with cached(cleaned):
         replaced, _ = side_by_side(
@@ -52,6 +50,22 @@ def apply_delivery(
     return replaced
 
 
+def apply_corrections(lake: Lake, raw: DataFrame, batches: int) -> Table:
+    """Merge the days delivered since the last finished batch into the lake's `corrected_table`.
+
+    Each finished batch leaves a mark, so after a stop the same call goes on where it left off.
+    """
+    table, marks = corrected_table(lake), lake.folder("audit", "corrected_through")
+    quarantine = BatchLog(lake.spark, lake.folder("quarantine", "corrections"), QUARANTINE_SCHEMA)
+    table.prepare()
+    if finished := files.children(lake.spark, marks):
+        raw = raw.where(F.col("delivery_date") > date.fromisoformat(finished[-1].name))
+    for batch in delivery_batches(raw, batches):
+        apply_delivery(table, quarantine, batch.rows, int(f"{batch.first_day:%Y%m%d}"), LATEST_DELIVERY)
+        files.write_text(lake.spark, files.join(marks, batch.last_day.isoformat()), "")
+    return table
+
+
 def backfill(table: Table, quarantine: BatchLog, raw: DataFrame, batch: int) -> DataFrame:
     """Add new and late rows to silver, and report for every month what that changed."""
     table.prepare()
@@ -76,17 +90,13 @@ def backfill(table: Table, quarantine: BatchLog, raw: DataFrame, batch: int) ->
 
 def transaction_delivery_upsert(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """Merge all deliveries into an empty table, so that later corrections replace earlier versions."""
-    table = corrected_table(spark, scratch_folder(spark, "transactions"))
-    quarantine = quarantine_log(spark, scratch_folder(spark, "quarantine"))
-    for number, raw in enumerate(delivery_batches(open_dataset(spark, folder).raw(TRANSACTIONS), batches)):
-        apply_delivery(table, quarantine, raw, number, LATEST_DELIVERY)
-    table.prepare()
+    table = apply_corrections(Lake.scratch(spark), open_dataset(spark, folder).raw(TRANSACTIONS), batches)
     return table.read().selectExpr(*TRANSACTIONS.columns, "delivery_date")
 
 
 def late_delivery_backfill(spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Store silver as of the cutoff, add everything delivered since, and report the change per month."""
-    table = Lake.scratch(spark).silver(TRANSACTIONS)
+    lake = Lake.scratch(spark)
     early, late = split_at(open_dataset(spark, folder).raw(TRANSACTIONS), cutoff)
-    table.overwrite(Run().stamp(TRANSACTIONS.silver(early)))
-    return backfill(table, quarantine_log(spark, scratch_folder(spark, "quarantine")), late, batch=0)
+    lake.store({TRANSACTIONS: TRANSACTIONS.silver(early)})
+    return backfill(lake.silver(TRANSACTIONS), lake.delivery_quarantine, late, batch=0)

@@ -1,23 +1,26 @@
 """Where a lake keeps its files and tables."""
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.layers import gold, labels
 from cardlake.layers.feeds import LABELS, TRANSACTIONS, Feed
-from cardlake.layers.runs import STAMP_SCHEMA
+from cardlake.layers.runs import STAMP_SCHEMA, Run
 from cardlake.layers.transactions import MONTH
 from cardlake.operators.fields import source_columns
 from cardlake.operators.json_members import explode_entries
 from cardlake.sources import files
+from cardlake.sources.batch_log import BatchLog
 from cardlake.sources.catalog import Catalog
 from cardlake.sources.csv_folders import read_csv, stream_csv
 from cardlake.sources.documents import read_documents, with_delivery_date
 from cardlake.sources.large_json import read_member
 from cardlake.sources.tables import Table
-from cardlake.workspace import scratch_folder
+from cardlake.workspace import scratch_folder, side_by_side
 
 QUARANTINE_SCHEMA = f"{TRANSACTIONS.schema}, rejection_reason string, {STAMP_SCHEMA}"
 
@@ -75,10 +78,22 @@ class Lake:
     def silver(self, feed: Feed) -> Table:
         return silver_table(self.spark, feed, self.folder("silver", feed.name))
 
+    def store(self, tables: Mapping[Feed, DataFrame]) -> None:
+        """Overwrite silver tables with rows that are already clean, under one run stamp."""
+        run = Run()
+        writes = [partial(self.silver(feed).overwrite, run.stamp(rows)) for feed, rows in tables.items()]
+        side_by_side(self.spark, *writes)
+
     @property
     def quarantine(self) -> Table:
+        """The rows that the last full load rejected."""
         return quarantine_table(self.spark, self.folder("quarantine", TRANSACTIONS.name))
 
+    @property
+    def delivery_quarantine(self) -> BatchLog:
+        """The rows rejected from each delivery that was merged."""
+        return BatchLog(self.spark, self.folder("quarantine", "deliveries"), QUARANTINE_SCHEMA)
+
     @property
     def gold(self) -> Table:
         schema = f"{gold.SCHEMA}, {STAMP_SCHEMA}"

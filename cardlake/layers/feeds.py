@@ -1,6 +1,5 @@
 """The five feeds, described once for the loads, the audits and the merges."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,11 +8,7 @@ from pyspark.sql import DataFrame
 from cardlake.layers import cards, categories, labels, transactions, users
 from cardlake.operators.dedup import keep_least
 from cardlake.operators.fields import Field
-
-
-def column_names(schema: str) -> list[str]:
-    """The names in a flat schema such as `id bigint, amount decimal(18,2)`."""
-    return re.findall(r"(\w+) +[a-z]", schema)
+from cardlake.schemas import column_names
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.layers.cards import ATTRIBUTE_SCHEMA
-from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS, column_names
+from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS
 from cardlake.operators.joins import lookup
+from cardlake.schemas import column_names
 
 # The silver tables that `enrich` takes, in the order of its arguments.
 INPUTS = (TRANSACTIONS, LABELS, CATEGORIES, CARDS)

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardlake.functions.dates import utc_hour
 from cardlake.layers.transactions import ONLINE, SWIPE
@@ -41,10 +42,10 @@ ROW_FEATURES = {
     "night": Feature("greatest(cos((hour - 2) * pi() / 12), 0)", "closeness to 2 at night, UTC"),
     "terminal_error": Feature("has_transaction_error", "terminal reported an error"),
     "refund": Feature("amount < 0", "is a refund"),
-    "amount_size": Feature("ln(1 + abs(amount))", "size of the amount"),
+    "amount_size": Feature("ln(1 + value)", "size of the amount"),
     "tiny_amount": Feature("amount BETWEEN 0 AND 3", "amount is small enough to be a card test"),
-    "limit_share": Feature("if(credit_limit > 0, least(abs(amount) / credit_limit, 1), 0)", "share of credit limit"),
-    "income_days": Feature("if(yearly_income > 0, ln(1 + 365 * abs(amount) / yearly_income), 0)", "days of income"),
+    "limit_share": Feature("if(credit_limit > 0, least(value / credit_limit, 1), 0)", "share of the credit limit"),
+    "income_days": Feature("if(yearly_income > 0, ln(1 + 365 * value / yearly_income), 0)", "days of income spent"),
     "category_risk": Feature("category_log_odds", "past fraud in the merchant's category"),
     "dark_web": Feature("card_on_dark_web", "card was seen on the dark web"),
     "no_chip": Feature("NOT has_chip", "card has no chip"),
@@ -55,7 +56,7 @@ ROW_FEATURES = {
 HISTORY_FEATURES = {
     "uses_in_hour": Feature("ln(1 + count_1h)", "uses of the card in the hour before"),
     "uses_in_day": Feature("ln(1 + count_24h)", "uses of the card in the day before"),
-    "value_in_day": Feature("ln(1 + value_24h / greatest(count_24h, 1))", "typical amount in the day before"),
+    "value_in_day": Feature("ln(1 + double(value_24h) / greatest(count_24h, 1))", "typical amount in the day before"),
     "recent_use": Feature("exp(-seconds_since_previous / 43200)", "how recently the card was used"),
     "new_merchant": Feature("new_merchant", "card is new to this merchant"),
 }
@@ -68,10 +69,10 @@ def feature_sql(name: str) -> str:
 
 
 def with_context(transactions: DataFrame, cards: DataFrame, users: DataFrame) -> DataFrame:
-    """Add what the `ROW_FEATURES` need to know about the hour, the card and the client."""
+    """Add what the `ROW_FEATURES` need to know about the hour, the value, the card and the client."""
     card_facts = cards.selectExpr(
         "card_id", "client_id AS holder_id", "has_chip", "card_on_dark_web", "double(credit_limit) AS credit_limit"
     )
     incomes = users.selectExpr("client_id", "double(yearly_income) AS yearly_income")
     known = lookup(lookup(transactions, card_facts, ["card_id"]), incomes, ["client_id"])
-    return known.withColumn("hour", utc_hour("transaction_timestamp"))
+    return known.withColumns({"hour": utc_hour("transaction_timestamp"), "value": F.abs("amount").cast("double")})

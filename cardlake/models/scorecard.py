@@ -18,6 +18,7 @@ from cardlake.models.features import FEATURES, feature_sql
 from cardlake.operators.joins import lookup
 from cardlake.sources import files
 from cardlake.sources.tables import Table
+from cardlake.workspace import materialised
 
 # A category's fraud rate is pulled towards the overall rate as if by this many average transactions.
 _CATEGORY_PRIOR = 500
@@ -62,10 +63,10 @@ class Scorecard:
         parts = [
             F.struct(
                 F.expr(f"{weight}D * ({feature_sql(name)} - {self.means[name]}D) AS log_odds_added"),
-                F.lit(name).alias("feature"),
+                F.expr(f"'{name}' AS feature"),
                 F.lit(FEATURES[name].meaning).alias("meaning"),
                 F.expr(f"{feature_sql(name)} AS feature_value"),
-                F.lit(self.means[name]).alias("typical_value"),
+                F.expr(f"{self.means[name]}D AS typical_value"),
             )
             for name, weight in self.weights.items()
         ]
@@ -102,8 +103,9 @@ def train_scorecard(labelled: DataFrame, features: Sequence[str], folder: str) -
 
 
 def _fit(examples: DataFrame, features: Sequence[str]) -> tuple[float, Sequence[float], Sequence[float]]:
-    values = [F.expr(feature_sql(name)) for name in features]
-    [means] = examples.agg(*map(F.avg, values)).collect()
-    vectors = examples.select(array_to_vector(F.array(*values)).alias("features"), F.expr("double(is_fraud) AS label"))
-    model = LogisticRegression(regParam=_REGULARISATION, tol=_TOLERANCE).fit(vectors)
+    values = [f"{feature_sql(name)} AS {name}" for name in features]
+    with materialised(examples.selectExpr(*values, "double(is_fraud) AS label")) as table:
+        [means] = table.selectExpr(*[f"avg({name})" for name in features]).collect()
+        vectors = table.select(array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"), "label")
+        model = LogisticRegression(regParam=_REGULARISATION, tol=_TOLERANCE).fit(vectors)
     return model.intercept, model.coefficients.toArray(), means

@@ -95,6 +95,6 @@ def with_running_total(
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.withColumn("_in_slice", F.sum(value).over(in_slice))
-        .join(offsets, [*keys, SLICE])
+        .join(offsets, [*keys, SLICE], "left")
         .select(*rows.columns, (F.col("_before") + F.col("_in_slice")).alias("running_total"), "grand_total")
     )

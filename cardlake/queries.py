@@ -17,6 +17,7 @@ from cardlake.graph.groups import fraud_ring_components, linked_client_groups
 from cardlake.graph.risk import merchant_risk_propagation
 from cardlake.incremental.card_report import card_report_incremental
 from cardlake.incremental.cards import card_update_upsert, card_version_history, gold_point_in_time_cards
+from cardlake.incremental.gold import gold_month_refresh
 from cardlake.incremental.labels import gold_label_upsert
 from cardlake.incremental.transactions import late_delivery_backfill, transaction_delivery_upsert
 from cardlake.models.anomalies import transaction_anomaly_scores
@@ -121,6 +122,7 @@ AREAS: dict[str, tuple[Query, ...]] = {
         card_update_upsert,
         card_version_history,
         gold_point_in_time_cards,
+        gold_month_refresh,
     ),
     "Reports": (
         merchant_category_fraud,

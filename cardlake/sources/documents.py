@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.dates import utc_date
 
+# On a mounted disk Hadoop would put a checksum file beside every document, doubling the work for small ones.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def with_delivery_date(scan: DataFrame) -> DataFrame:
     """Date each row of a file scan by its `delivery_date=` folder, or else by when its file was written."""
@@ -28,4 +31,4 @@ def read_documents(spark: SparkSession, folder: str, max_bytes: int | None = Non
 def write_documents(documents: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write each `file_text` to a file of its own in a new folder."""
     writer = documents.select("file_text", *partition_by).write.partitionBy(*partition_by)
-    writer.option("maxRecordsPerFile", 1).text(folder)
+    writer.options(maxRecordsPerFile=1, **_NO_CHECKSUM_FILES).text(folder)

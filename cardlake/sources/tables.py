@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cardlake.schemas import column_names
 from cardlake.sources import files
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,10 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return column_names(self.schema)
+
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 

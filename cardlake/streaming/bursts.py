@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from cardlake.dataset import open_dataset
 from cardlake.functions.dates import micros, period_number, utc_date
 from cardlake.functions.measures import money_sum
-from cardlake.layers.feeds import column_names
 from cardlake.operators.joins import lookup
+from cardlake.schemas import column_names
 from cardlake.sources.batch_log import BatchLog
 from cardlake.streaming.runner import Replay, run_replay
 from cardlake.workspace import scratch_folder

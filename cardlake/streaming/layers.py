@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardlake.dataset import open_dataset
-from cardlake.incremental.transactions import apply_delivery, quarantine_log
+from cardlake.incremental.transactions import apply_delivery
 from cardlake.lake import Lake
 from cardlake.layers import gold
-from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS, column_names
+from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS
 from cardlake.layers.runs import Run
 from cardlake.reports.card_totals import (
     GROUP,
@@ -30,16 +30,15 @@ def silver_job(raw: DataFrame, silver: Table, quarantine: BatchLog) -> DataStrea
 
 
 def follow_transactions(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Start or resume `silver_job` on a lake's own folders. Rejected rows go to `quarantine/deliveries`."""
-    quarantine = quarantine_log(lake.spark, lake.folder("quarantine", "deliveries"))
-    job = silver_job(lake.raw_stream(TRANSACTIONS), lake.silver(TRANSACTIONS), quarantine)
+    """Start or resume `silver_job` on a lake's own folders."""
+    job = silver_job(lake.raw_stream(TRANSACTIONS), lake.silver(TRANSACTIONS), lake.delivery_quarantine)
     return start(job, lake.folder("checkpoints", TRANSACTIONS.name), every)
 
 
 def gold_job(transactions: DataFrame, lookups: Lake, target: Table) -> DataStreamWriter:
     """Append silver transactions to gold. One without a label, category or card is not held back."""
     rows = gold.enrich(transactions, *[lookups.silver(feed).read() for feed in (LABELS, CATEGORIES, CARDS)])
-    return target.appender(rows.selectExpr(*column_names(target.schema)))
+    return target.appender(rows.selectExpr(*target.columns))
 
 
 def card_report_job(transactions: DataFrame, lookups: Lake, state_folder: str, report: Table) -> DataStreamWriter:
@@ -59,9 +58,9 @@ def card_report_job(transactions: DataFrame, lookups: Lake, state_folder: str, r
 def stream_raw_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw transactions through cleaning, quarantine and deduplication, and return silver."""
     replay = Replay(open_dataset(spark, folder).raw(TRANSACTIONS), "delivery_date")
-    silver = Lake.scratch(spark).silver(TRANSACTIONS)
-    run_replay([replay], silver_job(replay.stream, silver, quarantine_log(spark, scratch_folder(spark, "quarantine"))))
-    return silver.read().selectExpr(*TRANSACTIONS.columns)
+    lake = Lake.scratch(spark)
+    run_replay([replay], silver_job(replay.stream, lake.silver(TRANSACTIONS), lake.delivery_quarantine))
+    return lake.silver(TRANSACTIONS).read().selectExpr(*TRANSACTIONS.columns)
 
 
 def stream_gold_enrichment(spark: SparkSession, folder: str) -> DataFrame:

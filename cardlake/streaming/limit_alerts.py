@@ -7,10 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from cardlake.dataset import open_dataset
 from cardlake.functions.dates import HOUR, month_start, period_number
 from cardlake.functions.measures import TOTAL, money_sum
-from cardlake.layers.feeds import CARDS, column_names
+from cardlake.layers.feeds import CARDS
 from cardlake.operators.dedup import keep_least
 from cardlake.operators.joins import lookup
 from cardlake.operators.sequences import with_running_total
+from cardlake.schemas import column_names
 from cardlake.sources.batch_log import BatchLog, near_days_of
 from cardlake.streaming.runner import Replay, run_replay
 from cardlake.workspace import scratch_folder, side_by_side

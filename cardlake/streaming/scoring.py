@@ -8,9 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardlake.dataset import open_dataset
 from cardlake.incremental.batches import DEFAULT_CUTOFF
-from cardlake.layers.feeds import CARDS, USERS, column_names
+from cardlake.layers.feeds import CARDS, USERS
 from cardlake.models.features import ROW_FEATURES, TRANSACTION_COLUMNS, with_context
 from cardlake.models.scorecard import Scorecard, train_scorecard
+from cardlake.schemas import column_names
 from cardlake.sources.tables import Table
 from cardlake.streaming.runner import Replay, run_replay
 from cardlake.workspace import materialise, scratch_folder, side_by_side

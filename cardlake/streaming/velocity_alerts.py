@@ -8,7 +8,8 @@ from cardlake.dataset import open_dataset
 from cardlake.functions.dates import HOUR, micros, period_number, utc_date
 from cardlake.incremental.merge import merge
 from cardlake.layers import transactions
-from cardlake.layers.feeds import TRANSACTIONS, column_names
+from cardlake.layers.feeds import TRANSACTIONS
+from cardlake.schemas import column_names
 from cardlake.sources.batch_log import BatchLog, near_days_of
 from cardlake.sources.tables import Table
 from cardlake.streaming.runner import Replay, run_replay

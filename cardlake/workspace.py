@@ -64,7 +64,20 @@ def materialise(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table is compressed, lets later steps read single columns, and tells
     the planner its true size, on which the choice between a broadcast and a shuffle rests.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialised(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialise` for the length of a block, so that a job that runs for months leaves nothing behind."""
+    folder = files.OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _stored(rows, files.join(folder.path, "rows"))
+    finally:
+        folder.remove()
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -6,17 +6,21 @@ from pathlib import Path
 import pytest
 
 from cardlake.incremental.card_report import QuarterlyCardReport
-from cardlake.incremental.cards import CURRENT_SCHEMA, apply_card_updates, start_card_table
+from cardlake.incremental.cards import apply_card_updates, current_cards, start_card_table
+from cardlake.incremental.gold import refresh_gold
 from cardlake.incremental.labels import apply_labels
 from cardlake.incremental.transactions import (
     LATEST_DELIVERY,
+    apply_corrections,
     apply_delivery,
     backfill,
     corrected_table,
-    quarantine_log,
 )
 from cardlake.lake import Lake
+from cardlake.layers import gold
 from cardlake.layers.feeds import CARDS, LABELS, TRANSACTIONS
+from cardlake.plans.gold import enriched
+from cardlake.sources import files
 from cardlake.sources.literals import small_frame
 from cardlake.sources.tables import Table
 from tests.samples import card, raw, transaction
@@ -27,7 +31,7 @@ JANUARY, APRIL, JULY = date(2023, 1, 1), date(2023, 4, 1), date(2023, 7, 1)
 
 @pytest.fixture
 def quarantine(spark, tmp_path):
-    return quarantine_log(spark, str(tmp_path / "quarantine"))
+    return Lake(spark, str(tmp_path)).delivery_quarantine
 
 
 def month_files(table: Table, month: int) -> dict[str, int]:
@@ -40,7 +44,7 @@ def test_the_latest_delivery_wins_in_any_order_and_a_repeat_touches_no_file(spar
         [transaction(), transaction(id="2", date="2023-02-01")],
         [transaction(date="2023-03-01", delivery_date=APRIL), transaction(id="2", amount="?", delivery_date=APRIL)],
     ]
-    table = corrected_table(spark, str(tmp_path / "table"))
+    table = corrected_table(Lake(spark, str(tmp_path)))
 
     def apply(number: int) -> dict[str, int]:
         apply_delivery(table, quarantine, raw(spark, "transactions", *batches[number]), number, LATEST_DELIVERY)
@@ -53,6 +57,28 @@ def test_the_latest_delivery_wins_in_any_order_and_a_repeat_touches_no_file(spar
     assert values_of(quarantine.read(), "rejection_reason") == ["INVALID_AMOUNT"]
 
 
+def test_corrections_resume_after_the_last_finished_batch(spark, monkeypatch):
+    lake, days = Lake.scratch(spark), (JANUARY, APRIL, JULY)
+    rows = [transaction(id=key, amount=str(day.month), delivery_date=day) for day in days for key in ("1", "?")]
+    write_text = files.write_text
+
+    def stop_before_the_second_mark(session, path: str, text: str) -> None:
+        if path.endswith(str(APRIL)):
+            raise InterruptedError
+        write_text(session, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_text", stop_before_the_second_mark)
+        apply_corrections(lake, raw(spark, "transactions", *rows), batches=3)
+    rejected = lake.folder("quarantine", "corrections")
+    first_batch = stored_files(Path(rejected, "batch=20230101"))
+
+    table = apply_corrections(lake, raw(spark, "transactions", *rows), batches=1)
+    assert rows_of(table.read(), "amount", "delivery_date") == [(7, JULY)]
+    assert values_of(spark.read.parquet(rejected), "amount") == [1, 4, 7]
+    assert first_batch and stored_files(Path(rejected, "batch=20230101")) == first_batch
+
+
 def test_a_backfill_rewrites_only_the_months_that_lose_a_row(spark, quarantine):
     table = Lake.scratch(spark).silver(TRANSACTIONS)
     first = [transaction(id=str(month), date=f"2023-{month}") for month in (1, 2, 3)]
@@ -88,8 +114,22 @@ def test_late_labels_change_only_flags_and_only_in_their_month(spark, loaded_lak
     assert stored_files(lake.root) == stored
 
 
+def test_a_gold_refresh_rebuilds_only_changed_months_and_drops_emptied_ones(spark, loaded_lake):
+    lake = Lake.scratch(spark)
+    lake.store({feed: loaded_lake.silver(feed).read() for feed in gold.INPUTS})
+    assert refresh_gold(lake) == {(2023, 1), (2023, 2)}
+    january = month_files(lake.gold, 1)
+    earlier = raw(spark, "transactions", *[transaction(id=number, date="2022-12") for number in "34"])
+    apply_delivery(lake.silver(TRANSACTIONS), lake.delivery_quarantine, earlier, 0)
+
+    assert refresh_gold(lake) == {(2022, 12), (2023, 2)}
+    assert rows_of(lake.gold.read(), *lake.gold.columns) == rows_of(enriched(lake), *lake.gold.columns)
+    assert month_files(lake.gold, 1) == january
+    assert refresh_gold(lake) == set()
+
+
 def test_a_card_keeps_its_newest_state_whole_whatever_comes_later(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "cards"), CURRENT_SCHEMA)
+    table = current_cards(Lake(spark, str(tmp_path)))
     start_card_table(table, CARDS.silver(raw(spark, "cards", card(id="1"), card(id="2"), card(id=None))))
     newer = [card(id=number, credit_limit=None, delivery_date=JULY) for number in "23"]
     older = [card(id=number, credit_limit="$5", delivery_date=APRIL) for number in "23"]

@@ -9,6 +9,7 @@ import pytest
 
 from cardlake.cli import main
 from cardlake.errors import EmptyInputError, HeaderError, RowCountError, StageError
+from cardlake.incremental.cards import current_cards
 from cardlake.lake import Lake
 from cardlake.layers import gold
 from cardlake.layers.feeds import CARDS, CSV_FEEDS, FEEDS, LABELS, TRANSACTIONS
@@ -194,21 +195,28 @@ def test_each_job_can_be_started_on_its_own(spark, lake, tmp_path):
     write_files(lake.bronze("transactions"), second=csv_text(TRANSACTION, transaction(id="6")))
     run("follow", lake.root)
     run("compact", lake.root)
+    run("refresh-gold", lake.root)
     run("silver-to-gold", lake.root, "--customers")
+    run("apply-card-updates", lake.root, write_files(tmp_path / "new-cards", one=csv_text(CARD, card(id="102"))))
     run("apply-labels", lake.root, write_files(tmp_path / "new-labels", one=label_text({6: "Yes"})))
+    run("publish-report", lake.root, "--database", "published")
     run("register", lake.root, "--database", "stepwise")
     flag_counts = "SELECT is_fraud, count(*) AS n FROM gold_fraud_analytics GROUP BY is_fraud"
     run("sql", lake.root, flag_counts, "--output", str(tmp_path / "counts"))
 
     assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [(None, 2), (False, 1), (True, 2)]
     assert len(stored_files(lake.silver(TRANSACTIONS).path)) == 2
+    assert values_of(current_cards(lake).read(), "card_id") == [100, 101, 102]
+    assert values_of(spark.table("stepwise.customer_card_analysis"), "fraud_transaction_count") == [0, 0, 2]
     assert spark.table("stepwise.bronze_transactions").count() == 7
     assert values_of(spark.table("stepwise.gold_customer_analytics"), "client_known") == [False, *[True] * 4]
 
 
-def test_a_refused_delivery_gives_a_message_and_a_failing_status(spark, tmp_path, caplog):
+def test_bad_input_gives_a_message_and_a_failing_status(spark, tmp_path, caplog):
     assert main(["labels-to-silver", write_files(tmp_path / "in", one="{}"), str(tmp_path / "out")], spark) == 1
     assert "no usable entry" in caplog.text
+    assert main(["query", "card_velocity", str(tmp_path / "nowhere")], spark) == 1
+    assert "Path does not exist" in caplog.text
 
 
 def test_a_query_takes_its_parameters_from_the_command_line(spark, loaded_lake, capsys, caplog):

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.dataset import Snapshot, open_dataset
+from cardlake.detection.card_use import card_use_exceptions
+from cardlake.detection.outliers import client_amount_outliers
 from cardlake.detection.velocity import with_velocity
 from cardlake.functions.dates import HOUR, period_number
 from cardlake.layers.feeds import TRANSACTIONS
@@ -89,6 +91,11 @@ def test_a_lookup_splits_its_hot_key_even_between_two_aggregates(spark, skewed):
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("value"), F.max("count")))
 
 
+def test_transactions_are_never_the_broadcast_side_however_small_they_seem(spark, odd_snapshot):
+    for query in (client_amount_outliers, card_use_exceptions):
+        assert "BuildLeft" not in final_plan(query(spark, odd_snapshot))
+
+
 def test_repeated_keys_are_dropped_before_the_shuffle(skewed):
     plan = final_plan(keep_least(skewed, ["key"]))
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")

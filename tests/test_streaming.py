@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from cardlake.incremental.transactions import quarantine_log
 from cardlake.lake import Lake
 from cardlake.layers.feeds import CARDS, TRANSACTIONS
 from cardlake.layers.runs import STAMP_COLUMNS
@@ -69,7 +68,7 @@ def test_streamed_silver_and_quarantine_equal_a_full_load(spark, batch, folder):
     first = batch(transaction(date="2023-06-01"), transaction(id="2"), transaction(id="?"))
     second = batch(transaction(), transaction(id="2", amount="$99"), transaction(id="?"))
     inbox, silver = Inbox(first, second), Lake.scratch(spark).silver(TRANSACTIONS)
-    quarantine = quarantine_log(spark, folder("quarantine"))
+    quarantine = Lake(spark, folder("lake")).delivery_quarantine
     run_each_batch_twice(silver_job(inbox.stream, silver, quarantine), inbox)
     cleaned = TRANSACTIONS.clean(first.union(second))
     assert rows_of(silver.read(), *TRANSACTIONS.columns) == rows_of(TRANSACTIONS.survivors(cleaned))

@@ -13,7 +13,7 @@ from cardlake.sources import files
 from cardlake.sources.batch_log import BatchLog
 from cardlake.sources.literals import small_frame
 from cardlake.sources.tables import Table
-from cardlake.workspace import materialise, shared_folder
+from cardlake.workspace import materialise, materialised, shared_folder
 from tests.support import rows_of, settings, stored_files, values_of, write_files
 
 SCHEMA = "id bigint, month int"
@@ -155,6 +155,13 @@ def test_scratch_tables_lie_in_the_configured_folder(spark, rows):
     assert paths and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)
 
 
+def test_a_table_made_for_a_block_is_gone_after_it(spark, rows):
+    with materialised(rows((1, 1))) as stored:
+        assert rows_of(stored) == [(1, 1)]
+        paths = stored.inputFiles()
+    assert not any(files.exists(spark, path) for path in paths)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
