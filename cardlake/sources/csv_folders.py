@@ -15,12 +15,15 @@ from cardlake.sources import files
 # whole. Without it every line is a record, so that large files can be split among tasks.
 MULTILINE_MARKER = "_MULTILINE"
 
+# A quote inside quotes is doubled. Without the second option, a NUL character would act as an escape too.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def read_options(spark: SparkSession, folder: str) -> dict[str, str]:
     """How a bronze CSV folder is read."""
     options = {
         "header": "true",
-        "escape": '"',
+        **_QUOTING,
         # Together, these two compare every file's whole header with that of the folder.
         "enforceSchema": "false",
         "columnPruning": "false",
@@ -66,7 +69,7 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     record = F.concat_ws("", *[name for name in rows.columns if name not in partition_by])
     watched = rows.observe(seen, F.bool_or(record.contains("\n") | record.contains("\r")).alias("breaks"))
     watched.write.partitionBy(*partition_by).csv(
-        folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTING
     )
     if seen.get["breaks"]:
         files.write_text(rows.sparkSession, files.join(folder, MULTILINE_MARKER), "")

@@ -18,8 +18,9 @@ from cardlake.sources.documents import read_documents, with_delivery_date
 from cardlake.workspace import materialise
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-# About half a megabyte of labels. A prime, so that no regular layout hides every cut inside a string.
-CHUNK_FRAGMENTS = 25_013
+# About 100 kB of labels; a task holds up to 128 chunks before Spark spills them. The number is a prime,
+# so that no regular layout hides every cut inside a string.
+CHUNK_FRAGMENTS = 4001
 # A string, array or nested object cannot be cut. Beyond this size it fails the job with the file's name.
 LARGEST_PIECE_BYTES = 256 * 1024 * 1024
 
@@ -39,8 +40,8 @@ def read_member_in_pieces(
     spark: SparkSession, folder: str, member: str, above_bytes: int = 0, chunk_fragments: int = CHUNK_FRAGMENTS
 ) -> DataFrame:
     """The same of the files larger than `above_bytes`, none of which any task holds whole."""
-    chunks = materialise(_chunks(_fragments(spark, folder, above_bytes), chunk_fragments))
-    pieces = materialise(_parsed_pieces(chunks, member))
+    chunks = materialise(_chunks(_fragments(spark, folder, above_bytes), chunk_fragments), large_rows=True)
+    pieces = materialise(_parsed_pieces(chunks, member), large_rows=True)
     intact = pieces.groupBy("file_name").agg(F.bool_and("well_formed").alias("well_formed"))
     return (
         chunks.groupBy("file_name", "delivery_date")

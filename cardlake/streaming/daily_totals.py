@@ -1,4 +1,7 @@
-"""Daily totals of the feed as delivered. The calendar bounds this state, so it lives in the state store."""
+"""Daily totals of the feed as delivered. The calendar bounds this state, so it lives in the state store.
+
+Read the stream in a `small_state_session`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from cardlake.functions.measures import money_sum
 from cardlake.layers import transactions
 from cardlake.layers.feeds import TRANSACTIONS
 from cardlake.sources.tables import Table
-from cardlake.streaming.runner import Replay, run_replay
+from cardlake.streaming.runner import Replay, run_replay, small_state_session
 from cardlake.workspace import scratch_folder
 
 TOTALS_SCHEMA = """
@@ -41,7 +44,7 @@ def late_rows_job(raw: DataFrame, late_rows: Table) -> DataStreamWriter:
 
 def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw transactions into daily totals per method, with late rows counted and kept apart."""
-    replay = Replay(open_dataset(spark, folder).raw(TRANSACTIONS), "delivery_date")
+    replay = Replay(open_dataset(spark, folder).raw(TRANSACTIONS), "delivery_date", reader=small_state_session(spark))
     totals = Table(spark, scratch_folder(spark, "daily-totals"), TOTALS_SCHEMA)
     late_rows = Table(spark, scratch_folder(spark, "late-rows"), LATE_ROWS_SCHEMA)
     run_replay([replay], totals_job(replay.stream, totals), late_rows_job(replay.stream, late_rows))

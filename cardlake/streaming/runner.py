@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardlake.functions.dates import month_number
@@ -19,10 +19,20 @@ def start(job: DataStreamWriter, checkpoint: str, every: str | None = None) -> S
     return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def small_state_session(spark: SparkSession, partitions: int = 4) -> SparkSession:
+    """A separate session in which to read a stream that is aggregated to a few thousand rows.
+
+    Spark keeps a state store per shuffle partition, and every store writes files in every batch.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 class Replay:
     """Rows stored as Parquet files, which arrive in a stream's folder in deliveries of whole months."""
 
-    def __init__(self, rows: DataFrame, day: str, deliveries: int = DELIVERIES):
+    def __init__(self, rows: DataFrame, day: str, deliveries: int = DELIVERIES, reader: SparkSession | None = None):
         self.spark = rows.sparkSession
         self._folder = files.OwnFolder(self.spark, scratch_folder(self.spark, "replay"))
         waiting, inbox = files.join(self._folder.path, "waiting"), files.join(self._folder.path, "inbox")
@@ -31,7 +41,7 @@ class Replay:
         months = sorted(int(entry.name.removeprefix("month=")) for entry in files.children(self.spark, waiting))
         self.pending = even_runs(months, deliveries)
         files.make_folder(self.spark, inbox)
-        self.stream = self.spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        self.stream = (reader or self.spark).readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
 
     def deliver(self) -> None:
         """Let the files of the next delivery arrive."""

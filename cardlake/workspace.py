@@ -18,6 +18,9 @@ from cardlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A scan holds thousands of rows at once, unless the row group ends first. Very large rows need short ones.
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "32"}
+
 Result = TypeVar("Result")
 
 _scratch: dict[str, files.OwnFolder] = {}
@@ -58,13 +61,13 @@ def release_scratch() -> None:
             _scratch.popitem()[1].remove()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts their lineage.
 
     Unlike a checkpoint, the table is compressed, lets later steps read single columns, and tells
     the planner its true size, on which the choice between a broadcast and a shuffle rests.
     """
-    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"), **(_SHORT_ROW_GROUPS if large_rows else {}))
 
 
 @contextmanager
@@ -77,8 +80,8 @@ def materialised(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _stored(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

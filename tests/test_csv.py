@@ -36,7 +36,7 @@ def test_files_with_different_headers_fail_even_if_the_column_read_agrees(spark,
         read_csv(spark, folder).select("a").collect()
 
 
-@pytest.mark.parametrize("texts", [[" a ", 'say "x"', "\\", '\\"', "#1", "a,b", "𝒳"], ["a\nb", "c\r\nd", "e\r"]])
+@pytest.mark.parametrize("texts", [[" a ", 'say "x"', "\\", '\\"', "#1", "a,\0", "𝒳"], ["a\nb", "c\r\nd", "e\r"]])
 def test_written_values_come_back_unchanged(spark, tmp_path, texts):
     rows = small_frame(spark, [(None, None), ("a", "b"), *zip(texts, reversed(texts))], "a string, b string")
     write_csv(rows, str(tmp_path / "csv"))

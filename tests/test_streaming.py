@@ -15,7 +15,7 @@ from cardlake.sources.tables import Table
 from cardlake.streaming import daily_totals, label_matching, limit_alerts, velocity_alerts
 from cardlake.streaming.bursts import burst_job, burst_ledger, current_bursts
 from cardlake.streaming.layers import card_report_job, gold_job, silver_job
-from cardlake.streaming.runner import Replay, run_replay, start
+from cardlake.streaming.runner import Replay, run_replay, small_state_session, start
 from cardlake.workspace import scratch_folder
 from tests.samples import documents, label_text, raw, transaction
 from tests.support import rows_of, values_of
@@ -64,6 +64,16 @@ def test_a_replay_brings_whole_months_in_order_and_each_row_once(batch):
     assert seen == [[2, 3], [4, 5], [6, 7, 8, 9]]
 
 
+def test_a_small_state_has_few_stores_and_leaves_the_callers_session_alone(spark, batch, folder):
+    replay = Replay(batch(transaction()), "delivery_date", deliveries=1, reader=small_state_session(spark, 2))
+    replay.deliver()
+    counts = replay.stream.groupBy("id").count()
+    query = start(counts.writeStream.outputMode("complete").format("noop"), folder("checkpoint"))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_streamed_silver_and_quarantine_equal_a_full_load(spark, batch, folder):
     first = batch(transaction(date="2023-06-01"), transaction(id="2"), transaction(id="?"))
     second = batch(transaction(), transaction(id="2", amount="$99"), transaction(id="?"))
