@@ -1,6 +1,7 @@
 """Card transactions: their types, the rules they must meet, and the columns derived from them."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -41,22 +42,35 @@ MONTH = ("transaction_year", "transaction_month")
 # A row is late if it is delivered more than this many days after the transaction.
 ON_TIME_DAYS = 3
 
-# Rejection reasons in the order in which they are tried, each with what breaks its rule.
-RULES = {
-    "INVALID_TRANSACTION_ID": "transaction_id IS NULL",
-    "INVALID_TRANSACTION_DATE": "transaction_timestamp IS NULL",
-    "MISSING_CLIENT_ID": "client_id IS NULL",
-    "MISSING_CARD_ID": "card_id IS NULL",
-    "INVALID_AMOUNT": "amount IS NULL",
-    "MISSING_MCC": "mcc IS NULL",
-    "MISSING_TRANSACTION_METHOD": "transaction_method IS NULL",
-    "INVALID_TRANSACTION_METHOD": f"(transaction_method IN ('{SWIPE}', '{CHIP}', '{ONLINE}')) IS FALSE",
-}
+
+class Rule(NamedTuple):
+    """A rejection reason, the field that it is about, and the SQL predicate by which a value breaks it."""
+
+    reason: str
+    field: str
+    fault: str = "IS NULL"
+
+    @property
+    def broken(self) -> str:
+        """The condition that a row breaks the rule. Never null."""
+        return f"(({self.field} {self.fault}) IS TRUE)"
+
+
+# The validation rules, in the order in which they are tried.
+RULES = (
+    Rule("INVALID_TRANSACTION_ID", "transaction_id"),
+    Rule("INVALID_TRANSACTION_DATE", "transaction_timestamp"),
+    Rule("MISSING_CLIENT_ID", "client_id"),
+    Rule("MISSING_CARD_ID", "card_id"),
+    Rule("INVALID_AMOUNT", "amount"),
+    Rule("MISSING_MCC", "mcc"),
+    Rule("MISSING_TRANSACTION_METHOD", "transaction_method"),
+    Rule("INVALID_TRANSACTION_METHOD", "transaction_method", f"NOT IN ('{SWIPE}', '{CHIP}', '{ONLINE}')"),
+)
 
 # Spelled out rule by rule, this also tells the optimizer which columns of a valid row are never null.
-_IS_VALID = " AND ".join(f"NOT ({broken})" for broken in RULES.values())
-# The parsed columns that the rules look at.
-_CHECKED = ("transaction_id", "transaction_timestamp", "client_id", "card_id", "amount", "mcc")
+_IS_VALID = " AND ".join(f"NOT ({rule.field} {rule.fault})" for rule in RULES)
+_CHECKED = tuple(dict.fromkeys(rule.field for rule in RULES))
 
 _UTC_DATE = utc_date_sql("transaction_timestamp")
 # Each derived column with the field that it comes from, and its expression.
@@ -71,7 +85,7 @@ _DERIVED = {
 
 def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type every raw row and add its `rejection_reason`: the first rule it breaks, or null."""
-    cases = " ".join(f"WHEN {broken} THEN '{reason}'" for reason, broken in RULES.items())
+    cases = " ".join(f"WHEN {rule.broken} THEN '{rule.reason}'" for rule in RULES)
     return read_fields(raw, FIELDS, keep, _CHECKED).selectExpr("*", f"CASE {cases} END AS rejection_reason")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
@@ -50,23 +50,44 @@ def audit_types(raw: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def count_rule_violations(cleaned: DataFrame) -> DataFrame:
     """For each rule, the rows that break it at all, that break it first, and that break no other."""
-    broken_rules = " + ".join(f"int({broken})" for broken in transactions.RULES.values())
+    broken_rules = " + ".join(f"int({rule.broken})" for rule in transactions.RULES)
     figures = [
         F.expr(
             f"""struct(
-                '{reason}' AS rule_name,
+                '{rule.reason}' AS rule_name,
                 {order} AS rule_order,
-                count_if({broken}) AS violating_rows,
-                count_if(rejection_reason = '{reason}') AS first_reason_rows,
-                count_if(({broken}) AND broken_rules = 1) AS only_reason_rows
+                count_if({rule.broken}) AS violating_rows,
+                count_if(rejection_reason = '{rule.reason}') AS first_reason_rows,
+                count_if({rule.broken} AND broken_rules = 1) AS only_reason_rows
             )"""
         )
-        for order, (reason, broken) in enumerate(transactions.RULES.items(), start=1)
+        for order, rule in enumerate(transactions.RULES, start=1)
     ]
     rejected = cleaned.where("rejection_reason IS NOT NULL").withColumn("broken_rules", F.expr(broken_rules))
     return rejected.agg(F.array(*figures).alias("rules")).select(F.inline("rules"))
 
 
+def rejected_values(raw: DataFrame, top: int) -> DataFrame:
+    """The `top` commonest raw texts behind each rejection reason, which the quarantine shows only as nulls."""
+    source_of = {field.name: field.source for field in transactions.FIELDS}
+    texts = [f"nullif({source_of[rule.field]}, '') AS {rule.reason}" for rule in transactions.RULES]
+    culprit = " ".join(f"WHEN '{rule.reason}' THEN texts.{rule.reason}" for rule in transactions.RULES)
+    with_texts = raw.selectExpr("*", f"struct({', '.join(texts)}) AS texts")
+    commonest = Window.partitionBy("rejection_reason").orderBy(F.desc("row_count"), "raw_value")
+    return (
+        transactions.clean(with_texts, keep=["texts", "delivery_date"])
+        .where("rejection_reason IS NOT NULL")
+        .groupBy("rejection_reason", F.expr(f"CASE rejection_reason {culprit} END AS raw_value"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("delivery_date").alias("first_delivery"),
+            F.max("delivery_date").alias("last_delivery"),
+        )
+        .withColumn("value_rank", F.row_number().over(commonest))
+        .where(F.col("value_rank") <= top)
+    )
+
+
 def type_standardisation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many values of each raw column are missing, and how many are lost when text becomes typed."""
     data = open_dataset(spark, folder)
@@ -76,3 +97,8 @@ def type_standardisation_audit(spark: SparkSession, folder: str) -> DataFrame:
 def mandatory_field_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of each transaction rule, including those hidden behind an earlier reason."""
     return count_rule_violations(transactions.clean(open_dataset(spark, folder).raw(TRANSACTIONS)))
+
+
+def rejected_value_report(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The delivered values that cause the most rejections, and when they came, to tell the sender what to mend."""
+    return rejected_values(open_dataset(spark, folder).raw(TRANSACTIONS), top)

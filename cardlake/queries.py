@@ -54,7 +54,7 @@ from cardlake.quality.expectations import silver_expectation_report
 from cardlake.quality.keys import duplicate_key_report, orphan_key_report, transaction_correction_report
 from cardlake.quality.label_files import fraud_label_validation
 from cardlake.quality.monitoring import delivery_volume_alerts, label_maturity_report, monthly_feed_drift
-from cardlake.quality.values import mandatory_field_validation, type_standardisation_audit
+from cardlake.quality.values import mandatory_field_validation, rejected_value_report, type_standardisation_audit
 from cardlake.reports.card_totals import card_report_cube
 from cardlake.reports.cards import card_cohort_activity, card_monthly_utilisation, card_security_exposure
 from cardlake.reports.customers import customer_segment_report, customer_spend_profile
@@ -113,6 +113,7 @@ AREAS: dict[str, tuple[Query, ...]] = {
         label_maturity_report,
         silver_expectation_report,
         transaction_correction_report,
+        rejected_value_report,
     ),
     "Incremental updates": (
         transaction_delivery_upsert,

@@ -17,11 +17,12 @@ from cardlake.models.features import FEATURES, TRANSACTION_COLUMNS, with_context
 from cardlake.models.forecast import backtest, daily_counts, daily_volume_forecast
 from cardlake.models.scorecard import Scorecard
 from cardlake.models.segments import cluster_clients, customer_spend_clusters
+from cardlake.queries import QUERIES
 from cardlake.sources.literals import small_frame
 from cardlake.streaming.scoring import stream_fraud_scoring
 from cardlake.workspace import scratch_folder
 from tests.samples import documents, label_text, transaction, write_snapshot
-from tests.support import rows_of, sample_folder, stated, values_of
+from tests.support import rows_of, run_together, sample_folder, stated, values_of
 
 
 def roc_area(rows: pd.DataFrame, score: str) -> float:
@@ -65,6 +66,20 @@ def test_reasons_are_the_largest_parts_of_the_highest_scores(trained):
     assert reasons.groupby("transaction_id").log_odds_added.is_monotonic_decreasing.all()
 
 
+def test_separate_trainings_on_odd_rows_agree_with_each_other(spark, odd_snapshot, odd_transactions):
+    names = ("fraud_model_scores", "fraud_review_budget_curve", "fraud_score_explanations", "fraud_model_monitoring")
+    results = run_together(spark, odd_snapshot, {name: QUERIES[name] for name in names})
+    scores, curve, reasons, months = (results[name].result().to_pandas() for name in names)
+    assert len(scores) == sum(row["transaction_date"] >= DEFAULT_CUTOFF for row in odd_transactions)
+    assert scores.fraud_score.between(0, 1).all()
+
+    ranked = scores.sort_values(["fraud_score", "transaction_id"], ascending=[False, True])
+    flags = list(ranked.is_fraud.dropna())
+    assert list(curve.fraud_caught) == [sum(flags[:count]) for count in curve.reviewed_count]
+    assert set(reasons.transaction_id) == set(ranked.transaction_id[: math.ceil(len(ranked) / 100)])
+    assert (months.labelled_count.sum(), months.fraud_count.sum()) == (len(flags), sum(flags))
+
+
 def test_the_labels_of_scored_rows_do_not_reach_the_model(spark, tmp_path_factory):
     rows = [transaction(id=str(n), date=f"2023-{1 + n // 4}", amount=str(n % 4 * 90), card_id="5") for n in range(40)]
 

@@ -1,5 +1,7 @@
 """Every query against its DuckDB statement, where it has one, and on a snapshot without rows."""
 
+from pathlib import Path
+
 import pytest
 
 from cardlake.errors import EmptyInputError, StageError
@@ -67,3 +69,8 @@ def test_query_copes_without_rows(name, empty_results, empty_snapshot):
 def test_load_refuses_a_delivery_without_entries(name, empty_results):
     with pytest.raises(REFUSING_EMPTY_INPUT[name]):
         empty_results[name].result()
+
+
+def test_the_documentation_describes_every_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if f"`{name}`" not in page or query.__doc__ not in page] == []
