@@ -187,7 +187,7 @@ class Snapshot(Dataset):
         return lake
 
     def unpack(self, lake: Lake) -> None:
-        """Write all sources, value for value, to the bronze folders of a new lake, one subfolder per delivery."""
+        """Write all sources to the bronze folders of a new lake, one subfolder per delivery. Files get new names."""
         sources = [*[feed.name for feed in FEEDS], _CARD_UPDATES, _TRANSACTION_FILES]
         side_by_side(self.spark, *[partial(self._unpack, source, lake, by_delivery=True) for source in sources])
 

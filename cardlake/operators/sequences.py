@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.dates import DAY, micros, period_number, whole_seconds
+from cardlake.functions.dates import HOUR, micros, period_number, whole_seconds
 
 SLICE = "_slice"
 IS_OWN = "_is_own"
@@ -55,7 +55,7 @@ def greatest_of_earlier_slices(sliced: DataFrame, keys: Sequence[str], value: st
 
 
 def latest_event(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str, width: timedelta = DAY
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str, width: timedelta = HOUR
 ) -> DataFrame:
     """An as-of join: add to each probe the latest event of its key at or before its time.
 
