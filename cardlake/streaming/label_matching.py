@@ -40,16 +40,18 @@ def matching_job(
 
 def _new_matches(new: DataFrame, earlier: DataFrame, within_days: int) -> DataFrame:
     """Both sides are distinct by id and day, so the calendar bounds the pairs of even the commonest id."""
+    # Stored ids compress so well that, without the hints, Spark would broadcast millions of them.
+    awaited = earlier.join(new.hint("merge"), "transaction_id", "left_semi")
     known = (
         new.withColumn("is_new", F.lit(True))
-        .unionByName(earlier.join(new, "transaction_id", "left_semi").withColumn("is_new", F.lit(False)))
+        .unionByName(awaited.withColumn("is_new", F.lit(False)))
         .groupBy(*new.columns)
         .agg(F.bool_and("is_new").alias("is_new"))
     )
     made = known.where("NOT is_label").selectExpr("transaction_id", "day AS transaction_date", "is_new")
     judged = known.where("is_label").withColumnsRenamed({"day": "label_date", "is_new": "new_label"})
     return (
-        made.join(judged, "transaction_id")
+        made.join(judged.hint("merge"), "transaction_id")
         .withColumn("delay_days", F.datediff("label_date", "transaction_date"))
         .where(f"(is_new OR new_label) AND delay_days BETWEEN 0 AND {within_days}")
         .drop("is_new", "new_label", "is_label")
