@@ -73,16 +73,20 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(target)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     system, target = _resolve(spark, path)
     stream = system.create(target, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small file."""
     system, target = _resolve(spark, path)
