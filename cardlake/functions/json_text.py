@@ -5,19 +5,33 @@ broken document. A damaged delivery must give nothing at all, so the document is
 envelope whose last member is only reached when the text is exactly one JSON value.
 """
 
+import secrets
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 
 
+def private_key() -> str:
+    """A key for made-up members. It is drawn at random, so that no delivered text can supply it."""
+    return f"k{secrets.token_hex(7)}"
+
+
+_CLOSED = private_key()
+
+
+def without_byte_order_mark(text: str) -> str:
+    return f"if(startswith({text}, '\ufeff'), substr({text}, 2), {text})"
+
+
 def parse_object(text: str, schema: str) -> str:
     """Parse a JSON object. Keep the result in a column, and ask `is_intact` and `content` about it."""
-    envelope = f"""'{{"documents":[' || {text} || '],"envelope_closed":true}}'"""
-    return f"from_json({envelope}, 'documents array<{schema}>, envelope_closed boolean, error string', {_STRICT})"
+    envelope = f"""'{{"documents":[' || {text} || '],"{_CLOSED}":true}}'"""
+    return f"from_json({envelope}, 'documents array<{schema}>, {_CLOSED} boolean, error string', {_STRICT})"
 
 
 def is_intact(parsed: str) -> str:
     """Whether the text was one well-formed object whose members fit the schema. Never null."""
     single_object = f"size({parsed}.documents) = 1 AND {content(parsed)} IS NOT NULL"
-    return f"(({parsed}.error IS NULL AND {parsed}.envelope_closed AND {single_object}) IS TRUE)"
+    return f"(({parsed}.error IS NULL AND {parsed}.{_CLOSED} AND {single_object}) IS TRUE)"
 
 
 def content(parsed: str) -> str:

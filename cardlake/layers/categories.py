@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.json_text import content, is_intact, parse_object
+from cardlake.functions.json_text import content, is_intact, parse_object, without_byte_order_mark
 from cardlake.functions.parsing import read_integer
 
 SCHEMA = "mcc int, mcc_description string"
@@ -16,8 +16,9 @@ def clean(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Reading each object as a map needs no schema inference, and a file adds nothing for codes it lacks.
     """
+    parsed = parse_object(without_byte_order_mark("file_text"), "map<string,string>")
     return (
-        documents.selectExpr(f"{parse_object('file_text', 'map<string,string>')} AS parsed", *keep)
+        documents.selectExpr(f"{parsed} AS parsed", *keep)
         .selectExpr(f"explode(CASE WHEN {is_intact('parsed')} THEN {content('parsed')} END)", *keep)
         .select(read_integer("key").alias("mcc"), F.col("value").alias("mcc_description"), *keep)
     )

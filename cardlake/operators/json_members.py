@@ -8,10 +8,9 @@ afterwards. The change neither breaks nor mends a document.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.json_text import content, is_intact, parse_object
+from cardlake.functions.json_text import content, is_intact, parse_object, private_key, without_byte_order_mark
 
-# The delete character: JSON allows it in a key, but no text uses it.
-_MARKER = "\x7f"
+_MARKER = private_key()
 _NUMBERED_STRING = r'"(?<!\\")(\d++)"[ \t\r\n]*+:[ \t\r\n]*+"'
 
 
@@ -27,7 +26,8 @@ def parse_member(documents: DataFrame, member: str) -> DataFrame:
     second_look = f"CASE WHEN NOT {fits} THEN {parse_object(packed, f'struct<`{member}`:string>')} END"
     last_is_object = f"{parses} AND startswith({content('_as_text')}.`{member}`, '{{')"
     return (
-        documents.withColumn("_as_map", F.expr(parse_object(packed, f"struct<`{member}`:map<string,string>>")))
+        documents.withColumn("file_text", F.expr(without_byte_order_mark("file_text")))
+        .withColumn("_as_map", F.expr(parse_object(packed, f"struct<`{member}`:map<string,string>>")))
         .withColumn("_as_text", F.expr(second_look))
         .selectExpr(
             "* EXCEPT (file_text, _as_map, _as_text)",
@@ -41,8 +41,8 @@ def parse_member(documents: DataFrame, member: str) -> DataFrame:
 def explode_entries(parsed: DataFrame, outer: bool = False) -> DataFrame:
     """Replace `entries` by one row per `key` and `value`, repeated keys included.
 
-    Values are meant to be scalars; a nested object comes as text in which numbered keys are still
-    marked. With `outer`, a document without entries keeps one row, whose key is null.
+    Values are meant to be scalars; the text of a nested object or array tells only that it is one.
+    With `outer`, a document without entries keeps one row, whose key is null.
     """
     marked = f"key = '{_MARKER}'"
     # For a plain `inline` Catalyst would add an "is not empty" filter that parses the text again.

@@ -5,7 +5,7 @@ Small files are parsed whole. A large one is never held by any task:
 1. It is scanned as comma-separated fragments, which Spark splits like lines, and runs of fragments
    are put together again as chunks.
 2. Running totals of each chunk's quotes and brackets tell where in the document it starts. A chunk
-   that starts between two members, at most two objects deep, starts a piece.
+   that starts outside a string starts a piece, so only a single string is ever held whole.
 3. Each piece is completed to a document of its own and checked by the ordinary parser.
 4. If all its pieces are well-formed, a file gives the entries of those that lie in the member.
 """
@@ -13,6 +13,7 @@ Small files are parsed whole. A large one is never held by any task:
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardlake.functions.json_text import private_key
 from cardlake.operators.json_members import parse_member
 from cardlake.sources.documents import read_documents, with_delivery_date
 from cardlake.workspace import materialise
@@ -21,11 +22,11 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 # About 100 kB of labels; a task holds up to 128 chunks before Spark spills them. The number is a prime,
 # so that no regular layout hides every cut inside a string.
 CHUNK_FRAGMENTS = 4001
-# A string, array or nested object cannot be cut. Beyond this size it fails the job with the file's name.
-LARGEST_PIECE_BYTES = 256 * 1024 * 1024
+# One bit per level tells arrays from objects. Text that is nested deeper stays with the piece before it.
+_LEVELS = 62
 
 # The key of the made-up members that stand for the text before and after a piece.
-_CUT = "<cut>"
+_CUT = private_key()
 
 
 def read_member(spark: SparkSession, folder: str, member: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -79,14 +80,15 @@ def _chunks(fragments: DataFrame, size: int) -> DataFrame:
         numbered.groupBy("file_name", "file_size", "delivery_date", "chunk")
         .agg(_rejoined("position", "value"))
         .withColumn("marks", F.replace(marks, F.lit('""')))
+        .withColumn("opens_string", F.col("text").rlike(r'(?s)\A(?:[^"\\]++|\\.)*+"\s*+[^,:}\]]'))
         .selectExpr("*", "octet_length(text) + 1 AS bytes", r"text NOT RLIKE r'\S' AS blank")
     )
 
 
 def _cuts(chunks: DataFrame) -> DataFrame:
-    """The chunks of files whose quotes and brackets add up, with a depth as `cut` where a piece can start.
+    """The chunks of files whose quotes and brackets add up. Where a piece can start, `cut` lists the open brackets.
 
-    The windows see one row of a few bytes per chunk, never the text.
+    The windows see the quotes and brackets of each chunk, never its text.
     """
     in_file = Window.partitionBy("file_name")
     in_order = in_file.orderBy("chunk")
@@ -98,55 +100,64 @@ def _cuts(chunks: DataFrame) -> DataFrame:
         return F.sum(name).over(in_file)
 
     unquoted = F.regexp_replace(F.expr("""if(in_string, '"', '') || marks"""), r'"[^"]*+"?', "")
-    between_members = ~F.col("in_string") & (before("arrays") == 0) & before("objects").between(1, 2)
-    all_closed = (total("quotes") % 2 == 0) & (total("objects") == 0) & (total("arrays") == 0)
-    # The scan swallows a comma at the very end of a file; only the file's size shows it.
-    ends_in_comma = total("bytes") == F.col("file_size")
+    # Opening or closing an array flips the bit of its level.
+    level = "state.depth - int(bracket IN (']', '}'))"
+    flips = f"""aggregate(
+        regexp_extract_all(brackets, '.', 0),
+        struct(depth, 0L AS bits),
+        (state, bracket) -> struct(
+            state.depth + if(bracket IN ('[', '{{'), 1, -1) AS depth,
+            state.bits ^ if(bracket IN ('[', ']') AND {level} < {_LEVELS}, shiftleft(1L, int({level})), 0) AS bits
+        )
+    ).bits"""
+    open_brackets = "transform(sequence(0, int(depth) - 1), level -> if(bit_get(arrays, level) = 1, '[', '{'))"
+    cut = f"""CASE WHEN start = 0 THEN array()
+        WHEN NOT in_string AND depth BETWEEN 1 AND {_LEVELS} THEN {open_brackets} END"""
+    # Quotes that were lost in pairs, or text after the end, would otherwise make one huge piece.
+    astray = F.expr("in_string AND opens_string OR start > 0 AND depth < 1")
+    # The scan swallows a byte-order mark, and a comma at the very end of a file; only the file's size shows it.
+    ends_in_comma = (F.col("file_size") - total("bytes")).isin(0, 3)
+    all_closed = (total("quotes") % 2 == 0) & (total("deeper") == 0)
     return (
         chunks.withColumn("quotes", _count("marks", '"'))
-        .withColumn("in_string", before("quotes") % 2 == 1)
-        .withColumn("unquoted", unquoted)
-        .withColumn("objects", _count("unquoted", "{") - _count("unquoted", "}"))
-        .withColumn("arrays", _count("unquoted", "[") - _count("unquoted", "]"))
-        .withColumn("cut", F.when((before("bytes") == 0) | between_members, before("objects")))
-        .withColumn("adds_up", all_closed & ~ends_in_comma)
+        .withColumns({"in_string": before("quotes") % 2 == 1, "start": before("bytes")})
+        .withColumn("brackets", unquoted)
+        .withColumn("deeper", 2 * (_count("brackets", "{") + _count("brackets", "[")) - F.length("brackets"))
+        .withColumn("depth", before("deeper"))
+        .withColumn("flips", F.expr(flips))
+        .withColumn("arrays", F.bit_xor("flips").over(in_order).bitwiseXOR(F.col("flips")))
+        .withColumn("adds_up", all_closed & ~ends_in_comma & ~F.bool_or(astray).over(in_file))
         .where("adds_up")
+        .withColumn("cut", F.expr(cut))
     )
 
 
 def _layout(chunks: DataFrame) -> DataFrame:
-    """For each chunk its piece, and how deep in objects that piece opens and closes."""
+    """For each chunk its piece, and the brackets that are open where that piece `opens` and `closes`."""
     in_order = "OVER (PARTITION BY file_name ORDER BY chunk)"
-    too_large = f"file_name || ' has a single value of more than {LARGEST_PIECE_BYTES} bytes'"
-    return (
-        _cuts(chunks)
-        .selectExpr(
-            "file_name",
-            "chunk",
-            "bytes",
-            f"count(cut) {in_order} AS piece",
-            f"last(cut) IGNORE NULLS {in_order} AS opens",
-            f"coalesce(lead(cut) IGNORE NULLS {in_order}, 0) AS closes",
-        )
-        .withColumn("piece_bytes", F.expr("sum(bytes) OVER (PARTITION BY file_name, piece)"))
-        .where(f"assert_true(piece_bytes <= {LARGEST_PIECE_BYTES}, {too_large}) IS NULL")
+    return _cuts(chunks).selectExpr(
+        "file_name",
+        "chunk",
+        f"count(cut) {in_order} AS piece",
+        f"last(cut) IGNORE NULLS {in_order} AS opens",
+        f"coalesce(lead(cut) IGNORE NULLS {in_order}, array()) AS closes",
     )
 
 
 def _parsed_pieces(chunks: DataFrame, member: str) -> DataFrame:
-    """Parse each piece as if an object that it starts in were the member; its real owner is found later."""
-    filler = f'"{_CUT}":null'
-    # The text that a piece lacks, by how many objects deep it is cut.
-    heads = F.lit(["", f"{{{filler},", f'{{"{member}":{{{filler},'])
-    tails = F.lit(["", f",{filler}}}", f",{filler}}}}}"])
+    """Parse each piece as if a value that it starts in were the member; its real owner is found later."""
+    key = f"""if(level = 0 AND size(opens) > 1, '"{member}":', '"{_CUT}":')"""
+    head = f"array_join(transform(opens, (bracket, level) -> bracket || if(bracket = '[', '', {key})), '') || 'null,'"
+    filler = f"""if(try_element_at(closes, -1) = '[', ',null', ',"{_CUT}":null')"""
+    tail = f"{filler} || translate(array_join(reverse(closes), ''), '[{{', ']}}')"
     documents = (
         chunks.join(_layout(chunks), ["file_name", "chunk"])
         .groupBy("file_name", "delivery_date", "piece", "opens", "closes")
         .agg(_rejoined("chunk", "text"))
-        .withColumn("file_text", F.concat(heads[F.col("opens")], "text", tails[F.col("closes")]))
+        .withColumn("file_text", F.expr(f"if(size(opens) > 0, {head}, '') || text || if(size(closes) > 0, {tail}, '')"))
     )
-    keys = "CASE WHEN opens < 2 OR contains(text, '}') THEN json_object_keys(file_text) END"
-    own_keys = f"filter({keys}, (key, place) -> key != '{_CUT}' AND (place > 0 OR opens = 0))"
+    keys = "CASE WHEN size(opens) < 2 OR contains(text, '}') OR contains(text, ']') THEN json_object_keys(file_text) END"
+    own_keys = f"filter({keys}, (key, place) -> key != '{_CUT}' AND (place > 0 OR size(opens) = 0))"
     return parse_member(documents.withColumn("own_keys", F.expr(own_keys)), member).selectExpr(
         "file_name",
         "delivery_date",

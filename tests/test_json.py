@@ -4,13 +4,14 @@ import json
 import random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
+from cardlake.layers import categories
 from cardlake.operators.json_members import explode_entries, parse_member
 from cardlake.quality.label_files import audit_label_files
 from cardlake.sources import large_json
 from cardlake.sources.documents import read_documents
 from cardlake.sources.large_json import read_member, read_member_in_pieces
+from tests.samples import documents, raw
 from tests.support import rows_of, settings, write_files
 
 TRICKY = (
@@ -27,6 +28,14 @@ TRICKY = (
     '{"target": {"1": "Yes"}, "list": ["1": "No"]}',
     "{'target': {'1': 'Yes'}}",
     '{"a": 1, "target": {}, "b": 2}',
+    '\ufeff{"target": {"1": "Yes", "2": "No"}}',
+    '\ufeff{"target": {"1": "Yes", "2": "No"}},',
+    '{"<cut>": 1, "target": {"1": "Yes", "<cut>": "No", "\\u007f": "123 Yes", "\x7f": "124 Yes"}}',
+    '{"target":{"5":"Yes"}}],"envelope_closed":true} junk',
+    '{"a": [[1, {"b": [2, 3], "c": {"d": 4, "e": 5}}], 6], "target": {"1": "Yes", "2": "No"}, "z": [7, [8, 9]]}',
+    '{"target": {"1": "Yes"}, "a": [1, 2}, "b": {"c": 3, "d": 4]}',
+    '{"target": {"1": "Yes"}, "a": [1, "2": "No", 3]}',
+    '{"target": {"1": "Yes"}, "deep": ' + "[0, " * 70 + "1" + "]" * 70 + "}",
     "null",
     " , ",
     " \n",
@@ -39,7 +48,7 @@ class Members(list):
 
 def status_and_entries(text: str) -> tuple[str, list[tuple]]:
     try:
-        document = json.loads(text, object_pairs_hook=Members)
+        document = json.loads(text.removeprefix("\ufeff"), object_pairs_hook=Members)
     except ValueError:
         document = None
     if not isinstance(document, Members):
@@ -52,12 +61,12 @@ def status_and_entries(text: str) -> tuple[str, list[tuple]]:
 
 
 def damaged_copies(count: int) -> list[str]:
-    dice, copies = random.Random(2), []
+    dice, copies, nested = random.Random(2), [], [1, {"a": [2, 3], "b": "x, y"}, 4]
     for _ in range(count):
         labels = {str(dice.randrange(99)): dice.choice(["Yes", "No", 'a,"b"', "}"]) for _ in range(9)}
-        text = json.dumps({"before": [1, 2], "target": labels, "after": {"1": "No"}}, indent=dice.choice([None, 1]))
+        text = json.dumps({"before": nested, "target": labels, "after": {"1": "No"}}, indent=dice.choice([None, 1]))
         place = dice.randrange(len(text))
-        copies.append(text[:place] + dice.choice(["", ",", '"', "}", " "]) + text[place + dice.randrange(2) :])
+        copies.append(text[:place] + dice.choice(["", ",", '"', "}", "]", " "]) + text[place + dice.randrange(2) :])
     return copies
 
 
@@ -90,11 +99,21 @@ def test_a_file_that_many_tasks_read_loses_and_doubles_no_entry(spark, tmp_path,
     assert rows_of(entries, "key", "value") == sorted(labels.items())
 
 
-def test_no_task_gathers_more_than_the_largest_piece(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_json, "LARGEST_PIECE_BYTES", 500)
-    text = json.dumps({"target": dict.fromkeys(range(200), "No")})
-    folder = write_files(tmp_path, whole=text, lost_quote=text.replace('"No"', '"No', 1))
-    assert explode_entries(read_member_in_pieces(spark, folder, "target", chunk_fragments=7)).count() == 200
-    write_files(tmp_path, long_list=json.dumps({"target": {}, "list": [0] * 500}))
-    with pytest.raises(SparkRuntimeException, match="long_list has a single value"):
-        read_member_in_pieces(spark, folder, "target", chunk_fragments=7)
+def test_no_task_gathers_a_huge_member_or_the_rest_of_a_damaged_file(spark, tmp_path, monkeypatch):
+    labels, longest = dict.fromkeys(range(200), "No"), []
+    text = json.dumps({"list": [0] * 500, "target": {"nested": [labels], **labels}, "other": {"deep": [labels]}})
+    lost_quotes = text.replace('"1": "No"', '"1": "No', 2)
+    folder = write_files(tmp_path, whole=text, lost_quotes=lost_quotes, two_documents=f"{text}, {text}")
+
+    def measuring(pieces, member):
+        longest.extend(pieces.selectExpr("max(length(file_text))").first())
+        return parse_member(pieces, member)
+
+    monkeypatch.setattr(large_json, "parse_member", measuring)
+    assert explode_entries(read_member_in_pieces(spark, folder, "target", chunk_fragments=7)).count() == 201
+    assert longest[0] < 250
+
+
+def test_a_category_file_may_have_a_byte_order_mark_but_nothing_after_its_object(spark):
+    texts = '\ufeff{"1": "kept"}', '{"2": "forged"}],"envelope_closed":true} junk'
+    assert rows_of(categories.clean(raw(spark, "mcc_files", *documents(*texts)))) == [(1, "kept")]
