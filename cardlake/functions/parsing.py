@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 
 _INTEGER = r"[+-]?\d++(?:\.\d*+)?"
-# The exponent is kept short: rounding a value like 1e-999999999 would stall a task.
-_REAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?"
+_REAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _USUAL_MONEY = r"[$]-?\d++\.\d\d"
 _USUAL_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _ZONED_TIME = r"\d{4}-\d\d?-\d\d?[ T]\d\d?:\d\d?:\d\d?(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)"
@@ -57,10 +56,12 @@ def read_real(text: str) -> Column:
 def read_money(text: str) -> Column:
     """An amount such as `$-1,234.50`, rounded to cents with halves away from zero."""
     number = f"replace(replace({text}, '$'), ',')"
+    # Rounding a value like 1e-999999999 exactly would stall a task, so its magnitude is looked at first.
+    magnitude = f"width_bucket(abs(try_cast({number} AS double)), 1e-3, 1e17, 1)"
     return F.expr(
         f"""try_cast(CASE
             WHEN {_is_exactly(text, _USUAL_MONEY)} THEN substr({text}, 2)
-            WHEN {_is_padded(number, _REAL)} THEN {number}
+            WHEN {_is_padded(number, _REAL)} THEN CASE {magnitude} WHEN 0 THEN '0' WHEN 1 THEN {number} END
         END AS {MONEY})"""
     )
 

@@ -31,14 +31,20 @@ READINGS = {
         **unreadable("1e3", "1,000", ".5", "7L", "1 2", "1.2.3", "5 .0", "\x015", "5\x7f", "1٣1", str(2**63)),
     },
     parsing.read_integer: {"-2147483648": -(2**31), "2147483647.9": 2**31 - 1, **unreadable("2147483648")},
-    parsing.read_real: {"1.5": 1.5, " -2 ": -2.0, ".5": 0.5, "1E-2": 0.01, **unreadable("NaN", "inf", "1.5d", "0x1p3")},
+    parsing.read_real: {
+        **{"1.5": 1.5, " -2 ": -2.0, ".5": 0.5, "1E-2": 0.01, "1e-10000": 0.0, "0e99999999999999999999": 0.0},
+        **unreadable("NaN", "inf", "1.5d", "0x1p3"),
+    },
     parsing.read_money: {
         "$-1,234.505": Decimal("-1234.51"),
         "-$5": Decimal("-5.00"),
         "\t$ 12.344": Decimal("12.34"),
         "1e3": Decimal("1000.00"),
+        "5e-3": Decimal("0.01"),
+        f"7{'0' * 10_000}e-10000": Decimal("7.00"),
+        **dict.fromkeys(["1e-10000", "0e10000", "-1e-999999999", "1e-99999999999999999999"], Decimal("0.00")),
         "9999999999999999.99": Decimal("9999999999999999.99"),
-        **unreadable("($5)", "€5", "$", "-", "12345678901234567", "9999999999999999.995", "1e9999"),
+        **unreadable("($5)", "€5", "$", "-", "12345678901234567", "9999999999999999.995", "1e9999", "1e999999999"),
     },
     parsing.read_time: {
         "2023-03-12 02:30:00": utc(2023, 3, 12, 2, 30),
