@@ -15,26 +15,25 @@ from cardlake.operators.joins import lookup
 from cardlake.workspace import materialise
 
 
-def find_communities(links: DataFrame, tolerance: float = 0.01, max_sweeps: int = 30) -> DataFrame:
+def find_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """`node_type`, `node_id` and `community_id` of every card and merchant.
 
-    Stops when a sweep raises the modularity, which is at most 1, by less than `tolerance`.
+    Stops when a sweep raises the modularity, which is at most 1, by no more than `tolerance`.
     """
     [(total,)] = links.agg(F.sum("weight")).collect()
     total = total or 1
     start = links.selectExpr("merchant_id AS node_id", "merchant_strength AS strength", "merchant_id AS community_id")
     grouping, best, best_modularity = start.distinct(), None, -1.0
-    for _ in range(max_sweeps):
+    while True:
         cards = _join_best(links, "card", "merchant", grouping, total)
         merchants = _join_best(links, "merchant", "card", cards, total)
         [(modularity,)] = merchants.agg(F.round(F.zeroifnull(F.sum("excess")) / total, 9)).collect()
         improvement = modularity - best_modularity
         if improvement > 0:
             best, best_modularity = _typed(cards, "card").union(_typed(merchants, "merchant")), modularity
-        if improvement < tolerance:
-            break
+        if improvement <= max(tolerance, 0):
+            return best
         grouping = _merged(links, cards, merchants, total)
-    return best
 
 
 def _typed(members: DataFrame, side: str) -> DataFrame:
