@@ -3,28 +3,34 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake import __version__
 from cardlake.dataset import Snapshot
 from cardlake.errors import CardlakeError
-from cardlake.incremental.cards import apply_card_updates, current_cards, start_card_table
+from cardlake.incremental.cards import apply_card_updates, start_card_table
 from cardlake.incremental.compaction import TARGET_FILE_BYTES, compact
 from cardlake.incremental.gold import refresh_gold
 from cardlake.incremental.labels import apply_labels
 from cardlake.lake import Lake, read_feed
 from cardlake.layers.feeds import CARDS, LABELS, TRANSACTIONS
+from cardlake.layers.runs import Run
+from cardlake.models.fraud import score_with_saved
 from cardlake.plans.gold import GOLD_TABLE, build_customer_gold, build_gold, publish_card_report
 from cardlake.plans.lakehouse import run_lakehouse
+from cardlake.plans.outcomes import read_outcomes, recorded
 from cardlake.plans.registration import register_lake
 from cardlake.plans.silver import labels_to_silver, raw_to_silver
 from cardlake.queries import AREAS, QUERIES
 from cardlake.session import build_session
 from cardlake.sources.csv_folders import reporting_header_errors
-from cardlake.streaming.layers import follow_transactions
+from cardlake.streaming.layers import follow_silver, follow_transactions
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +52,9 @@ def _raw_to_silver(spark: SparkSession, **options) -> None:
     print(*raw_to_silver(spark, **options), sep="\n")
 
 
-def _labels_to_silver(spark: SparkSession, source: str, target: str) -> None:
+def _labels_to_silver(spark: SparkSession, source: str, target: str, run: Run) -> None:
     """Load a folder of fraud label documents into silver."""
-    print(*labels_to_silver(spark, source, target), sep="\n")
+    print(*labels_to_silver(spark, source, target, run), sep="\n")
 
 
 def _silver_to_gold(spark: SparkSession, lake: str, customers: bool) -> None:
@@ -79,6 +85,11 @@ def _follow(spark: SparkSession, lake: str, every: str | None) -> None:
     follow_transactions(Lake(spark, lake), every).awaitTermination()
 
 
+def _follow_gold(spark: SparkSession, lake: str, every: str | None) -> None:
+    """Carry the rows that merges have changed in silver over to gold, once or continuously."""
+    follow_silver(Lake(spark, lake), every).awaitTermination()
+
+
 def _apply_labels(spark: SparkSession, lake: str, source: str) -> None:
     """Merge a folder of newly delivered labels into silver and gold."""
     opened = Lake(spark, lake)
@@ -87,9 +98,9 @@ def _apply_labels(spark: SparkSession, lake: str, source: str) -> None:
 
 
 def _apply_card_updates(spark: SparkSession, lake: str, source: str) -> None:
-    """Merge a folder of weekly card extracts into the table of current cards."""
+    """Merge a folder of weekly card extracts into the current cards, which gold uses from then on."""
     opened = Lake(spark, lake)
-    table = current_cards(opened)
+    table = opened.current_cards
     table.prepare()
     if not table.has_files():
         start_card_table(table, opened.silver(CARDS).read().select(*CARDS.columns))
@@ -121,6 +132,16 @@ def _sql(spark: SparkSession, lake: str, statement: str, database: str, output:
     _deliver(spark.sql(statement), output)
 
 
+def _score(spark: SparkSession, folder: str, model: str | None, since: date | None, output: str | None) -> None:
+    """Score the transactions of a lake or a snapshot with a saved fraud model."""
+    _deliver(score_with_saved(spark, folder, model, since), output)
+
+
+def _history(spark: SparkSession, lake: str, output: str | None) -> None:
+    """Show the status and times of the jobs that ran on a lake, the latest first."""
+    _deliver(read_outcomes(spark, Lake(spark, lake).job_history_folder).orderBy("started", ascending=False), output)
+
+
 def _typed(query: str, assignment: str) -> tuple[str, object]:
     """A `name=value` argument of a query, read as the type of the parameter's default."""
     name, _, text = assignment.partition("=")
@@ -145,6 +166,8 @@ _OPTIONS = {
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--megabytes": {"type": int, "default": TARGET_FILE_BYTES // _MEGABYTE, "help": "the target file size"},
     "--parameter": {"action": "append", "default": [], "help": "an argument of the query, such as cutoff=2023-10-01"},
+    "--model": {"help": "the folder of a saved model, instead of the one saved last"},
+    "--since": {"type": date.fromisoformat, "help": "the first day to score"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
 }
 _COMMANDS: dict[str, tuple[Callable, str]] = {
@@ -156,13 +179,18 @@ _COMMANDS: dict[str, tuple[Callable, str]] = {
     "register": (_register, "lake --database"),
     "publish-report": (_publish_report, "lake --database"),
     "follow": (_follow, "lake --every"),
+    "follow-gold": (_follow_gold, "lake --every"),
     "apply-labels": (_apply_labels, "lake source"),
     "apply-card-updates": (_apply_card_updates, "lake source"),
     "refresh-gold": (_refresh_gold, "lake"),
     "compact": (_compact, "lake --megabytes"),
     "query": (_query, "name folder --parameter --output"),
     "sql": (_sql, "lake statement --database --output"),
+    "score": (_score, "folder --model --since --output"),
+    "history": (_history, "lake --output"),
 }
+# The commands that change no table, and the one whose stages record themselves.
+_UNRECORDED = ("query", "sql", "score", "history", "run")
 
 
 def _query_list() -> str:
@@ -183,19 +211,37 @@ def _parser() -> argparse.ArgumentParser:
             epilog=_query_list() if action is _query else None,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.set_defaults(action=action)
+        command.set_defaults(command=name)
         for argument in arguments.split():
             command.add_argument(argument, **_OPTIONS.get(argument, {}))
     return parser
 
 
+def _history_folder(spark: SparkSession, options: dict) -> str:
+    """That of the lake which a command writes, or else a folder beside its target."""
+    if "lake" in options:
+        return Lake(spark, options["lake"]).job_history_folder
+    target = (options.get("silver_base") or options["target"]).rstrip("/")
+    in_lake = re.fullmatch(r"(.+)/silver(?:/[^/]+)?", target)
+    return Lake(spark, in_lake[1]).job_history_folder if in_lake else f"{target}.history"
+
+
+def _execute(spark: SparkSession, command: str, **options) -> None:
+    action, run = _COMMANDS[command][0], Run()
+    log.info("cardlake %s on Spark %s: %s", __version__, spark.version, command)
+    if action in (_raw_to_silver, _labels_to_silver):
+        options["run"] = run
+    with nullcontext() if command in _UNRECORDED else recorded(spark, _history_folder(spark, options), run, command):
+        action(spark, **options)
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cardlake").setLevel(logging.INFO)
     try:
-        options.pop("action")(spark or build_session(), **options)
+        _execute(spark or build_session(), **options)
     except (CardlakeError, AnalysisException) as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1

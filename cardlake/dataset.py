@@ -19,10 +19,10 @@ from cardlake.operators.json_members import explode_entries, parse_member
 from cardlake.operators.skew import heavy_keys
 from cardlake.sources import files
 from cardlake.sources.csv_folders import write_csv
-from cardlake.sources.documents import read_documents, write_documents
+from cardlake.sources.documents import empty_documents, read_documents, write_documents
 from cardlake.sources.large_json import read_member
 from cardlake.sources.tables import Table
-from cardlake.workspace import side_by_side
+from cardlake.workspace import materialise, side_by_side
 
 # The bronze sources that feed no silver table of their own.
 _CARD_UPDATES, _TRANSACTION_FILES = "card_updates", "transaction_files"
@@ -73,6 +73,19 @@ class Dataset(ABC):
     def stored_gold(self) -> Table:
         """The gold table as a folder, which can be registered."""
 
+    @abstractmethod
+    def layers(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The cleaned raw transactions, silver and gold, for all of which the raw text is parsed once."""
+
+    @abstractmethod
+    def lasting_folder(self, *parts: str) -> str:
+        """Where to keep what users need after the process has ended, such as models and audit tables."""
+
+    def new_version(self, *parts: str) -> str:
+        """An unused folder inside a `lasting_folder`. Later ones sort after earlier ones."""
+        run = Run()
+        return self.lasting_folder(*parts, f"{run.started:%Y%m%dT%H%M%S%f}-{run.id[:8]}")
+
     def gold(self) -> DataFrame:
         """The gold table, without the run stamp."""
         return gold.enrich(*map(self.silver, gold.INPUTS)).selectExpr(*gold.COLUMNS)
@@ -99,7 +112,7 @@ class Dataset(ABC):
 
 
 class LoadedLake(Dataset):
-    """A lake's own files. Queries only read them; what they write goes to scratch folders."""
+    """A lake's own files. Queries only read its tables; they add nothing but audit reports and models."""
 
     def __init__(self, lake: Lake):
         self.lake = lake
@@ -114,10 +127,12 @@ class LoadedLake(Dataset):
         return read_documents(self.lake.spark, self.lake.bronze(LABELS.name))
 
     def transaction_files(self) -> DataFrame:
-        return read_documents(self.lake.spark, self.lake.bronze(_TRANSACTION_FILES))
+        source = self.lake.spark, self.lake.bronze(_TRANSACTION_FILES)
+        return read_documents(*source).union(empty_documents(*source))
 
     def parsed_label_files(self) -> DataFrame:
-        return read_member(self.lake.spark, self.lake.bronze(LABELS.name), labels.MEMBER)
+        source = self.lake.spark, self.lake.bronze(LABELS.name)
+        return read_member(*source, labels.MEMBER).unionByName(parse_member(empty_documents(*source), labels.MEMBER))
 
     def silver(self, feed: Feed) -> DataFrame:
         return self.lake.silver(feed).read().selectExpr(*feed.columns)
@@ -134,6 +149,12 @@ class LoadedLake(Dataset):
     def stored_gold(self) -> Table:
         return self.lake.gold
 
+    def layers(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return materialise(transactions.clean(self.raw(TRANSACTIONS))), self.silver(TRANSACTIONS), self.gold()
+
+    def lasting_folder(self, *parts: str) -> str:
+        return self.lake.folder(*parts)
+
 
 class Snapshot(Dataset):
     """A folder with one `bronze_<name>.parquet` per source: CSV records as text, other files whole."""
@@ -165,7 +186,7 @@ class Snapshot(Dataset):
         return rows.hint("merge") if feed is LABELS else rows
 
     def transactions(self, *columns: str) -> DataFrame:
-        return transactions.silver_columns(self.raw(TRANSACTIONS), columns)
+        return transactions.silver_columns(transactions.clean(self.raw(TRANSACTIONS)), columns)
 
     def busy_cards(self) -> list[int]:
         # Raw rows tell this well enough, and need no validation or deduplication.
@@ -181,6 +202,15 @@ class Snapshot(Dataset):
         table.overwrite(Run().stamp(self.gold()))
         return table
 
+    def layers(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        cleaned = materialise(transactions.clean(self.raw(TRANSACTIONS)))
+        silver = TRANSACTIONS.survivors(cleaned)
+        return cleaned, silver, gold.enrich(silver, *map(self.silver, gold.INPUTS[1:]))
+
+    def lasting_folder(self, *parts: str) -> str:
+        # A snapshot may be read-only.
+        return files.join(self.spark.conf.get("spark.sql.warehouse.dir"), "cardlake", *parts)
+
     def unloaded(self, *feeds: Feed) -> Lake:
         lake = Lake.scratch(self.spark)
         side_by_side(self.spark, *[partial(self._unpack, feed.name, lake) for feed in feeds])

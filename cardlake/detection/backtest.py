@@ -1,5 +1,6 @@
 """Measure the detection rules against the fraud labels."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,14 @@ from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
 from cardlake.detection.card_use import location_changes, use_exceptions
-from cardlake.detection.charges import double_charges
+from cardlake.detection.charges import double_charges, match_refunds
 from cardlake.detection.outliers import amount_outliers
-from cardlake.detection.takeover import purchases_after_probes
+from cardlake.detection.takeover import purchases_after_probes, reactivations
+from cardlake.detection.velocity import QUARTER, busy_hours
+from cardlake.functions.dates import period_number
 from cardlake.functions.measures import ratio
+from cardlake.operators.joins import lookup
+from cardlake.sources.literals import small_frame
 from cardlake.workspace import materialise
 
 ANY_RULE = "any_rule"
@@ -28,31 +33,44 @@ _COLUMNS = (
 )
 
 
-def rule_hits(transactions: DataFrame, cards: DataFrame) -> DataFrame:
-    """One row per `rule_name` and `transaction_id` that it flags."""
-    flagged = {
+def rule_hits(transactions: DataFrame, cards: DataFrame) -> dict[str, DataFrame]:
+    """For each rule that points at transactions, one row per `transaction_id` that it flags."""
+    card_day, unmatched = ["card_id", "transaction_date"], match_refunds(transactions).where("purchase_id IS NULL")
+    return {
         "card_use_exception": use_exceptions(transactions, cards).select("transaction_id").distinct(),
         "rapid_location_change": location_changes(transactions),
         "repeated_charge": double_charges(transactions),
         "amount_outlier": amount_outliers(transactions),
         "card_testing": purchases_after_probes(transactions),
+        "velocity_alert": _in_busy_hours(transactions.select("transaction_id", "card_id", "transaction_timestamp")),
+        "dormant_card": lookup(transactions, reactivations(transactions), card_day, "left_semi"),
+        "unmatched_refund": unmatched.selectExpr("refund_id AS transaction_id"),
     }
-    named = [rows.select(F.lit(name).alias("rule_name"), "transaction_id") for name, rows in flagged.items()]
-    return reduce(DataFrame.union, named)
 
 
-def score_rules(hits: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Precision, recall and lift over the general fraud rate, per rule that fires and for `ANY_RULE`."""
+def _in_busy_hours(events: DataFrame) -> DataFrame:
+    quarters = F.sequence(period_number("window_start", QUARTER), period_number("window_end", QUARTER) - 1)
+    alerted = busy_hours(events).select("card_id", F.explode(quarters).alias("quarter"))
+    timed = events.withColumn("quarter", period_number("transaction_timestamp", QUARTER))
+    return lookup(timed, alerted, alerted.columns, "left_semi")
+
+
+def score_rules(hits: Mapping[str, DataFrame], labelled: DataFrame) -> DataFrame:
+    """Precision, recall and lift over the general fraud rate, for every rule, even a silent one, and `ANY_RULE`."""
     [(all_labelled, all_frauds)] = labelled.agg(F.count("is_fraud"), F.count_if("is_fraud")).collect()
     precision = ratio(F.count_if("is_fraud"), F.count("is_fraud"))
+    named = [rows.select(F.lit(name).alias("rule_name"), "transaction_id") for name, rows in hits.items()]
+    every_rule = small_frame(labelled.sparkSession, zip([*hits, ANY_RULE]), "rule_name string")
     return (
-        hits.groupBy("transaction_id")
+        reduce(DataFrame.union, named)
+        .groupBy("transaction_id")
         .agg(F.collect_list("rule_name").alias("rules"))
         .join(labelled, "transaction_id")
         .withColumn("rule_name", F.explode(F.array_append("rules", ANY_RULE)))
+        .unionByName(every_rule, allowMissingColumns=True)
         .groupBy("rule_name")
         .agg(
-            F.count("*").alias("flagged_count"),
+            F.count("transaction_id").alias("flagged_count"),
             F.count("is_fraud").alias("labelled_count"),
             F.count_if("is_fraud").alias("fraud_count"),
             precision.alias("rule_precision"),

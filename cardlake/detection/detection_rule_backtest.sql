@@ -4,11 +4,22 @@ WITH hits (rule_name, transaction_id) AS (
     UNION SELECT 'repeated_charge', transaction_id FROM repeated_charges
     UNION SELECT 'amount_outlier', transaction_id FROM client_amount_outliers
     UNION SELECT 'card_testing', transaction_id FROM card_testing_attacks
+    UNION SELECT 'velocity_alert', transaction_id FROM silver_transactions JOIN stream_velocity_alerts USING (card_id)
+        WHERE transaction_timestamp >= window_start AND transaction_timestamp < window_end
+    UNION SELECT 'dormant_card', transaction_id
+        FROM silver_transactions JOIN dormant_card_reactivation USING (card_id, transaction_date)
+    UNION SELECT 'unmatched_refund', refund_id FROM refund_matching WHERE purchase_id IS NULL
+), rules AS (
+    SELECT unnest([
+        'card_use_exception', 'rapid_location_change', 'repeated_charge', 'amount_outlier', 'card_testing',
+        'velocity_alert', 'dormant_card', 'unmatched_refund', 'any_rule'
+    ]) AS rule_name
 ), counts AS (
-    SELECT rule_name, count(*) AS flagged_count, count(is_fraud) AS labelled_count,
+    SELECT rule_name, count(transaction_id) AS flagged_count, count(is_fraud) AS labelled_count,
         count(*) FILTER (is_fraud) AS fraud_count, avg(is_fraud::INTEGER) AS rule_precision
-    FROM (FROM hits UNION SELECT 'any_rule', transaction_id FROM hits)
-    JOIN labelled_transactions USING (transaction_id)
+    FROM rules
+    LEFT JOIN (FROM hits UNION SELECT 'any_rule', transaction_id FROM hits) USING (rule_name)
+    LEFT JOIN labelled_transactions USING (transaction_id)
     GROUP BY ALL
 )
 SELECT

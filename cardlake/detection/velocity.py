@@ -1,61 +1,113 @@
 """How heavily a card was used just before each of its transactions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
 from cardlake.functions.dates import DAY, HOUR, micros, period_number, whole_seconds
 from cardlake.functions.measures import TOTAL
-from cardlake.operators.sequences import IS_OWN, SLICE, greatest_of_earlier_slices
+from cardlake.operators.joins import lookup
+from cardlake.operators.sequences import SLICE, with_even_slices
+from cardlake.workspace import materialise
 
 FEATURES = ("count_1h", "count_24h", "value_24h", "seconds_since_previous", "new_merchant")
+BUSY_HOUR_EVENTS = 5
+QUARTER = HOUR / 4
 
 _TIME = "transaction_timestamp"
+_NOW = timedelta(0)
+# What is known of a card's transactions before an instant, and how two such figures combine.
+_TOTALS = {"_uses": F.sum, "_value": F.sum, "_last_use": F.max}
 
 
 def with_velocity(transactions: DataFrame, busy_cards: Sequence[int]) -> DataFrame:
     """Add the `FEATURES`, each from the same card's strictly earlier transactions.
 
-    An ordinary card is one window. Each of the `busy_cards` is cut into one window per day, so its
-    history is spread over many tasks. Which cards are named changes the speed, never the result.
+    An ordinary card is one window. The history of the `busy_cards` is cut into slices of equally many rows,
+    however it is spread in time. Which cards are named changes the speed, never the result.
     """
-    is_busy = F.expr(f"card_id IN ({', '.join(map(str, busy_cards))})" if busy_cards else "false")
-    timeline = transactions.withColumns(
-        {"_at": F.unix_micros(_TIME), SLICE: F.when(is_busy, period_number(_TIME, DAY)), IS_OWN: F.lit(True)}
-    )
-    for context in _earlier_context(timeline.where(is_busy)) if busy_cards else ():
-        timeline = timeline.unionByName(context.where("_at IS NOT NULL"), allowMissingColumns=True)
-    first_visit = f"min(_at) OVER (PARTITION BY card_id, {SLICE}, merchant_id)"
-    features = {
-        "count_1h": F.expr(_during(HOUR, "count(amount)")),
-        "count_24h": F.expr(_during(DAY, "count(amount)")),
-        "value_24h": F.expr(_during(DAY, "sum(abs(amount))")).cast(TOTAL),
-        "seconds_since_previous": whole_seconds(F.expr(f"_at - {_older_than(timedelta(0), 'max(_at)')}")),
-        "new_merchant": F.expr(f"if(merchant_id IS NULL, NULL, _at = {first_visit})"),
+    timeline = transactions.withColumn("_at", F.unix_micros(_TIME))
+    if busy_cards:
+        is_busy = F.col("card_id").isin(*busy_cards).eqNullSafe(True)
+        featured = _in_one_window(timeline.where(~is_busy)).select(*transactions.columns, *FEATURES)
+        return featured.union(_in_slices(materialise(timeline.where(is_busy))).select(*featured.columns))
+    return _in_one_window(timeline).select(*transactions.columns, *FEATURES)
+
+
+def _features(before: Callable[[str, timedelta], Column]) -> dict[str, Column]:
+    """Differences of running totals. Spark would add up a sliding frame anew for every row."""
+
+    def during(total: str, age: timedelta) -> Column:
+        return F.zeroifnull(before(total, _NOW)) - F.zeroifnull(before(total, age))
+
+    return {
+        "count_1h": during("_uses", HOUR),
+        "count_24h": during("_uses", DAY),
+        "value_24h": during("_value", DAY).cast(TOTAL),
+        "seconds_since_previous": whole_seconds(F.col("_at") - before("_last_use", _NOW)),
     }
-    return timeline.withColumns(features).where(IS_OWN).select(*transactions.columns, *FEATURES)
 
 
-def _earlier_context(busy: DataFrame) -> list[DataFrame]:
-    """What a day's window needs of the past: the day before, the last use, and each merchant's last visit."""
-    return [
-        busy.selectExpr("card_id", f"{SLICE} + 1 AS {SLICE}", "_at", "amount"),
-        greatest_of_earlier_slices(busy, ["card_id"], "_at", "_at"),
-        greatest_of_earlier_slices(busy, ["card_id", "merchant_id"], "_at", "_at"),
-    ]
+def _single_uses(timeline: DataFrame) -> DataFrame:
+    return timeline.withColumns({"_uses": F.lit(1), "_value": F.abs("amount"), "_last_use": F.col("_at")})
+
+
+def _is_new(first_visit: Column) -> Column:
+    return F.when(F.col("merchant_id").isNotNull(), F.col("_at") == first_visit)
+
 
+def _in_one_window(timeline: DataFrame) -> DataFrame:
+    def before(total: str, age: timedelta) -> Column:
+        frame = Window.partitionBy("card_id").orderBy("_at").rangeBetween(Window.unboundedPreceding, -micros(age) - 1)
+        return _TOTALS[total](total).over(frame)
 
-def _older_than(age: timedelta, aggregate: str) -> str:
-    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {micros(age) + 1}L PRECEDING"
-    return f"{aggregate} OVER (PARTITION BY card_id, {SLICE} ORDER BY _at {frame})"
+    first_visit = F.min("_at").over(Window.partitionBy("card_id", "merchant_id"))
+    return _single_uses(timeline).withColumns({**_features(before), "new_merchant": _is_new(first_visit)})
 
 
-def _during(age: timedelta, total: str) -> str:
-    """The difference of two running totals. Spark would add up a sliding frame anew for every row."""
-    return f"zeroifnull({_older_than(timedelta(0), total)}) - zeroifnull({_older_than(age, total)})"
+def _in_slices(timeline: DataFrame) -> DataFrame:
+    """Each distinct instant puts a mark at every age it looks back, and totals are carried from slice to slice."""
+    totals = [combine(name).alias(name) for name, combine in _TOTALS.items()]
+    instants = _single_uses(timeline).groupBy("card_id", "_at").agg(*totals)
+    aged = instants.withColumn("_age", F.explode(F.lit([micros(age) for age in (_NOW, HOUR, DAY)])))
+    marks = aged.withColumns({name: F.when(F.col("_age") == 0, F.col(name)) for name in _TOTALS})
+    sliced = with_even_slices(marks.withColumn("_mark", F.col("_at") - F.col("_age")), ["card_id", "_mark"])
+
+    def so_far(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: combine(name).over(earlier) for name, combine in _TOTALS.items()})
+
+    # A slice's carry has no mark and so comes first; an instant's own use comes after the other marks there.
+    carried = so_far(sliced.groupBy("card_id", SLICE).agg(*totals), ["card_id"], SLICE)
+    running = so_far(sliced.unionByName(carried, allowMissingColumns=True), ["card_id", SLICE], "_mark", F.desc("_age"))
+    features = _features(lambda total, age: F.max(F.when(F.col("_age") == micros(age), F.col(total))))
+    per_instant = running.groupBy("card_id", "_at").agg(*[column.alias(name) for name, column in features.items()])
+    visits = timeline.groupBy("card_id", "merchant_id").agg(F.min("_at").alias("_first_visit"))
+    featured = lookup(lookup(timeline, per_instant, ["card_id", "_at"]), visits, ["card_id", "merchant_id"])
+    return featured.withColumn("new_merchant", _is_new(F.col("_first_visit")))
+
+
+def busy_hours(events: DataFrame, min_events: int = BUSY_HOUR_EVENTS) -> DataFrame:
+    """The hours, starting every 15 minutes, in which a card has at least `min_events` distinct rows.
+
+    Few quarter hours have enough events around them; only those are copied into their four windows.
+    The search sees one row per card and quarter hour, so the calendar bounds it.
+    """
+    around = Window.partitionBy("card_id").orderBy("quarter").rangeBetween(-3, 3)
+    return (
+        events.distinct()
+        .groupBy("card_id", period_number(_TIME, QUARTER).alias("quarter"))
+        .count()
+        .withColumn("nearby", F.sum("count").over(around))
+        .where(f"nearby >= {min_events}")
+        .groupBy("card_id", F.window(F.timestamp_micros(F.col("quarter") * micros(QUARTER)), "1 hour", "15 minutes"))
+        .agg(F.sum("count").alias("event_count"))
+        .where(f"event_count >= {min_events}")
+        .selectExpr("card_id", "window.start AS window_start", "window.end AS window_end", "event_count")
+    )
 
 
 def card_velocity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """How many shared shop visits separate a card from a defrauded one."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
-from cardlake.operators.joins import lookup
+from cardlake.operators.joins import lookup, sized
 from cardlake.workspace import materialise
 
 _VISIT = ("merchant_id", "transaction_date")
@@ -17,8 +16,8 @@ def exposure_distances(transactions: DataFrame) -> DataFrame:
     """Each card's distance to the nearest defrauded card, and the lowest such card; null if none is in reach.
 
     Cards are neighbours if they were used in person at one merchant on one day. The search steps from
-    cards to visits and back, so the pairs of a busy shop's customers are never formed, and each step
-    passes on only the visits of cards that are still unreached.
+    cards to visits and back, so the pairs of a busy shop's customers are never formed. Visits are
+    stored once, and each step writes only the cards that it reaches.
     """
     in_shop = F.expr("is_card_present AND merchant_id IS NOT NULL")
     visits = materialise(
@@ -26,19 +25,15 @@ def exposure_distances(transactions: DataFrame) -> DataFrame:
             F.bool_or("is_fraud").alias("is_fraud")
         )
     )
-    sources = visits.where("is_fraud").selectExpr("card_id", "card_id AS source").distinct()
-    found = [sources.withColumn("distance", F.lit(0))]
-    state = materialise(lookup(visits.where("merchant_id IS NOT NULL").drop("is_fraud"), sources, ["card_id"]))
-    for distance in count(1):
-        unreached = state.where("source IS NULL").drop("source")
-        exposed = state.where("source IS NOT NULL").groupBy(*_VISIT).agg(F.min("source").alias("source"))
-        reached = lookup(unreached, exposed, _VISIT, "inner").groupBy("card_id").agg(F.min("source").alias("source"))
-        state = materialise(lookup(unreached, reached, ["card_id"]))
-        frontier = state.where("source IS NOT NULL").select("card_id", "source", F.lit(distance))
-        if frontier.isEmpty():
-            break
-        found.append(frontier)
-    distances = reduce(DataFrame.union, found).distinct()
+    shop_visits = visits.where("merchant_id IS NOT NULL").drop("is_fraud")
+    levels = [materialise(visits.where("is_fraud").selectExpr("card_id", "card_id AS source").distinct())]
+    while size := levels[-1].count():
+        frontier = lookup(shop_visits, sized(levels[-1], size), ["card_id"], "inner")
+        exposed = frontier.groupBy(*_VISIT).agg(F.min("source").alias("source"))
+        met = lookup(shop_visits, exposed, _VISIT, "inner").groupBy("card_id").agg(F.min("source").alias("source"))
+        # A neighbour that was reached before lies on one of the last two levels.
+        levels.append(materialise(met.join(reduce(DataFrame.union, levels[-2:]), "card_id", "left_anti")))
+    distances = reduce(DataFrame.union, [level.withColumn("distance", F.lit(at)) for at, level in enumerate(levels)])
     cards = visits.select("card_id").distinct()
     return cards.join(distances, "card_id", "left").selectExpr("card_id", "distance", "source AS nearest_fraud_card_id")
 

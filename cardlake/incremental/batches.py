@@ -1,10 +1,11 @@
 """Cut delivered rows into the batches in which a job would have met them."""
 
 from datetime import date
+from hashlib import sha256
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Where the queries split history into what is already stored or learnt, and what comes later.
@@ -12,6 +13,9 @@ DEFAULT_CUTOFF = date(2023, 7, 1)
 
 
 class Batch(NamedTuple):
+    """Raw rows, and an `identity` that only a batch of the very same rows shares."""
+
+    identity: str
     first_day: date
     last_day: date
     rows: DataFrame
@@ -23,11 +27,19 @@ def even_runs(items: list, count: int) -> list[list]:
     return [items[start:end] for start, end in pairwise(bounds)]
 
 
+def record_hash(raw: DataFrame) -> Column:
+    """A hash of a whole raw record. Null and empty text mean the same."""
+    return F.xxhash64(*[F.coalesce(raw[f"`{name}`"].cast("string"), F.lit("")) for name in sorted(raw.columns)])
+
+
 def delivery_batches(raw: DataFrame, count: int) -> list[Batch]:
-    """The rows in up to `count` batches of whole delivery dates, oldest first. Only the dates are collected."""
-    days = sorted(day for (day,) in raw.select("delivery_date").distinct().collect())
-    spans = [(run[0], run[-1]) for run in even_runs(days, count) if run]
-    return [Batch(*span, raw.where(F.col("delivery_date").between(*span))) for span in spans]
+    """The rows in up to `count` batches of whole delivery dates, oldest first. One checksum per date is collected."""
+    checksums = raw.groupBy("delivery_date").agg(F.count("*"), F.sum(record_hash(raw).cast("decimal(38,0)")))
+    batches = []
+    for days in filter(None, even_runs(sorted(map(tuple, checksums.collect())), count)):
+        identity, span = sha256(repr(days).encode()).hexdigest(), (days[0][0], days[-1][0])
+        batches.append(Batch(identity, *span, raw.where(F.col("delivery_date").between(*span))))
+    return batches
 
 
 def split_at(raw: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from cardlake.incremental.batches import delivery_batches
 from cardlake.incremental.merge import merge
 from cardlake.lake import Lake
 from cardlake.layers.feeds import CARDS
-from cardlake.layers.runs import STAMP_COLUMNS, STAMP_SCHEMA, Run
+from cardlake.layers.runs import STAMP_COLUMNS, Run
 from cardlake.operators.dedup import keep_least
 from cardlake.operators.joins import lookup
 from cardlake.schemas import column_names
@@ -28,12 +28,6 @@ def _updates(raw_updates: DataFrame) -> DataFrame:
     return CARDS.clean(raw_updates, keep=["delivery_date"]).where("card_id IS NOT NULL")
 
 
-def current_cards(lake: Lake) -> Table:
-    """The table with each card's newest state, which lies beside the full extract in silver."""
-    schema = f"{CARDS.schema}, last_update_date date, is_new boolean, {STAMP_SCHEMA}"
-    return Table(lake.spark, lake.folder("silver", "current_cards"), schema)
-
-
 def start_card_table(table: Table, cards: DataFrame) -> None:
     """Fill `current_cards` with the silver cards that have an id."""
     untouched = {"last_update_date": F.lit(None).cast("date"), "is_new": F.lit(False)}
@@ -93,7 +87,7 @@ def with_card_version(transactions: DataFrame, history: DataFrame) -> DataFrame:
 def card_update_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
     """The card table after all weekly extracts have been merged into it."""
     data = open_dataset(spark, folder)
-    table = current_cards(Lake.scratch(spark))
+    table = Lake.scratch(spark).current_cards
     start_card_table(table, data.silver(CARDS))
     for batch in delivery_batches(data.raw_card_updates(), batches):
         apply_card_updates(table, batch.rows)

@@ -24,8 +24,8 @@ def file_layout(table: Table) -> dict[Partition, tuple[int, int]]:
     return {tuple(partition): (count, size) for *partition, count, size in sizes.collect()}
 
 
-def compact(table: Table, key: str, target_bytes: int = TARGET_FILE_BYTES) -> set[Partition]:
-    """Rewrite the partitions that have more files than their size calls for, and return which they were.
+def compact(table: Table, key: str, target_bytes: int = TARGET_FILE_BYTES, patience: int = 1) -> set[Partition]:
+    """Rewrite the partitions with more than `patience` times the files that their size calls for, and return which.
 
     Rows are spread evenly over a partition's new files by `key`, and sorted by it. The old files stay
     until all new ones are complete, so a stop at any point loses no row.
@@ -34,7 +34,7 @@ def compact(table: Table, key: str, target_bytes: int = TARGET_FILE_BYTES) -> se
     plan, total = [], 0
     for partition, (count, size) in sorted(file_layout(table).items()):
         wanted = math.ceil(size / target_bytes)
-        if count > wanted:
+        if count > patience * wanted:
             plan.append((*partition, total, wanted))
             total += wanted
     fragmented = {tuple(partition) for *partition, _, _ in plan}

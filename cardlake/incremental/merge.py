@@ -1,14 +1,19 @@
 """Merge a batch into a stored table: new keys are appended, and only partitions that lose a row are rewritten."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardlake.operators.dedup import keep_least
+from cardlake.operators.joins import sized
 from cardlake.sources.tables import Partition, Table
 from cardlake.workspace import materialised
 
+_ID_BLOCK_BITS, _ID_BLOCKS, _ID_RANGES = 16, 4096, 32
+
 
 class Replaced(NamedTuple):
     """How many stored rows of the `old` partition gave way to rows of the `new` one, which may be the same."""
@@ -23,31 +28,42 @@ def merge(table: Table, batch: DataFrame, keys: list[str], precedence: Sequence[
 
     Rows are compared by the SQL expressions in `precedence`, nulls first; on a tie the stored row
     stays. So the order and grouping of batches do not matter, and a repeated batch touches no file.
+    The first key is an integer.
     """
     table.prepare()
-    offered = keep_least(batch, keys, precedence)
-    if not table.has_files():
+    offered = table.placed(keep_least(batch, keys, precedence))
+    if not (table.has_files() or table.change_feed):
         table.add(table.arranged(offered))
         return []
     with materialised(offered) as offered:
-        return _merge_with_stored(table, offered, keys, precedence)
-
-
-def _merge_with_stored(table: Table, offered: DataFrame, keys: list[str], precedence: Sequence[str]) -> list[Replaced]:
-    stored = table.read()
-    if table.partition_by:
+        count, near = _extent(offered, keys[0])
+        stored, wanted = table.read(), sized(offered.select(*keys), count)
         # A key may be stored in any partition. Finding it takes the key columns only; whole rows are
         # then read just where it was found.
-        stored = stored.where(table.within(table.partitions_of(stored.join(offered, keys, "left_semi"))))
-    with materialised(_clashes(stored, offered, keys, precedence, table.partition_by)) as clashes:
-        outcomes = clashes.groupBy("wins", "old", "new").count().collect()
-        replaced = [Replaced(tuple(old), tuple(new), count) for wins, old, new, count in outcomes if wins]
-        if replaced or offered.count() > sum(count for wins, _, _, count in outcomes if not wins):
-            rewritten = {change.old for change in replaced}
-            kept = stored.where(table.within(rewritten)).join(clashes.where("wins"), keys, "left_anti")
-            accepted = offered.join(clashes.where("NOT wins"), keys, "left_anti")
-            table.add(table.arranged(kept.unionByName(accepted)), replacing=rewritten)
-    return replaced
+        found = stored.where(near).join(wanted, keys, "left_semi")
+        holding = table.partitions_of(found) if table.partition_by else {()}
+        if not holding:
+            if count:
+                table.add(table.arranged(offered), changed=offered)
+            return []
+        rivals = stored.where(table.within(holding) & near).join(wanted, keys, "left_semi")
+        with materialised(_clashes(rivals, offered, keys, precedence, table.partition_by)) as clashes:
+            return _settle(table, stored, offered, count, clashes, keys)
+
+
+def _extent(rows: DataFrame, key: str) -> tuple[int, Column]:
+    """The number of rows, and a few ranges that hold all their keys, by which a scan skips row groups."""
+    block = F.pmod(F.shiftright(key, _ID_BLOCK_BITS), F.lit(_ID_BLOCKS))
+    blocks = rows.groupBy(block).agg(F.min(key), F.max(key), F.count("*")).collect()
+    spans = []
+    for low, high in sorted((low, high) for _, low, high, _ in blocks if low is not None):
+        if spans and low <= spans[-1][1]:
+            low, high = spans[-1][0], max(high, spans.pop()[1])
+        spans.append((low, high))
+    gaps = sorted(((high, low) for (_, high), (low, _) in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
+    bounds = sorted([spans[0][0], spans[-1][1], *sum(gaps[: _ID_RANGES - 1], ())]) if spans else []
+    ranges = [f"{key} BETWEEN {low}L AND {high}L" for low, high in zip(bounds[::2], bounds[1::2])]
+    return sum(count for *_, count in blocks), F.expr(" OR ".join(ranges) or "false")
 
 
 def _clashes(
@@ -57,6 +73,21 @@ def _clashes(
     standing, partition = f"struct({', '.join(precedence)})", f"cast(array({', '.join(partition_by)}) AS array<int>)"
     return (
         offered.selectExpr(*keys, f"{standing} AS standing", f"{partition} AS new")
-        .join(stored.selectExpr(*keys, f"{standing} AS rival", f"{partition} AS old"), keys)
+        .join(stored.selectExpr(*keys, f"{standing} AS rival", f"{partition} AS old").hint("merge"), keys)
         .selectExpr(*keys, "old", "new", "standing < rival AS wins")
     )
+
+
+def _settle(
+    table: Table, stored: DataFrame, offered: DataFrame, n_offered: int, clashes: DataFrame, keys: list[str]
+) -> list[Replaced]:
+    outcomes = clashes.groupBy("wins", "old", "new").count().collect()
+    replaced = [Replaced(tuple(old), tuple(new), count) for wins, old, new, count in outcomes if wins]
+    n_won, n_lost = sum(change.rows for change in replaced), sum(count for wins, *_, count in outcomes if not wins)
+    if n_offered > n_lost:
+        won, lost = sized(clashes.where("wins"), n_won), sized(clashes.where("NOT wins"), n_lost)
+        rewritten = {change.old for change in replaced}
+        kept = stored.where(table.within(rewritten)).join(won, keys, "left_anti")
+        accepted = offered.join(lost, keys, "left_anti")
+        table.add(table.arranged(kept.unionByName(accepted)), replacing=rewritten, changed=accepted)
+    return replaced

@@ -1,13 +1,15 @@
 """Add deliveries to a stored transaction table."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
 from cardlake.functions.measures import money_sum
-from cardlake.incremental.batches import DEFAULT_CUTOFF, delivery_batches, split_at
+from cardlake.incremental.batches import DEFAULT_CUTOFF, Batch, delivery_batches, record_hash, split_at
 from cardlake.incremental.merge import Replaced, merge
 from cardlake.lake import QUARANTINE_SCHEMA, Lake
 from cardlake.layers import transactions
@@ -24,6 +26,8 @@ from cardlake.workspace import cached, materialise, side_by_side
 LEAST_ROW = transactions.FIELD_NAMES[1:]
 LATEST_DELIVERY = ("-unix_date(delivery_date)", *LEAST_ROW)
 
+_ORIGIN = ("delivery_date", "record_hash")
+
 
 def corrected_table(lake: Lake) -> Table:
     """The transaction table for `LATEST_DELIVERY`, which also stores when each row was delivered."""
@@ -31,41 +35,58 @@ def corrected_table(lake: Lake) -> Table:
     return Table(lake.spark, lake.folder("silver", "corrected_transactions"), schema, MONTH)
 
 
-def apply_delivery(
-    table: Table, quarantine: BatchLog, raw: DataFrame, batch: int, precedence: tuple[str, ...] = LEAST_ROW
-) -> list[Replaced]:
-    """Merge the valid rows of a raw batch, and quarantine the others under the batch's number.
+def corrections_quarantine(lake: Lake) -> Table:
+    """The rows rejected on their way into `corrected_table`, by the month of their delivery."""
+    schema = f"{QUARANTINE_SCHEMA}, delivery_date date, record_hash bigint"
+    month = "year(delivery_date) * 100 + month(delivery_date)"
+    return Table(lake.spark, lake.folder("quarantine", "corrections"), schema, ("delivery_month",), None, month)
+
+
+def apply_delivery(table: Table, quarantine: BatchLog, raw: DataFrame, batch: int) -> list[Replaced]:
+    """Merge the valid rows of a raw batch into silver, and quarantine the others under the batch's number.
 
     The batch is scanned once. Applying it again leaves the same rows.
     """
-    run = Run()
-    cleaned = transactions.clean(raw, ["delivery_date"] if "delivery_date" in table.columns else [])
-    valid = run.stamp(transactions.derive(TRANSACTIONS.accepted(cleaned)))
-    with cached(cleaned):
-        replaced, _ = side_by_side(
-            table.spark,
-            lambda: merge(table, valid, [TRANSACTIONS.key], precedence),
-            lambda: quarantine.write(batch, run.stamp(TRANSACTIONS.quarantined(cleaned))),
-        )
-    return replaced
+    run, cleaned = Run(), transactions.clean(raw)
+    set_aside = partial(quarantine.write, batch, run.stamp(TRANSACTIONS.quarantined(cleaned)))
+    return _merge_valid(table, cleaned, LEAST_ROW, run, set_aside)
 
 
 def apply_corrections(lake: Lake, raw: DataFrame, batches: int) -> Table:
-    """Merge the days delivered since the last finished batch into the lake's `corrected_table`.
+    """Merge deliveries into the lake's `corrected_table`, and quarantine their rejected rows.
 
-    Each finished batch leaves a mark, so after a stop the same call goes on where it left off.
+    Both tables end up the same however the deliveries are ordered, grouped or repeated. A finished batch is
+    marked by its content, so after a stop the same call skips it, while any other rows are always applied.
     """
-    table, marks = corrected_table(lake), lake.folder("audit", "corrected_through")
-    quarantine = BatchLog(lake.spark, lake.folder("quarantine", "corrections"), QUARANTINE_SCHEMA)
+    table, marks = corrected_table(lake), lake.folder("audit", "corrected_batches")
     table.prepare()
-    if finished := files.children(lake.spark, marks):
-        raw = raw.where(F.col("delivery_date") > date.fromisoformat(finished[-1].name))
     for batch in delivery_batches(raw, batches):
-        apply_delivery(table, quarantine, batch.rows, int(f"{batch.first_day:%Y%m%d}"), LATEST_DELIVERY)
-        files.write_text(lake.spark, files.join(marks, batch.last_day.isoformat()), "")
+        if not files.exists(lake.spark, mark := files.join(marks, batch.identity)):
+            run = Run()
+            cleaned = transactions.clean(batch.rows.withColumn("record_hash", record_hash(batch.rows)), _ORIGIN)
+            set_aside = partial(_quarantine_once, corrections_quarantine(lake), cleaned, batch, run)
+            _merge_valid(table, cleaned, LATEST_DELIVERY, run, set_aside)
+            files.write_text(lake.spark, mark, f"{batch.first_day} to {batch.last_day}")
     return table
 
 
+def _merge_valid(
+    table: Table, cleaned: DataFrame, precedence: Sequence[str], run: Run, set_aside: Callable[[], object]
+) -> list[Replaced]:
+    valid = run.stamp(transactions.derive(TRANSACTIONS.accepted(cleaned))).selectExpr(*table.columns)
+    with cached(cleaned):
+        return side_by_side(table.spark, partial(merge, table, valid, [TRANSACTIONS.key], precedence), set_aside)[0]
+
+
+def _quarantine_once(quarantine: Table, cleaned: DataFrame, batch: Batch, run: Run) -> None:
+    """Add the rejected records that are not yet stored as often for their day."""
+    quarantine.prepare()
+    columns = [*TRANSACTIONS.columns, "rejection_reason", *_ORIGIN]
+    rejected = transactions.derive(cleaned.where(TRANSACTIONS.rejected)).select(*columns)
+    stored = quarantine.read().where(F.col("delivery_date").between(batch.first_day, batch.last_day))
+    quarantine.add(quarantine.arranged(run.stamp(rejected.exceptAll(stored.select(*columns)))))
+
+
 def backfill(table: Table, quarantine: BatchLog, raw: DataFrame, batch: int) -> DataFrame:
     """Add new and late rows to silver, and report for every month what that changed."""
     table.prepare()

@@ -1,14 +1,15 @@
 """Where a lake keeps its files and tables."""
 
+import logging
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.layers import gold, labels
-from cardlake.layers.feeds import LABELS, TRANSACTIONS, Feed
+from cardlake.layers.feeds import CARDS, LABELS, TRANSACTIONS, Feed
 from cardlake.layers.runs import STAMP_SCHEMA, Run
 from cardlake.layers.transactions import MONTH
 from cardlake.operators.fields import source_columns
@@ -20,13 +21,19 @@ from cardlake.sources.csv_folders import read_csv, stream_csv
 from cardlake.sources.documents import read_documents, with_delivery_date
 from cardlake.sources.large_json import read_member
 from cardlake.sources.tables import Table
-from cardlake.workspace import scratch_folder, side_by_side
+from cardlake.workspace import on_release, scratch_folder, side_by_side
+
+log = logging.getLogger(__name__)
 
 QUARANTINE_SCHEMA = f"{TRANSACTIONS.schema}, rejection_reason string, {STAMP_SCHEMA}"
 
+# Labels are kept in folders of consecutive ids, so late ones touch few. However ids are spread, there are 1024 at most.
+_ID_RANGE = f"pmod(shiftright({LABELS.key}, 24), 1024)"
+
 
 def read_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """The raw rows of a feed's bronze folder, each with its `delivery_date`."""
+    log.info("reading %s from %s", feed.name, folder)
     if feed.csv_fields:
         return with_delivery_date(read_csv(spark, folder, source_columns(feed.csv_fields)))
     if feed is LABELS:
@@ -35,7 +42,10 @@ def read_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
 
 
 def silver_table(spark: SparkSession, feed: Feed, folder: str) -> Table:
-    return Table(spark, folder, f"{feed.schema}, {STAMP_SCHEMA}", feed.partition_by)
+    table = Table(spark, folder, f"{feed.schema}, {STAMP_SCHEMA}", feed.partition_by)
+    if feed is LABELS:
+        return replace(table, partition_by=("id_range",), partition_value=_ID_RANGE, sort_by=LABELS.key)
+    return replace(table, change_feed=f"{folder.rstrip('/')}.changes") if feed is TRANSACTIONS else table
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
@@ -62,8 +72,12 @@ class Lake:
         return files.join(self.root, *parts)
 
     def catalog(self, database: str | None = None) -> Catalog:
-        """The database for the lake's tables. Without a name it is a new one, which nobody else uses."""
-        return Catalog(self.spark, database or f"cardlake_{uuid.uuid4().hex}", self.folder("catalog"))
+        """The database for the lake's tables. Without a name it is a new one, which lasts as long as scratch tables."""
+        if database:
+            return Catalog(self.spark, database, self.folder("catalog"))
+        catalog = Catalog(self.spark, f"cardlake_{uuid.uuid4().hex}", scratch_folder(self.spark, "catalog"))
+        on_release(partial(self.spark.sql, f"DROP DATABASE IF EXISTS {catalog.database} CASCADE"))
+        return catalog
 
     def bronze(self, source: str) -> str:
         return files.join(self.bronze_root or self.folder("bronze"), source)
@@ -84,6 +98,20 @@ class Lake:
         writes = [partial(self.silver(feed).overwrite, run.stamp(rows)) for feed, rows in tables.items()]
         side_by_side(self.spark, *writes)
 
+    @property
+    def current_cards(self) -> Table:
+        """Each card's newest state after the weekly extracts. It lies beside the full extract in silver."""
+        schema = f"{CARDS.schema}, last_update_date date, is_new boolean, {STAMP_SCHEMA}"
+        return Table(self.spark, self.folder("silver", "current_cards"), schema)
+
+    def newest(self, feed: Feed) -> DataFrame:
+        """A silver table as gold takes it: for cards, applied updates go before the full extract."""
+        loaded = self.silver(feed).read()
+        if feed is not CARDS or not self.current_cards.has_files():
+            return loaded
+        updated = self.current_cards.read().where("last_update_date IS NOT NULL").select(*loaded.columns)
+        return loaded.join(updated, CARDS.key, "left_anti").unionByName(updated)
+
     @property
     def quarantine(self) -> Table:
         """The rows that the last full load rejected."""
@@ -111,3 +139,7 @@ class Lake:
     @property
     def run_history_folder(self) -> str:
         return self.folder("audit", "run_history")
+
+    @property
+    def job_history_folder(self) -> str:
+        return self.folder("audit", "job_history")

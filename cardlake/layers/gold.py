@@ -31,7 +31,8 @@ CUSTOMER_COLUMNS = column_names(CUSTOMER_SCHEMA)
 
 def with_labels(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `is_fraud`, which is null without a label. The id is unique on both sides, so no key is hot."""
-    return transactions.join(labels.select("transaction_id", "is_fraud"), "transaction_id", "left")
+    # Labels grow with the transactions, and Spark would judge them by their tiny compressed size.
+    return transactions.join(labels.select("transaction_id", "is_fraud").hint("merge"), "transaction_id", "left")
 
 
 def enrich(transactions: DataFrame, labels: DataFrame, categories: DataFrame, cards: DataFrame) -> DataFrame:

@@ -100,13 +100,13 @@ def valid(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return derive(clean(raw, keep).where(_IS_VALID).drop("rejection_reason"))
 
 
-def silver_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Some columns of the silver table, straight from raw rows.
+def silver_columns(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the silver table, straight from cleaned rows.
 
     Survivors are chosen column by column, so fields after the last one needed cannot change the
     result. They are neither read nor shuffled.
     """
     needed = max(FIELD_NAMES.index(_DERIVED[name][0] if name in _DERIVED else name) for name in columns)
     leading = FIELD_NAMES[: max(needed, 1) + 1]
-    candidates = clean(raw).where(_IS_VALID).selectExpr(*leading)
+    candidates = cleaned.where(_IS_VALID).selectExpr(*leading)
     return derive(keep_least(candidates, leading[:1], leading[1:])).selectExpr(*columns)

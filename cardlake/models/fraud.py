@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardlake.dataset import Dataset, open_dataset
 from cardlake.detection.velocity import with_velocity
+from cardlake.errors import CardlakeError
 from cardlake.functions.dates import month_start
 from cardlake.functions.measures import ratio
 from cardlake.incremental.batches import DEFAULT_CUTOFF
@@ -16,21 +17,40 @@ from cardlake.models.features import FEATURES, TRANSACTION_COLUMNS, with_context
 from cardlake.models.scorecard import Scorecard, train_scorecard
 from cardlake.operators.ranking import share_of, with_rank
 from cardlake.operators.sequences import with_running_total
+from cardlake.sources import files
 from cardlake.workspace import materialise, scratch_folder
 
+SAVED_MODELS = ("models", "fraud")
 REVIEW_PERCENTS = (1, 2, 5, 10, 20, 50, 100)
 
 
+def _prepared(data: Dataset) -> DataFrame:
+    history = with_velocity(data.labelled(*TRANSACTION_COLUMNS), data.busy_cards())
+    return with_context(history, data.silver(CARDS), data.silver(USERS))
+
+
 def train_and_score(data: Dataset, cutoff: date, model_folder: str) -> tuple[Scorecard, DataFrame]:
     """Train on the labelled transactions before the cutoff, save the model, and score all later ones."""
-    history = with_velocity(data.labelled(*TRANSACTION_COLUMNS), data.busy_cards())
-    prepared = materialise(with_context(history, data.silver(CARDS), data.silver(USERS)))
+    prepared = materialise(_prepared(data))
     is_past = F.col("transaction_date") < cutoff
     train_scorecard(prepared.where(is_past), list(FEATURES), model_folder)
     model = Scorecard.load(prepared.sparkSession, model_folder)
     return model, model.score(prepared.where(~is_past))
 
 
+def score_with_saved(spark: SparkSession, folder: str, model: str | None = None, since: date | None = None) -> DataFrame:
+    """Score all transactions, or those `since` a day, with a model's folder or the model that was saved last."""
+    data = open_dataset(spark, folder)
+    if not model:
+        versions = [version.path for version in files.children(spark, data.lasting_folder(*SAVED_MODELS))]
+        model = max((version for version in versions if Scorecard.is_saved(spark, version)), default=None)
+    if not (model and Scorecard.is_saved(spark, model)):
+        raise CardlakeError("there is no saved model; the query fraud_model_scores trains one")
+    scored = Scorecard.load(spark, model).score(_prepared(data))
+    recent = scored.where(F.col("transaction_date") >= since) if since else scored
+    return recent.select("transaction_id", "card_id", "transaction_date", "amount", "fraud_score")
+
+
 def _by_falling_score(scored: DataFrame) -> tuple[DataFrame, int]:
     return with_rank(scored, [F.desc("fraud_score"), "transaction_id"])
 
@@ -95,17 +115,16 @@ def monthly_performance(scored: DataFrame) -> DataFrame:
     )
 
 
-def _scored(
-    spark: SparkSession, folder: str, cutoff: date, model_folder: str | None = None
-) -> tuple[Scorecard, DataFrame]:
-    return train_and_score(open_dataset(spark, folder), cutoff, model_folder or scratch_folder(spark, "fraud-model"))
+def _scored(spark: SparkSession, folder: str, cutoff: date) -> tuple[Scorecard, DataFrame]:
+    return train_and_score(open_dataset(spark, folder), cutoff, scratch_folder(spark, "fraud-model"))
 
 
 def fraud_model_scores(
     spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF, model_folder: str | None = None
 ) -> DataFrame:
     """The fraud score of every transaction from the cutoff on. The model is saved in `model_folder`."""
-    _, scored = _scored(spark, folder, cutoff, model_folder)
+    data = open_dataset(spark, folder)
+    _, scored = train_and_score(data, cutoff, model_folder or data.new_version(*SAVED_MODELS))
     return scored.select("transaction_id", "is_fraud", "fraud_score")
 
 

@@ -5,6 +5,7 @@ each feature's part in a score can be read off exactly.
 """
 
 import json
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -48,6 +49,11 @@ class Scorecard:
     weights: dict[str, float]
     means: dict[str, float]
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether training finished there. The weights are written last."""
+        return files.exists(spark, _weights_file(folder))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scorecard":
         return cls(_category_table(spark, folder).read(), **json.loads(files.read_text(spark, _weights_file(folder))))
@@ -100,6 +106,7 @@ def train_scorecard(labelled: DataFrame, features: Sequence[str], folder: str) -
         "means": {name: round(mean, 6) for name, mean in zip(features, means)},
     }
     files.write_text(spark, _weights_file(folder), json.dumps(saved, indent=2))
+    logging.getLogger(__name__).info("saved the model in %s", folder)
 
 
 def _fit(examples: DataFrame, features: Sequence[str]) -> tuple[float, Sequence[float], Sequence[float]]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import lookup
-from cardlake.workspace import materialise
+from cardlake.workspace import latest_only, materialise
 
 # Keeping a hash for a few steps lets a star collapse into its centre; a new one breaks up unlucky chains.
 _STEPS_PER_HASH = 4
@@ -26,10 +26,11 @@ def linked_groups(links: DataFrame, member: str, via: Sequence[str]) -> DataFram
     anchors = links.groupBy(*via).agg(F.min(member).alias("b"))
     edges = _simple(lookup(links, anchors, via).select(F.col(member).alias("a"), "b"))
     steps = []
-    while not edges.isEmpty():
-        moves = _moves(edges, seed=len(steps) // _STEPS_PER_HASH)
-        edges = _simple(_moved(_moved(edges, "a", moves), "b", moves))
-        steps.append(moves)
+    with latest_only() as store:
+        while not (edges := store(edges)).isEmpty():
+            moves = _moves(edges, seed=len(steps) // _STEPS_PER_HASH)
+            edges = _simple(_moved(_moved(edges, "a", moves), "b", moves))
+            steps.append(moves)
 
     members = links.select(member, F.col(member).alias("target")).distinct()
     if steps:
@@ -43,7 +44,7 @@ def linked_groups(links: DataFrame, member: str, via: Sequence[str]) -> DataFram
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    return materialise(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins on keys of which one may hold a large part of the rows.
 
-No join here forces a broadcast. Spark broadcasts a side only after comparing its size with
-`spark.sql.autoBroadcastJoinThreshold`, and shuffles both sides otherwise. Left joins are preferred even
+A side is broadcast only after its rows were counted, or after Spark compared its size with
+`spark.sql.autoBroadcastJoinThreshold`; otherwise both sides are shuffled. Left joins are preferred even
 where every key matches, because they rule out a broadcast of the facts on a low estimate.
 """
 
@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 from cardlake.functions.measures import ratio
 from cardlake.workspace import materialise
 
+BROADCAST_KEYS = 200_000
+
+
+def sized(keys: DataFrame, count: int) -> DataFrame:
+    """Broadcast `count` rows of keys only if they are few. Stored ids compress too well for Spark's own check."""
+    return keys.hint("broadcast" if count <= BROADCAST_KEYS else "merge")
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to `dimension` in a way that lets adaptive execution split a hot key.

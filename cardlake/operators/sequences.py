@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.dates import HOUR, micros, period_number, whole_seconds
+from cardlake.workspace import materialise
 
 SLICE = "_slice"
 IS_OWN = "_is_own"
@@ -20,6 +21,14 @@ IS_OWN = "_is_own"
 _SLICE_TO_REACH = 8
 
 
+def with_even_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a `SLICE` that rises along `order` and holds about equally many rows. Ties share a slice.
+
+    The cuts come from a sample, so the rows are stored to give every later step the same ones.
+    """
+    return materialise(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
 def with_overlap(rows: DataFrame, time: str, reach: timedelta, width: timedelta) -> DataFrame:
     """Put each row in its time `SLICE`, and a copy in every later slice that starts within `reach`.
 

@@ -15,12 +15,12 @@ from cardlake.functions.text import ascii_lower
 from cardlake.layers.transactions import FIELDS
 from cardlake.operators.fields import source_columns
 from cardlake.sources.tables import Table
-from cardlake.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
 REQUIRED = source_columns(FIELDS)
 
+_NAMES_LOGGED = 5
 _REFUSED_SCHEMA = "file_name string, status string, missing_columns string"
 
 
@@ -78,7 +78,8 @@ def report_refused(csv_files: DataFrame, folder: str) -> None:
     refusal = F.when(~F.col("loadable"), F.array(F.struct("file_name", "status", "missing_columns")))
     report.overwrite(check_headers(csv_files).select(F.inline(refusal)))
     if refused := report.read().count():
-        log.warning("refused %d transaction files; their names are in %s", refused, folder)
+        some = ", ".join(row.file_name for row in report.read().take(_NAMES_LOGGED))
+        log.warning("refused %d transaction files, such as %s; all are listed in %s", refused, some, folder)
 
 
 def csv_header_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +89,7 @@ def csv_header_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_transaction_read(spark: SparkSession, folder: str, refused_folder: str | None = None) -> DataFrame:
     """The raw records of the delivered transaction files; refused files are listed in a table."""
-    csv_files = open_dataset(spark, folder).transaction_files()
-    report_refused(csv_files, refused_folder or scratch_folder(spark, "refused-files"))
+    data = open_dataset(spark, folder)
+    csv_files = data.transaction_files()
+    report_refused(csv_files, refused_folder or data.new_version("audit", "refused_files"))
     return read_records(csv_files)

@@ -2,8 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.sources import files
 from cardlake.sources.literals import small_frame
@@ -21,7 +20,6 @@ class BatchLog:
     spark: SparkSession
     path: str
     schema: str
-    sort_by: str | None = None
 
     def batches(self) -> list[int]:
         return sorted(int(entry.name.removeprefix("batch=")) for entry in files.children(self.spark, self.path))
@@ -56,10 +54,4 @@ class BatchLog:
         return small_frame(self.spark, [], self.schema)
 
     def _table(self, batch: int) -> Table:
-        return Table(self.spark, files.join(self.path, f"batch={batch}"), self.schema, sort_by=self.sort_by)
-
-
-def near_days_of(rows: DataFrame, day: str, margin: int) -> Column:
-    """A filter for dates at most `margin` days outside those of `rows`. Its literal bounds prune a scan."""
-    [bounds] = rows.agg(F.unix_date(F.min(day)) - margin, F.unix_date(F.max(day)) + margin).collect()
-    return F.col(day).between(*[F.date_from_unix_date(F.lit(bound)) for bound in bounds])
+        return Table(self.spark, files.join(self.path, f"batch={batch}"), self.schema)

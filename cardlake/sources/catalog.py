@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardlake.errors import CardlakeError
 from cardlake.sources import files
-from cardlake.sources.csv_folders import read_csv, read_options
+from cardlake.sources.csv_folders import READ_OPTIONS, read_csv
 from cardlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -85,21 +85,24 @@ class Catalog:
         # Only a partition folder can give a column of a text file a type.
         partition_by = tuple(column for column, data_type in columns.items() if data_type != "string")
         found = Listing(columns, partition_by, files.qualified(self.spark, folder))
-        return self._register(name, found, "csv", read_options(self.spark, folder))
+        return self._register(name, found, "csv", READ_OPTIONS)
 
     def register_table(self, name: str, table: Table) -> dict[str, str]:
         """Register or refresh a Parquet folder with the schema of its files; returns each column's status."""
         if not table.exists():
             return self._keep_entry(name, table.path)
+        # A computed partition column only lays out the files, so the entry does without it.
+        flat = {"recursiveFileLookup": "true"} if table.partition_value else {}
         try:
-            stored = self.spark.read.parquet(table.path)
+            stored = self.spark.read.options(**flat).parquet(table.path)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             # A partitioned table without rows has no file to take the schema from.
-            stored = table.read()
-        found = Listing(dict(stored.dtypes), table.partition_by, files.qualified(self.spark, table.path))
-        return self._register(name, found, "parquet", {"compression": "snappy"})
+            stored = table.read().select(*table.columns)
+        partition_by = () if flat else table.partition_by
+        found = Listing(dict(stored.dtypes), partition_by, files.qualified(self.spark, table.path))
+        return self._register(name, found, "parquet", {"compression": "snappy", **flat})
 
     def publish(self, name: str, rows: DataFrame, location: str) -> None:
         """Create or replace a table from a query, stored as Snappy Parquet at `location`."""

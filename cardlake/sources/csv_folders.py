@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,28 +10,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.errors import HeaderError
-from cardlake.sources import files
 
-# A file of this name declares that a folder has line breaks inside quoted values. Its files are then read
-# whole. Without it every line is a record, so that large files can be split among tasks.
-MULTILINE_MARKER = "_MULTILINE"
+# Every line is a record, so that any file can be split among tasks. Records with a line break inside a value
+# are therefore written to files of their own, with this extension and these escapes. No other file is affected.
+ESCAPED_EXTENSION = "esc"
+_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 
 # A quote inside quotes is doubled. Without the second option, a NUL character would act as an escape too.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-
-def read_options(spark: SparkSession, folder: str) -> dict[str, str]:
-    """How a bronze CSV folder is read."""
-    options = {
-        "header": "true",
-        **_QUOTING,
-        # Together, these two compare every file's whole header with that of the folder.
-        "enforceSchema": "false",
-        "columnPruning": "false",
-    }
-    if files.exists(spark, files.join(folder, MULTILINE_MARKER)):
-        options.update(multiLine="true", lineSep="\n")
-    return options
+# Together, the last two compare every file's whole header with that of the folder.
+READ_OPTIONS = {"header": "true", **_QUOTING, "enforceSchema": "false", "columnPruning": "false"}
 
 
 def read_csv(spark: SparkSession, folder: str, required: Sequence[str] = ()) -> DataFrame:
@@ -38,18 +28,32 @@ def read_csv(spark: SparkSession, folder: str, required: Sequence[str] = ()) ->
 
     A file with another header fails the scan; see `reporting_header_errors`.
     """
-    rows = spark.read.options(**read_options(spark, folder)).csv(folder)
+    rows = spark.read.options(**READ_OPTIONS).csv(folder)
     present = {name.lower() for name in rows.columns}
     absent = [name for name in required if name not in present]
     if absent:
         raise HeaderError(f"{folder} lacks the required columns {', '.join(absent)}")
-    return rows
+    return _unescaped(rows)
 
 
 def stream_csv(spark: SparkSession, folder: str, required: Sequence[str] = ()) -> DataFrame:
     """The files that land in a folder, which must all have the header of those already there."""
     schema = read_csv(spark, folder, required).schema
-    return spark.readStream.options(**read_options(spark, folder)).schema(schema).csv(folder)
+    return _unescaped(spark.readStream.options(**READ_OPTIONS).schema(schema).csv(folder))
+
+
+def _unescaped(scan: DataFrame) -> DataFrame:
+    restoring = [(escape, plain) for plain, escape in reversed(_ESCAPES)]
+    return _with_replaced(scan, restoring, f"endswith(_metadata.file_name, '.{ESCAPED_EXTENSION}')")
+
+
+def _with_replaced(rows: DataFrame, replacements: Sequence[tuple[str, str]], condition: str = "true") -> DataFrame:
+    def changed(column: str) -> str:
+        replaced = reduce(lambda text, pair: "replace({}, '{}', '{}')".format(text, *pair), replacements, column)
+        return f"if({condition}, {replaced}, {column}) AS {column}"
+
+    quoted = [("`" + name.replace("`", "``") + "`", kind) for name, kind in rows.dtypes]
+    return rows.selectExpr(*[changed(column) if kind == "string" else column for column, kind in quoted])
 
 
 @contextmanager
@@ -65,11 +69,11 @@ def reporting_header_errors(source: str) -> Iterator[None]:
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write text columns to a new folder, from which `read_csv` gets them back unchanged."""
-    seen = Observation()
-    record = F.concat_ws("", *[name for name in rows.columns if name not in partition_by])
-    watched = rows.observe(seen, F.bool_or(record.contains("\n") | record.contains("\r")).alias("breaks"))
-    watched.write.partitionBy(*partition_by).csv(
-        folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTING
-    )
+    options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **_QUOTING}
+    record, seen = F.concat_ws("", *[name for name in rows.columns if name not in partition_by]), Observation()
+    marked = rows.withColumn("_breaks", record.contains("\n") | record.contains("\r"))
+    plain = marked.observe(seen, F.bool_or("_breaks").alias("breaks")).where("NOT _breaks").drop("_breaks")
+    plain.write.partitionBy(*partition_by).options(**options).csv(folder)
     if seen.get["breaks"]:
-        files.write_text(rows.sparkSession, files.join(folder, MULTILINE_MARKER), "")
+        escaped = _with_replaced(marked.where("_breaks").drop("_breaks"), _ESCAPES)
+        escaped.write.partitionBy(*partition_by).options(**options, extension=ESCAPED_EXTENSION).csv(folder, "append")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.dates import utc_date
+from cardlake.sources.literals import small_frame
 
 # On a mounted disk Hadoop would put a checksum file beside every document, doubling the work for small ones.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -28,6 +29,19 @@ def read_documents(spark: SparkSession, folder: str, max_bytes: int | None = Non
     )
 
 
+def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of no bytes, which Spark lists but never scans, as undated documents with an empty text."""
+    scan = spark.read.format("binaryFile").load(folder)
+    # Spark already holds the listing. As one text it reaches Python at once, not name by name.
+    names = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles()).split(" ")
+    listed = small_frame(spark, zip(filter(None, names)), "path string")
+    everything, filled = (
+        rows.select(F.regexp_replace(path, "^([^:/]+):///", "$1:/").alias("file_name"))
+        for rows, path in ((listed, "path"), (scan, "_metadata.file_path"))
+    )
+    return everything.subtract(filled).selectExpr("*", "date(NULL) AS delivery_date", "'' AS file_text")
+
+
 def write_documents(documents: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write each `file_text` to a file of its own in a new folder."""
     writer = documents.select("file_text", *partition_by).write.partitionBy(*partition_by)

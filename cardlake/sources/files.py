@@ -1,11 +1,15 @@
 """Small file operations through Hadoop, so they work on every file system that Spark can read."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 class Entry(NamedTuple):
     path: str
@@ -22,7 +26,7 @@ def join(base: str, *children: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -68,6 +72,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_contents(spark: SparkSession, folders: Mapping[str, str]) -> None:
+    """Move the files of each folder into its target, side by side. A new target takes a single rename.
+
+    An object store renames by copying, so after a stop a file can be in both places; it is then left alone.
+    """
+
+    def moves(source: str, target: str) -> list[tuple[str, str]]:
+        if not exists(spark, target):
+            make_folder(spark, target.rsplit("/", 1)[0])
+            return [(source, target)]
+        named = [(file.path, join(target, file.name)) for file in children(spark, source)]
+        return [(origin, path) for origin, path in named if not exists(spark, path)]
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        needed = list(chain.from_iterable(pool.map(moves, folders, folders.values())))
+        list(pool.map(lambda paths: move(spark, *paths), needed))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, target = _resolve(spark, folder)
     system.mkdirs(target)

@@ -2,21 +2,25 @@
 
 import json
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardlake.schemas import column_names
 from cardlake.sources import files
+from cardlake.sources.literals import small_frame
+from cardlake.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
 Partition = tuple[int, ...]
 
 _READY = "partitions.json"
+_CLEARED = "cleared"
 _SETTLED = "settled"
 
 
@@ -25,7 +29,8 @@ class Table:
     """A Parquet folder with a declared schema, so that it stays readable when it holds no rows.
 
     Partition columns are integers. Files are ordered by `sort_by`, so that a filter on that column skips
-    most of their pages. One job at a time may write a table.
+    most of their pages. With `partition_value`, the only partition column is no part of the schema but computed
+    by that SQL. Merges add the rows that they change to the folder `change_feed`. One job at a time may write a table.
     """
 
     spark: SparkSession
@@ -33,6 +38,8 @@ class Table:
     schema: str
     partition_by: tuple[str, ...] = ()
     sort_by: str | None = None
+    partition_value: str | None = None
+    change_feed: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -46,7 +53,19 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. Spark decides where the partition columns stand, so pick columns by name."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        schema = f"{self.schema}, {self.partition_by[0]} int" if self.partition_value else self.schema
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def changes(self) -> DataFrame:
+        """The rows that merges add or replace, as a stream. The table's own files would repeat whole partitions."""
+        files.make_folder(self.spark, self.change_feed)
+        return self.spark.readStream.schema(self.schema).parquet(self.change_feed, recursiveFileLookup=True)
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with all partition columns."""
+        if not self.partition_value:
+            return rows
+        return rows.withColumn(self.partition_by[0], F.expr(self.partition_value).cast("int"))
 
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder. An unpartitioned table is the single partition `()`."""
@@ -61,7 +80,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong to. For months, the calendar bounds their number."""
-        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
+        return {tuple(row) for row in self.placed(rows).select(*self.partition_by).distinct().collect()}
 
     def within(self, partitions: Collection[Partition]) -> Column:
         """A filter on the partition columns, which prunes all other folders from a scan."""
@@ -73,29 +92,50 @@ class Table:
         """Replace the whole table, including partitions that `rows` lacks."""
         for entry in self._unsettled():
             files.write_text(self.spark, files.join(entry, _SETTLED), "superseded")
-        self._writer(self.arranged(rows), "static").parquet(self.path)
+        self._write(self.arranged(rows), self.path)
+
+    def overwrite_checked(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
+        """Replace the whole table, unless `check` raises an error for the rows as they were written."""
+        self.prepare()
+        self.add(self.arranged(rows), self.partitions(), check=check)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into evenly sized files: a small one gets one, a large one is split."""
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = self.placed(rows).hint("rebalance", *self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, self.sort_by) if self.sort_by else rows
 
     def appender(self, stream: DataFrame) -> DataStreamWriter:
-        """A file sink into the table. Its log of finished files shows readers each row exactly once."""
+        """A file sink into a table that nothing else writes: readers see only the files in the sink's log."""
         self.prepare()
         writer = stream.writeStream.format("parquet").options(path=self.path, compression="snappy")
         return writer.partitionBy(*self.partition_by)
 
-    def add(self, rows: DataFrame, replacing: Collection[Partition] = ()) -> None:
-        """Add `rows`, and drop what the partitions in `replacing` held before. No other file is touched.
+    def add(
+        self,
+        rows: DataFrame,
+        replacing: Collection[Partition] = (),
+        changed: DataFrame | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Add `rows` in place of what the partitions in `replacing` held, and put `changed` in the change feed.
 
         Spark's overwrite deletes a partition before it moves the new files in, and a stop in between
         would lose rows that exist nowhere else. So the rows, which may come from the table itself, are
-        first completed in a journal beside it, from which `prepare` finishes an interrupted change.
+        written once, to a journal beside it, and `prepare` finishes an interrupted move from there.
         """
         entry = files.OwnFolder(self.spark, self._journal)
-        self._writer(rows, "static").parquet(files.join(entry.path, "rows"))
+        staged = self._staged(entry.path)
+        writes = [partial(self._write, rows, staged.path)]
+        if changed is not None and self.change_feed:
+            writes.append(partial(changed.write.parquet, files.join(entry.path, "changed")))
+        try:
+            side_by_side(self.spark, *writes)
+            if check:
+                check(staged.read())
+        except Exception:
+            entry.remove()
+            raise
         files.write_text(self.spark, files.join(entry.path, "draft"), json.dumps(sorted(replacing)))
         entry.move("draft", _READY)
         self._publish(entry.path)
@@ -126,28 +166,33 @@ class Table:
     def _spec(self, partition: Partition) -> list[str]:
         return [f"{name}={value}" for name, value in zip(self.partition_by, partition)]
 
+    def _staged(self, entry: str) -> "Table":
+        return replace(self, path=files.join(entry, "rows"))
+
     def _publish(self, entry: str) -> None:
         """Carry out a journal entry. Stopped at any point, this can be done again."""
-        staged = replace(self, path=files.join(entry, "rows"))
-        filled = staged.partitions()
-        replacing = set(map(tuple, json.loads(files.read_text(self.spark, files.join(entry, _READY)))))
-        for partition in filled - replacing:
-            folder = files.join(self.path, *self._spec(partition))
-            files.make_folder(self.spark, folder)
-            for file in files.children(self.spark, files.join(staged.path, *self._spec(partition))):
-                # An object store renames by copying, so a stop can leave a file in both places.
-                if not files.exists(self.spark, files.join(folder, file.name)):
-                    files.move(self.spark, file.path, files.join(folder, file.name))
-        if replacing & filled:
-            self._writer(staged.read().where(self.within(replacing)), "dynamic").parquet(self.path)
-        for partition in replacing - filled:
-            # A dynamic overwrite skips a partition that gets no rows; it has to be named.
-            self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION ({', '.join(self._spec(partition))}) SELECT * FROM {{nothing}}",
-                table=self.read(),
-                nothing=staged.read().drop(*self.partition_by).limit(0),
-            )
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+        staged, changed, cleared = self._staged(entry), files.join(entry, "changed"), files.join(entry, _CLEARED)
+        if not files.exists(self.spark, cleared):
+            self._clear(json.loads(files.read_text(self.spark, files.join(entry, _READY))))
+            files.write_text(self.spark, cleared, "")
+        specs = [self._spec(partition) for partition in staged.partitions()]
+        files.move_contents(self.spark, {files.join(staged.path, *at): files.join(self.path, *at) for at in specs})
+        if files.exists(self.spark, changed):
+            files.move_contents(self.spark, {changed: files.join(self.change_feed, entry.rsplit("/", 1)[1])})
+
+    def _clear(self, partitions: Collection[Partition]) -> None:
+        """Overwrite the partitions whose successors are complete in the journal."""
+        filled = [one for one in partitions if not files.is_empty(self.spark, files.join(self.path, *self._spec(one)))]
+        if not filled:
+            return
+        stored, nothing = self.read(), small_frame(self.spark, [], self.schema).drop(*self.partition_by)
+        for partition in filled:
+            if partition:
+                target = f"{{table}} PARTITION ({', '.join(self._spec(partition))})"
+                self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{nothing}}", table=stored, nothing=nothing)
+            else:
+                self._write(nothing, self.path)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.mode("overwrite").partitionBy(*self.partition_by)
-        return writer.options(compression="snappy", partitionOverwriteMode=overwrite_mode)
+        writer.options(compression="snappy", partitionOverwriteMode="static").parquet(folder)

@@ -1,7 +1,7 @@
 """Bursts of card activity, which a late transaction may extend or merge at any time.
 
 The store is a ledger: a batch posts the bursts that it creates with sign +1, and those that they
-absorb with sign -1. Nothing is ever rewritten.
+absorb with sign -1. A burst is posted in every week that it reaches, so a batch finds it in its own weeks.
 """
 
 from datetime import timedelta
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardlake.dataset import open_dataset
-from cardlake.functions.dates import micros, period_number, utc_date
+from cardlake.functions.dates import HOUR, micros, period_number, utc_date
 from cardlake.functions.measures import money_sum
 from cardlake.operators.joins import lookup
 from cardlake.schemas import column_names
-from cardlake.sources.batch_log import BatchLog
 from cardlake.streaming.runner import Replay, run_replay
-from cardlake.workspace import scratch_folder
+from cardlake.streaming.state import WEEK_DAYS, EventState
+from cardlake.workspace import materialised, scratch_folder
 
 _BURST_SCHEMA = """
     card_id bigint, burst_start timestamp, burst_end timestamp,
@@ -26,8 +26,8 @@ _BURST_SCHEMA = """
 _BURST = column_names(_BURST_SCHEMA)
 
 
-def burst_ledger(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, folder, f"{_BURST_SCHEMA}, sign bigint, end_date date", sort_by="end_date")
+def burst_ledger(spark: SparkSession, folder: str) -> EventState:
+    return EventState(spark, folder, f"{_BURST_SCHEMA}, sign bigint, day date", "day")
 
 
 def current_bursts(postings: DataFrame) -> DataFrame:
@@ -35,14 +35,18 @@ def current_bursts(postings: DataFrame) -> DataFrame:
     return _netted(postings).drop("sign")
 
 
-def burst_job(transactions: DataFrame, ledger: BatchLog, quiet: timedelta = timedelta(minutes=30)) -> DataStreamWriter:
+def burst_job(transactions: DataFrame, ledger: EventState, quiet: timedelta = HOUR / 2) -> DataStreamWriter:
     """Group each card's silver transactions into bursts that are more than `quiet` apart."""
 
     def update(rows: DataFrame, batch: int) -> None:
-        touched = current_bursts(_within_reach(ledger.read(before=batch), rows, quiet))
+        nearby = ledger.near(rows.select(utc_date("transaction_timestamp").alias("day")), quiet.days + 1, before=batch)
+        touched = current_bursts(_within_reach(nearby, rows, quiet))
         merged = _joined_up(touched.unionByName(_stretches(rows, quiet)), quiet)
         postings = _netted(merged.withColumn("sign", F.lit(1)).union(touched.withColumn("sign", F.lit(-1))))
-        ledger.write(batch, postings.withColumn("end_date", utc_date("burst_end")))
+        first, last = utc_date("burst_start"), utc_date("burst_end")
+        days = F.array_union(F.sequence(first, last, F.make_interval(days=F.lit(WEEK_DAYS))), F.array(last))
+        with materialised(postings.withColumn("day", F.explode(days))) as posted:
+            ledger.append(batch, posted)
 
     return transactions.writeStream.foreachBatch(update)
 
@@ -81,9 +85,7 @@ def _within_reach(postings: DataFrame, transactions: DataFrame, quiet: timedelta
     earliest = f"timestamp_micros(unix_micros(min(transaction_timestamp)) - {micros(quiet)})"
     latest = f"timestamp_micros(unix_micros(max(transaction_timestamp)) + {micros(quiet)})"
     spans = transactions.groupBy("card_id").agg(F.expr(f"{earliest} AS earliest"), F.expr(f"{latest} AS latest"))
-    [(first_day,)] = transactions.agg(F.unix_date(utc_date(earliest))).collect()
-    recent = postings.where(F.col("end_date") >= F.date_from_unix_date(F.lit(first_day)))
-    return lookup(recent, spans, ["card_id"], "inner").where("burst_end >= earliest AND burst_start <= latest")
+    return lookup(postings, spans, ["card_id"], "inner").where("burst_end >= earliest AND burst_start <= latest")
 
 
 def _joined_up(parts: DataFrame, quiet: timedelta) -> DataFrame:

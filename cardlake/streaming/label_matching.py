@@ -8,9 +8,10 @@ from cardlake.dataset import open_dataset
 from cardlake.layers import labels, transactions
 from cardlake.layers.feeds import LABELS, TRANSACTIONS
 from cardlake.operators.json_members import member_entries
-from cardlake.sources.batch_log import BatchLog, near_days_of
+from cardlake.sources.batch_log import BatchLog
 from cardlake.streaming.runner import Replay, run_replay
-from cardlake.workspace import scratch_folder, side_by_side
+from cardlake.streaming.state import EventState
+from cardlake.workspace import materialised, scratch_folder, side_by_side
 
 MATCH_SCHEMA = "transaction_id bigint, transaction_date date, label_date date, is_fraud boolean, delay_days int"
 
@@ -22,7 +23,7 @@ def matching_job(
     raw_transactions: DataFrame, label_files: DataFrame, state_folder: str, matches: BatchLog, within_days: int = 30
 ) -> DataStreamWriter:
     """Append each distinct pair once, in the batch that brings its second half, whichever that is."""
-    arrivals = BatchLog(matches.spark, state_folder, _ARRIVAL_SCHEMA, sort_by="day")
+    arrivals = EventState(matches.spark, state_folder, _ARRIVAL_SCHEMA, "day")
     entries = LABELS.clean(member_entries(label_files, labels.MEMBER), keep=["delivery_date"])
     both_streams = (
         transactions.valid(raw_transactions)
@@ -31,9 +32,9 @@ def matching_job(
     )
 
     def update(rows: DataFrame, batch: int) -> None:
-        new = arrivals.write(batch, rows.distinct())
-        earlier = arrivals.read(before=batch).where(near_days_of(new, "day", within_days))
-        matches.write(batch, _new_matches(new, earlier, within_days))
+        with materialised(rows.distinct()) as new:
+            matches.write(batch, _new_matches(new, arrivals.near(new, within_days, before=batch), within_days))
+            arrivals.append(batch, new)
 
     return both_streams.writeStream.foreachBatch(update)
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardlake.dataset import open_dataset
-from cardlake.incremental.transactions import apply_delivery
+from cardlake.incremental.merge import merge
+from cardlake.incremental.transactions import LEAST_ROW, apply_delivery
 from cardlake.lake import Lake
 from cardlake.layers import gold
 from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS
@@ -36,9 +37,26 @@ def follow_transactions(lake: Lake, every: str | None = None) -> StreamingQuery:
 
 
 def gold_job(transactions: DataFrame, lookups: Lake, target: Table) -> DataStreamWriter:
-    """Append silver transactions to gold. One without a label, category or card is not held back."""
-    rows = gold.enrich(transactions, *[lookups.silver(feed).read() for feed in (LABELS, CATEGORIES, CARDS)])
-    return target.appender(rows.selectExpr(*target.columns))
+    """Add new silver transactions to gold, and let corrected ones replace their rows by silver's own rule.
+
+    One without a label, category or card is not held back. Each batch reads the lookups as they are then,
+    and of the labels only its own id ranges. Gold stays a plain table, which other jobs may write in between.
+    """
+    labels = lookups.silver(LABELS)
+    target.prepare()
+
+    def update(rows: DataFrame, _: int) -> None:
+        flags = labels.read().where(labels.within(labels.partitions_of(rows)))
+        enriched = gold.enrich(rows, flags, lookups.newest(CATEGORIES), lookups.newest(CARDS))
+        merge(target, enriched.selectExpr(*target.columns), [TRANSACTIONS.key], LEAST_ROW)
+
+    return transactions.writeStream.foreachBatch(update)
+
+
+def follow_silver(lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Start or resume `gold_job` on the rows that merges have changed in a lake's silver transactions."""
+    job = gold_job(lake.silver(TRANSACTIONS).changes(), lake, lake.gold)
+    return start(job, lake.folder("checkpoints", "gold"), every)
 
 
 def card_report_job(transactions: DataFrame, lookups: Lake, state_folder: str, report: Table) -> DataStreamWriter:

@@ -12,9 +12,10 @@ from cardlake.operators.dedup import keep_least
 from cardlake.operators.joins import lookup
 from cardlake.operators.sequences import with_running_total
 from cardlake.schemas import column_names
-from cardlake.sources.batch_log import BatchLog, near_days_of
+from cardlake.sources.batch_log import BatchLog
 from cardlake.streaming.runner import Replay, run_replay
-from cardlake.workspace import scratch_folder, side_by_side
+from cardlake.streaming.state import EventState
+from cardlake.workspace import materialised, scratch_folder, side_by_side
 
 ALERT_SCHEMA = """
     card_id bigint, month_start date, transaction_id bigint, transaction_timestamp timestamp,
@@ -28,24 +29,26 @@ _ORDER = ["transaction_timestamp", "transaction_id"]
 
 def limit_job(transactions: DataFrame, cards: DataFrame, state_folder: str, alerts: BatchLog) -> DataStreamWriter:
     """Append at most one alert per card and month. Batches must bring whole transaction dates, in order."""
-    spending = BatchLog(alerts.spark, state_folder, _SPENDING_SCHEMA, sort_by="month_start")
+    spending = EventState(alerts.spark, state_folder, _SPENDING_SCHEMA, "month_start")
     limits = cards.where("credit_limit > 0").select("card_id", "credit_limit")
 
     def update(rows: DataFrame, batch: int) -> None:
         sums = [money_sum("amount").alias("net"), money_sum("amount", where="amount > 0").alias("purchases")]
-        spent = spending.write(batch, rows.groupBy(*_STATEMENT).agg(*sums))
-        same_months = near_days_of(spent, "month_start", 0)
-        spent_before = spending.read(before=batch).where(same_months)
-        opening = spent_before.groupBy(*_STATEMENT).agg(money_sum("net").alias("opening"))
-        # Only statements that could pass their limit in this batch are followed row by row.
-        at_risk = (
+        with materialised(rows.groupBy(*_STATEMENT).agg(*sums)) as spent:
+            alerts.write(batch, _first_over_limit(lookup(rows, at_risk(spent, batch), _STATEMENT, "inner")))
+            spending.append(batch, spent)
+
+    def at_risk(spent: DataFrame, batch: int) -> DataFrame:
+        """Only statements that could pass their limit in this batch are followed row by row."""
+        same_months = F.col("month_start").isin([day for (day,) in spent.select("month_start").distinct().collect()])
+        opening = spending.near(spent, 0, before=batch).groupBy(*_STATEMENT).agg(money_sum("net").alias("opening"))
+        return (
             spent.join(limits, "card_id")
             .join(opening, _STATEMENT, "left")
             .fillna({"opening": 0})
             .where("opening + purchases > credit_limit")
             .join(alerts.read(before=batch).where(same_months), _STATEMENT, "left_anti")
         )
-        alerts.write(batch, _first_over_limit(lookup(rows, at_risk, _STATEMENT, "inner")))
 
     return transactions.withColumn("month_start", month_start("transaction_date")).writeStream.foreachBatch(update)
 

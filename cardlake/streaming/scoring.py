@@ -31,7 +31,8 @@ def stream_fraud_scoring(
     spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF, model_folder: str | None = None
 ) -> DataFrame:
     """Train and save a model on the time before the cutoff, then score all later transactions as a stream."""
-    data, model_folder = open_dataset(spark, folder), model_folder or scratch_folder(spark, "fraud-model")
+    data = open_dataset(spark, folder)
+    model_folder = model_folder or data.new_version("models", "streaming_fraud")
     labelled, lookups = side_by_side(
         spark, lambda: materialise(data.labelled(*TRANSACTION_COLUMNS)), lambda: data.stored(CARDS, USERS)
     )

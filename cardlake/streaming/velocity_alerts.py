@@ -1,19 +1,20 @@
 """Alerts for cards that are used many times within a sliding hour."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardlake.dataset import open_dataset
-from cardlake.functions.dates import HOUR, micros, period_number, utc_date
+from cardlake.detection.velocity import BUSY_HOUR_EVENTS, busy_hours
+from cardlake.functions.dates import utc_date, utc_date_sql
 from cardlake.incremental.merge import merge
 from cardlake.layers import transactions
 from cardlake.layers.feeds import TRANSACTIONS
 from cardlake.schemas import column_names
-from cardlake.sources.batch_log import BatchLog, near_days_of
 from cardlake.sources.tables import Table
 from cardlake.streaming.runner import Replay, run_replay
-from cardlake.workspace import scratch_folder
+from cardlake.streaming.state import EventState
+from cardlake.workspace import materialised, scratch_folder
 
 _ALERT_SCHEMA = "card_id bigint, window_start timestamp, window_end timestamp, event_count bigint"
 _EVENT_SCHEMA = "transaction_id bigint, card_id bigint, transaction_timestamp timestamp, transaction_date date"
@@ -21,20 +22,23 @@ _EVENT_SCHEMA = "transaction_id bigint, card_id bigint, transaction_timestamp ti
 
 def alert_table(spark: SparkSession, folder: str) -> Table:
     """The alerts, partitioned by `window_month` (yyyyMM) so that a batch rewrites only the months it touches."""
-    return Table(spark, folder, f"{_ALERT_SCHEMA}, window_month int", ("window_month",))
+    day = utc_date_sql("window_start")
+    return Table(spark, folder, _ALERT_SCHEMA, ("window_month",), partition_value=f"year({day}) * 100 + month({day})")
 
 
-def velocity_job(raw: DataFrame, state_folder: str, alerts: Table, min_events: int = 5) -> DataStreamWriter:
+def velocity_job(
+    raw: DataFrame, state_folder: str, alerts: Table, min_events: int = BUSY_HOUR_EVENTS
+) -> DataStreamWriter:
     """Keep one alert per card and busy hour, for hours that start every 15 minutes. A re-sent row counts once."""
-    events = BatchLog(alerts.spark, state_folder, _EVENT_SCHEMA, sort_by="transaction_date")
+    events = EventState(alerts.spark, state_folder, _EVENT_SCHEMA, "transaction_date")
     alerts.prepare()
 
     def update(rows: DataFrame, batch: int) -> None:
-        new = events.write(batch, rows)
-        earlier = events.read(before=batch).where(near_days_of(new, "transaction_date", 1))
-        busy = _busy_hours(new.unionByName(_neighbours(earlier, new)), min_events)
-        # A window at the edge of what was read may be undercounted, but counts only grow: the greatest is right.
-        merge(alerts, busy, ["card_id", "window_start"], ["-event_count"])
+        with materialised(rows) as new:
+            busy = busy_hours(new.unionByName(_neighbours(events.near(new, 1, before=batch), new)), min_events)
+            # A window at the edge of what was read may be undercounted, but counts only grow: the greatest is right.
+            merge(alerts, busy, ["card_id", "window_start"], ["-event_count"])
+            events.append(batch, new)
 
     return transactions.valid(raw).select(*column_names(_EVENT_SCHEMA)).writeStream.foreachBatch(update)
 
@@ -46,27 +50,6 @@ def _neighbours(earlier: DataFrame, new: DataFrame) -> DataFrame:
     return earlier.join(touched.distinct(), touched.columns, "left_semi")
 
 
-def _busy_hours(events: DataFrame, min_events: int) -> DataFrame:
-    """Few quarter hours have enough events around them; only those are copied into their four windows.
-
-    The search sees one row per card and quarter hour, so the calendar bounds it.
-    """
-    around = Window.partitionBy("card_id").orderBy("quarter").rangeBetween(-3, 3)
-    start, day = F.timestamp_micros(F.col("quarter") * micros(HOUR / 4)), utc_date("window_start")
-    return (
-        events.distinct()
-        .groupBy("card_id", period_number("transaction_timestamp", HOUR / 4).alias("quarter"))
-        .count()
-        .withColumn("nearby", F.sum("count").over(around))
-        .where(f"nearby >= {min_events}")
-        .groupBy("card_id", F.window(start, "1 hour", "15 minutes"))
-        .agg(F.sum("count").alias("event_count"))
-        .where(f"event_count >= {min_events}")
-        .selectExpr("card_id", "window.start AS window_start", "window.end AS window_end", "event_count")
-        .withColumn("window_month", F.year(day) * 100 + F.month(day))
-    )
-
-
 def stream_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw transactions, and return the hours in which a card made five or more."""
     replay = Replay(open_dataset(spark, folder).raw(TRANSACTIONS), "delivery_date")

@@ -6,11 +6,12 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from typing import TypeVar
 
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.errors import CardlakeError
@@ -25,6 +26,7 @@ Result = TypeVar("Result")
 
 _scratch: dict[str, files.OwnFolder] = {}
 _scratch_lock = threading.Lock()
+_release_steps: list[Callable[[], object]] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,9 +55,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         return files.join(_scratch[shared].path, f"{purpose}-{uuid.uuid4().hex}")
 
 
+def on_release(step: Callable[[], object]) -> None:
+    """Have `release_scratch` also take a step, such as dropping a scratch database, if the session still runs."""
+    _release_steps.append(step)
+
+
 @atexit.register
 def release_scratch() -> None:
-    """Remove the scratch folders that this process made. Query results that read them become invalid."""
+    """Remove the scratch folders and databases that this process made. Results that read them become invalid."""
+    while _release_steps:
+        with suppress(Py4JError, PySparkException, ConnectionError):
+            _release_steps.pop()()
     with _scratch_lock, suppress(Py4JError, ConnectionError):
         while _scratch:
             _scratch.popitem()[1].remove()
@@ -80,6 +90,18 @@ def materialised(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def latest_only() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialise` for loops: each table goes when the next is complete, and the last with the block."""
+    with ExitStack() as current:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(materialised(rows))
+
+        yield store
+
+
 def _stored(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.queries import Query
@@ -15,6 +16,8 @@ from cardlake.statements import statement
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

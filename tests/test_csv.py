@@ -7,7 +7,14 @@ import pytest
 from cardlake.errors import HeaderError
 from cardlake.lake import read_feed
 from cardlake.layers.feeds import TRANSACTIONS
-from cardlake.quality.csv_files import check_headers, read_records, report_refused
+from cardlake.quality.csv_files import (
+    check_headers,
+    csv_header_validation,
+    csv_transaction_read,
+    read_records,
+    report_refused,
+)
+from cardlake.quality.label_files import fraud_label_validation
 from cardlake.sources.csv_folders import read_csv, reporting_header_errors, write_csv
 from cardlake.sources.literals import small_frame
 from tests.samples import TRANSACTION, csv_text, documents, raw, transaction
@@ -43,6 +50,23 @@ def test_written_values_come_back_unchanged(spark, tmp_path, texts):
     assert rows_of(read_csv(spark, str(tmp_path / "csv"))) == rows_of(rows)
 
 
+def test_a_value_with_a_line_break_changes_nothing_for_other_files(spark, tmp_path):
+    written = [("1", "100%0A"), ("2", "two\nlines%0A")]
+    write_csv(small_frame(spark, written, "a string, b string"), str(tmp_path / "csv"))
+    folder = write_files(tmp_path / "csv", open_quote='a,b\n3,"x\n4,y\n', crlf="a,b\r\n5,%25\r\n")
+    assert rows_of(read_csv(spark, folder)) == [*written, ("3", "x"), ("4", "y"), ("5", "%25")]
+
+
+def test_files_of_no_bytes_are_audited_and_refused_names_stay_in_the_lake(spark, lake):
+    write_files(lake.bronze("fraud_labels"), **{"no bytes 100%": "", "odd name é": "{}"})
+    write_files(lake.bronze("transaction_files"), good=csv_text(TRANSACTION, transaction()), none="")
+    assert values_of(fraud_label_validation(spark, lake.root), "status") == ["EMPTY", "NO_TARGET", "OK"]
+    assert values_of(csv_header_validation(spark, lake.root), "status") == ["EMPTY", "OK"]
+    assert csv_transaction_read(spark, lake.root).count() == 1
+    refused = spark.read.parquet(lake.folder("audit", "refused_files", "*"))
+    assert rows_of(refused, "file_name", "status") == [(f"file:{lake.bronze('transaction_files')}/none", "EMPTY")]
+
+
 def test_rows_are_dated_by_their_delivery_folder(spark, tmp_path):
     write_files(tmp_path / "delivery_date=2023-05-06", one=csv_text(TRANSACTION, transaction()))
     assert values_of(read_feed(spark, TRANSACTIONS, str(tmp_path)), "delivery_date") == [date(2023, 5, 6)]

@@ -2,23 +2,20 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from cardlake.incremental.card_report import QuarterlyCardReport
-from cardlake.incremental.cards import apply_card_updates, current_cards, start_card_table
+from cardlake.incremental.cards import apply_card_updates, start_card_table
 from cardlake.incremental.gold import refresh_gold
 from cardlake.incremental.labels import apply_labels
-from cardlake.incremental.transactions import (
-    LATEST_DELIVERY,
-    apply_corrections,
-    apply_delivery,
-    backfill,
-    corrected_table,
-)
+from cardlake.incremental.merge import merge
+from cardlake.incremental.transactions import apply_corrections, apply_delivery, backfill, corrections_quarantine
 from cardlake.lake import Lake
 from cardlake.layers import gold
 from cardlake.layers.feeds import CARDS, LABELS, TRANSACTIONS
+from cardlake.layers.runs import Run
 from cardlake.plans.gold import enriched
 from cardlake.sources import files
 from cardlake.sources.literals import small_frame
@@ -38,23 +35,26 @@ def month_files(table: Table, month: int) -> dict[str, int]:
     return stored_files(Path(table.path, "transaction_year=2023", f"transaction_month={month}"))
 
 
-@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
-def test_the_latest_delivery_wins_in_any_order_and_a_repeat_touches_no_file(spark, tmp_path, quarantine, order):
-    batches = [
-        [transaction(), transaction(id="2", date="2023-02-01")],
-        [transaction(date="2023-03-01", delivery_date=APRIL), transaction(id="2", amount="?", delivery_date=APRIL)],
-    ]
-    table = corrected_table(Lake(spark, str(tmp_path)))
+CORRECTIONS = [
+    [transaction(), transaction(id="2", date="2023-02-01"), *[transaction(id="?")] * 2],
+    [transaction(date="2023-03-01", delivery_date=JULY), transaction(id="2", amount="?", delivery_date=JULY)],
+    [transaction(id="3", date="2023-02-02", delivery_date=JULY), transaction(id="2", amount="!", delivery_date=JULY)],
+]
 
-    def apply(number: int) -> dict[str, int]:
-        apply_delivery(table, quarantine, raw(spark, "transactions", *batches[number]), number, LATEST_DELIVERY)
-        return stored_files(table.path)
 
-    _, after_both = map(apply, order)
-    assert apply(1) == after_both
-    assert rows_of(table.read(), "transaction_id", "transaction_month") == [(1, 3), (2, 2)]
+@pytest.mark.parametrize("calls", ["0 1 2", "2 1 0", "1 012 0"])
+def test_corrections_end_alike_for_reversed_same_day_and_repeated_batches(spark, calls):
+    lake = Lake.scratch(spark)
+    for call in calls.split():
+        rows = [row for number in call for row in CORRECTIONS[int(number)]]
+        table = apply_corrections(lake, raw(spark, "transactions", *rows), batches=1)
+    assert rows_of(table.read(), "transaction_id", "transaction_month") == [(1, 3), (2, 2), (3, 2)]
     assert table.partitions() == {(2023, 2), (2023, 3)}
-    assert values_of(quarantine.read(), "rejection_reason") == ["INVALID_AMOUNT"]
+    assert values_of(corrections_quarantine(lake).read(), "transaction_id") == [None, None, 2, 2]
+
+    stored = stored_files(table.path), stored_files(corrections_quarantine(lake).path)
+    apply_corrections(lake, raw(spark, "transactions", *CORRECTIONS[1], *CORRECTIONS[2]), batches=1)
+    assert (stored_files(table.path), stored_files(corrections_quarantine(lake).path)) == stored
 
 
 def test_corrections_resume_after_the_last_finished_batch(spark, monkeypatch):
@@ -63,20 +63,33 @@ def test_corrections_resume_after_the_last_finished_batch(spark, monkeypatch):
     write_text = files.write_text
 
     def stop_before_the_second_mark(session, path: str, text: str) -> None:
-        if path.endswith(str(APRIL)):
+        if text.endswith(str(APRIL)):
             raise InterruptedError
         write_text(session, path, text)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "write_text", stop_before_the_second_mark)
         apply_corrections(lake, raw(spark, "transactions", *rows), batches=3)
-    rejected = lake.folder("quarantine", "corrections")
-    first_batch = stored_files(Path(rejected, "batch=20230101"))
 
-    table = apply_corrections(lake, raw(spark, "transactions", *rows), batches=1)
+    monkeypatch.setattr("cardlake.incremental.transactions.merge", merges := Mock(wraps=merge))
+    table = apply_corrections(lake, raw(spark, "transactions", *rows), batches=3)
+    assert merges.call_count == 2
     assert rows_of(table.read(), "amount", "delivery_date") == [(7, JULY)]
-    assert values_of(spark.read.parquet(rejected), "amount") == [1, 4, 7]
-    assert first_batch and stored_files(Path(rejected, "batch=20230101")) == first_batch
+    assert values_of(corrections_quarantine(lake).read(), "amount") == [1, 4, 7]
+
+
+def test_one_changed_label_rewrites_one_id_range_however_the_ids_are_spread(spark):
+    labels = Lake.scratch(spark).silver(LABELS)
+    ids = [-(2**63), -1, 5, 2**63 - 1, *[number * 3**17 for number in range(1, 40)]]
+
+    def apply(flags: dict) -> None:
+        merge(labels, Run().stamp(small_frame(spark, flags.items(), LABELS.schema)), [LABELS.key], ["is_fraud"])
+
+    apply(dict.fromkeys(ids, True))
+    before = stored_files(labels.path)
+    apply({**dict.fromkeys(ids, True), 5: False})
+    assert rows_of(labels.read(), *LABELS.columns) == [(key, key != 5) for key in sorted(ids)]
+    assert {name.split("/")[0] for name, _ in before.items() ^ stored_files(labels.path).items()} == {"id_range=0"}
 
 
 def test_a_backfill_rewrites_only_the_months_that_lose_a_row(spark, quarantine):
@@ -129,7 +142,7 @@ def test_a_gold_refresh_rebuilds_only_changed_months_and_drops_emptied_ones(spar
 
 
 def test_a_card_keeps_its_newest_state_whole_whatever_comes_later(spark, tmp_path):
-    table = current_cards(Lake(spark, str(tmp_path)))
+    table = Lake(spark, str(tmp_path)).current_cards
     start_card_table(table, CARDS.silver(raw(spark, "cards", card(id="1"), card(id="2"), card(id=None))))
     newer = [card(id=number, credit_limit=None, delivery_date=JULY) for number in "23"]
     older = [card(id=number, credit_limit="$5", delivery_date=APRIL) for number in "23"]

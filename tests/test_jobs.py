@@ -9,15 +9,14 @@ import pytest
 
 from cardlake.cli import main
 from cardlake.errors import EmptyInputError, HeaderError, RowCountError, StageError
-from cardlake.incremental.cards import current_cards
 from cardlake.lake import Lake
-from cardlake.layers import gold
 from cardlake.layers.feeds import CARDS, CSV_FEEDS, FEEDS, LABELS, TRANSACTIONS
 from cardlake.layers.runs import STAMP_COLUMNS, Run
-from cardlake.plans.gold import REPORT_TABLE, build_gold, count_fraud_flags
+from cardlake.plans.gold import REPORT_TABLE, build_customer_gold, build_gold, count_fraud_flags, enriched
 from cardlake.plans.history import read_history
 from cardlake.plans.lakehouse import run_lakehouse
 from cardlake.plans.masking import salted_tokens
+from cardlake.plans.outcomes import read_outcomes
 from cardlake.plans.registration import bronze_catalog_registration, silver_catalog_registration
 from cardlake.plans.silver import RAW_FEEDS, load_feed, load_raw_feeds, raw_to_silver_job
 from cardlake.queries import QUERIES
@@ -109,6 +108,11 @@ def test_a_failed_stage_is_named_and_the_run_resumes_there(lake):
     with pytest.raises(StageError, match="labels"):
         run_lakehouse(lake, "resumed")
     assert not lake.gold.exists()
+    outcomes = read_outcomes(lake.spark, lake.job_history_folder)
+    assert rows_of(outcomes, "stage", "status", "started < ended", "left(error, 15)") == [
+        ("labels", "FAILED", True, "EmptyInputError"),
+        ("silver", "SUCCEEDED", True, None),
+    ]
 
     labels.write_text(intact)
     bronze, silver = stored_files(lake.folder("bronze")), stored_files(lake.silver(TRANSACTIONS).path)
@@ -119,13 +123,22 @@ def test_a_failed_stage_is_named_and_the_run_resumes_there(lake):
     assert stored_files(lake.folder("bronze")) == bronze
 
 
-def test_a_lookup_that_repeats_a_key_fails_the_gold_build(spark, loaded_lake):
+def test_a_lookup_that_repeats_a_key_fails_the_build_and_leaves_gold_as_it_was(spark, loaded_lake):
     copy = Lake.scratch(spark)
-    for feed in gold.INPUTS:
+    for feed in FEEDS:
         rows = loaded_lake.silver(feed).read()
         copy.silver(feed).overwrite(rows.union(rows) if feed is CARDS else rows)
-    with pytest.raises(RowCountError, match="4 transactions became 7 rows"):
-        build_gold(copy, copy.gold)
+    for build, table in ((build_gold, copy.gold), (build_customer_gold, copy.customer_gold)):
+        build(loaded_lake, table)
+        good = stored_files(copy.folder("gold"))
+        with pytest.raises(RowCountError, match="4 transactions became 7 rows"):
+            build(copy, table)
+        assert stored_files(copy.folder("gold")) == good and table.read().count() == 4
+
+
+def test_stored_labels_are_never_broadcast(loaded_lake):
+    plan = final_plan(enriched(loaded_lake))
+    assert "SortMergeJoin [transaction_id" in plan and "BroadcastHashJoin [transaction_id" not in plan
 
 
 def test_the_salt_shows_in_no_plan(spark):
@@ -194,10 +207,12 @@ def test_each_job_can_be_started_on_its_own(spark, lake, tmp_path):
     run("labels-to-silver", lake.bronze(LABELS.name), lake.silver(LABELS).path)
     write_files(lake.bronze("transactions"), second=csv_text(TRANSACTION, transaction(id="6")))
     run("follow", lake.root)
+    run("follow-gold", lake.root)
     run("compact", lake.root)
     run("refresh-gold", lake.root)
+    new_card = csv_text(CARD, card(id="555", card_brand="Updated"))
+    run("apply-card-updates", lake.root, write_files(tmp_path / "new-cards", one=new_card))
     run("silver-to-gold", lake.root, "--customers")
-    run("apply-card-updates", lake.root, write_files(tmp_path / "new-cards", one=csv_text(CARD, card(id="102"))))
     run("apply-labels", lake.root, write_files(tmp_path / "new-labels", one=label_text({6: "Yes"})))
     run("publish-report", lake.root, "--database", "published")
     run("register", lake.root, "--database", "stepwise")
@@ -206,7 +221,10 @@ def test_each_job_can_be_started_on_its_own(spark, lake, tmp_path):
 
     assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [(None, 2), (False, 1), (True, 2)]
     assert len(stored_files(lake.silver(TRANSACTIONS).path)) == 2
-    assert values_of(current_cards(lake).read(), "card_id") == [100, 101, 102]
+    assert values_of(lake.current_cards.read(), "card_id") == [100, 101, 555]
+    assert values_of(lake.gold.read().where("card_id = 555"), "card_brand") == ["Updated"]
+    run("history", lake.root, "--output", str(tmp_path / "history"))
+    assert values_of(spark.read.parquet(str(tmp_path / "history")), "status") == ["SUCCEEDED"] * 11
     assert values_of(spark.table("stepwise.customer_card_analysis"), "fraud_transaction_count") == [0, 0, 2]
     assert spark.table("stepwise.bronze_transactions").count() == 7
     assert values_of(spark.table("stepwise.gold_customer_analytics"), "client_known") == [False, *[True] * 4]
@@ -215,10 +233,18 @@ def test_each_job_can_be_started_on_its_own(spark, lake, tmp_path):
 def test_bad_input_gives_a_message_and_a_failing_status(spark, tmp_path, caplog):
     assert main(["labels-to-silver", write_files(tmp_path / "in", one="{}"), str(tmp_path / "out")], spark) == 1
     assert "no usable entry" in caplog.text
+    assert rows_of(read_outcomes(spark, f"{tmp_path}/out.history"), "stage", "status") == [("labels-to-silver", "FAILED")]
     assert main(["query", "card_velocity", str(tmp_path / "nowhere")], spark) == 1
     assert "Path does not exist" in caplog.text
 
 
+def test_a_trained_model_is_kept_and_scores_again_from_the_command_line(spark, odd_snapshot, lake, tmp_path):
+    assert main(["score", lake.root], spark) == 1
+    trained = rows_of(QUERIES["fraud_model_scores"](spark, odd_snapshot), "transaction_id", "fraud_score")
+    assert main(["score", odd_snapshot, "--since", "2023-07-01", "--output", str(tmp_path / "scores")], spark) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "scores")), "transaction_id", "fraud_score") == trained
+
+
 def test_a_query_takes_its_parameters_from_the_command_line(spark, loaded_lake, capsys, caplog):
     query = ["query", "salted_identifier_masking", loaded_lake.root, "--parameter"]
     assert main([*query, "salt="], spark) == 0

@@ -61,7 +61,8 @@ def test_the_least_valid_row_survives_and_every_rejected_one_is_kept(spark):
 def test_some_columns_in_any_row_order_equal_those_of_the_whole_table(spark, odd_snapshot, columns):
     rows = Snapshot(spark, odd_snapshot).raw(TRANSACTIONS)
     reordered = rows.repartition(5, "amount").sortWithinPartitions("zip", ascending=False)
-    assert rows_of(transactions.silver_columns(reordered, columns)) == rows_of(TRANSACTIONS.silver(rows), *columns)
+    cleaned = transactions.clean(reordered)
+    assert rows_of(transactions.silver_columns(cleaned, columns)) == rows_of(TRANSACTIONS.silver(rows), *columns)
 
 
 def test_cards_are_masked_and_those_without_an_id_count_as_one(spark):

@@ -16,7 +16,7 @@ from cardlake.layers.feeds import TRANSACTIONS
 from cardlake.operators.dedup import keep_least
 from cardlake.operators.joins import lookup
 from cardlake.operators.ranking import share_of, with_rank
-from cardlake.operators.sequences import follows_within, latest_event, with_running_total
+from cardlake.operators.sequences import SLICE, follows_within, latest_event, with_even_slices, with_running_total
 from cardlake.operators.skew import heavy_keys
 from cardlake.sources.literals import small_frame
 from tests.support import final_plan, rows_of, settings
@@ -101,7 +101,7 @@ def test_repeated_keys_are_dropped_before_the_shuffle(skewed):
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
 
 
-def test_velocity_is_the_same_whichever_cards_are_cut_into_days(spark, odd_snapshot, odd_transactions):
+def test_velocity_is_the_same_whichever_cards_are_sliced(spark, odd_snapshot, odd_transactions):
     data = Snapshot(spark, odd_snapshot)
     rows = data.transactions("transaction_id", "card_id", "transaction_timestamp", "amount", "merchant_id")
     every_card = sorted({row["card_id"] for row in odd_transactions})
@@ -109,6 +109,13 @@ def test_velocity_is_the_same_whichever_cards_are_cut_into_days(spark, odd_snaps
     assert rows_of(with_velocity(rows, every_card)) == rows_of(with_velocity(rows, []))
 
 
+def test_a_card_that_is_busy_on_a_single_day_is_spread_over_many_slices(spark):
+    rows = spark.range(4000).selectExpr("1 AS card_id", "id * 1000 AS at")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = rows_of(with_even_slices(rows, ["card_id", "at"]).groupBy(SLICE).count(), "count")
+    assert len(sizes) == 8 and sizes[-1] < (1000,)
+
+
 def test_raw_text_is_parsed_once_and_only_where_it_is_needed(spark, odd_snapshot):
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(Snapshot(spark, odd_snapshot).labelled("amount"))

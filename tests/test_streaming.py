@@ -1,24 +1,29 @@
 """Streaming jobs under late rows and stops. Every batch here is stopped before its commit and run again."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
+from cardlake.incremental.labels import apply_labels
 from cardlake.lake import Lake
-from cardlake.layers.feeds import CARDS, TRANSACTIONS
+from cardlake.layers.feeds import CARDS, FEEDS, LABELS, TRANSACTIONS
 from cardlake.layers.runs import STAMP_COLUMNS
+from cardlake.plans.gold import enriched
+from cardlake.plans.lakehouse import run_lakehouse
 from cardlake.reports.card_totals import REPORT_SCHEMA, card_report
 from cardlake.sources.batch_log import BatchLog
+from cardlake.sources.literals import small_frame
 from cardlake.sources.tables import Table
 from cardlake.streaming import daily_totals, label_matching, limit_alerts, velocity_alerts
 from cardlake.streaming.bursts import burst_job, burst_ledger, current_bursts
-from cardlake.streaming.layers import card_report_job, gold_job, silver_job
+from cardlake.streaming.layers import card_report_job, follow_silver, follow_transactions, gold_job, silver_job
 from cardlake.streaming.runner import Replay, run_replay, small_state_session, start
+from cardlake.streaming.state import FILES_BEFORE_COMPACTION, EventState
 from cardlake.workspace import scratch_folder
-from tests.samples import documents, label_text, raw, transaction
-from tests.support import rows_of, values_of
+from tests.samples import TRANSACTION, csv_text, documents, label_text, raw, transaction
+from tests.support import rows_of, stored_files, values_of, write_files
 
 
 class Inbox:
@@ -98,6 +103,50 @@ def test_streamed_gold_equals_the_batch_table(spark, loaded_lake, silver_inbox):
     assert rows_of(target.read(), *expected.columns) == rows_of(expected)
 
 
+def test_gold_follows_a_real_lake_through_corrections_late_labels_and_a_restart(spark, lake):
+    def deliver(name: str, *rows: dict) -> None:
+        write_files(lake.bronze(TRANSACTIONS.name), **{name: csv_text(TRANSACTION, *rows)})
+        follow_transactions(lake).awaitTermination()
+        follow_silver(lake).awaitTermination()
+
+    run_lakehouse(lake)
+    deliver("second", transaction(id="3", date="2023-01-31"), transaction(id="6"))
+    late_labels = small_frame(spark, [("6", "Yes"), ("7", "Yes")], "key string, value string")
+    apply_labels(lake.silver(LABELS), lake.gold, late_labels)
+    for commit in ("0", ".0.crc"):
+        Path(lake.folder("checkpoints", "gold", "commits", commit)).unlink()
+    deliver("third", transaction(id="6", amount="$1"), transaction(id="7", date="2023-03"))
+
+    assert rows_of(lake.gold.read(), *lake.gold.columns) == rows_of(enriched(lake), *lake.gold.columns)
+    assert rows_of(lake.gold.read().where("is_fraud"), "transaction_id", "amount") == [(1, 25), (6, 1), (7, 25)]
+
+
+def test_a_gold_batch_reads_only_the_labels_of_its_own_ids(spark, loaded_lake, silver_inbox):
+    lake = Lake.scratch(spark)
+    lake.store({feed: loaded_lake.silver(feed).read() for feed in FEEDS})
+    write_files(Path(lake.silver(LABELS).path, "id_range=1"), unreadable="made up for the test")
+    run_each_batch_twice(gold_job(silver_inbox.stream, lake, lake.gold), silver_inbox)
+    assert values_of(lake.gold.read(), "is_fraud") == [None, None, False, True]
+
+
+def test_state_stays_in_few_files_and_a_late_row_reads_no_weeks_in_between(spark, folder):
+    state = EventState(spark, folder("state"), "id bigint, day date", "day")
+
+    def events(number: int, *months: int) -> DataFrame:
+        return small_frame(spark, [(number, date(2023, month, 15)) for month in months], "id bigint, day date")
+
+    state.append(0, events(0, *range(1, 13)))
+    for number in (*range(1, 14), 13):
+        state.append(number, events(number, 12))
+        assert len(stored_files(folder("state"))) <= 11 + FILES_BEFORE_COMPACTION
+    assert state.read().count() == 12 + 13
+
+    for name in sorted(stored_files(folder("state")))[1:11]:
+        Path(folder("state"), name).write_text("made unreadable for the test")
+    nearby = state.near(events(14, 1, 12), margin_days=3, before=13)
+    assert rows_of(nearby, "id", "month(day)") == [(0, 1), *[(number, 12) for number in range(13)]]
+
+
 def test_the_streamed_report_equals_the_batch_report(spark, loaded_lake, silver_inbox, folder):
     report = Table(spark, folder("report"), REPORT_SCHEMA)
     run_each_batch_twice(card_report_job(silver_inbox.stream, loaded_lake, folder("state"), report), silver_inbox)
@@ -150,6 +199,14 @@ def test_a_late_transaction_merges_the_bursts_around_it(spark, batch, folder):
     ]
 
 
+def test_a_late_transaction_joins_the_middle_of_a_burst_of_many_weeks(spark, batch, folder):
+    daily = [transaction(id=str(number), date=str(date(2023, 1, 1) + timedelta(number))) for number in range(70)]
+    inbox = Inbox(*[TRANSACTIONS.silver(batch(*rows)) for rows in (daily, [transaction(id="99", date="2023-02-05")])])
+    ledger = burst_ledger(spark, folder("bursts"))
+    run_each_batch_twice(burst_job(inbox.stream, ledger, quiet=timedelta(days=1)), inbox)
+    assert values_of(current_bursts(ledger.read()), "transaction_count") == [71]
+
+
 def test_spending_adds_up_across_batches_and_alerts_once_a_month(spark, batch, folder, loaded_lake):
     def day(number: int, *amounts: int) -> DataFrame:
         rows = [transaction(id=f"{number}{n}", date=f"2023-1-{number}", amount=str(a)) for n, a in enumerate(amounts)]

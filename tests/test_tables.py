@@ -13,7 +13,7 @@ from cardlake.sources import files
 from cardlake.sources.batch_log import BatchLog
 from cardlake.sources.literals import small_frame
 from cardlake.sources.tables import Table
-from cardlake.workspace import materialise, materialised, shared_folder
+from cardlake.workspace import latest_only, materialise, materialised, release_scratch, shared_folder
 from tests.support import rows_of, settings, stored_files, values_of, write_files
 
 SCHEMA = "id bigint, month int"
@@ -57,7 +57,7 @@ def test_adding_appends_replaces_and_empties_only_what_it_is_told(table, rows):
     assert untouched.items() < stored_files(Path(table.path, "month=1")).items()
 
 
-@pytest.mark.parametrize("moves_before_stop", range(4))
+@pytest.mark.parametrize("moves_before_stop", range(5))
 def test_a_stopped_change_ends_up_made_whole_or_not_at_all(table, rows, monkeypatch, moves_before_stop):
     before, moves, move = rows_of(table.read()), iter(range(moves_before_stop)), files.move
 
@@ -74,6 +74,12 @@ def test_a_stopped_change_ends_up_made_whole_or_not_at_all(table, rows, monkeypa
     assert rows_of(table.read()) == ([(1, 1), (4, 1), (5, 2), (6, 9)] if moves_before_stop else before)
 
 
+def test_a_replaced_month_is_written_once(table, rows):
+    written = []
+    table.add(rows((5, 2)), replacing={(2,)}, check=lambda staged: written.extend(staged.inputFiles()))
+    assert list(stored_files(Path(table.path, "month=2"))) == [Path(path).name for path in written]
+
+
 def test_a_compaction_stopped_after_dropping_a_month_loses_no_row(table, rows, monkeypatch):
     table.add(rows((4, 2)))
     before = rows_of(table.read())
@@ -162,6 +168,24 @@ def test_a_table_made_for_a_block_is_gone_after_it(spark, rows):
     assert not any(files.exists(spark, path) for path in paths)
 
 
+def test_a_loop_keeps_only_its_latest_table(spark, rows):
+    with latest_only() as store:
+        first = store(rows((1, 1)))
+        second = store(first.selectExpr("id + 1 AS id"))
+        assert rows_of(second) == [(2,)] and not files.exists(spark, first.inputFiles()[0])
+    assert not files.exists(spark, second.inputFiles()[0])
+
+
+def test_a_scratch_database_is_dropped_without_its_tables_files(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardlake.workspace._scratch", {})
+    monkeypatch.setattr("cardlake.workspace._release_steps", [])
+    catalog, stored = Lake(spark, str(tmp_path)).catalog(), stored_files(table.path)
+    catalog.register_table("t", table)
+    release_scratch()
+    assert not spark.catalog.databaseExists(catalog.database)
+    assert stored_files(table.path) == stored
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
