@@ -38,7 +38,9 @@ def train_and_score(data: Dataset, cutoff: date, model_folder: str) -> tuple[Sco
     return model, model.score(prepared.where(~is_past))
 
 
-def score_with_saved(spark: SparkSession, folder: str, model: str | None = None, since: date | None = None) -> DataFrame:
+def score_with_saved(
+    spark: SparkSession, folder: str, model: str | None = None, since: date | None = None
+) -> DataFrame:
     """Score all transactions, or those `since` a day, with a model's folder or the model that was saved last."""
     data = open_dataset(spark, folder)
     if not model:

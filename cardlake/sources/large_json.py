@@ -156,7 +156,7 @@ def _parsed_pieces(chunks: DataFrame, member: str) -> DataFrame:
         .agg(_rejoined("chunk", "text"))
         .withColumn("file_text", F.expr(f"if(size(opens) > 0, {head}, '') || text || if(size(closes) > 0, {tail}, '')"))
     )
-    keys = "CASE WHEN size(opens) < 2 OR contains(text, '}') OR contains(text, ']') THEN json_object_keys(file_text) END"
+    keys = "if(size(opens) < 2 OR contains(text, '}') OR contains(text, ']'), json_object_keys(file_text), NULL)"
     own_keys = f"filter({keys}, (key, place) -> key != '{_CUT}' AND (place > 0 OR size(opens) = 0))"
     return parse_member(documents.withColumn("own_keys", F.expr(own_keys)), member).selectExpr(
         "file_name",

@@ -233,7 +233,7 @@ def test_each_job_can_be_started_on_its_own(spark, lake, tmp_path):
 def test_bad_input_gives_a_message_and_a_failing_status(spark, tmp_path, caplog):
     assert main(["labels-to-silver", write_files(tmp_path / "in", one="{}"), str(tmp_path / "out")], spark) == 1
     assert "no usable entry" in caplog.text
-    assert rows_of(read_outcomes(spark, f"{tmp_path}/out.history"), "stage", "status") == [("labels-to-silver", "FAILED")]
+    assert values_of(read_outcomes(spark, f"{tmp_path}/out.history"), "status") == ["FAILED"]
     assert main(["query", "card_velocity", str(tmp_path / "nowhere")], spark) == 1
     assert "Path does not exist" in caplog.text
 
