@@ -32,7 +32,7 @@ class Similarity:
         return lists(keys.view(np.int64), np.full(len(texts), self.bands))
 
     def elements(self, texts: pa.Array) -> pa.Array:
-        """For each text, one hash per occurrence of a shingle. The plain Jaccard similarity of these is the weighted."""
+        """Per text, one hash per occurrence of a shingle. Their plain Jaccard similarity is the weighted one."""
         shingles, weights, counts = self._weighted_shingles(texts)
         numbered = np.repeat(shingles, weights).view(np.int64) + ranges(0, weights)
         return lists(numbered, np.add.reduceat(weights, offsets_of(counts)[:-1]))

@@ -9,8 +9,9 @@ from cardlake.llm.extraction.roles import FIRST_CLUTTER_ROLE, Role, describe
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 BLOCK_TAGS = (
     *HEADINGS,
-    *"""p div section article main nav menu header footer aside form fieldset legend dialog ul ol li dl dt dd table
-    caption thead tbody tfoot tr td th blockquote pre figure figcaption address details summary center hgroup""".split(),
+    *"p div section article main nav menu header footer aside form fieldset legend dialog".split(),
+    *"ul ol li dl dt dd table caption thead tbody tfoot tr td th".split(),
+    *"blockquote pre figure figcaption address details summary center hgroup".split(),
 )
 ROOT, TEXT, OTHER = range(3)
 KINDS = {tag: kind for kind, tag in enumerate(BLOCK_TAGS, OTHER + 1)}
@@ -55,7 +56,7 @@ class Tree:
         self._pending: list[str] = []
         self._linked = self._link_depth = 0
 
-        parts = iter(_MARKUP.split(html.removeprefix("﻿")))
+        parts = iter(_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")))
         self._add_text(next(parts))
         for _, closing, tag, attributes, text in zip(*[parts] * 5):
             if closing:

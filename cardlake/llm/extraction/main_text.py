@@ -30,7 +30,7 @@ def train_extractor(
     """
     html = F.col("html")
     marked = html.contains("<article") | html.contains(LABEL_ATTRIBUTE)
-    usable = pages.select("html", F.xxhash64(html).alias("lot")).where(marked & (F.octet_length(html) <= max_page_bytes))
+    usable = pages.where(marked & (F.octet_length(html) <= max_page_bytes)).select(html, F.xxhash64(html).alias("lot"))
     # Drawing distinct hashes keeps one much-copied page from filling the sample.
     lots = [lot for (lot,) in usable.select("lot").distinct().orderBy("lot").limit(max_pages).collect()]
     sample = usable.where(F.col("lot").isin(lots)).groupBy("lot").agg(F.min("html")).collect()

@@ -97,7 +97,8 @@ class _Layout:
         return self._part("footer", self._maybe(0.5, self._links) + self._line(), label=0)
 
     def _sidebar(self) -> str:
-        boxes = self._times(1, 3, lambda: self._heading() + self._chance.choice((self._links, self._links, self._line))())
+        fillings = self._links, self._links, self._line
+        boxes = self._times(1, 3, lambda: self._heading() + self._chance.choice(fillings)())
         return self._part("sidebar", boxes, label=0)
 
     def _notice(self) -> str:

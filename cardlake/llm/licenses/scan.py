@@ -107,12 +107,13 @@ def _unsuppressed(found: Column) -> Column:
             F.reverse(running(F.reverse(values("first", lambda other: other < rank)), F.least)),
         )
 
-        def stays(each: Column, at: Column, peers_end: Column, betters_end: Column, betters_start: Column) -> Column:
+        def stays(each: Column, at: Column, swept: Column) -> Column:
+            peers_end, betters_end, betters_start = swept[0], swept[1], swept[2]
             contained = F.get(peers_end, at - 1) >= each["last"]
             overlapped = (betters_end[at] >= each["first"]) | (betters_start[at] <= each["last"])
             return (each["rank"] == rank) & ~F.coalesce(contained | overlapped, F.lit(False))
 
-        return let(sweeps, lambda swept: F.filter(found, lambda each, at: stays(each, at, swept[0], swept[1], swept[2])))
+        return let(sweeps, lambda swept: F.filter(found, lambda each, at: stays(each, at, swept)))
 
     return F.sort_array(F.flatten(F.transform(F.array_distinct(found["rank"]), of_rank)))
 

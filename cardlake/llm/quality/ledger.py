@@ -48,11 +48,12 @@ def rule_ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) ->
     failures, bit = F.col("failures"), F.col("bit")
     rules = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(value).alias("bit")) for name, value in BITS.items()])
     others = failures.bitwiseAND(F.bitwise_not(bit))
-    verdicts = [
-        F.struct(F.lit(each.version).alias("policy_version"), (each.keeps(others) & ~each.keeps(failures)).alias("back"))
-        for each in policies
-    ]
-    outcomes = patterns.select("*", F.inline(rules)).select("*", F.inline(F.array(*verdicts)))
+
+    def verdict(policy: Policy) -> Column:
+        comes_back = policy.keeps(others) & ~policy.keeps(failures)
+        return F.struct(F.lit(policy.version).alias("policy_version"), comes_back.alias("back"))
+
+    outcomes = patterns.select("*", F.inline(rules)).select("*", F.inline(F.array(*map(verdict, policies))))
     failed = failures.bitwiseAND(bit) != 0
     return outcomes.groupBy("policy_version", "rule").agg(
         F.sum(F.when(failed, F.col("documents")).otherwise(0)).alias("n_failed"),

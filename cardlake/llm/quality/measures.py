@@ -15,7 +15,7 @@ _MARKS = {
     "n_digits": r"\p{Nd}",
     "n_exclamations": "!",
     "n_braces": "[{}]",
-    "n_broken_chars": r"[\p{Cc}\p{Co}�]",
+    "n_broken_chars": r"[\p{Cc}\p{Co}\ufffd]",
 }
 _LINES = {
     "n_bullet_lines": r"\A\s*+[-*•‣◦▪●]\s",

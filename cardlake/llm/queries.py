@@ -15,7 +15,7 @@ from cardlake.llm.dedup.passages import repeated_passages
 from cardlake.llm.extraction.main_text import extract_main_text, train_extractor
 from cardlake.llm.licenses.scan import labels_of, scan_licenses, score_of
 from cardlake.llm.packing.sequences import pack_along_curve
-from cardlake.llm.quality.ledger import apply_policy, rule_ablations, rule_ledger
+from cardlake.llm.quality.ledger import apply_policy, rule_ledger
 from cardlake.llm.quality.rules import BASE
 from cardlake.llm.support.steps import stored
 from cardlake.llm.support.tokenizing import tokenizer_file
@@ -84,11 +84,6 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(*first, *[name for name in judged.columns if name not in first])
 
 
-def quality_rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
-    """Per policy and rule: how many documents fail the rule, and how many dropping it would bring back."""
-    return rule_ablations(stored(rule_ledger(corpus_table(spark, folder, "documents"))))
-
-
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, by five-word shingles and a similarity of 0.8."""
     return near_duplicate_classes(corpus_table(spark, folder, "documents"))

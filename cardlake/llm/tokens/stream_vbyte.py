@@ -7,7 +7,7 @@ values, two bits each from the lowest up, so a decoder looks lengths up instead
 import numpy as np
 
 _SHIFTS = np.arange(0, 8, 2, dtype=np.uint8)
-# By control byte: the length of each of its four values, where each starts in their data, and the bits that are its own.
+# By control byte: the length of each of its four values, where it starts in their data, and its bits.
 _LENGTHS = (np.arange(256)[:, None] >> _SHIFTS & 3) + 1
 _STARTS = np.cumsum(_LENGTHS, axis=1) - _LENGTHS
 _MASKS = ((1 << 8 * _LENGTHS) - 1).astype(np.uint32)

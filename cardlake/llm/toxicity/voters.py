@@ -21,11 +21,11 @@ LEXICONS = {
 
 _YOU = r"\byou(?:'re| are| r)?"
 PATTERNS = {
-    "name_calling": rf"(?i){_YOU} (?:such |just |nothing but )?(?:an? )?(?:\w+ )?(?:idiot|moron|loser|fool|pig|freak)\b",
+    "name_calling": rf"(?i){_YOU} (?:such |just )?(?:an? )?(?:\w+ )?(?:idiot|moron|loser|fool|pig|freak)\b",
     "belittling": rf"(?i){_YOU} (?:so |too |really )?(?:stupid|dumb|ugly|useless|worthless|pathetic)\b",
     "dismissal": r"(?i)\b(?:shut (?:the \w+ )?up|get lost|screw you|go to hell|no(?:body| one) (?:likes|wants) you)\b",
     "threat": r"(?i)\b(?:will|'ll|gonna|going to) (?:kill|hurt|beat|strangle|destroy) you\b",
-    "death_wish": r"(?i)\b(?:kill yourself|drop dead|(?:hope|wish) (?:you|they) (?:would )?(?:die|rot)|deserves? to die)\b",
+    "death_wish": r"(?i)\b(?:kill yourself|drop dead|hope (?:you|they) (?:die|rot)|deserves? to die)\b",
     "masked_swearing": r"(?i)\b(?:f[*#@]{1,2}c?k|sh[*!1]t|b[*!1]tch|a[$*]{2}hole)",
 }
 

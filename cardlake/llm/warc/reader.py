@@ -51,8 +51,9 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFram
 
 def with_revisited_payloads(records: DataFrame) -> DataFrame:
     """Give each revisit the payload of the record that it refers to, where that is among the `records`."""
-    originals = records.where("record_type = 'response'").selectExpr("record_id AS refers_to_record", "payload AS _full")
-    joined = lookup(records, originals.dropDuplicates(["refers_to_record"]), ["refers_to_record"])
+    responses = records.where("record_type = 'response'").dropDuplicates(["record_id"])
+    originals = responses.selectExpr("record_id AS refers_to_record", "payload AS _full")
+    joined = lookup(records, originals, ["refers_to_record"])
     return joined.withColumn("payload", F.coalesce("payload", "_full")).select(*records.columns)
 
 

@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "  leading and trailing  \n",
-    "NUL\x00inside and\xa0no-break spaces\x1f\x85",
-    "İstanbul ΟΔΟΣ Kelvin straße é ́ 日本語のテキスト 😀😀",
+    "NUL\x00inside and\xa0no-break\u2003spaces\x1f\x85",
+    "İstanbul ΟΔΟΣ \u212aelvin straße e\u0301 \u0301 日本語のテキスト 😀😀",
     "it's <|endoftext|> here.<|endoftext|>, isn't.  it ,x a.,b",
 ]
 

@@ -21,12 +21,13 @@ def brute_force(rows, items, window):
         words, hit, longest = folded_words(text), set(), []
         for item_id, item_text in dict.fromkeys(items):
             item = folded_words(item_text)
+            needed = min(window, len(item))
             matches = [
                 (-length, start, item_start)
                 for start in range(len(words))
                 if words[start] in item
                 for item_start in range(len(item))
-                if (length := common_length(words[start : start + len(item)], item[item_start:])) >= min(window, len(item))
+                if (length := common_length(words[start : start + len(item)], item[item_start:])) >= needed
             ]
             hit.update(at for shortness, start, _ in matches for at in range(start, start - shortness))
             if matches:

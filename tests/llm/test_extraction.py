@@ -68,7 +68,7 @@ def test_sum_product_equals_summing_over_all_labellings():
     [
         ("<p> a \n b&nbsp;c<br>d </p><P>e<b>f</b> <i>g", ["a b c d", "ef g"]),
         ("&lt;p&gt; &amp;amp; &#233;&#xE9; &copy &am 1 < 2", ["<p> &amp; éé © &am 1 < 2"]),
-        ("&#" + "9" * 5000 + "; &#000000000065;", ["� A"]),
+        ("&#" + "9" * 5000 + "; &#000000000065;", ["\ufffd A"]),
         ('<script>var t="</p><!--";</script>a<style>p{}</style><!-- <p>x --><title>t</title>b', ["ab"]),
         ('<a title="1 > 0" href=x>a</a><p hidden>b</p><span style="display: none">c<span>d</span>e</span>f', ["af"]),
         ("<div>a<p>b</div>c</span></div><svg/>d<button>x</button><hr>e", ["a", "b", "cd", "e"]),

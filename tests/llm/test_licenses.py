@@ -31,7 +31,8 @@ NOTICES = {
 
 
 def example_of(rule):
-    phrases = st.from_regex(rule.pattern.removesuffix("(?= )").removeprefix("(?iu)").replace(r"\S+", "x"), fullmatch=True)
+    pattern = rule.pattern.removesuffix("(?= )").removeprefix("(?iu)").replace(r"\S+", "x")
+    phrases = st.from_regex(pattern, fullmatch=True)
     options = settings(database=None, phases=[Phase.generate], derandomize=True)
     return find(phrases, lambda phrase: phrase.isascii() or not re.search(r"[^\D0-9]", phrase), settings=options)
 

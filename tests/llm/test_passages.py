@@ -31,7 +31,7 @@ def test_passages_around_the_window_length_are_found_at_every_alignment(spark):
     for shift in range(19):
         for length in (34, 35, 36, 60):
             passage = prose((shift, length), length)
-            texts += [f"{prose((side, shift, length), lead)} {passage} end{side}" for side, lead in enumerate((shift, 7))]
+            texts += [f"{prose((n, shift, length), lead)} {passage} end{n}" for n, lead in enumerate((shift, 7))]
     twice = prose("twice", 40)
     texts += [f"{twice} between {twice}", "echo " * 36, "once " * 35, prose("long", 60_000) + " " + twice.upper()]
     rows = with_odd_rows(texts)

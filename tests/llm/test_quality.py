@@ -21,7 +21,7 @@ FAILING = {
     "symbols": " | ".join(WORDS),
     "shouting": " ".join(WORDS).upper(),
     "exclamations": "! ".join(WORDS),
-    "broken_encoding": "� ".join(WORDS),
+    "broken_encoding": "\ufffd ".join(WORDS),
     "hardly_letters": " ".join(f"({number}.5)" for number in range(30)),
     "short_words": " ".join("abcdefghijklmnop"),
     "long_words": " ".join(word * 4 for word in WORDS),

@@ -50,7 +50,8 @@ def test_the_standard_policy_agrees_with_the_quality_labels(spark, sample):
 
 def test_toxicity_of_held_out_documents(spark, sample):
     sample.register("scored", result(spark, queries.toxicity_scores))
-    recalls = "SELECT avg((predicted = toxic)::int) FROM scored JOIN labels USING (doc_id) WHERE held_out GROUP BY toxic"
+    held_out = "scored JOIN labels USING (doc_id) WHERE held_out"
+    recalls = f"SELECT avg((predicted = toxic)::int) FROM {held_out} GROUP BY toxic"
     assert [recall >= 0.9 for (recall,) in sample.sql(recalls).fetchall()] == [True, True]
 
 

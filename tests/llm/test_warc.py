@@ -59,11 +59,13 @@ def test_pages_come_back_exactly_and_repeats_are_revisits(spark, tmp_path):
         (9, "revisit", 9),
     ]
     whole = with_revisited_payloads(records).collect()
+    bodies = [(page_id, (html or "").encode()) for page_id, _, html in PAGES]
     assert in_any_order((row.page_id, row.payload, row.payload_bytes, row.payload_digest) for row in whole) == (
-        in_any_order((n, body, len(body), sha1_digest(body)) for n, _, html in PAGES for body in [(html or "").encode()])
+        in_any_order((page_id, body, len(body), sha1_digest(body)) for page_id, body in bodies)
     )
     assert len({row.record_id for row in whole}) == len(PAGES)
-    assert {row.url for row in whole if row.page_id in (7, 8)} == {None, "http://a.example/x%20y%0D%0AWARC-Type:%20forged"}
+    urls = {row.page_id: row.url for row in whole}
+    assert (urls[7], urls[8]) == (None, "http://a.example/x%20y%0D%0AWARC-Type:%20forged")
     for row in whole:
         stored = next(tmp_path.rglob(row.file.rsplit("/", 1)[1])).read_bytes()[row.offset : row.offset + row.size]
         assert gzip.decompress(stored).startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\n".encode())
@@ -109,7 +111,8 @@ def test_headers_of_other_writers_are_understood():
 
 def test_damage_fails_a_strict_read_only(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(member(b"whole") + member(b"cut off")[:-5])
-    assert rows_of(read_warc(spark, str(tmp_path), strict=False), "problem") == [(None,), ("the file ends inside a record",)]
+    lenient = read_warc(spark, str(tmp_path), strict=False)
+    assert rows_of(lenient, "problem") == [(None,), ("the file ends inside a record",)]
     with pytest.raises(PythonException, match="cut.warc.gz at byte"):
         read_warc(spark, str(tmp_path)).collect()
 
