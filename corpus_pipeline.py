@@ -5,6 +5,8 @@ stage before it kept. All but the last return the columns of `docs`, extra ones
 no rows; what nulls, ties and repeated rows give is stated at each stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from cardlake.llm.quality.ledger import drop_low_quality
 from cardlake.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, corpus_table, with_checksums
 from cardlake.llm.support.steps import stored
 from cardlake.llm.support.tokenizing import tokenizer_file
+from cardlake.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
