@@ -4,9 +4,8 @@ import re
 from collections import Counter
 from html import unescape
 
-from cardlake.llm.extraction.roles import FIRST_CLUTTER_ROLE, Role, describe
+from cardlake.llm.extraction.roles import FIRST_CLUTTER_ROLE, HEADINGS, Role, describe
 
-HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 BLOCK_TAGS = (
     *HEADINGS,
     *"p div section article main nav menu header footer aside form fieldset legend dialog".split(),

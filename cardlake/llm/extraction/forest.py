@@ -6,7 +6,7 @@ from itertools import chain
 import numpy as np
 
 from cardlake.llm.extraction.dom import KINDS, TEXT, Tree
-from cardlake.llm.extraction.roles import FIRST_CLUTTER_ROLE, Role
+from cardlake.llm.extraction.roles import FIRST_CLUTTER_ROLE, HEADINGS, Role
 from cardlake.llm.support.arrays import offsets_of, owners
 
 # A node is main text, or clutter, or a frame: an element around the main text that may hold clutter too.
@@ -15,9 +15,9 @@ FRAME, CONTENT, CLUTTER = range(3)
 _LENGTHS = (1, 15, 40, 100, 300, 1000)
 _SHARES = (0.02, 0.15, 0.4, 0.7, 0.95)
 _DENSITIES = (0.1, 0.35, 0.7)
-_PROSE_KINDS = [KINDS[tag] for tag in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6")]
+_PROSE_KINDS = [KINDS[tag] for tag in ("p", "pre", "blockquote", *HEADINGS)]
 _UNMARKED, _BESIDE_LANDMARK, _IN_MAIN, _IN_ARTICLE, _IN_CLUTTER = range(5)
-_N_ZONES = 5
+_N_ZONES, _N_RELATIONS = 5, 6
 
 
 class Forest:
@@ -53,6 +53,9 @@ class Forest:
     def page_max(self, values: np.ndarray) -> np.ndarray:
         return np.maximum.reduceat(values, self.roots)[self.page]
 
+    def _count_children(self, wanted: np.ndarray) -> np.ndarray:
+        return np.bincount(self.parent, wanted, len(wanted))
+
     def features(self) -> tuple[np.ndarray, int]:
         """For each node the numbers of its features, and how many features there are. None depends on a language."""
         length, linked, titles, mains = self.subtree_sums(
@@ -64,6 +67,9 @@ class Forest:
         share = prose / np.maximum(self.page_max(prose), 1)
         density = np.digitize(linked / np.maximum(length, 1), _DENSITIES)
         kind = np.where(self.kind == TEXT, self.kind[self.parent], self.kind)
+        is_title = (self.kind == KINDS["h1"]) & (prose > 0)
+        under_title = self.inherited_max(self._count_children(is_title) > 0) + self.page_max(is_title.astype(int))
+        relation = self._relation_to_core(own_prose)
         templates = (
             (kind, max(KINDS.values()) + 1),
             (role, len(Role)),
@@ -71,7 +77,8 @@ class Forest:
             (np.digitize(share, _SHARES), len(_SHARES) + 1),
             (2 * density + np.isin(kind, _PROSE_KINDS), 2 * len(_DENSITIES) + 2),
             (2 * (titles > 0) + (self.kind == TEXT), 4),
-            (self._relation_to_core(own_prose), 6),
+            (relation, _N_RELATIONS),
+            (3 * relation + under_title, 3 * _N_RELATIONS),
         )
         starts = offsets_of([_N_ZONES * size for _, size in templates])
         numbers = [start + _N_ZONES * values + zone for start, (values, _) in zip(starts, templates)]
@@ -95,11 +102,13 @@ class Forest:
 
     def _relation_to_core(self, own_prose: np.ndarray) -> np.ndarray:
         """Where each node lies from the core, the element whose own paragraphs hold the most text."""
-        holder = np.where(np.isin(self.kind[self.parent], _PROSE_KINDS), self.parent[self.parent], self.parent)
+        plain_division = (self.kind == KINDS["div"]) & (self._count_children(self.kind != TEXT) == 0)
+        is_paragraph = np.isin(self.kind, _PROSE_KINDS) | plain_division
+        holder = np.where(is_paragraph[self.parent], self.parent[self.parent], self.parent)
         held = np.bincount(holder, own_prose, len(holder))
         is_core = (held == self.page_max(held)) & (held > 0)
         (cores_below,) = self.subtree_sums(is_core)
-        near = self.inherited_max(np.bincount(self.parent, is_core, len(holder)) > 0)
+        near = self.inherited_max(self._count_children(is_core) > 0)
         after = np.arange(len(holder)) > self.page_max(np.where(is_core, np.arange(len(holder)), 0))
         return np.select([self.inherited_max(is_core), cores_below > 0], [5, 4], 2 * near + after)
 

@@ -21,7 +21,7 @@ _EXTRACTED = "struct<text: string, n_blocks: bigint, n_kept_blocks: bigint, conf
 
 
 def train_extractor(
-    pages: DataFrame, max_pages: int = 300, max_page_bytes: int = 256 << 10, n_starter_pages: int = 450
+    pages: DataFrame, max_pages: int = 300, max_page_bytes: int = 256 << 10, n_starter_pages: int = 600
 ) -> TreeModel:
     """Fit the model to labelled pages: at most `max_pages` of `pages`, chosen by hash, and the starter pages.
 
@@ -33,7 +33,7 @@ def train_extractor(
     usable = pages.where(marked & (F.octet_length(html) <= max_page_bytes)).select(html, F.xxhash64(html).alias("lot"))
     # Drawing distinct hashes keeps one much-copied page from filling the sample.
     lots = [lot for (lot,) in usable.select("lot").distinct().orderBy("lot").limit(max_pages).collect()]
-    sample = usable.where(F.col("lot").isin(lots)).groupBy("lot").agg(F.min("html")).collect()
+    sample = usable.where(F.col("lot").isin(lots)).groupBy("lot").agg(F.min(text_of("html"))).collect()
 
     trees = [Tree(page) for page in [*(page for _, page in sorted(sample)), *starter_pages(n_starter_pages)]]
     labelled = list(compress(trees, Forest(trees).labelled_pages())) if trees else []

@@ -21,6 +21,7 @@ class Role(IntEnum):
 
 
 FIRST_CLUTTER_ROLE = Role.MENU
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Marks a part of a labelled page: data-content="1" for the main text, and "0" for clutter inside it.
 LABEL_ATTRIBUTE = "data-content"
 
@@ -54,7 +55,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as has-sidebar or tag-advertising tell what goes with an element, not what it is.
 _INCIDENTAL = re.compile(r"(?:^|[-_])(?:has|with|without|no|category|tag)[-_]")
 _INVISIBLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
-_TELLING = re.compile(rf"class|id|role|itemprop|style|{LABEL_ATTRIBUTE}", re.IGNORECASE)
+_TELLING = re.compile(rf"class|id|hidden|role|itemprop|style|{LABEL_ATTRIBUTE}", re.IGNORECASE)
 _LONGEST_CACHED = 200
 
 
@@ -68,11 +69,14 @@ def describe(tag: str, attributes: str) -> tuple[Role, bool, int]:
 @lru_cache(maxsize=1 << 14)
 def _described(tag: str, attributes: str) -> tuple[Role, bool, int]:
     values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
+    if tag in HEADINGS:
+        # Such an id repeats the heading's own words, as in legal-history.
+        values.pop("id", None)
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     words = [word.lower() for name in names if not _INCIDENTAL.search(name) for word in _NAME_WORD.findall(name)]
     roles = {_TAG_ROLES.get(tag, Role.NONE), *[_WORD_ROLES.get(word, Role.NONE) for word in words]}
     role = max(roles)
-    if Role.ARTICLE in roles:
+    if Role.ARTICLE in roles or tag in HEADINGS:
         role = {Role.MAIN: Role.ARTICLE, Role.HEADER: Role.HEADLINE}.get(role, role)
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     return role, bool(hidden), {"0": 0, "1": 1}.get(values.get(LABEL_ATTRIBUTE), -1)

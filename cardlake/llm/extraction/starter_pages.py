@@ -1,7 +1,7 @@
 """Labelled pages in the common layouts of the web, so that a model can be trained before anyone labels by hand.
 
 The words are filler, since the model sees only structure and lengths. A page has one of three styles:
-landmark elements, divisions with telling names, or divisions and tables without any.
+landmark elements, divisions with telling names, or divisions and tables of which at most a few have any.
 """
 
 import random
@@ -33,7 +33,9 @@ def starter_pages(count: int, seed: int = 0) -> list[str]:
 class _Layout:
     def __init__(self, chance: random.Random):
         self._chance = chance
-        self._style = chance.choice((_LANDMARKS, _NAMED, _BARE))
+        self._style = chance.choice((_LANDMARKS, _NAMED, _BARE, _BARE))
+        self._named_anyway = [part for part in _PARTS if chance.random() < (0.5 if part == "main" else 0.1)]
+        self._paragraph_tag = chance.choice(("p", "p", "p", "div"))
 
     def page(self) -> str:
         columns = [self._main(), self._maybe(0.6, self._sidebar)]
@@ -47,12 +49,12 @@ class _Layout:
 
     def _main(self) -> str:
         comments = self._maybe(0.5, self._comments)
-        if self._chance.random() < 0.25:
+        if self._chance.random() < 0.2:
             return self._part("main", self._story(), label=1) + comments
         if self._style != _BARE and self._chance.random() < 0.2:
             return self._part("article", self._story() + comments, label=1)
         column = self._part("article", self._story(), label=1) + comments
-        return self._part("main", column) if self._chance.random() < 0.5 else column
+        return self._part("main", column) if self._chance.random() < 0.7 else column
 
     def _story(self) -> str:
         title = f"<h1>{self._words(1, 12)}</h1>"
@@ -60,7 +62,7 @@ class _Layout:
         kinds = {self._paragraph: 30, self._heading: 3, self._list: 2, self._inset: 3, self._table: 1, self._menu: 1}
         if self._style != _BARE:
             kinds |= {self._advert: 2, self._sidebar: 1, self._form: 1, self._notice: 1, self._footer: 1}
-        count = self._chance.choice((4, 6, 9, 14, 20) if self._style == _BARE else (0, 1, 2, 4, 8, 20))
+        count = self._chance.choice((2, 4, 6, 9, 14, 20) if self._style == _BARE else (0, 1, 2, 4, 8, 20))
         blocks = [self._paragraph(), *[make() for make in self._chance.choices([*kinds], [*kinds.values()], k=count)]]
         if self._chance.random() < 0.2:
             tag = self._chance.choice(("section", "div"))
@@ -69,7 +71,7 @@ class _Layout:
 
     def _paragraph(self) -> str:
         words = self._words(*self._chance.choice(((1, 4), (4, 25), (25, 70), (25, 70), (70, 250))))
-        return f"<p>{words} {self._maybe(0.2, self._link)}</p>"
+        return f"<{self._paragraph_tag}>{words} {self._maybe(0.2, self._link)}</{self._paragraph_tag}>"
 
     def _heading(self) -> str:
         return "<{0}>{1}</{0}>".format(f"h{self._chance.randint(2, 6)}", self._words(1, 8))
@@ -136,7 +138,8 @@ class _Layout:
 
     def _part(self, part: str, inside: str, label: int | None = None) -> str:
         landmark, names = _PARTS[part]
-        opening = (landmark, f"div class={self._chance.choice(names.split())}", "div")[self._style]
+        style = min(self._style, _NAMED) if part in self._named_anyway else self._style
+        opening = (landmark, f"div class={self._chance.choice(names.split())}", "div")[style]
         marked = "" if label is None else f" {LABEL_ATTRIBUTE}={label}"
         return f"<{opening}{marked}>{inside}</{opening.split()[0]}>"
 

@@ -34,6 +34,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>{prose(12, 7)}</table>",
     "form around all": f'<form id="page"><div class="menu">{LINKS}</div><div>{STORY}</div></form>',
     "text beside": f"<div>{prose(13, 25)}</div><article>{STORY}</article><div><p>{prose(14, 30)}</p></div>",
+    "telling heading": "<main>" + STORY.replace("<h1>", '<h1 id="legal-notice" class="page-header">') + "</main>",
     "nothing else": STORY,
 }
 
