@@ -44,8 +44,8 @@ def stored(rows: DataFrame, large_rows: bool = False) -> DataFrame:
 
 
 def text_of(column: str = "text") -> Column:
-    """A text column with null read as the empty text."""
-    return F.coalesce(F.col(column), F.lit(""))
+    """A text column with null read as the empty text, and bytes that are no UTF-8 as the replacement character."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def row_key() -> Column:
