@@ -74,7 +74,7 @@ def _in_slices(timeline: DataFrame) -> DataFrame:
     instants = _single_uses(timeline).groupBy("card_id", "_at").agg(*totals)
     aged = instants.withColumn("_age", F.explode(F.lit([micros(age) for age in (_NOW, HOUR, DAY)])))
     marks = aged.withColumns({name: F.when(F.col("_age") == 0, F.col(name)) for name in _TOTALS})
-    sliced = with_even_slices(marks.withColumn("_mark", F.col("_at") - F.col("_age")), ["card_id", "_mark"])
+    sliced = materialise(with_even_slices(marks.withColumn("_mark", F.expr("_at - _age")), ["card_id", "_mark"]))
 
     def so_far(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
         earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

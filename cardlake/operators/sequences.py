@@ -1,8 +1,7 @@
 """Ordered calculations within a key that never put the whole key in one task.
 
-A window over one card sorts that card's entire history on a single core. These operators cut each
-key into slices along the sort order, run the window per slice, and pass on only what crosses a cut:
-a short overlap when the calculation looks back a limited time, one summary per slice otherwise.
+A window over one card sorts that card's entire history on a single core. These operators cut the sorted
+rows into slices of about equal size, run the window per slice, and pass on only a summary across each cut.
 """
 
 from collections.abc import Sequence
@@ -11,32 +10,25 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.dates import HOUR, micros, period_number, whole_seconds
+from cardlake.functions.dates import micros, whole_seconds
 from cardlake.workspace import materialise
 
 SLICE = "_slice"
-IS_OWN = "_is_own"
 
-# Slices this many times as long as the look-back send one row in eight through the shuffle twice.
-_SLICE_TO_REACH = 8
 
-
-def with_even_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_even_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add a `SLICE` that rises along `order` and holds about equally many rows. Ties share a slice.
 
-    The cuts come from a sample, so the rows are stored to give every later step the same ones.
+    The cuts come from a sample, so store the result to give every later step the same ones.
     """
-    return materialise(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
-def with_overlap(rows: DataFrame, time: str, reach: timedelta, width: timedelta) -> DataFrame:
-    """Put each row in its time `SLICE`, and a copy in every later slice that starts within `reach`.
 
-    A window over key and slice then sees all rows up to `reach` back. `IS_OWN` is false for copies.
-    """
-    own = period_number(time, width)
-    last = period_number(f"timestamp_micros(unix_micros({time}) + {micros(reach)})", width)
-    return rows.withColumn(SLICE, F.explode(F.sequence(own, last))).withColumn(IS_OWN, F.col(SLICE) == own)
+def _last_before_each_slice(sliced: DataFrame, row: Column) -> DataFrame:
+    """The fields of the greatest struct `row` in earlier slices, if any. The window sees one row per slice."""
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    last = sliced.groupBy(SLICE).agg(F.max(row).alias("last")).withColumn("last", F.max("last").over(earlier))
+    return last.where("last IS NOT NULL").select(SLICE, "last.*")
 
 
 def follows_within(
@@ -46,26 +38,20 @@ def follows_within(
 
     Adds `gap_seconds`, and `previous` with that row's `time`, `tiebreak` and `carry` columns.
     """
+    sliced = materialise(with_even_slices(rows, [*keys, time, tiebreak]))
+    # A carried row comes first in its slice, so it has no gap itself.
+    carried = _last_before_each_slice(sliced, F.struct(*keys, time, tiebreak, *carry))
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(time, tiebreak)
     gap = F.unix_micros(time) - F.unix_micros(f"previous.{time}")
     return (
-        with_overlap(rows, time, reach, reach * _SLICE_TO_REACH)
+        sliced.unionByName(carried, allowMissingColumns=True)
         .withColumn("previous", F.lag(F.struct(time, tiebreak, *carry)).over(in_slice))
-        .where(F.col(IS_OWN) & (gap <= micros(reach)))
+        .where(gap <= micros(reach))
         .select(*rows.columns, "previous", whole_seconds(gap).alias("gap_seconds"))
     )
 
 
-def greatest_of_earlier_slices(sliced: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """For each key and `SLICE` that occurs, the greatest `value` in the key's earlier slices."""
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    summaries = sliced.groupBy(*keys, SLICE).agg(F.max(value).alias(name))
-    return summaries.withColumn(name, F.max(name).over(earlier))
-
-
-def latest_event(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str, width: timedelta = HOUR
-) -> DataFrame:
+def latest_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
     """An as-of join: add to each probe the latest event of its key at or before its time.
 
     The event is a struct of `time` and its other columns, of which the greatest win a tie. Only
@@ -73,12 +59,14 @@ def latest_event(
     """
     event = F.struct(time, *[column for column in events.columns if column not in (*keys, time)])
     timeline = probes.unionByName(events.select(*keys, time, event.alias("_event")), allowMissingColumns=True)
-    timeline = timeline.withColumn(SLICE, period_number(time, width))
+    # Within an instant events go first, so even one instant can be cut.
+    sliced = materialise(with_even_slices(timeline, [*keys, time, F.isnull("_event"), F.xxhash64(*timeline.columns)]))
+    carried = _last_before_each_slice(sliced, F.when(F.isnotnull("_event"), F.struct(*keys, time, "_event")))
     return (
-        timeline.withColumn("_in_slice", F.max("_event").over(Window.partitionBy(*keys, SLICE).orderBy(time)))
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, F.max("_event").over(Window.partitionBy(*keys, SLICE).orderBy(time)))
         .where("_event IS NULL")
-        .join(greatest_of_earlier_slices(timeline, keys, "_event", "_earlier"), [*keys, SLICE], "left")
-        .select(*probes.columns, F.coalesce("_in_slice", "_earlier").alias(name))
+        .select(*probes.columns, name)
     )
 
 

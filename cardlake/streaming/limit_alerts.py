@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardlake.dataset import open_dataset
-from cardlake.functions.dates import HOUR, month_start, period_number
+from cardlake.functions.dates import month_start
 from cardlake.functions.measures import TOTAL, money_sum
 from cardlake.layers.feeds import CARDS
 from cardlake.operators.dedup import keep_least
 from cardlake.operators.joins import lookup
-from cardlake.operators.sequences import with_running_total
+from cardlake.operators.sequences import SLICE, with_even_slices, with_running_total
 from cardlake.schemas import column_names
 from cardlake.sources.batch_log import BatchLog
 from cardlake.streaming.runner import Replay, run_replay
@@ -35,7 +35,9 @@ def limit_job(transactions: DataFrame, cards: DataFrame, state_folder: str, aler
     def update(rows: DataFrame, batch: int) -> None:
         sums = [money_sum("amount").alias("net"), money_sum("amount", where="amount > 0").alias("purchases")]
         with materialised(rows.groupBy(*_STATEMENT).agg(*sums)) as spent:
-            alerts.write(batch, _first_over_limit(lookup(rows, at_risk(spent, batch), _STATEMENT, "inner")))
+            watched = lookup(rows, at_risk(spent, batch), _STATEMENT, "inner")
+            with materialised(with_even_slices(watched, _STATEMENT + _ORDER)) as sliced:
+                alerts.write(batch, _first_over_limit(sliced))
             spending.append(batch, spent)
 
     def at_risk(spent: DataFrame, batch: int) -> DataFrame:
@@ -53,9 +55,9 @@ def limit_job(transactions: DataFrame, cards: DataFrame, state_folder: str, aler
     return transactions.withColumn("month_start", month_start("transaction_date")).writeStream.foreachBatch(update)
 
 
-def _first_over_limit(watched: DataFrame) -> DataFrame:
+def _first_over_limit(sliced: DataFrame) -> DataFrame:
     over = (
-        with_running_total(watched, _STATEMENT, _ORDER, period_number("transaction_timestamp", HOUR), "amount")
+        with_running_total(sliced, _STATEMENT, _ORDER, F.col(SLICE), "amount")
         .withColumn("running_amount", (F.col("opening") + F.col("running_total")).cast(TOTAL))
         .where("running_amount > credit_limit")
     )

@@ -37,13 +37,20 @@ def skewed(spark):
     return spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
 
 
-def test_predecessors_are_found_across_slices(spark, events):
+@pytest.fixture
+def many_slices(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+def test_predecessors_are_found_across_slices(spark, events, many_slices):
     close = follows_within(small_frame(spark, events, SCHEMA), ["key"], "time", "id", HOUR)
     pairs = [(b[2], a[2], (b[1] - a[1]).total_seconds()) for a, b in pairwise(events) if a[0] == b[0]]
     assert rows_of(close, "id", "previous.id AS previous", "gap_seconds") == sorted(p for p in pairs if p[2] <= 3600)
 
 
-def test_the_latest_event_is_found_however_far_back(spark, events):
+def test_the_latest_event_is_found_however_far_back(spark, events, many_slices):
+    events = [*events, *[(2, events[0][1], number) for number in range(500, 800)]]
     probes, past = [*events[::2], (None, events[0][1], -1)], events[1::2]
     found = latest_event(small_frame(spark, probes, SCHEMA), small_frame(spark, past, SCHEMA), ["key"], "time", "last")
     expected = [
@@ -109,10 +116,9 @@ def test_velocity_is_the_same_whichever_cards_are_sliced(spark, odd_snapshot, od
     assert rows_of(with_velocity(rows, every_card)) == rows_of(with_velocity(rows, []))
 
 
-def test_a_card_that_is_busy_on_a_single_day_is_spread_over_many_slices(spark):
+def test_a_card_that_is_busy_on_a_single_day_is_spread_over_many_slices(spark, many_slices):
     rows = spark.range(4000).selectExpr("1 AS card_id", "id * 1000 AS at")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        sizes = rows_of(with_even_slices(rows, ["card_id", "at"]).groupBy(SLICE).count(), "count")
+    sizes = rows_of(with_even_slices(rows, ["card_id", "at"]).groupBy(SLICE).count(), "count")
     assert len(sizes) == 8 and sizes[-1] < (1000,)
 
 
