@@ -1,22 +1,22 @@
 """Find and remove the training documents that quote a benchmark, with suffix arrays over the training text.
 
 Each task sorts the suffixes of its documents, a shard of a few megabytes at a time, and binary-searches
-every suffix of every benchmark item in them. Words are compared themselves, not by hashes, and the corpus
-is never shuffled. The benchmark is sent to the tasks in blocks of bounded size, one pass for each.
+every suffix of every benchmark item in them. Words are compared themselves, not by hashes. The benchmark is
+sent to the tasks in blocks of bounded size, one pass for each; with a single block, nothing is shuffled.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. A window is `window`
 consecutive words of an item, or the whole of a shorter item that has any words.
 """
 
-from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.decontamination.search import FINDINGS, Items, search_shard
-from cardlake.llm.support.steps import stored, text_of, unused_name
+from cardlake.llm.support.steps import row_key, stored, text_of, total_bytes, unused_name
 from cardlake.llm.support.tasks import per_text
 
 WINDOW = 10
@@ -55,32 +55,35 @@ def drop_contaminated(
 def _with_findings(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> tuple[DataFrame, str]:
     if window < 1:
         raise ValueError("a window needs at least one word")
-    spark = docs.sparkSession
-    name, latest = unused_name(docs, "_found"), unused_name(docs, "_latest")
-    old, new = F.col(name), F.col(latest)
-    merged = F.struct(
-        old["n_words"].alias("n_words"),
-        F.array_union(old["hit_words"], new["hit_words"]).alias("hit_words"),
-        F.concat(old["matches"], new["matches"]).alias("matches"),
-    )
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        found = per_text(spark, text_of(), _search, FINDINGS, items=spark.sparkContext.broadcast(items), window=window)
-        if number:
-            # Storing the last pass keeps one block at a time in a task's memory.
-            docs = stored(docs).withColumn(latest, found).withColumn(name, merged).drop(latest)
-        else:
-            docs = docs.withColumn(name, found)
-    return docs, name
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Items]:
-    """The distinct items, dealt by hash into as many blocks as their measured size needs; at least one."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    n_blocks = size // block_bytes + 1
-    for block in range(n_blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        yield Items.of(rows["item_id"].combine_chunks(), rows["text"].combine_chunks())
+    n_blocks = total_bytes(items.select(F.concat_ws(" ", "item_id", "text").alias("text"))) // block_bytes + 1
+    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    name = unused_name(docs, "_found")
+    searched = docs.withColumn(name, _findings(items.where(block_of == 0), window))
+    if n_blocks == 1:
+        return searched, name
+
+    # Each further block takes a pass of its own, of which only the findings in hit documents are stored.
+    key, more = unused_name(docs, "_key"), unused_name(docs, "_more")
+    passes = []
+    for block in range(1, n_blocks):
+        found = docs.select(row_key().alias(key), _findings(items.where(block_of == block), window).alias(more))
+        passes.append(stored(found.where(F.size(F.col(more)["hit_words"]) > 0).dropDuplicates([key])))
+    lists = [F.flatten(F.collect_list(F.col(more)[field])).alias(field) for field in ("hit_words", "matches")]
+    further = reduce(DataFrame.union, passes).groupBy(key).agg(F.struct(*lists).alias(more))
+
+    first, rest = F.col(name), F.col(more)
+    merged = first.withField("hit_words", F.array_union(first["hit_words"], rest["hit_words"]))
+    merged = merged.withField("matches", F.concat(first["matches"], rest["matches"]))
+    joined = searched.withColumn(key, row_key()).join(stored(further), key, "left")
+    return joined.withColumn(name, F.when(rest.isNull(), first).otherwise(merged)).drop(key, more), name
+
+
+def _findings(items: DataFrame, window: int) -> Column:
+    """What a text has of one block of items, whose size the caller has bounded."""
+    spark, rows = items.sparkSession, items.toArrow()
+    block = spark.sparkContext.broadcast(Items.of(rows["item_id"].combine_chunks(), rows["text"].combine_chunks()))
+    return per_text(spark, text_of(), _search, FINDINGS, items=block, window=window)
 
 
 def _search(texts: pa.Array, items: Broadcast[Items], window: int) -> pa.Array:
