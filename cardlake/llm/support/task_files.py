@@ -14,7 +14,7 @@ from cardlake.errors import CardlakeError
 from cardlake.sources import files
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs"}
 BUFFER_BYTES = 1 << 20
 
 
@@ -26,6 +26,10 @@ def new_folder(spark: SparkSession, folder: str) -> str:
     return files.qualified(spark, folder)
 
 
+def can_stream(address: str) -> bool:
+    return _URI.fullmatch(address)["scheme"] in _ARROW_SCHEMES
+
+
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = _URI.fullmatch(address).groups("")
     if scheme == "file":

@@ -14,6 +14,7 @@ from cardlake.llm.support.tasks import map_batches
 from cardlake.llm.warc.records import Record, WarcError, read_records, sha1_digest, whole_number
 from cardlake.llm.warc.writer import PAGE_ID, REFERRED_PAGE_ID, SUFFIX
 from cardlake.operators.joins import lookup
+from cardlake.sources import files
 
 _HEADER_BYTES = 1000
 _RECORDS = pa.schema(
@@ -42,10 +43,12 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFram
 
     `offset` and `size` locate the record in its `file`. A header that is absent gives null. A revisit has a
     null `payload`, but the `payload_bytes` and `payload_digest` (as `sha1:...`) of the original. Damage fails
-    the job, or without `strict` gives a row that names the `problem`. No files give no rows.
+    the job, or without `strict` gives a row that names the `problem`. No files give no rows. From a store
+    that only Spark can open, a task gets each file whole instead of streaming it.
     """
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    paths = listing.select(F.col("_metadata.file_path").alias("path"))
+    content = F.lit(None).cast("binary") if task_files.can_stream(files.qualified(spark, folder)) else F.col("content")
+    paths = listing.select(F.col("_metadata.file_path").alias("path"), content.alias("content"))
     return map_batches(paths, _read_files, from_arrow_schema(_RECORDS).toDDL(), strict=strict)
 
 
@@ -59,8 +62,9 @@ def with_revisited_payloads(records: DataFrame) -> DataFrame:
 
 def _read_files(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for address in (unquote(path) for batch in batches for path in batch["path"].to_pylist()):
-        with task_files.opened(address) as stream:
+    for path, content in (file for batch in batches for file in zip(*batch.columns)):
+        address = unquote(path.as_py())
+        with pa.BufferReader(content.as_buffer()) if content.is_valid else task_files.opened(address) as stream:
             for record in read_records(stream):
                 if strict and record.problem:
                     raise WarcError(f"{address} at byte {record.offset}: {record.problem}")

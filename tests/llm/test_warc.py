@@ -117,6 +117,12 @@ def test_damage_fails_a_strict_read_only(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_archives_are_read_from_a_store_that_only_spark_can_open(spark, tmp_path):
+    (tmp_path / "one.warc.gz").write_bytes(member(b"first") + member(b"second"))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./in", tmp_path.as_uri())
+    assert rows_of(read_warc(spark, "viewfs://archives/in"), "payload") == [(b"first",), (b"second",)]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_warc(pages(spark, []), str(tmp_path), CAPTURED).collect() == []
     assert read_warc(spark, str(tmp_path)).collect() == []
