@@ -1,103 +1,136 @@
 """Turn buckets of candidates into classes of similar texts, without listing the pairs of a bucket.
 
-Each pass picks pivots in every bucket and compares them, exactly, with its members of other classes. The
-first pivot is the most central member, which takes in a family of near copies at one comparison each.
-A bucket closes once its remaining members are of one class. Later passes also draw more and more pivots
-from outside the bucket's largest class, so in the end no two members of different classes are left
-uncompared, unless a bound has shown that they cannot be similar.
+1. Every node is compared, exactly, with one other: the most central of those it shares a bucket with. That
+   makes one class of a family of near copies, however large, and most buckets need nothing more.
+2. The buckets that still hold several classes are pooled by their largest class, the centre.
+3. In a pool too large for one task, a bound sets aside the members that can be similar to no other class.
+4. The members outside the centre are searched for in an inverted index of their pool, block by block.
+
+So no link is lost between two nodes that share a bucket, and only links that merge two classes are emitted.
 """
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.llm.support.arrays import offsets_of, owners, ranges
 from cardlake.llm.support.steps import stored
 from cardlake.llm.support.tasks import map_batches
 from cardlake.operators.components import linked_groups
 from cardlake.operators.joins import lookup
 
 LINKS_PER_TASK = 1_000_000
-# Members of a bucket above this size are first tested against the bound, which costs less than comparing them.
-CROWDED = 12
-_PIVOT_GROWTH = 16
+BLOCK_ELEMENTS = 1_000_000
 
 
 def similar_classes(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The `node` and `class` of all nodes that are linked by a chain of similar pairs from shared buckets.
+    """The `node` and `class` of all nodes that are linked by a chain of similar pairs.
 
-    `members` has bucket, node and centrality. `sets` has each node's distinct `elements`.
+    `members` has bucket, node and centrality. `sets` has each node's distinct `elements` and their `weight`.
     """
-    remaining = members.withColumn("class", F.col("node"))
-    classes, links, quota = remaining.select("node", "class").where(F.lit(False)), [], 0
-    while not (contest := _with_pivots(remaining, quota)).isEmpty():
-        if links and not contest.where(F.col("size") > CROWDED).isEmpty():
-            contest = _with_pivots(_within_reach(contest, sets, threshold), quota)
-        links.append(_links(contest, sets, threshold))
-        classes = components(reduce(DataFrame.union, links))
-        uncompared = contest.where(~F.col("is_pivot")).select(*members.columns)
-        remaining = uncompared.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-        quota = _PIVOT_GROWTH * max(quota, 1)
-    return classes
-
-
-def _with_pivots(members: DataFrame, quota: int) -> DataFrame:
-    """The members of buckets with several classes. About `quota` outsiders and the most central are pivots."""
-    shares = members.groupBy("bucket", "class").agg(
-        F.count("*").alias("size"), F.max_by("node", "centrality").alias("node"), F.max("centrality").alias("best")
-    )
-    buckets = shares.groupBy("bucket").agg(
-        F.sum("size").alias("size"),
-        (F.sum("size") - F.max("size")).alias("outsiders"),
-        F.max_by("class", "size").alias("largest"),
-        F.max_by("node", "best").alias("centre"),
-    )
-    contested = lookup(members, buckets.where("outsiders > 0"), ["bucket"], "inner")
-    # A node draws the same lot in all its buckets, so they tend to ask for the same comparisons.
-    lot = F.pmod(F.xxhash64("node", F.lit(quota)), F.lit(1 << 30)) / (1 << 30)
-    drawn = (F.col("class") != F.col("largest")) & (lot * F.col("outsiders") < quota)
-    is_pivot = (drawn | (F.col("node") == F.col("centre"))).alias("is_pivot")
-    return stored(contested.select("bucket", "node", "centrality", "class", "size", is_pivot))
-
-
-def _links(contest: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    pivots = contest.where("is_pivot").selectExpr("bucket", "node AS pivot", "class AS pivot_class")
-    met = lookup(contest, pivots, ["bucket"], "inner").where("class != pivot_class")
-    pairs = met.selectExpr("least(node, pivot) AS a", "greatest(node, pivot) AS b").distinct()
+    stars = _star_links(members, sets, threshold)
+    classed = members.join(components(stars), "node", "left").withColumn("class", F.coalesce("class", "node"))
+    pools = _within_reach(_pools(classed, sets), sets, threshold)
+    return components(stars.union(_block_links(pools, sets, threshold)))
+
+
+def _least_overlap(both_weights, threshold: float):
+    return both_weights * threshold / (1 + threshold) - 1e-6
+
+
+def _star_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("hub"))
+    offers = lookup(members, hubs, ["bucket"]).groupBy(F.col("node").alias("a"))
+    pairs = offers.agg(F.max("hub")["node"].alias("b")).where("a != b")
     for side in "ab":
         pairs = lookup(pairs, sets.selectExpr(f"node AS {side}", f"elements AS of_{side}"), [side])
     needed = _least_overlap(F.size("of_a") + F.size("of_b"), threshold)
     return stored(pairs.where(F.size(F.array_intersect("of_a", "of_b")) >= needed).select("a", "b"))
 
 
-def _least_overlap(both_sizes, threshold: float):
-    return both_sizes * threshold / (1 + threshold) - 1e-6
+def _pools(classed: DataFrame, sets: DataFrame) -> DataFrame:
+    """The centre, node, class and weight of the members of buckets with several classes."""
+    shares = classed.groupBy("bucket", "class").agg(F.count("*").alias("size"), F.max("centrality").alias("best"))
+    centre = F.max(F.struct("size", "best", "class"))["class"].alias("centre")
+    contested = shares.groupBy("bucket").agg(centre, F.count("*").alias("classes")).where("classes > 1")
+    pooled = lookup(classed, contested, ["bucket"], "inner").select("centre", "node", "class").distinct()
+    return stored(pooled.join(sets.select("node", "weight"), "node"))
+
 
+def _with_totals(pools: DataFrame) -> DataFrame:
+    totals = pools.groupBy("centre").agg(
+        F.ceil(F.sum("weight") / BLOCK_ELEMENTS).alias("blocks"),
+        F.ceil(F.expr("sum(if(class != centre, weight, 0))") / BLOCK_ELEMENTS).alias("outsider_blocks"),
+        F.min("weight").alias("lightest"),
+    )
+    return lookup(pools, totals.where("outsider_blocks > 0"), ["centre"], "inner")
 
-def _within_reach(contest: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Without the members of crowded buckets whose whole class shares too few elements with all other classes.
+
+def _within_reach(pools: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Without the members of large pools whose whole class shares too few elements with all other classes.
 
     Texts that meet only for a common passage, or that just miss a large family, leave here in linear time.
     """
-    columns = ["bucket", "node", "centrality", "class"]
-    crowded = contest.where(F.col("size") > CROWDED)
-    nodes = crowded.select("node", "class").distinct().join(sets, "node")
+    totalled = stored(_with_totals(pools))
+    large = totalled.where("blocks > 1")
+    if large.isEmpty():
+        return totalled
+    nodes = large.select("node", "class").distinct().join(sets, "node")
     held = nodes.select("class", F.explode("elements").alias("element")).distinct()
     holders = held.groupBy("element").agg(F.min("class").alias("class"), F.count("*").alias("classes"))
-    private = holders.where("classes = 1").selectExpr("class", "-1 AS shared")
-    shared = held.selectExpr("class", "1 AS shared").union(private).groupBy("class").agg(F.sum("shared").alias("shared"))
-    bounds = lookup(nodes.select("node", "class", F.size("elements").alias("weight")), shared, ["class"])
-
-    bounded = stored(crowded.join(bounds.drop("class"), "node"))
-    lightest = bounded.groupBy("bucket").agg(F.min("weight").alias("lightest"))
+    tallies = held.selectExpr("class", "1 AS shared").union(holders.where("classes = 1").selectExpr("class", "-1"))
+    shared = tallies.groupBy("class").agg(F.sum("shared").alias("shared"))
     partner = F.greatest("lightest", F.col("weight") * threshold)
     possible = F.col("shared") >= _least_overlap(F.col("weight") + partner, threshold)
-    survivors = lookup(bounded, lightest, ["bucket"]).where(possible)
-    return contest.where(F.col("size") <= CROWDED).select(*columns).union(survivors.select(*columns))
+    survivors = stored(lookup(large, shared, ["class"]).where(possible).select(*pools.columns))
+    return totalled.where("blocks = 1").unionByName(_with_totals(survivors))
+
+
+def _block_links(pools: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Each block of a pool's outsiders meets each block of its members in a task."""
+    own_search = F.when(F.col("class") != F.col("centre"), F.pmod(F.xxhash64("node"), "outsider_blocks"))
+    own_index = F.pmod(F.xxhash64("node"), "blocks")
+
+    def meetings(count: str, meeting):
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), meeting)
+
+    as_member = meetings("outsider_blocks", lambda search: F.array(search, own_index))
+    as_outsider = meetings("blocks", lambda index: F.array(own_search, index))
+    attended = F.when(own_search.isNull(), as_member).otherwise(F.array_union(as_member, as_outsider))
+    seated = pools.join(sets.drop("weight"), "node").withColumn("meeting", F.explode(attended))
+    searches, indexed = F.col("meeting")[0].eqNullSafe(own_search), F.col("meeting")[1] == own_index
+    roles = searches.alias("searches"), indexed.alias("indexed")
+
+    def search(block: pa.Table) -> pa.Table:
+        return _merging_links(block, threshold)
+
+    blocks = seated.select("centre", "meeting", "class", "elements", *roles).groupBy("centre", "meeting")
+    return stored(blocks.applyInArrow(search, "a bigint, b bigint"))
+
+
+def _merging_links(block: pa.Table, threshold: float) -> pa.Table:
+    sets = block["elements"].combine_chunks()
+    elements, weights = sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
+    offsets, holder = offsets_of(weights), owners(weights)
+    postings = np.flatnonzero(block["indexed"].to_numpy()[holder])
+    postings = postings[np.argsort(elements[postings])]
+    index, holder = elements[postings], holder[postings]
+
+    classes, links = block["class"].to_numpy().copy(), []
+    for row in np.flatnonzero(block["searches"].to_numpy()):
+        own = elements[offsets[row] : offsets[row + 1]]
+        first = np.searchsorted(index, own)
+        sharing = holder[ranges(first, np.searchsorted(index, own, "right") - first)]
+        overlaps = np.bincount(sharing, minlength=len(block))
+        similar = overlaps >= _least_overlap(weights + weights[row], threshold)
+        others = np.unique(classes[similar & (classes != classes[row])])
+        links += [(classes[row], other) for other in others]
+        classes[np.isin(classes, others)] = classes[row]
+    return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T.copy())))
 
 
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

@@ -52,9 +52,11 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     members = _sharing_a_bucket(originals.select("node", F.explode("buckets").alias("bucket")))
     candidates = stored(signed.selectExpr("row AS node", "key").join(members, "node", "left_semi"))
-    texts = lookup(docs.select(key, text_of().alias("text")), candidates, ["key"], "inner").dropDuplicates(["node"])
+    # Candidates and shared buckets grow with the corpus, so neither is ever broadcast.
+    texts = lookup(docs.select(key, text_of().alias("text")), candidates.hint("merge"), ["key"], "inner")
     elements = per_text(spark, F.col("text"), similarity.elements, "array<bigint>").alias("elements")
-    classes = similar_classes(members, stored(texts.select("node", elements)), similarity.threshold)
+    sets = texts.dropDuplicates(["node"]).select("node", elements).withColumn("weight", F.size("elements"))
+    classes = similar_classes(members, stored(sets), similarity.threshold)
 
     by_digest = nodes.join(classes, "node", "left").select("digest", F.coalesce("class", "node").alias("class"))
     return lookup(signed, by_digest, ["digest"]).select("doc_id", "key", "class")
@@ -64,4 +66,4 @@ def _sharing_a_bucket(entries: DataFrame) -> DataFrame:
     """The entries of buckets with several nodes. A node's `centrality` is the total size of these buckets of its."""
     shared = stored(entries.groupBy("bucket").count().where("count > 1"))
     centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
-    return stored(lookup(entries, shared, ["bucket"], "inner").select("bucket", "node", centrality))
+    return stored(lookup(entries, shared.hint("merge"), ["bucket"], "inner").select("bucket", "node", centrality))

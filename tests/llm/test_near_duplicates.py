@@ -69,22 +69,23 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert in_any_order(near_duplicate_classes(documents(spark, rows)).collect()) == in_any_order(brute_force(rows))
 
 
-def test_crowded_buckets_lose_no_link_and_cost_few_comparisons(spark, monkeypatch):
+def test_pools_of_many_blocks_lose_no_link_and_few_members_need_a_search(spark, monkeypatch):
     base, passage = prose("family", 150), prose("passage", 100)
     texts = [base] * 100 + [edited(base, 1 + number % 5, number) for number in range(300)]
     with_passage = [f"{passage} {prose(number, 25)}" for number in range(300)]
-    texts += [*with_passage, *[f"{text} more" for text in with_passage[:10]], edited(texts[104], 1, -1)]
-    rows, meetings = list(enumerate(texts)), []
-    links = classes._links
+    texts += [*with_passage, *[f"{text} more" for text in with_passage[:10]]]
+    texts += [edited(text, 2, -number) for number, text in enumerate(texts[100:130], 1)]
+    rows, searched, block_links = list(enumerate(texts)), [], classes._block_links
 
-    def counted(contest, *others):
-        pivots = contest.where("is_pivot").selectExpr("bucket", "node AS pivot", "class AS other")
-        meetings.append(contest.join(pivots, "bucket").where("class != other").select("node", "pivot").distinct().count())
-        return links(contest, *others)
+    def counted(pools, *others):
+        outsiders = pools.where("class != centre")
+        searched.extend(outsiders.selectExpr("count(DISTINCT node)", "max(outsider_blocks)").first())
+        return block_links(pools, *others)
 
-    monkeypatch.setattr(classes, "_links", counted)
+    monkeypatch.setattr(classes, "BLOCK_ELEMENTS", 1000)
+    monkeypatch.setattr(classes, "_block_links", counted)
     assert in_any_order(near_duplicate_classes(documents(spark, rows)).collect()) == in_any_order(brute_force(rows))
-    assert sum(meetings) < 12 * len(rows)
+    assert searched[0] < len(rows) / 2 and searched[1] > 1
 
 
 def test_components_are_merged_across_tasks(spark):
