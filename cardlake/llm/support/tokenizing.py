@@ -8,7 +8,9 @@ ids are gathered from a cache. Tokenizers of any other kind get each text as one
 import json
 import os
 import uuid
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +22,7 @@ from tokenizers import Tokenizer
 from cardlake.llm.support.arrays import offsets_of, pack, slices, unpack
 
 CACHE_BYTES = 48 << 20
-_ENCODED_AT_ONCE = 64 << 10
+_ENCODED_AT_ONCE = 8 << 10
 
 # The steps of a tokenizer file across whose words no token, and no change to the text, can reach.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -36,11 +38,18 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-_STOPS = ".,"
+# Letters that normalising neither composes nor splits, and whose lower case is a single letter.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+_STOPS = ".,;:!?#$%&*)\n"
 # Besides ASCII, white space is encoded only with these first bytes.
 _MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 _SOLID = np.array([code > 0x20 and code not in _MAYBE_SPACE for code in range(256)])
 _LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
+_IS_STOP = bytes(chr(code) in _STOPS for code in range(256))
+
+# A byte-level model spells a visible byte as itself, and the others with the characters from U+0100 on.
+_VISIBLE = np.array([chr(code).isprintable() and code != 0x20 for code in range(256)])
+_BYTE_SPELLING = np.where(_VISIBLE, np.arange(256), 255 + np.cumsum(~_VISIBLE)).astype("<u2")
 
 
 def tokenizer_file(name: str) -> str:
@@ -50,24 +59,40 @@ def tokenizer_file(name: str) -> str:
 
 def splits_into_words(definition: dict) -> bool:
     """Whether encoding a text in pieces is known to give the ids of the whole text."""
-    normalizer = definition["normalizer"]
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     return (
         definition["pre_tokenizer"] in _WORD_SPLITTERS
-        and all(step in _LOCAL_NORMALIZERS for step in normalizers)
+        and all(step in _LOCAL_NORMALIZERS for step in _normalizers(definition))
         and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" " + _STOPS)
-            for token in definition["added_tokens"]
-        )
+        and all(map(_is_plain_marker, definition["added_tokens"]))
     )
 
 
+def _normalizers(definition: dict) -> list[dict]:
+    normalizer = definition["normalizer"]
+    return normalizer.get("normalizers", [normalizer]) if normalizer else []
+
+
+def _is_plain_marker(token: dict) -> bool:
+    """Whether an added token is never cut, never found inside a word, and blind to its neighbours."""
+    looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return not (looks_around or token["content"].isalpha() or set(token["content"]) & set(" " + _STOPS))
+
+
 def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Places where a word is sure to begin: a space before something solid, and a stop after a letter."""
+    """Where a word is sure to begin: at a space before something solid, a stop after a letter, and a line's letter."""
     spaces = np.flatnonzero(data[:-1] == ord(" "))
-    stops = np.flatnonzero(np.logical_or.reduce([data[1:] == ord(stop) for stop in _STOPS]))
-    return np.concatenate([spaces[_SOLID[data[spaces + 1]]], stops[_LETTER[data[stops]]] + 1])
+    stops = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_STOP), bool)) + 1
+    lines = np.flatnonzero(data[1:-1] == ord("\n")) + 2
+    lines = lines[_LETTER[data[lines]] & _SOLID[data[lines - 2]] & (data[lines - 2] < 0x80)]
+    return np.concatenate([spaces[_SOLID[data[spaces + 1]]], stops[_LETTER[data[stops - 1]]], lines])
+
+
+def _portions(strings: pa.Array) -> Iterator[pa.Array]:
+    return (strings[rows] for rows in slices(pc.binary_length(strings).to_numpy(), _ENCODED_AT_ONCE))
+
+
+def _packed(ids: Iterable[int], pieces: list[list]) -> pa.Array:
+    return pack(np.fromiter(ids, np.uint32), np.fromiter(map(len, pieces), int))
 
 
 class Encoder:
@@ -79,7 +104,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._in_pieces = splits_into_words(json.loads(definition))
+        steps = json.loads(definition)
+        self._in_pieces = splits_into_words(steps)
+        self._lowers = {"type": "Lowercase"} in _normalizers(steps)
+        self._keeps_space = steps["pre_tokenizer"] == _WORD_SPLITTERS[0]
         self._cache_bytes = cache_bytes
         self._pieces = self._ids = pa.array([], pa.binary())
         self._last_used = np.zeros(0, np.int32)
@@ -112,20 +140,31 @@ class Encoder:
         places[wanted_as[cached]] = cached
 
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._pieces) + np.arange(len(new))
-        self._add(pieces.take(new))
+        unknown = pieces.take(new).view(pa.string())
+        plain = pc.match_substring_regex(unknown, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._in_pieces
+        words, others = unknown.filter(plain), unknown.filter(~plain)
+        places[np.concatenate([new[plain], new[~plain]])] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, words.view(pa.binary()), others.view(pa.binary())])
+        self._ids = pa.concat_arrays([self._ids, *self._merged(words), *self._encoded(others)])
+        self._last_used = np.append(self._last_used, np.full(len(new), self._calls, np.int32))
         ids = self._ids.take(places)
         self._trim()
         return ids
 
-    def _add(self, pieces: pa.Array) -> None:
-        encoded = [self._ids]
-        for rows in slices(pc.binary_length(pieces).to_numpy(), _ENCODED_AT_ONCE):
-            strings = pieces[rows].view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            ids = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            encoded.append(pack(np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), int)))
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays(encoded)
-        self._last_used = np.append(self._last_used, np.full(len(pieces), self._calls, np.int32))
+    def _merged(self, words: pa.Array) -> Iterator[pa.Array]:
+        """A plain word needs no splitting, and goes straight to the model at a third of the cost."""
+        words = pc.utf8_lower(words) if self._lowers else words
+        words = words if self._keeps_space else pc.ascii_ltrim(words, " ")
+        tokenize, id_of = self._tokenizer.model.tokenize, attrgetter("id")
+        for data, sizes in map(unpack, _portions(words)):
+            spelled = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
+            tokens = [tokenize(spelled[begin:end]) for begin, end in pairwise(offsets_of(sizes).tolist())]
+            yield _packed(map(id_of, chain.from_iterable(tokens)), tokens)
+
+    def _encoded(self, pieces: pa.Array) -> Iterator[pa.Array]:
+        for some in _portions(pieces):
+            ids = [each.ids for each in self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)]
+            yield _packed(chain.from_iterable(ids), ids)
 
     def _trim(self) -> None:
         while len(self._pieces) and self._pieces.nbytes + self._ids.nbytes > self._cache_bytes:

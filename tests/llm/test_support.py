@@ -14,14 +14,15 @@ from tokenizers import Tokenizer
 
 from cardlake.llm.support.arrays import slices
 from cardlake.llm.support.expressions import running
-from cardlake.llm.support.steps import row_key, stored, with_offsets
+from cardlake.llm.support.steps import row_key, stored, text_of, with_offsets
 from cardlake.llm.support.tokenizing import Encoder, splits_into_words, tokenizer_file
 from cardlake.llm.support.words import ALPHANUMERIC, VERBATIM, Words, rolling_hashes
 from cardlake.sources.literals import small_frame
 from tests.llm.corpus import ODD_TEXTS, folded_words, plain_words, prose
 from tests.support import rows_of
 
-FRAGMENTS = [*" \n\t.,'sA1é!\x00\x1c\x7f\x85\xa0́  　﻿Σ語", "  ", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'sA1é!\x00\x1c\x7f\x85\xa0\u0301\u1680\u2028\u3000\ufeffΣ語"]
+FRAGMENTS += [*"ÉßÿЯ×#)", ".\n", "\nB", "  ", "'ll", "word", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5)
 TOKENIZERS = ("byte_bpe_50k.json", "word_bpe_49k.json")
 
@@ -63,7 +64,7 @@ def test_encoding_in_cached_pieces_gives_the_ids_of_the_whole_text(name):
     whole, encoder = Tokenizer.from_str(definition), Encoder(definition, cache_bytes=3000)
 
     @settings(deadline=None, database=None, max_examples=400)
-    @given(TEXTS | st.just([*filter(None, ODD_TEXTS), prose(1, 500)]))
+    @given(TEXTS | st.just([*filter(None, ODD_TEXTS), prose(1, 500), " ".join(map(chr, range(0x500)))]))
     def compare(texts):
         expected = [[*whole.encode(text, add_special_tokens=False).ids, 7] for text in texts]
         ids, counts = encoder.encode(pa.array(texts), 7)
@@ -97,6 +98,11 @@ def test_row_keys_differ_unless_id_and_text_agree(spark):
     assert small_frame(spark, rows * 2, "doc_id bigint, text string").select(row_key()).distinct().count() == 9
 
 
+def test_null_and_broken_bytes_are_read_as_text(spark):
+    rows = small_frame(spark, [(None,), (b"a\xffb",)], "raw binary").select(F.col("raw").cast("string").alias("text"))
+    assert rows_of(rows.select(text_of())) == [("",), ("a\ufffdb",)]
+
+
 def test_a_stored_step_leaves_the_settings_as_they_were(spark):
     before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
     assert stored(spark.range(10).repartition(3)).count() == 10
