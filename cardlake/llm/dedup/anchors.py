@@ -1,26 +1,27 @@
 """The work inside the tasks that find repeated passages; `passages` explains the method.
 
-Fingerprints travel in parcels: one row holds all that a chunk of documents sends to one bucket. A chunk
-sends each fingerprint once, so a passage that fills a third of the corpus adds one entry per chunk.
+A chunk of documents sends each fingerprint once, so a passage that fills a third of the corpus adds one
+entry per chunk to its bucket.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
-from cardlake.llm.support.arrays import chunks, owners, pack, ranges, run_starts, unpack
+from cardlake.llm.support.arrays import mix, owners, pack, ranges, run_starts, unpack
+from cardlake.llm.support.parcels import Loads, records
 from cardlake.llm.support.steps import KEY_BYTES
 from cardlake.llm.support.words import VERBATIM, Words, rolling_hashes
 
-PROBE_PARCELS = "bucket bigint, probes binary, blocks binary, places binary, known_hits binary"
-WINDOW_PARCELS = "bucket bigint, singles binary, places binary, repeats binary"
-PLACES = "key binary, word int"
-
-_CHUNK_BYTES = 4 << 20
 _KEY = np.dtype(f"V{KEY_BYTES}")
 _PLACE = np.dtype([("key", _KEY), ("word", "<i4")])
+_PROBE = np.dtype("<u4")
+_BLOCK = np.dtype([("print", _PROBE), ("place", _PLACE)])
 _WINDOW = np.dtype([("long", "<u8"), ("short", "<u4")])
+_PLACED_WINDOW = np.dtype([("print", _WINDOW), ("place", _PLACE)])
+
+PROBING = {"probes": _PROBE, "blocks": _BLOCK, "known_hits": _PLACE}
+EXTENDING = {"singles": _PLACED_WINDOW, "repeats": _WINDOW}
+PLACES = "key binary, word int"
 
 
 def block_length(window: int) -> int:
@@ -28,60 +29,50 @@ def block_length(window: int) -> int:
     return (window + 1) // 2
 
 
-def probe_parcels(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def blocks_and_probes(chunk: pa.RecordBatch, window: int) -> Loads:
     """Index each document's blocks with their places, and send every rolling run of that length as a bare probe."""
-    block = block_length(window)
-    for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        words = Words.of(chunk["text"], VERBATIM)
-        rolling = rolling_hashes(words.hashes(), block)
-        probes = np.sort(rolling[words.windows(block)[0]])
-
-        n_blocks = np.where(words.counts >= window, words.counts // block, 0)
-        document, word = owners(n_blocks), ranges(0, n_blocks) * block
-        blocks, places = rolling[words.offsets[document] + word], _places(chunk, document, word)
-        hit = _occurs_twice(blocks, probes)
-        probes = probes[run_starts(probes)]
-        yield _parcels(
-            buckets,
-            (probes, {"probes": probes.astype("<u4")}),
-            (blocks[~hit], {"blocks": blocks[~hit].astype("<u4"), "places": places[~hit]}),
-            (_scattered(hit.sum()), {"known_hits": places[hit]}),
-        )
-
-
-def hit_blocks(parcels: pa.Table) -> pa.Table:
+    block, words = block_length(window), Words.of(chunk["text"], VERBATIM)
+    rolling = rolling_hashes(words.hashes(), block)
+    probes = np.sort(rolling[words.windows(block)[0]])
+
+    n_blocks = np.where(words.counts >= window, words.counts // block, 0)
+    document, word = owners(n_blocks), ranges(0, n_blocks) * block
+    blocks, places = rolling[words.offsets[document] + word], _places(chunk, document, word)
+    hit = _occurs_twice(blocks, probes)
+    probes = probes[run_starts(probes)]
+    return {
+        "probes": (probes, probes.astype(_PROBE)),
+        "blocks": (blocks[~hit], records(_BLOCK, blocks[~hit], places[~hit])),
+        "known_hits": (mix(blocks[hit] + np.arange(hit.sum(), dtype=np.uint64)), places[hit]),
+    }
+
+
+def hit_blocks(probes: np.ndarray, blocks: np.ndarray, known_hits: np.ndarray) -> pa.Table:
     """The blocks of one bucket that a probe from another place has hit. A chance hit only costs an extension."""
-    hit = _occurs_twice(unpack(parcels["blocks"], "<u4")[0], np.sort(unpack(parcels["probes"], "<u4")[0]))
-    places = unpack(parcels["places"], _PLACE)[0]
-    return _place_rows(np.concatenate([places[hit], unpack(parcels["known_hits"], _PLACE)[0]]))
+    hit = _occurs_twice(blocks["print"], np.sort(probes))
+    return _place_rows(np.concatenate([blocks["place"][hit], known_hits]))
 
 
-def window_parcels(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def extended_hits(chunk: pa.RecordBatch, window: int) -> Loads:
     """Extend each hit block to every window that holds it. Those seen once in the chunk go with their places."""
-    for chunk in chunks(batches, "text", _CHUNK_BYTES):
-        words = Words.of(chunk["text"], VERBATIM)
-        starts = extensions(words, chunk["hits"], window)
-        long, routing = (rolling_hashes(words.hashes(seed), window)[starts] for seed in (1, 2))
-        order, first, alone = _equal_runs(long, routing)
-        starts, routing, alone = starts[order][first], routing[order][first], alone[first]
-        prints = np.empty(len(starts), _WINDOW)
-        prints["long"], prints["short"] = long[order][first], routing
-        document = words.texts[starts[alone]]
-        places = _places(chunk, document, starts[alone] - words.offsets[document])
-        yield _parcels(
-            buckets,
-            (routing[alone], {"singles": prints[alone], "places": places}),
-            (routing[~alone], {"repeats": prints[~alone]}),
-        )
-
-
-def unmatched_windows(parcels: pa.Table) -> pa.Table:
+    words = Words.of(chunk["text"], VERBATIM)
+    starts = extensions(words, chunk["hits"], window)
+    long, routing = (rolling_hashes(words.hashes(seed), window)[starts] for seed in (1, 2))
+    order, first, alone = _equal_runs(long, routing)
+    singles, repeats, prints = np.sort(order[alone]), order[first & ~alone], records(_WINDOW, long, routing)
+    document = words.texts[starts[singles]]
+    places = _places(chunk, document, starts[singles] - words.offsets[document])
+    return {
+        "singles": (routing[singles], records(_PLACED_WINDOW, prints[singles], places)),
+        "repeats": (routing[repeats], prints[repeats]),
+    }
+
+
+def unmatched_windows(singles: np.ndarray, repeats: np.ndarray) -> pa.Table:
     """The windows of one bucket that occur nowhere else, and at which an extension therefore stops."""
-    singles = unpack(parcels["singles"], _WINDOW)[0]
-    prints = np.concatenate([singles, unpack(parcels["repeats"], _WINDOW)[0]])
-    order, _, alone = _equal_runs(prints["long"].copy(), prints["short"].copy())
+    order, _, alone = _equal_runs(*[np.concatenate([singles["print"][half], repeats[half]]) for half in _WINDOW.names])
     unmatched = order[alone]
-    return _place_rows(unpack(parcels["places"], _PLACE)[0][unmatched[unmatched < len(singles)]])
+    return _place_rows(singles["place"][unmatched[unmatched < len(singles)]])
 
 
 def extensions(words: Words, hits: pa.Array, window: int) -> np.ndarray:
@@ -108,28 +99,9 @@ def _equal_runs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.nd
     return order, first, first & np.roll(first, -1)
 
 
-def _scattered(count: int) -> np.ndarray:
-    return np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-
-
 def _places(chunk: pa.RecordBatch, document: np.ndarray, word: np.ndarray) -> np.ndarray:
-    places = np.empty(len(word), _PLACE)
-    places["key"], places["word"] = unpack(chunk["key"], _KEY)[0][document], word
-    return places
+    return records(_PLACE, unpack(chunk["key"], _KEY)[0][document], word)
 
 
 def _place_rows(places: np.ndarray) -> pa.Table:
     return pa.table({"key": pack(places["key"], np.ones(len(places), int)), "word": places["word"].copy()})
-
-
-def _parcels(buckets: int, *loads: tuple[np.ndarray, dict[str, np.ndarray]]) -> pa.RecordBatch:
-    """One row per bucket in use. Each load is hashes, whose upper half picks the bucket, and the columns they route."""
-    addresses = [((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets)) for hashes, _ in loads]
-    used = np.sort(np.concatenate(addresses), kind="stable")
-    used = used[run_starts(used)]
-    parcels = {"bucket": used.astype(np.int64)}
-    for bucket, (_, columns) in zip(addresses, loads):
-        order = np.argsort(bucket, kind="stable")
-        counts = np.diff(np.searchsorted(bucket[order], used, "right"), prepend=0)
-        parcels |= {name: pack(values.take(order), counts) for name, values in columns.items()}
-    return pa.record_batch(parcels)

@@ -12,6 +12,7 @@ Words are runs of anything but ASCII white space, and are compared as they stand
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.dedup import anchors
 from cardlake.llm.support.arrays import lists, offsets_of, pack, structs, text_slices, unpack
-from cardlake.llm.support.steps import parallelism, row_key, stored, text_of, total_bytes, unused_name
-from cardlake.llm.support.tasks import map_batches
+from cardlake.llm.support.parcels import exchange
+from cardlake.llm.support.steps import row_key, stored, text_of, total_bytes, unused_name
 from cardlake.llm.support.words import VERBATIM, Words
 from cardlake.operators.joins import lookup
 
@@ -67,17 +68,16 @@ def _with_cut(docs: DataFrame, window: int) -> tuple[DataFrame, str]:
 
 def _marks(docs: DataFrame, window: int) -> DataFrame:
     """For each document with a hit: the first words of its hit blocks, and of the windows that stop an extension."""
-    buckets = max(parallelism(docs.sparkSession), total_bytes(docs) // BUCKET_TEXT_BYTES + 1)
+    buckets = total_bytes(docs) // BUCKET_TEXT_BYTES + 1
 
-    def by_bucket(rows: DataFrame, send: Callable, parcels: str, compare: Callable, name: str) -> DataFrame:
-        sent = map_batches(rows, send, parcels, window=window, buckets=buckets)
-        places = sent.groupBy("bucket").applyInArrow(compare, anchors.PLACES)
+    def by_bucket(rows: DataFrame, send: Callable, kinds: dict, compare: Callable, name: str) -> DataFrame:
+        places = exchange(rows, partial(send, window=window), kinds, compare, anchors.PLACES, buckets)
         return stored(places.groupBy("key").agg(F.collect_set("word").alias(name)))
 
     texts = docs.select(row_key().alias("key"), text_of().alias("text"))
-    hits = by_bucket(texts, anchors.probe_parcels, anchors.PROBE_PARCELS, anchors.hit_blocks, "hits")
+    hits = by_bucket(texts, anchors.blocks_and_probes, anchors.PROBING, anchors.hit_blocks, "hits")
     hit_texts = lookup(texts, hits, ["key"], "inner")
-    stops = by_bucket(hit_texts, anchors.window_parcels, anchors.WINDOW_PARCELS, anchors.unmatched_windows, "stops")
+    stops = by_bucket(hit_texts, anchors.extended_hits, anchors.EXTENDING, anchors.unmatched_windows, "stops")
     return stored(hits.join(stops, "key", "left"))
 
 
