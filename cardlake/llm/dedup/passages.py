@@ -45,15 +45,19 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return marked.select("doc_id", f"{cut}.*")
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, length_column: str = "n_chars") -> DataFrame:
     """`docs` with the `repeated_passages` cut from `text`, less the rows that thereby lose all their words.
 
-    The rest of a text keeps its white space. Texts without repeats, null ones too, and all other columns stay.
+    The rest of a text keeps its white space, and its `length_column`, if there is one, is counted anew. Rows
+    without repeats, null texts among them, and all other columns stay as they are.
     """
     marked, name = _with_cut(docs, window)
     cut = F.col(name)
     untouched = cut["n_removed"] == 0
     kept = marked.where(untouched | (cut["n_removed"] < cut["n_words"]))
+    if length_column in docs.columns:
+        length = F.length(cut["text"]).cast(docs.schema[length_column].dataType)
+        kept = kept.withColumn(length_column, F.when(untouched, F.col(length_column)).otherwise(length))
     return kept.withColumn("text", F.when(untouched, F.col("text")).otherwise(cut["text"])).drop(name)
 
 

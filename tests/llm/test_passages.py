@@ -8,6 +8,7 @@ import pytest
 
 from cardlake.llm.dedup.passages import drop_repeated_passages, repeated_passages
 from tests.llm.corpus import documents, in_any_order, kept_rows, plain_words, prose, with_odd_rows
+from tests.support import rows_of
 
 
 def brute_force(rows, window):
@@ -45,7 +46,10 @@ def test_overlapping_repeats_from_a_tiny_vocabulary(spark, window):
     assert found(spark, rows, window) == in_any_order(brute_force(rows, window))
 
 
-def test_a_passage_in_a_third_of_all_documents(spark):
+@pytest.mark.parametrize("fan_out", [4096, 10], ids=["straight", "through regions"])
+def test_a_passage_in_a_third_of_all_documents(spark, monkeypatch, fan_out):
+    monkeypatch.setattr("cardlake.llm.dedup.passages.BUCKET_TEXT_BYTES", 1000)
+    monkeypatch.setattr("cardlake.llm.support.parcels.FAN_OUT", fan_out)
     hot = prose("hot", 50)
     rows = [(n, f"{prose(n, n % 23)} {hot if n % 3 == 0 else ''} {prose(-n, 20)}") for n in range(1, 900)]
     assert found(spark, rows, 35) == in_any_order(brute_force(rows, 35))
@@ -65,5 +69,10 @@ def test_cutting_keeps_the_remaining_layout_and_drops_emptied_documents(spark):
     assert kept_rows(drop_repeated_passages(documents(spark, rows), window=3)) == in_any_order(expected)
 
 
+def test_only_a_text_that_was_cut_is_measured_anew(spark):
+    docs = documents(spark, [(1, "a b c rést"), (2, "a b c d"), (3, "other")]).selectExpr("*", "0 AS n_chars")
+    assert rows_of(drop_repeated_passages(docs, window=3), "doc_id", "n_chars") == [(1, 4), (2, 1), (3, 0)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
