@@ -8,7 +8,6 @@ no rows; what nulls, ties and repeated rows give is stated at each stage.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardlake.llm.decontamination.leaks import drop_contaminated
 from cardlake.llm.dedup.near_duplicates import drop_near_duplicates
@@ -32,11 +31,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated passage of 35 words or more, drop texts that lose all words, and count `n_chars` anew."""
-    cut = drop_repeated_passages(docs)
-    if "n_chars" not in docs.columns:
-        return cut
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut every repeated passage of 35 words or more, and drop texts that lose all words. Other rows stay whole."""
+    return drop_repeated_passages(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
