@@ -3,27 +3,24 @@
 1. Every node is compared, exactly, with one other: the most central of those it shares a bucket with. That
    makes one class of a family of near copies, however large, and most buckets need nothing more.
 2. The buckets that still hold several classes are pooled by their largest class, the centre.
-3. In a pool too large for one task, a bound sets aside the members that can be similar to no other class.
-4. The members outside the centre are searched for in an inverted index of their pool, block by block.
+3. A pool too large for one task is cut into blocks. Its outsiders try one block first, which takes in most
+   of those that belong, and a bound then sets aside the members that can be similar to no other class.
+4. The remaining outsiders are searched for in an index of every block of their pool.
 
 So no link is lost between two nodes that share a bucket, and only links that merge two classes are emitted.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.support.arrays import offsets_of, owners, ranges
+from cardlake.llm.dedup.block_search import least_overlap, merging_links
+from cardlake.llm.dedup.components import components
 from cardlake.llm.support.steps import stored
-from cardlake.llm.support.tasks import map_batches
-from cardlake.operators.components import linked_groups
 from cardlake.operators.joins import lookup
 
-LINKS_PER_TASK = 1_000_000
 BLOCK_ELEMENTS = 1_000_000
 
 
@@ -32,14 +29,13 @@ def similar_classes(members: DataFrame, sets: DataFrame, threshold: float) -> Da
 
     `members` has bucket, node and centrality. `sets` has each node's distinct `elements` and their `weight`.
     """
-    stars = _star_links(members, sets, threshold)
-    classed = members.join(components(stars), "node", "left").withColumn("class", F.coalesce("class", "node"))
-    pools = _within_reach(_pools(classed, sets), sets, threshold)
-    return components(stars.union(_block_links(pools, sets, threshold)))
-
-
-def _least_overlap(both_weights, threshold: float):
-    return both_weights * threshold / (1 + threshold) - 1e-6
+    links = _star_links(members, sets, threshold)
+    pools = _pools(members, components(links), sets)
+    if not (large := pools.where("blocks > 1")).isEmpty():
+        links = links.union(_block_links(_meetings(large).where("meeting[1] = 0"), sets, threshold))
+        pools = _pools(members, components(links), sets)
+        pools = pools.where("blocks = 1").unionByName(_within_reach(pools.where("blocks > 1"), sets, threshold))
+    return components(links.union(_block_links(_meetings(pools), sets, threshold)))
 
 
 def _star_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -48,110 +44,63 @@ def _star_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     pairs = offers.agg(F.max("hub")["node"].alias("b")).where("a != b")
     for side in "ab":
         pairs = lookup(pairs, sets.selectExpr(f"node AS {side}", f"elements AS of_{side}"), [side])
-    needed = _least_overlap(F.size("of_a") + F.size("of_b"), threshold)
+    needed = least_overlap(F.size("of_a") + F.size("of_b"), threshold)
     return stored(pairs.where(F.size(F.array_intersect("of_a", "of_b")) >= needed).select("a", "b"))
 
 
-def _pools(classed: DataFrame, sets: DataFrame) -> DataFrame:
-    """The centre, node, class and weight of the members of buckets with several classes."""
+def _pools(members: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The centre, node, class and weight of the members of buckets with several classes, with their pool's totals."""
+    classed = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     shares = classed.groupBy("bucket", "class").agg(F.count("*").alias("size"), F.max("centrality").alias("best"))
     centre = F.max(F.struct("size", "best", "class"))["class"].alias("centre")
     contested = shares.groupBy("bucket").agg(centre, F.count("*").alias("classes")).where("classes > 1")
     pooled = lookup(classed, contested, ["bucket"], "inner").select("centre", "node", "class").distinct()
-    return stored(pooled.join(sets.select("node", "weight"), "node"))
+    return _with_totals(pooled.join(sets.select("node", "weight"), "node"))
 
 
 def _with_totals(pools: DataFrame) -> DataFrame:
+    pools = stored(pools.select("centre", "node", "class", "weight"))
     totals = pools.groupBy("centre").agg(
         F.ceil(F.sum("weight") / BLOCK_ELEMENTS).alias("blocks"),
         F.ceil(F.expr("sum(if(class != centre, weight, 0))") / BLOCK_ELEMENTS).alias("outsider_blocks"),
         F.min("weight").alias("lightest"),
     )
-    return lookup(pools, totals.where("outsider_blocks > 0"), ["centre"], "inner")
+    return stored(lookup(pools, totals.where("outsider_blocks > 0"), ["centre"], "inner"))
 
 
 def _within_reach(pools: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Without the members of large pools whose whole class shares too few elements with all other classes.
+    """Without the members whose whole class shares too few elements with all other classes.
 
     Texts that meet only for a common passage, or that just miss a large family, leave here in linear time.
     """
-    totalled = stored(_with_totals(pools))
-    large = totalled.where("blocks > 1")
-    if large.isEmpty():
-        return totalled
-    nodes = large.select("node", "class").distinct().join(sets, "node")
+    nodes = pools.select("node", "class").distinct().join(sets, "node")
     held = nodes.select("class", F.explode("elements").alias("element")).distinct()
     holders = held.groupBy("element").agg(F.min("class").alias("class"), F.count("*").alias("classes"))
     tallies = held.selectExpr("class", "1 AS shared").union(holders.where("classes = 1").selectExpr("class", "-1"))
     shared = tallies.groupBy("class").agg(F.sum("shared").alias("shared"))
     partner = F.greatest("lightest", F.col("weight") * threshold)
-    possible = F.col("shared") >= _least_overlap(F.col("weight") + partner, threshold)
-    survivors = stored(lookup(large, shared, ["class"]).where(possible).select(*pools.columns))
-    return totalled.where("blocks = 1").unionByName(_with_totals(survivors))
+    possible = F.col("shared") >= least_overlap(F.col("weight") + partner, threshold)
+    return _with_totals(lookup(pools, shared, ["class"]).where(possible))
 
 
-def _block_links(pools: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Each block of a pool's outsiders meets each block of its members in a task."""
+def _meetings(pools: DataFrame) -> DataFrame:
+    """A row for each `meeting` that a node attends: the numbers of a block of outsiders and of a block of members."""
     own_search = F.when(F.col("class") != F.col("centre"), F.pmod(F.xxhash64("node"), "outsider_blocks"))
     own_index = F.pmod(F.xxhash64("node"), "blocks")
 
-    def meetings(count: str, meeting):
+    def each_of(count: str, meeting: Callable[[Column], Column]) -> Column:
         return F.transform(F.sequence(F.lit(0), F.col(count) - 1), meeting)
 
-    as_member = meetings("outsider_blocks", lambda search: F.array(search, own_index))
-    as_outsider = meetings("blocks", lambda index: F.array(own_search, index))
+    as_member = each_of("outsider_blocks", lambda search: F.array(search, own_index))
+    as_outsider = each_of("blocks", lambda index: F.array(own_search, index))
     attended = F.when(own_search.isNull(), as_member).otherwise(F.array_union(as_member, as_outsider))
-    seated = pools.join(sets.drop("weight"), "node").withColumn("meeting", F.explode(attended))
-    searches, indexed = F.col("meeting")[0].eqNullSafe(own_search), F.col("meeting")[1] == own_index
-    roles = searches.alias("searches"), indexed.alias("indexed")
+    searches = own_search.eqNullSafe(F.get("meeting", 0)).alias("searches")
+    return pools.withColumn("meeting", F.explode(attended)).select("centre", "meeting", "node", "class", searches)
+
 
+def _block_links(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     def search(block: pa.Table) -> pa.Table:
-        return _merging_links(block, threshold)
+        return merging_links(block, threshold)
 
-    blocks = seated.select("centre", "meeting", "class", "elements", *roles).groupBy("centre", "meeting")
+    blocks = meetings.join(sets.drop("weight"), "node").groupBy("centre", "meeting")
     return stored(blocks.applyInArrow(search, "a bigint, b bigint"))
-
-
-def _merging_links(block: pa.Table, threshold: float) -> pa.Table:
-    sets = block["elements"].combine_chunks()
-    elements, weights = sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
-    offsets, holder = offsets_of(weights), owners(weights)
-    postings = np.flatnonzero(block["indexed"].to_numpy()[holder])
-    postings = postings[np.argsort(elements[postings])]
-    index, holder = elements[postings], holder[postings]
-
-    classes, links = block["class"].to_numpy().copy(), []
-    for row in np.flatnonzero(block["searches"].to_numpy()):
-        own = elements[offsets[row] : offsets[row + 1]]
-        first = np.searchsorted(index, own)
-        sharing = holder[ranges(first, np.searchsorted(index, own, "right") - first)]
-        overlaps = np.bincount(sharing, minlength=len(block))
-        similar = overlaps >= _least_overlap(weights + weights[row], threshold)
-        others = np.unique(classes[similar & (classes != classes[row])])
-        links += [(classes[row], other) for other in others]
-        classes[np.isin(classes, others)] = classes[row]
-    return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T.copy())))
-
-
-def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Each `node` of the links (a, b), with the least node of its component as `class`.
-
-    Tasks first merge a bounded share of the links each. If there are several, their results are merged by shuffles.
-    """
-    n_tasks = max(1, math.ceil(links.count() / links_per_task))
-    merged = stored(map_batches(links.repartition(n_tasks), _local_components, "node bigint, class bigint"))
-    if n_tasks == 1:
-        return merged
-    return stored(linked_groups(merged, "node", ["class"]).withColumnRenamed("group_id", "class"))
-
-
-def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = np.concatenate([np.zeros((2, 0), np.int64), *(np.stack([each["a"], each["b"]]) for each in batches)], axis=1)
-    nodes, ends = np.unique(ends, return_inverse=True)
-    ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(parent, higher := parent[parent]):
-            parent = higher
-        ends = parent[ends]
-    yield pa.record_batch({"node": nodes, "class": nodes[parent]})

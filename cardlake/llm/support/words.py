@@ -89,9 +89,3 @@ def rolling_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         hashes = mix(hashes[:-step] + np.uint64(covered)) + hashes[step:]
         covered += step
     return hashes
-
-
-def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Whether each of `size` positions lies in any of the half-open intervals."""
-    changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(changes[:size]) > 0

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cardlake.llm.dedup import classes
+from cardlake.llm.dedup.components import components
 from cardlake.llm.dedup.dart_minhash import signatures
 from cardlake.llm.dedup.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from cardlake.llm.support.arrays import mix
@@ -75,22 +76,23 @@ def test_pools_of_many_blocks_lose_no_link_and_few_members_need_a_search(spark,
     with_passage = [f"{passage} {prose(number, 25)}" for number in range(300)]
     texts += [*with_passage, *[f"{text} more" for text in with_passage[:10]]]
     texts += [edited(text, 2, -number) for number, text in enumerate(texts[100:130], 1)]
-    rows, searched, block_links = list(enumerate(texts)), [], classes._block_links
+    rows, searches, meetings = list(enumerate(texts)), [], classes._meetings
 
-    def counted(pools, *others):
+    def counted(pools):
         outsiders = pools.where("class != centre")
-        searched.extend(outsiders.selectExpr("count(DISTINCT node)", "max(outsider_blocks)").first())
-        return block_links(pools, *others)
+        searches.append(outsiders.selectExpr("count(DISTINCT node) AS nodes", "max(outsider_blocks) AS blocks").first())
+        return meetings(pools)
 
     monkeypatch.setattr(classes, "BLOCK_ELEMENTS", 1000)
-    monkeypatch.setattr(classes, "_block_links", counted)
+    monkeypatch.setattr(classes, "_meetings", counted)
     assert in_any_order(near_duplicate_classes(documents(spark, rows)).collect()) == in_any_order(brute_force(rows))
-    assert searched[0] < len(rows) / 2 and searched[1] > 1
+    in_one_block, in_all_blocks = searches
+    assert in_all_blocks.nodes < min(in_one_block.nodes, len(rows) / 2) and in_all_blocks.blocks > 1
 
 
 def test_components_are_merged_across_tasks(spark):
     links = [(node, node + 1) for node in range(60) if node % 20 != 19]
-    found = classes.components(small_frame(spark, links, "a bigint, b bigint"), links_per_task=25)
+    found = components(small_frame(spark, links, "a bigint, b bigint"), links_per_task=25)
     assert rows_of(found, "node", "class") == [(node, node // 20 * 20) for node in range(60)]
 
 
