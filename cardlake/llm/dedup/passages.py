@@ -16,13 +16,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.dedup import anchors
-from cardlake.llm.support.arrays import lists, offsets_of, pack, structs, text_slices, unpack
+from cardlake.llm.support.arrays import lists, offsets_of, pack, structs, unpack
 from cardlake.llm.support.parcels import exchange
 from cardlake.llm.support.steps import row_key, stored, text_of, total_bytes, unused_name
+from cardlake.llm.support.tasks import per_text
 from cardlake.llm.support.words import VERBATIM, Words
 from cardlake.operators.joins import lookup
 
@@ -41,7 +42,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     passages, and a null id is an id like any other. A null text has no words and gives the empty text. Other
     columns are ignored, and no rows give no rows.
     """
-    marked, cut = _with_cut(docs.select("doc_id", "text"), window)
+    marked, cut = _with_cut(docs.select("doc_id", "text"), window, count_all=True)
     return marked.select("doc_id", f"{cut}.*")
 
 
@@ -51,7 +52,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, length_column:
     The rest of a text keeps its white space, and its `length_column`, if there is one, is counted anew. Rows
     without repeats, null texts among them, and all other columns stay as they are.
     """
-    marked, name = _with_cut(docs, window)
+    marked, name = _with_cut(docs, window, count_all=False)
     cut = F.col(name)
     untouched = cut["n_removed"] == 0
     kept = marked.where(untouched | (cut["n_removed"] < cut["n_words"]))
@@ -61,13 +62,17 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, length_column:
     return kept.withColumn("text", F.when(untouched, F.col("text")).otherwise(cut["text"])).drop(name)
 
 
-def _with_cut(docs: DataFrame, window: int) -> tuple[DataFrame, str]:
+def _with_cut(docs: DataFrame, window: int, count_all: bool) -> tuple[DataFrame, str]:
+    """Add a `_CUT` column and give its name. Without `count_all`, texts without a hit are not even read."""
     if window < 1:
         raise ValueError("a window needs at least one word")
     key, marks, cut = (unused_name(docs, name) for name in ("_key", "_marks", "_cut"))
     found = _marks(docs, window).select(F.col("key").alias(key), F.struct("hits", "stops").alias(marks))
     marked = docs.withColumn(key, row_key()).join(found, key, "left")
-    return marked.withColumn(cut, _cut(text_of(), F.col(marks), window)).drop(key, marks), cut
+    hits, stops = F.col(marks)["hits"], F.col(marks)["stops"]
+    text = text_of() if count_all else F.when(hits.isNull(), "").otherwise(text_of())
+    result = per_text(docs.sparkSession, text, _cut, _CUT, hits, stops, window=window)
+    return marked.withColumn(cut, result).drop(key, marks), cut
 
 
 def _marks(docs: DataFrame, window: int) -> DataFrame:
@@ -85,14 +90,7 @@ def _marks(docs: DataFrame, window: int) -> DataFrame:
     return stored(hits.join(stops, "key", "left"))
 
 
-def _cut(text: Column, marks: Column, window: int) -> Column:
-    def cut(texts: pa.Array, hits: pa.Array, stops: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_cut_chunk(texts[at], hits[at], stops[at], window) for at in text_slices(texts)])
-
-    return F.arrow_udf(cut, _CUT).asNondeterministic()(text, marks["hits"], marks["stops"])
-
-
-def _cut_chunk(texts: pa.Array, hits: pa.Array, stops: pa.Array, window: int) -> pa.Array:
+def _cut(texts: pa.Array, hits: pa.Array, stops: pa.Array, window: int) -> pa.Array:
     words = Words.of(texts, VERBATIM)
     document, word = anchors.word_places(stops)
     starts = np.setdiff1d(anchors.extensions(words, hits, window), words.offsets[document] + word, assume_unique=True)

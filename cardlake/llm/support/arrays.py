@@ -54,7 +54,10 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, budget)
+    """Runs of texts of about equal size, which is as near to `budget` as it can be."""
+    sizes = pc.binary_length(texts).to_numpy() + _ROW_BYTES
+    total = int(sizes.sum())
+    return slices(sizes, total // max(round(total / budget), 1) + 1)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, budget: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

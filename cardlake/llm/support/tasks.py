@@ -3,11 +3,12 @@
 import atexit
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import suppress
-from functools import partial
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -17,15 +18,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import cardlake
-from cardlake.llm.support.arrays import text_slices
+from cardlake.llm.support.arrays import CHUNK_BYTES, text_slices
 from cardlake.sources import files
 from cardlake.workspace import shared_folder
 
+Kept = TypeVar("Kept")
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_kept_by_step: dict[str, dict] = {}
 _shipped: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Unless the user chose a size, keep Arrow batches small: both the JVM and Python hold several copies of each."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * CHUNK_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import the library without its being installed there. One given to --py-files already is."""
     package = Path(cardlake.__file__).parent
     with _shipping:
@@ -48,22 +61,55 @@ def _discard(folder: files.OwnFolder) -> None:
         folder.remove()
 
 
+def kept_for_step(name: str, make: Callable[[], Kept]) -> Kept:
+    """In a task: a costly object that the worker keeps for its later tasks of the same step, and for no other."""
+    (kept,) = _kept_by_step.values()
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
+def _enter(step: str) -> None:
+    """Workers are reused, so without this each would go on holding the most that any earlier step needed."""
+    if step not in _kept_by_step:
+        _kept_by_step.clear()
+        _kept_by_step[step] = {}
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str, **settings
 ) -> DataFrame:
     """`mapInArrow` with a function that also takes keyword settings."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(partial(function, **settings), schema)
+    step = uuid.uuid4().hex
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _enter(step)
+        yield from function(batches, **settings)
+        _return_free_memory()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
-def per_text(spark: SparkSession, text: Column, function: Callable[..., pa.Array], kind: str, **settings) -> Column:
-    """A column of type `kind` that `function` computes from texts without nulls, a bounded chunk at a time.
+def per_text(
+    spark: SparkSession, text: Column, function: Callable[..., pa.Array], kind: str, *more: Column, **settings
+) -> Column:
+    """A column of type `kind` that `function` computes from texts without nulls and `more`, a chunk at a time.
 
-    Only the texts travel to Python. The column is marked so that Spark never computes it a second time for a filter.
+    Only these travel to Python. The column is marked so that Spark never computes it a second time for a filter.
     """
+    step = uuid.uuid4().hex
 
-    def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows], **settings) for rows in text_slices(texts)])
+    def by_chunk(*columns: pa.Array) -> pa.Array:
+        _enter(step)
+        chunks = ([column[rows] for column in columns] for rows in text_slices(columns[0]))
+        return pa.concat_arrays([function(*chunk, **settings) for chunk in chunks])
 
-    ship_library(spark)
-    return F.arrow_udf(by_chunk, kind).asNondeterministic()(text)
+    _prepare(spark)
+    return F.arrow_udf(by_chunk, kind).asNondeterministic()(text, *more)

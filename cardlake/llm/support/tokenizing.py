@@ -7,7 +7,6 @@ ids are gathered from a cache. Tokenizers of any other kind get each text as one
 
 import json
 import os
-import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 from operator import attrgetter
@@ -20,8 +19,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from cardlake.llm.support.arrays import offsets_of, pack, slices, unpack
+from cardlake.llm.support.tasks import kept_for_step
 
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 32 << 20
 _ENCODED_AT_ONCE = 8 << 10
 
 # The steps of a tokenizer file across whose words no token, and no change to the text, can reach.
@@ -173,9 +173,6 @@ class Encoder:
             self._last_used = self._last_used[kept]
 
 
-_encoder_of_job: dict[str, Encoder] = {}
-
-
 class SharedTokenizer:
     """A `tokenizers` file, read where the job starts and sent to its tasks. Each text's ids end with `end_id`."""
 
@@ -185,12 +182,9 @@ class SharedTokenizer:
         self.size = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self._definition = spark.sparkContext.broadcast(definition)
-        self._job = uuid.uuid4().hex
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """As `Encoder.encode`, in the narrowest type. A worker keeps its cache for the tasks of one job."""
-        if self._job not in _encoder_of_job:
-            _encoder_of_job.clear()
-            _encoder_of_job[self._job] = Encoder(self._definition.value)
-        ids, counts = _encoder_of_job[self._job].encode(texts, self.end_id)
+        """As `Encoder.encode`, in the narrowest type. A worker keeps its cache for the tasks of one step."""
+        encoder = kept_for_step("encoder", lambda: Encoder(self._definition.value))
+        ids, counts = encoder.encode(texts, self.end_id)
         return ids.astype(self.dtype, copy=False), counts
