@@ -4,8 +4,10 @@ WITH hits (rule_name, transaction_id) AS (
     UNION SELECT 'repeated_charge', transaction_id FROM repeated_charges
     UNION SELECT 'amount_outlier', transaction_id FROM client_amount_outliers
     UNION SELECT 'card_testing', transaction_id FROM card_testing_attacks
-    UNION SELECT 'velocity_alert', transaction_id FROM silver_transactions JOIN stream_velocity_alerts USING (card_id)
-        WHERE transaction_timestamp >= window_start AND transaction_timestamp < window_end
+    UNION SELECT 'velocity_alert', transaction_id FROM (
+        SELECT *, time_bucket(INTERVAL 15 MINUTE, transaction_timestamp) - to_minutes(unnest([0, 15, 30, 45])) AS start
+        FROM silver_transactions
+    ) QUALIFY count(*) OVER (PARTITION BY card_id, start) >= 5
     UNION SELECT 'dormant_card', transaction_id
         FROM silver_transactions JOIN dormant_card_reactivation USING (card_id, transaction_date)
     UNION SELECT 'unmatched_refund', refund_id FROM refund_matching WHERE purchase_id IS NULL
