@@ -93,6 +93,8 @@ class Tree:
                 self._add_text(" ")
             elif tag == "hr":
                 self._end_block()
+            elif tag == "body":
+                self.nodes[0] = (0, 0, ROOT, Role.NONE, describe(tag, attributes)[2], 0, 0)
         elif tag in KINDS:
             self._start_block(tag, *describe(tag, attributes))
         elif not attributes.endswith(('"/', "'/", " /")) and attributes != "/":

@@ -125,4 +125,4 @@ class Forest:
         return np.select([content, content_below > 0], [CONTENT, FRAME], CLUTTER)
 
     def labelled_pages(self) -> np.ndarray:
-        return self.states()[self.roots] == FRAME
+        return self.states()[self.roots] != CLUTTER

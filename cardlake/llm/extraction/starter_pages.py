@@ -38,6 +38,9 @@ class _Layout:
         self._paragraph_tag = chance.choice(("p", "p", "p", "div"))
 
     def page(self) -> str:
+        if self._chance.random() < 0.08:
+            self._style = _BARE
+            return f"<body {LABEL_ATTRIBUTE}=1>{self._chance.choice((self._story, self._paragraph, self._prose))()}"
         columns = [self._main(), self._maybe(0.6, self._sidebar)]
         self._chance.shuffle(columns)
         middle = "".join(columns)
@@ -59,6 +62,8 @@ class _Layout:
     def _story(self) -> str:
         title = f"<h1>{self._words(1, 12)}</h1>"
         title = self._chance.choice((title, title, title, self._part("headline", title), ""))
+        if self._chance.random() < 0.08:
+            return title + self._times(3, 8, lambda: f"{self._prose()}<br>")
         kinds = {self._paragraph: 30, self._heading: 3, self._list: 2, self._inset: 3, self._table: 1, self._menu: 1}
         if self._style != _BARE:
             kinds |= {self._advert: 2, self._sidebar: 1, self._form: 1, self._notice: 1, self._footer: 1}
@@ -70,8 +75,11 @@ class _Layout:
         return title + self._wrapped("".join(blocks))
 
     def _paragraph(self) -> str:
+        return f"<{self._paragraph_tag}>{self._prose()}</{self._paragraph_tag}>"
+
+    def _prose(self) -> str:
         words = self._words(*self._chance.choice(((1, 4), (4, 25), (25, 70), (25, 70), (70, 250))))
-        return f"<{self._paragraph_tag}>{words} {self._maybe(0.2, self._link)}</{self._paragraph_tag}>"
+        return f"{words} {self._maybe(0.2, self._link)}"
 
     def _heading(self) -> str:
         return "<{0}>{1}</{0}>".format(f"h{self._chance.randint(2, 6)}", self._words(1, 8))
