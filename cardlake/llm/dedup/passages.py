@@ -85,9 +85,10 @@ def _marks(docs: DataFrame, window: int) -> DataFrame:
 
     texts = docs.select(row_key().alias("key"), text_of().alias("text"))
     hits = by_bucket(texts, anchors.blocks_and_probes, anchors.PROBING, anchors.hit_blocks, "hits")
-    hit_texts = lookup(texts, hits, ["key"], "inner")
+    # Hits grow with the corpus and compress well, so Spark is not left to broadcast them by their stored size.
+    hit_texts = lookup(texts, hits.hint("merge"), ["key"], "inner")
     stops = by_bucket(hit_texts, anchors.extended_hits, anchors.EXTENDING, anchors.unmatched_windows, "stops")
-    return stored(hits.join(stops, "key", "left"))
+    return stored(hits.join(stops, "key", "left")).hint("merge")
 
 
 def _cut(texts: pa.Array, hits: pa.Array, stops: pa.Array, window: int) -> pa.Array:
