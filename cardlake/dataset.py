@@ -5,17 +5,19 @@ tables; on a snapshot they derive the same rows from the raw text as they go.
 """
 
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.functions.parsing import read_id
-from cardlake.lake import Lake, read_feed
+from cardlake.lake import Lake, read_feed, silver_by_month
 from cardlake.layers import gold, labels, transactions
 from cardlake.layers.feeds import CARDS, CATEGORIES, FEEDS, LABELS, TRANSACTIONS, USERS, Feed
 from cardlake.layers.runs import Run
 from cardlake.operators.fields import source_columns
 from cardlake.operators.json_members import explode_entries, parse_member
+from cardlake.operators.placement import in_place
 from cardlake.operators.skew import heavy_keys
 from cardlake.sources import files
 from cardlake.sources.csv_folders import write_csv
@@ -61,6 +63,10 @@ class Dataset(ABC):
     def silver(self, feed: Feed) -> DataFrame:
         """A silver table, without the run stamp."""
 
+    @abstractmethod
+    def transactions_by_month(self) -> AbstractContextManager[DataFrame]:
+        """The silver transactions, arranged to be written by month within the block."""
+
     @abstractmethod
     def unloaded(self, *feeds: Feed) -> Lake:
         """A scratch lake that has the CSV and JSON files of these feeds, and no table yet."""
@@ -137,6 +143,9 @@ class LoadedLake(Dataset):
     def silver(self, feed: Feed) -> DataFrame:
         return self.lake.silver(feed).read().selectExpr(*feed.columns)
 
+    def transactions_by_month(self) -> AbstractContextManager[DataFrame]:
+        return nullcontext(in_place(self.silver(TRANSACTIONS), transactions.MONTH))
+
     def gold(self) -> DataFrame:
         return self.lake.gold.read().selectExpr(*gold.COLUMNS)
 
@@ -188,6 +197,9 @@ class Snapshot(Dataset):
     def transactions(self, *columns: str) -> DataFrame:
         return transactions.silver_columns(transactions.clean(self.raw(TRANSACTIONS)), columns)
 
+    def transactions_by_month(self) -> AbstractContextManager[DataFrame]:
+        return silver_by_month(self.raw(TRANSACTIONS))
+
     def busy_cards(self) -> list[int]:
         # Raw rows tell this well enough, and need no validation or deduplication.
         return heavy_keys(self.raw(TRANSACTIONS).select(read_id("card_id").alias("card_id")), "card_id")

@@ -1,6 +1,7 @@
 """Merge a batch into a stored table: new keys are appended, and only partitions that lose a row are rewritten."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -8,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.dedup import keep_least
-from cardlake.operators.joins import sized
+from cardlake.operators.joins import BROADCAST_KEYS, sized
+from cardlake.operators.placement import SPLIT, in_place, least_in_place
+from cardlake.operators.sieve import candidates, mark_candidates
 from cardlake.sources.tables import Partition, Table
-from cardlake.workspace import materialised
+from cardlake.workspace import cached, materialised
 
 _ID_BLOCK_BITS, _ID_BLOCKS, _ID_RANGES = 16, 4096, 32
 
@@ -23,32 +26,61 @@ class Replaced(NamedTuple):
     rows: int
 
 
-def merge(table: Table, batch: DataFrame, keys: list[str], precedence: Sequence[str]) -> list[Replaced]:
+class _Keys(NamedTuple):
+    """Keys whose rows are to be left out, and their number."""
+
+    rows: DataFrame
+    size: int
+
+
+def merge(
+    table: Table,
+    batch: DataFrame,
+    keys: list[str],
+    precedence: Sequence[str],
+    complete: Callable[[DataFrame], DataFrame] | None = None,
+) -> list[Replaced]:
     """Make the table hold, for each key, the least of its stored row and the batch's rows.
 
     Rows are compared by the SQL expressions in `precedence`, nulls first; on a tie the stored row
     stays. So the order and grouping of batches do not matter, and a repeated batch touches no file.
     The first key is an integer.
+
+    A cached batch `with_split` is written from where it lies. With `complete`, the batch may lack columns
+    that decide nothing: that function adds them to the accepted rows, and arranges these for writing.
     """
     table.prepare()
-    offered = table.placed(keep_least(batch, keys, precedence))
-    if not (table.has_files() or table.change_feed):
-        table.add(table.arranged(offered))
-        return []
-    with materialised(offered) as offered:
+    with ExitStack() as scratch:
+        if arranged := SPLIT in batch.columns:
+            offered = scratch.enter_context(least_in_place(table.placed(batch), keys, table.partition_by, precedence))
+        else:
+            offered = table.placed(keep_least(batch, keys, precedence))
+        if not (table.has_files() or table.change_feed):
+            table.add(complete(offered) if complete else offered if arranged else table.arranged(offered))
+            return []
+        if complete:
+            # Cached rows stay partitioned by their key, so joining on it again takes no shuffle.
+            scratch.enter_context(cached(offered))
+        else:
+            offered = scratch.enter_context(materialised(offered))
         count, near = _extent(offered, keys[0])
-        stored, wanted = table.read(), sized(offered.select(*keys), count)
-        # A key may be stored in any partition. Finding it takes the key columns only; whole rows are
-        # then read just where it was found.
-        found = stored.where(near).join(wanted, keys, "left_semi")
-        holding = table.partitions_of(found) if table.partition_by else {()}
-        if not holding:
-            if count:
-                table.add(table.arranged(offered), changed=offered)
+        stored = table.read()
+        replaced, won, lost = _contest(table, stored.where(near), offered, count, keys, precedence, scratch)
+        if count == lost.size:
             return []
-        rivals = stored.where(table.within(holding) & near).join(wanted, keys, "left_semi")
-        with materialised(_clashes(rivals, offered, keys, precedence, table.partition_by)) as clashes:
-            return _settle(table, stored, offered, count, clashes, keys)
+        rewritten = {change.old for change in replaced}
+        kept = stored.where(table.within(rewritten))
+        if complete:
+            rows = accepted = complete(_without(offered, lost))
+        elif arranged:
+            rows = accepted = _without_in_place(table, offered, lost)
+        else:
+            accepted = _without(offered, lost)
+            rows = table.arranged(_without(kept, won).unionByName(accepted) if rewritten else accepted)
+        if rewritten and (complete or arranged):
+            rows = _without_in_place(table, kept, won).unionByName(accepted)
+        table.add(rows, replacing=rewritten, changed=accepted)
+        return replaced
 
 
 def _extent(rows: DataFrame, key: str) -> tuple[int, Column]:
@@ -78,16 +110,41 @@ def _clashes(
     )
 
 
-def _settle(
-    table: Table, stored: DataFrame, offered: DataFrame, n_offered: int, clashes: DataFrame, keys: list[str]
-) -> list[Replaced]:
+def _contest(
+    table: Table,
+    stored: DataFrame,
+    offered: DataFrame,
+    n_offered: int,
+    keys: list[str],
+    precedence: Sequence[str],
+    scratch: ExitStack,
+) -> tuple[list[Replaced], _Keys, _Keys]:
+    """What the offered rows replace, and the stored keys for which they win and for which they lose."""
+    # A key may be stored in any partition. Finding it takes the key columns only; whole rows are
+    # then read just where it was found, and shuffled just for the keys that were.
+    shared = stored.select(*keys, *[name for name in table.partition_by if name not in keys])
+    found = scratch.enter_context(materialised(shared.join(sized(offered.select(*keys), n_offered), keys, "left_semi")))
+    holding = {tuple(row) for row in found.select(*table.partition_by).distinct().collect()}
+    if not holding:
+        return [], _Keys(found, 0), _Keys(found, 0)
+    sides = [candidates(rows, found, keys) for rows in (stored.where(table.within(holding)), offered)]
+    clashes = scratch.enter_context(materialised(_clashes(*sides, keys, precedence, table.partition_by)))
     outcomes = clashes.groupBy("wins", "old", "new").count().collect()
     replaced = [Replaced(tuple(old), tuple(new), count) for wins, old, new, count in outcomes if wins]
-    n_won, n_lost = sum(change.rows for change in replaced), sum(count for wins, *_, count in outcomes if not wins)
-    if n_offered > n_lost:
-        won, lost = sized(clashes.where("wins"), n_won), sized(clashes.where("NOT wins"), n_lost)
-        rewritten = {change.old for change in replaced}
-        kept = stored.where(table.within(rewritten)).join(won, keys, "left_anti")
-        accepted = offered.join(lost, keys, "left_anti")
-        table.add(table.arranged(kept.unionByName(accepted)), replacing=rewritten, changed=accepted)
-    return replaced
+    won = _Keys(clashes.where("wins").select(*keys), sum(change.rows for change in replaced))
+    lost = _Keys(clashes.where("NOT wins").select(*keys), sum(count for wins, *_, count in outcomes if not wins))
+    return replaced, won, lost
+
+
+def _without(rows: DataFrame, unwanted: _Keys) -> DataFrame:
+    return rows.join(sized(*unwanted), unwanted.rows.columns, "left_anti") if unwanted.size else rows
+
+
+def _without_in_place(table: Table, scan: DataFrame, unwanted: _Keys) -> DataFrame:
+    """The other rows of files that are already arranged, ready to be written with next to no shuffle."""
+    rows = in_place(scan, table.partition_by)
+    if unwanted.size <= BROADCAST_KEYS:
+        return _without(rows, unwanted)
+    marked = mark_candidates(rows, unwanted.rows, unwanted.rows.columns, "_suspect")
+    cleared = table.arranged(_without(marked.where("_suspect"), unwanted))
+    return marked.where("NOT _suspect").unionByName(cleared).drop("_suspect")

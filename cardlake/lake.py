@@ -2,7 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,6 +15,7 @@ from cardlake.layers.runs import STAMP_SCHEMA, Run
 from cardlake.layers.transactions import MONTH
 from cardlake.operators.fields import source_columns
 from cardlake.operators.json_members import explode_entries
+from cardlake.operators.placement import least_in_place, with_split
 from cardlake.sources import files
 from cardlake.sources.batch_log import BatchLog
 from cardlake.sources.catalog import Catalog
@@ -21,7 +23,7 @@ from cardlake.sources.csv_folders import read_csv, stream_csv
 from cardlake.sources.documents import read_documents, with_delivery_date
 from cardlake.sources.large_json import read_member
 from cardlake.sources.tables import Table
-from cardlake.workspace import on_release, scratch_folder, side_by_side
+from cardlake.workspace import cached, on_release, scratch_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +43,14 @@ def read_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     return read_documents(spark, folder)
 
 
+@contextmanager
+def silver_by_month(raw: DataFrame) -> Iterator[DataFrame]:
+    """The silver rows of raw transactions, arranged to be written by month within the block."""
+    valid = with_split(TRANSACTIONS.accepted(TRANSACTIONS.clean(raw)))
+    with cached(valid), least_in_place(TRANSACTIONS.derive(valid), [TRANSACTIONS.key], MONTH) as rows:
+        yield rows
+
+
 def silver_table(spark: SparkSession, feed: Feed, folder: str) -> Table:
     table = Table(spark, folder, f"{feed.schema}, {STAMP_SCHEMA}", feed.partition_by)
     if feed is LABELS:
@@ -125,7 +135,8 @@ class Lake:
     @property
     def gold(self) -> Table:
         schema = f"{gold.SCHEMA}, {STAMP_SCHEMA}"
-        return Table(self.spark, self.folder("gold", "fraud_analytics"), schema, MONTH)
+        # Card hashes take much of the space, and Snappy cannot shorten hexadecimal text.
+        return Table(self.spark, self.folder("gold", "fraud_analytics"), schema, MONTH, compression="zstd")
 
     @property
     def customer_gold(self) -> Table:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cardlake.layers.cards import ATTRIBUTE_SCHEMA
 from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS
-from cardlake.operators.joins import lookup
+from cardlake.layers.transactions import MONTH
+from cardlake.operators.joins import lookup, sized
 from cardlake.schemas import column_names
 
 # The silver tables that `enrich` takes, in the order of its arguments.
@@ -37,8 +38,31 @@ def with_labels(transactions: DataFrame, labels: DataFrame) -> DataFrame:
 
 def enrich(transactions: DataFrame, labels: DataFrame, categories: DataFrame, cards: DataFrame) -> DataFrame:
     """Add the flag, category and card attributes. The client and run stamp stay the transaction's own."""
-    described = lookup(with_labels(transactions, labels), categories.select("mcc", "mcc_description"), ["mcc"])
-    return lookup(described, cards.selectExpr("card_id", *column_names(ATTRIBUTE_SCHEMA)), ["card_id"])
+    return _with_card(_with_category(with_labels(transactions, labels), categories), cards)
+
+
+def enrich_by_card(transactions: DataFrame, labels: DataFrame, categories: DataFrame, cards: DataFrame) -> DataFrame:
+    """The rows of `enrich`, to be written by the tasks that join the cards, each making one file per month.
+
+    The attributes more than double a row's size, so they are added after its last shuffle. A card's rows
+    then stand together, and each month stores its attributes once.
+    """
+    count, labelled = categories.count(), with_labels(transactions, labels)
+    rows = _with_category(_with_card(labelled, cards.hint("shuffle_hash")), sized(categories, count))
+    return in_file_order(rows)
+
+
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """Sort each task's gold rows by month and card."""
+    return rows.sortWithinPartitions(*MONTH, "card_id", "transaction_id")
+
+
+def _with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    return lookup(rows, categories.select("mcc", "mcc_description"), ["mcc"])
+
+
+def _with_card(rows: DataFrame, cards: DataFrame) -> DataFrame:
+    return lookup(rows, cards.selectExpr("card_id", *column_names(ATTRIBUTE_SCHEMA)), ["card_id"])
 
 
 def with_clients(gold: DataFrame, users: DataFrame) -> DataFrame:

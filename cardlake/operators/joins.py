@@ -30,9 +30,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     and inherits the hot partition. Joining on the key's hash too makes the partitioning private to
     this join, so both conditions always hold.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = facts.withColumn("_key_hash", key_hash), dimension.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    theirs = [f"_key_{number}" for number in range(len(keys))]
+    # As a column, the hash would add eight incompressible bytes to every shuffled row.
+    same = [F.xxhash64(*keys) == F.xxhash64(*theirs), *[F.col(key) == F.col(name) for key, name in zip(keys, theirs)]]
+    joined = facts.join(dimension.withColumnsRenamed(dict(zip(keys, theirs))), same, how).drop(*theirs)
+    return joined.selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})")
 
 
 def with_share(groups: DataFrame, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Snappy Parquet tables that can be overwritten whole or changed partition by partition."""
+"""Parquet tables that can be overwritten whole or changed partition by partition."""
 
 import json
 import logging
@@ -40,6 +40,7 @@ class Table:
     sort_by: str | None = None
     partition_value: str | None = None
     change_feed: str | None = None
+    compression: str = "snappy"
 
     @property
     def columns(self) -> list[str]:
@@ -108,7 +109,7 @@ class Table:
     def appender(self, stream: DataFrame) -> DataStreamWriter:
         """A file sink into a table that nothing else writes: readers see only the files in the sink's log."""
         self.prepare()
-        writer = stream.writeStream.format("parquet").options(path=self.path, compression="snappy")
+        writer = stream.writeStream.format("parquet").options(path=self.path, compression=self.compression)
         return writer.partitionBy(*self.partition_by)
 
     def add(
@@ -195,4 +196,4 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.mode("overwrite").partitionBy(*self.partition_by)
-        writer.options(compression="snappy", partitionOverwriteMode="static").parquet(folder)
+        writer.options(compression=self.compression, partitionOverwriteMode="static").parquet(folder)

@@ -46,9 +46,12 @@ def gold_job(transactions: DataFrame, lookups: Lake, target: Table) -> DataStrea
     target.prepare()
 
     def update(rows: DataFrame, _: int) -> None:
-        flags = labels.read().where(labels.within(labels.partitions_of(rows)))
-        enriched = gold.enrich(rows, flags, lookups.newest(CATEGORIES), lookups.newest(CARDS))
-        merge(target, enriched.selectExpr(*target.columns), [TRANSACTIONS.key], LEAST_ROW)
+        def enrich(accepted: DataFrame) -> DataFrame:
+            flags = labels.read().where(labels.within(labels.partitions_of(rows)))
+            enriched = gold.enrich_by_card(accepted, flags, lookups.newest(CATEGORIES), lookups.newest(CARDS))
+            return enriched.selectExpr(*target.columns)
+
+        merge(target, rows, [TRANSACTIONS.key], LEAST_ROW, complete=enrich)
 
     return transactions.writeStream.foreachBatch(update)
 
@@ -84,11 +87,12 @@ def stream_raw_to_silver(spark: SparkSession, folder: str) -> DataFrame:
 def stream_gold_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the silver transactions into gold, and return its main columns."""
     data, target = open_dataset(spark, folder), Lake.scratch(spark).gold
-    replay, lookups = side_by_side(
-        spark,
-        lambda: Replay(Run().stamp(data.silver(TRANSACTIONS)), "transaction_date"),
-        lambda: data.stored(LABELS, CATEGORIES, CARDS),
-    )
+
+    def store_silver() -> Replay:
+        with data.transactions_by_month() as rows:
+            return Replay(Run().stamp(rows), "transaction_date", arranged=True)
+
+    replay, lookups = side_by_side(spark, store_silver, lambda: data.stored(LABELS, CATEGORIES, CARDS))
     run_replay([replay], gold_job(replay.stream, lookups, target))
     return target.read().selectExpr(
         *("transaction_id", "transaction_timestamp", "transaction_year", "transaction_month", "client_id"),

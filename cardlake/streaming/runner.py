@@ -30,14 +30,24 @@ def small_state_session(spark: SparkSession, partitions: int = 4) -> SparkSessio
 
 
 class Replay:
-    """Rows stored as Parquet files, which arrive in a stream's folder in deliveries of whole months."""
+    """Rows stored as Parquet files, which arrive in a stream's folder in deliveries of whole months.
 
-    def __init__(self, rows: DataFrame, day: str, deliveries: int = DELIVERIES, reader: SparkSession | None = None):
+    Rows that are already `arranged` are stored without a shuffle.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        day: str,
+        deliveries: int = DELIVERIES,
+        reader: SparkSession | None = None,
+        arranged: bool = False,
+    ):
         self.spark = rows.sparkSession
         self._folder = files.OwnFolder(self.spark, scratch_folder(self.spark, "replay"))
         waiting, inbox = files.join(self._folder.path, "waiting"), files.join(self._folder.path, "inbox")
-        by_month = rows.withColumn("month", month_number(day)).hint("rebalance", "month")
-        by_month.write.parquet(waiting, partitionBy="month")
+        by_month = rows.withColumn("month", month_number(day))
+        (by_month if arranged else by_month.hint("rebalance", "month")).write.parquet(waiting, partitionBy="month")
         months = sorted(int(entry.name.removeprefix("month=")) for entry in files.children(self.spark, waiting))
         self.pending = even_runs(months, deliveries)
         files.make_folder(self.spark, inbox)
