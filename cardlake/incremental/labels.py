@@ -13,9 +13,13 @@ from cardlake.layers import gold
 from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS
 from cardlake.layers.runs import Run
 from cardlake.layers.transactions import MONTH
+from cardlake.operators.sieve import mark_candidates, repeated_keys
 from cardlake.sources.tables import Table
 from cardlake.workspace import materialise
 
+_CARD_MONTH = ("card_id", *MONTH)
+_LONGEST_LIST = 256
+
 
 def apply_labels(labels: Table, gold_table: Table, entries: DataFrame) -> DataFrame:
     """Merge raw label entries into silver, bring gold in line, and return the flags that changed there.
@@ -33,20 +37,33 @@ def update_flags(gold_table: Table, labels: DataFrame) -> DataFrame:
     gold_table.prepare()
     stored = gold_table.read()
     changes = materialise(
-        stored.selectExpr("transaction_id", *MONTH, "is_fraud AS old_is_fraud")
-        .join(labels.selectExpr("transaction_id", "is_fraud AS new_is_fraud"), "transaction_id")
+        stored.selectExpr("transaction_id", *_CARD_MONTH, "is_fraud AS old_is_fraud")
+        .join(labels.selectExpr("transaction_id", "is_fraud AS new_is_fraud").hint("merge"), "transaction_id")
         .where("old_is_fraud IS DISTINCT FROM new_is_fraud")
     )
     affected = gold_table.partitions_of(changes)
-    rows = (
-        stored.where(gold_table.within(affected))
-        .join(changes.selectExpr("transaction_id", "new_is_fraud", "true AS changed"), "transaction_id", "left")
-        .withColumn("is_fraud", F.expr("if(changed, new_is_fraud, is_fraud)"))
-        .drop("new_is_fraud", "changed")
-    )
     if affected:
-        gold_table.add(gold_table.arranged(rows), replacing=affected)
-    return changes
+        rows = _with_new_flags(stored.where(gold_table.within(affected)), changes)
+        gold_table.add(gold.in_file_order(rows), replacing=affected)
+    return changes.drop("card_id")
+
+
+def _with_new_flags(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply the changes in a single shuffle, which keeps a card's month together, as it is to be stored.
+
+    Such a month gets its changes as one list. Where that would be long, each transaction gets its own.
+    """
+    crowded = repeated_keys(changes, _CARD_MONTH, _LONGEST_LIST)
+    group = F.xxhash64(*_CARD_MONTH, F.expr("if(_crowded, transaction_id, NULL)"))
+    grouped = mark_candidates(changes, crowded, _CARD_MONTH, "_crowded").groupBy(group.alias("_group"))
+    lists = grouped.agg(F.expr("collect_list((transaction_id, new_is_fraud)) AS _changes"))
+    return (
+        mark_candidates(rows, crowded, _CARD_MONTH, "_crowded")
+        .join(lists.hint("shuffle_hash"), group == F.col("_group"), "left")
+        .withColumn("_change", F.expr("get(filter(_changes, one -> one.transaction_id = transaction_id), 0)"))
+        .withColumn("is_fraud", F.expr("if(_change IS NULL, is_fraud, _change.new_is_fraud)"))
+        .select(*rows.columns)
+    )
 
 
 def gold_label_upsert(spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -55,6 +72,7 @@ def gold_label_upsert(spark: SparkSession, folder: str, cutoff: date = DEFAULT_C
     labels = lake.silver(LABELS)
     early, late = split_at(data.raw(LABELS), cutoff)
     lake.store({LABELS: LABELS.silver(early)})
-    rows = gold.enrich(data.silver(TRANSACTIONS), labels.read(), data.silver(CATEGORIES), data.silver(CARDS))
-    lake.gold.overwrite(Run().stamp(rows.selectExpr(*gold.COLUMNS)))
+    with data.transactions_by_month() as transactions:
+        rows = gold.enrich_stored(transactions, labels.read(), data.silver(CATEGORIES), data.silver(CARDS))
+        lake.gold.overwrite(Run().stamp(rows.selectExpr(*gold.COLUMNS)), arranged=True)
     return apply_labels(labels, lake.gold, late)

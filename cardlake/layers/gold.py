@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from cardlake.layers.cards import ATTRIBUTE_SCHEMA
 from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS
 from cardlake.layers.transactions import MONTH
+from cardlake.operators.dedup import keep_least
 from cardlake.operators.joins import lookup, sized
+from cardlake.operators.skew import heavy_keys
 from cardlake.schemas import column_names
 
 # The silver tables that `enrich` takes, in the order of its arguments.
@@ -52,6 +54,31 @@ def enrich_by_card(transactions: DataFrame, labels: DataFrame, categories: DataF
     return in_file_order(rows)
 
 
+def enrich_stored(transactions: DataFrame, labels: DataFrame, categories: DataFrame, cards: DataFrame) -> DataFrame:
+    """`enrich_by_card` for transactions that are cheap to read again. Whole rows are shuffled only once.
+
+    Just their keys go to meet the labels, and each flag then follows its transaction to the card's task.
+    A card with too many transactions for one task is shared among all.
+    """
+    place = ("transaction_id", "card_id")
+    keys = keep_least(transactions.select(*place).repartition("transaction_id"), place, place)
+    flags = keys.join(labels.selectExpr("transaction_id", "struct(is_fraud) AS _label").hint("merge"), "transaction_id")
+    tasks = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.when(F.col("card_id").isin(heavy_keys(transactions, "card_id")), tasks).otherwise(1)
+    labelled = (
+        transactions.unionByName(flags, allowMissingColumns=True)
+        .withColumn("_part", F.pmod(F.hash("transaction_id"), parts))
+        .repartition("card_id", "_part")
+        .withColumn("_labels", F.expr("collect_list(_label) OVER (PARTITION BY transaction_id, card_id, _part)"))
+        .where("_label IS NULL")
+        .withColumn("is_fraud", F.explode_outer("_labels.is_fraud"))
+    )
+    copies = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
+    attributes = cards.select("card_id", copies, *column_names(ATTRIBUTE_SCHEMA)).hint("shuffle_hash")
+    rows = labelled.join(attributes, ["card_id", "_part"], "left").drop("_part", "_label", "_labels")
+    return in_file_order(_with_category(rows, sized(categories, categories.count())))
+
+
 def in_file_order(rows: DataFrame) -> DataFrame:
     """Sort each task's gold rows by month and card."""
     return rows.sortWithinPartitions(*MONTH, "card_id", "transaction_id")

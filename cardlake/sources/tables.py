@@ -89,11 +89,11 @@ class Table:
             return F.lit(bool(partitions))
         return F.concat_ws("/", *self.partition_by).isin(["/".join(map(str, one)) for one in partitions])
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, including partitions that `rows` lacks."""
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Replace the whole table, including partitions that `rows` lacks. `arranged` rows are not shuffled again."""
         for entry in self._unsettled():
             files.write_text(self.spark, files.join(entry, _SETTLED), "superseded")
-        self._write(self.arranged(rows), self.path)
+        self._write(rows if arranged else self.arranged(rows), self.path)
 
     def overwrite_checked(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
         """Replace the whole table, unless `check` raises an error for the rows as they were written."""

@@ -22,6 +22,7 @@ DAYS = [date(2023, month, 28) for month in (2, 5, 8)]
 # How many rows with a column a query may shuffle, per transaction.
 BUDGETS = {
     "stream_gold_enrichment": {"merchant_city": 2.2, "card_number_hash": 0.5},
+    "gold_label_upsert": {"merchant_city": 2.2, "card_number_hash": 1.5},
 }
 
 
@@ -90,6 +91,7 @@ def small_thresholds(monkeypatch):
     monkeypatch.setattr("cardlake.operators.placement._FILE_ROWS", 100)
     monkeypatch.setattr("cardlake.operators.placement._TASK_ROWS", 2000)
     monkeypatch.setattr("cardlake.incremental.merge.BROADCAST_KEYS", 0)
+    monkeypatch.setattr("cardlake.incremental.labels._LONGEST_LIST", 13)
 
 
 @pytest.mark.parametrize("name", BUDGETS)
