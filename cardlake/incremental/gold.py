@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardlake.dataset import open_dataset
 from cardlake.incremental.batches import DEFAULT_CUTOFF, split_at
 from cardlake.incremental.transactions import apply_delivery
-from cardlake.lake import Lake
+from cardlake.lake import Lake, silver_by_month
 from cardlake.layers import gold
 from cardlake.layers.feeds import TRANSACTIONS
 from cardlake.plans.gold import build_gold, enriched
@@ -35,8 +35,8 @@ def refresh_gold(lake: Lake) -> set[Partition]:
     lake.gold.prepare()
     months = stale_months(lake.silver(TRANSACTIONS), lake.gold)
     if months:
-        rows = enriched(lake).where(lake.gold.within(months)).selectExpr(*lake.gold.columns)
-        lake.gold.add(lake.gold.arranged(rows), replacing=months)
+        rows = enriched(lake, lake.gold.within(months)).selectExpr(*lake.gold.columns)
+        lake.gold.add(rows, replacing=months)
     return months
 
 
@@ -44,7 +44,9 @@ def gold_month_refresh(spark: SparkSession, folder: str, cutoff: date = DEFAULT_
     """Store gold as of the cutoff, merge the later deliveries, and give each month's totals and if it was rebuilt."""
     data, lake = open_dataset(spark, folder), Lake.scratch(spark)
     early, late = split_at(data.raw(TRANSACTIONS), cutoff)
-    lake.store({feed: feed.silver(early) if feed is TRANSACTIONS else data.silver(feed) for feed in gold.INPUTS})
+    with silver_by_month(early) as rows:
+        tables = {feed: rows if feed is TRANSACTIONS else data.silver(feed) for feed in gold.INPUTS}
+        lake.store(tables, arranged=[TRANSACTIONS])
     build_gold(lake, lake.gold)
     apply_delivery(lake.silver(TRANSACTIONS), lake.delivery_quarantine, late, batch=0)
     rebuilt = lake.gold.within(refresh_gold(lake))

@@ -16,6 +16,7 @@ from cardlake.layers import transactions
 from cardlake.layers.feeds import TRANSACTIONS
 from cardlake.layers.runs import STAMP_SCHEMA, Run
 from cardlake.layers.transactions import MONTH
+from cardlake.operators.placement import SPLIT, with_split
 from cardlake.sources import files
 from cardlake.sources.batch_log import BatchLog
 from cardlake.sources.literals import small_frame
@@ -47,7 +48,7 @@ def apply_delivery(table: Table, quarantine: BatchLog, raw: DataFrame, batch: in
 
     The batch is scanned once. Applying it again leaves the same rows.
     """
-    run, cleaned = Run(), transactions.clean(raw)
+    run, cleaned = Run(), with_split(transactions.clean(raw))
     set_aside = partial(quarantine.write, batch, run.stamp(TRANSACTIONS.quarantined(cleaned)))
     return _merge_valid(table, cleaned, LEAST_ROW, run, set_aside)
 
@@ -73,7 +74,8 @@ def apply_corrections(lake: Lake, raw: DataFrame, batches: int) -> Table:
 def _merge_valid(
     table: Table, cleaned: DataFrame, precedence: Sequence[str], run: Run, set_aside: Callable[[], object]
 ) -> list[Replaced]:
-    valid = run.stamp(transactions.derive(TRANSACTIONS.accepted(cleaned))).selectExpr(*table.columns)
+    columns = [*table.columns, *{SPLIT}.intersection(cleaned.columns)]
+    valid = run.stamp(transactions.derive(TRANSACTIONS.accepted(cleaned))).selectExpr(*columns)
     with cached(cleaned):
         return side_by_side(table.spark, partial(merge, table, valid, [TRANSACTIONS.key], precedence), set_aside)[0]
 

@@ -23,6 +23,7 @@ DAYS = [date(2023, month, 28) for month in (2, 5, 8)]
 BUDGETS = {
     "stream_gold_enrichment": {"merchant_city": 2.2, "card_number_hash": 0.5},
     "gold_label_upsert": {"merchant_city": 2.2, "card_number_hash": 1.5},
+    "gold_month_refresh": {"merchant_city": 1.5, "card_number_hash": 0.5},
 }
 
 
