@@ -24,6 +24,7 @@ BUDGETS = {
     "stream_gold_enrichment": {"merchant_city": 2.2, "card_number_hash": 0.5},
     "gold_label_upsert": {"merchant_city": 2.2, "card_number_hash": 1.5},
     "gold_month_refresh": {"merchant_city": 1.5, "card_number_hash": 0.5},
+    "silver_transactions": {"merchant_city": 0.1},
 }
 
 
