@@ -3,16 +3,32 @@
 Every merchant starts as a community. In a sweep, each card joins the community with which it trades
 most beyond what chance would give, then each merchant does the same, and then communities merge
 into larger ones by the same rule. Measuring against chance keeps a merchant that everybody uses from
-pulling the whole network together. Each step is a join and two aggregates, and is deterministic.
+pulling the whole network together. Every step is deterministic.
+
+The links are partitioned once by card and once by merchant. In a step, the nodes' communities travel to
+the links, and each link then sends one tie to its other end.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.measures import ratio
 from cardlake.graph.links import SIDES, stored_links
 from cardlake.operators.joins import lookup
-from cardlake.workspace import materialise
+from cardlake.workspace import cached, materialise
+
+# The links of a node with more weight than this are shared among tasks.
+_TASK_WEIGHT = 100_000
+_PARTITION_LINKS = 1_000_000
+
+
+class _Ties(NamedTuple):
+    """The weight between nodes and communities. Each light node has all its ties in one partition."""
+
+    light: DataFrame
+    heavy: DataFrame
 
 
 def find_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -20,20 +36,26 @@ def find_communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
     Stops when a sweep raises the modularity, which is at most 1, by no more than `tolerance`.
     """
-    [(total,)] = links.agg(F.sum("weight")).collect()
-    total = total or 1
+    [(total, count)] = links.agg(F.sum("weight"), F.count("*")).collect()
+    total, partitions = total or 1, max(links.sparkSession.sparkContext.defaultParallelism, count // _PARTITION_LINKS)
     start = links.selectExpr("merchant_id AS node_id", "merchant_strength AS strength", "merchant_id AS community_id")
-    grouping, best, best_modularity = start.distinct(), None, -1.0
-    while True:
-        cards = _join_best(links, "card", "merchant", grouping, total)
-        merchants = _join_best(links, "merchant", "card", cards, total)
-        [(modularity,)] = merchants.agg(F.round(F.zeroifnull(F.sum("excess")) / total, 9)).collect()
-        improvement = modularity - best_modularity
-        if improvement > 0:
-            best, best_modularity = _typed(cards, "card").union(_typed(merchants, "merchant")), modularity
-        if improvement <= max(tolerance, 0):
-            return best
-        grouping = _merged(links, cards, merchants, total)
+    grouping, best, best_modularity = materialise(start.distinct()), None, -1.0
+    of_cards, of_merchants = (_outgoing(links, *sides, partitions) for sides in (SIDES, SIDES[::-1]))
+    with cached(of_cards, of_merchants):
+        # Spark knows how cached rows are partitioned only once they are there.
+        of_cards.union(of_merchants).count()
+        while True:
+            cards = materialise(_best_choice(_ties(_sent(of_merchants, grouping, partitions), partitions), total))
+            ties = _ties(_sent(of_cards, cards, partitions), partitions)
+            with cached(ties.light):
+                merchants = materialise(_best_choice(ties, total))
+                [(modularity,)] = merchants.agg(F.round(F.zeroifnull(F.sum("excess")) / total, 9)).collect()
+                improvement = modularity - best_modularity
+                if improvement > 0:
+                    best, best_modularity = _typed(cards, "card").union(_typed(merchants, "merchant")), modularity
+                if improvement <= max(tolerance, 0):
+                    return best
+                grouping = _merged(ties, merchants, total, partitions)
 
 
 def _typed(members: DataFrame, side: str) -> DataFrame:
@@ -49,36 +71,48 @@ def _volumes(members: DataFrame) -> DataFrame:
     return members.groupBy("community_id").agg(F.sum("strength").alias("volume"))
 
 
-def _best_choice(ties: DataFrame, others: DataFrame, total: int) -> DataFrame:
-    """For each node, the community of `others` with the greatest `excess` of weight over chance."""
-    excess = f"weight - strength / {total} * volume AS excess"
-    return (
-        lookup(ties, _volumes(others), ["community_id"])
-        .groupBy("node_id", "strength")
-        .agg(F.expr(f"max(struct({excess}, community_id)) AS choice"))
-        .select("node_id", "strength", "choice.*")
-    )
+def _with_volume(members: DataFrame) -> DataFrame:
+    return lookup(members, _volumes(members).hint("shuffle_hash"), ["community_id"])
 
 
-def _join_best(links: DataFrame, side: str, other_side: str, others: DataFrame, total: int) -> DataFrame:
-    ties = (
-        _with_community(links, others, other_side)
-        .groupBy(F.col(f"{side}_id").alias("node_id"), F.col(f"{side}_strength").alias("strength"), "community_id")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    return materialise(_best_choice(ties, others, total))
+def _outgoing(links: DataFrame, side: str, other_side: str, partitions: int) -> DataFrame:
+    """The links from each `source` on one side to the nodes of the other. A heavy source has several parts."""
+    part = f"pmod(xxhash64({other_side}_id), {side}_strength div {_TASK_WEIGHT} + 1) AS part"
+    target = (f"{other_side}_id AS node_id", f"{other_side}_strength AS strength")
+    return links.selectExpr(f"{side}_id AS source", part, *target, "weight").repartition(partitions, "source", "part")
+
+
+def _sent(outgoing: DataFrame, sources: DataFrame, partitions: int) -> DataFrame:
+    """Each link with its source's community, and that community's volume."""
+    parts = f"explode(sequence(0L, strength div {_TASK_WEIGHT})) AS part"
+    known = _with_volume(sources).selectExpr("node_id AS source", parts, "community_id", "volume")
+    return outgoing.join(known.repartition(partitions, "source", "part").hint("shuffle_hash"), ["source", "part"])
+
+
+def _ties(sent: DataFrame, partitions: int) -> _Ties:
+    pair, is_heavy = ("node_id", "strength", "community_id", "volume"), F.col("strength") > _TASK_WEIGHT
+    parts = sent.where(~is_heavy).repartition(partitions, "node_id"), sent.where(is_heavy)
+    return _Ties(*[part.groupBy(*pair).agg(F.sum("weight").alias("weight")) for part in parts])
+
+
+def _best_choice(ties: _Ties, total: int) -> DataFrame:
+    """For each node, the community with the greatest `excess` of weight over chance."""
+    choice = F.expr(f"max(struct(weight - strength / {total} * volume AS excess, community_id)) AS choice")
+    chosen = [part.groupBy("node_id", "strength").agg(choice) for part in ties]
+    return DataFrame.union(*chosen).select("node_id", "strength", "choice.*")
 
 
-def _merged(links: DataFrame, cards: DataFrame, merchants: DataFrame, total: int) -> DataFrame:
+def _merged(ties: _Ties, merchants: DataFrame, total: int, partitions: int) -> DataFrame:
     """Move each community's merchants, as one, to the other community whose cards favour them most."""
     sizes = _volumes(merchants)
-    ties = (
-        _with_community(_with_community(links, cards, "card"), merchants, "merchant", "node_id")
-        .where("node_id != community_id")
-        .groupBy("node_id", "community_id")
-        .agg(F.sum("weight").alias("weight"))
+    homes = _with_volume(merchants).selectExpr("node_id", "community_id AS home", "volume AS size")
+    sent = (
+        ties.light.join(homes.repartition(partitions, "node_id").hint("shuffle_hash"), "node_id")
+        .unionByName(lookup(ties.heavy, homes.hint("shuffle_hash"), ["node_id"]))
+        .where("home != community_id")
+        .selectExpr("home AS node_id", "size AS strength", "community_id", "volume", "weight")
     )
-    choices = _best_choice(lookup(ties, sizes.toDF("node_id", "strength"), ["node_id"]), cards, total)
+    choices = _best_choice(_ties(sent, partitions), total)
     # Only the smaller of two may move, or they would just swap names.
     moves = choices.join(sizes, "community_id").where("excess > 0 AND (strength, node_id) < (volume, community_id)")
     moved = lookup(merchants, moves.selectExpr("node_id AS community_id", "community_id AS target"), ["community_id"])

@@ -9,11 +9,13 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cardlake.graph.communities import find_communities
+from cardlake.graph.links import card_merchant_links
 from cardlake.operators.sieve import candidates
 from cardlake.queries import QUERIES
 from cardlake.statements import statement
 from tests.samples import card, documents, transaction, user, write_snapshot
-from tests.support import difference, snapshot_connection, values_of
+from tests.support import difference, rows_of, settings, snapshot_connection, values_of
 from tests.test_queries import STATEMENTS
 
 ROWS = 3000
@@ -110,3 +112,13 @@ def test_candidates_hold_every_match_whatever_its_type_and_few_others(spark):
     rows = spark.range(ROWS).selectExpr("nullif(id, 0) AS id")
     wanted = spark.range(0, ROWS, 1000).selectExpr("int(nullif(id, 0)) AS id")
     assert values_of(candidates(rows, wanted, ["id"]), "id") == [None, 1000, 2000]
+
+
+def test_links_are_dealt_once_and_sharing_heavy_nodes_changes_no_community(spark, monkeypatch):
+    merchant = "if(id % 7 = 0, 999, id % 3 * 100 + id % 19) AS merchant_id"
+    links = card_merchant_links(spark.range(ROWS).selectExpr("id % 60 AS card_id", merchant, "false AS is_fraud"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_columns() as moved:
+        members = rows_of(find_communities(links))
+    assert moved["merchant_id"] + moved["source"] <= 3 * links.count()
+    monkeypatch.setattr("cardlake.graph.communities._TASK_WEIGHT", 100)
+    assert rows_of(find_communities(links)) == members
