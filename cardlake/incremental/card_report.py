@@ -10,11 +10,12 @@ from cardlake.layers.feeds import LABELS, TRANSACTIONS
 from cardlake.layers.gold import with_labels
 from cardlake.operators.dedup import keep_least
 from cardlake.operators.joins import lookup
+from cardlake.operators.sieve import candidates, repeated_keys
 from cardlake.reports.card_totals import GROUP, TOTALS_SCHEMA, add_to_totals, contributions, report_of
 from cardlake.schemas import column_names
 from cardlake.sources import files
 from cardlake.sources.batch_log import BatchLog
-from cardlake.workspace import scratch_folder
+from cardlake.workspace import materialised, scratch_folder
 
 # The leading silver columns, which choose the survivor as far as the report can tell, and what it counts as.
 _VERSION_SCHEMA = """
@@ -49,10 +50,12 @@ class QuarterlyCardReport:
         """
         raw = raw.selectExpr("*", "unix_date(trunc(delivery_date, 'quarter')) AS batch")
         self._versions.write_batches(_least_versions(raw, labels, cards))
-        for (batch,) in sorted(raw.select("batch").distinct().collect()):
-            changes = _changes(self._versions.read_batch(batch), self._versions.read(before=batch))
-            totals = add_to_totals(self._totals.previous(batch).drop("quarter_start"), changes)
-            self._totals.write(batch, totals.selectExpr("*", f"date_from_unix_date({batch}) AS quarter_start"))
+        # Only ids of several quarters can replace a row. Found once, they spare each quarter a shuffle of all before.
+        with materialised(repeated_keys(self._versions.read(), ["transaction_id"])) as resent:
+            for (batch,) in sorted(raw.select("batch").distinct().collect()):
+                changes = _changes(self._versions.read_batch(batch), self._versions.read(before=batch), resent)
+                totals = add_to_totals(self._totals.previous(batch).drop("quarter_start"), changes)
+                self._totals.write(batch, totals.selectExpr("*", f"date_from_unix_date({batch}) AS quarter_start"))
 
     def snapshots(self) -> DataFrame:
         """The report as it stood after each quarter."""
@@ -62,15 +65,16 @@ class QuarterlyCardReport:
 def _least_versions(raw: DataFrame, labels: DataFrame, cards: DataFrame) -> DataFrame:
     valid = TRANSACTIONS.accepted(TRANSACTIONS.clean(raw, keep=["batch"]))
     least = keep_least(valid.selectExpr(*column_names(_VERSION_SCHEMA), "batch"), ["transaction_id", "batch"])
-    return lookup(with_labels(least, labels), cards.select("card_id", *GROUP), ["card_id"])
+    return lookup(with_labels(least, labels), cards.select("card_id", *GROUP).hint("shuffle_hash"), ["card_id"])
 
 
-def _changes(offered: DataFrame, earlier: DataFrame) -> DataFrame:
+def _changes(offered: DataFrame, earlier: DataFrame, resent: DataFrame) -> DataFrame:
     """Count every offered row, and take out the greater of the two wherever its id was counted before."""
     version = f"struct({', '.join(offered.columns)})"
+    old, new = (candidates(rows, resent, ["transaction_id"]) for rows in (earlier, offered))
     losers = (
-        earlier.selectExpr("transaction_id", f"{version} AS old")
-        .join(offered.selectExpr("transaction_id", f"{version} AS new"), "transaction_id")
+        old.selectExpr("transaction_id", f"{version} AS old")
+        .join(new.selectExpr("transaction_id", f"{version} AS new").hint("merge"), "transaction_id")
         .groupBy("transaction_id")
         .agg(F.expr("greatest(min(old), min(new)) AS loser"))
         .select("loser.*")

@@ -25,8 +25,8 @@ class BatchLog:
         return sorted(int(entry.name.removeprefix("batch=")) for entry in files.children(self.spark, self.path))
 
     def write_batches(self, rows: DataFrame) -> None:
-        """Store several batches in one job, from rows with a `batch` column."""
-        writer = rows.hint("rebalance", "batch").write.mode("overwrite").partitionBy("batch")
+        """Store several batches in one job, from rows with a `batch` column. Each task makes a file per batch."""
+        writer = rows.write.mode("overwrite").partitionBy("batch")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:

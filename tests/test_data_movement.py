@@ -27,6 +27,7 @@ BUDGETS = {
     "gold_label_upsert": {"merchant_city": 2.2, "card_number_hash": 1.5},
     "gold_month_refresh": {"merchant_city": 1.5, "card_number_hash": 0.5},
     "silver_transactions": {"merchant_city": 0.1},
+    "card_report_incremental": {"old": 0.1, "card_brand": 0.5},
 }
 
 
