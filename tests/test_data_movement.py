@@ -9,10 +9,13 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cardlake.dataset import Snapshot
 from cardlake.graph.communities import find_communities
 from cardlake.graph.links import card_merchant_links
+from cardlake.layers.feeds import TRANSACTIONS
 from cardlake.operators.sieve import candidates
 from cardlake.queries import QUERIES
+from cardlake.sources import files
 from cardlake.statements import statement
 from tests.samples import card, documents, transaction, user, write_snapshot
 from tests.support import difference, rows_of, settings, snapshot_connection, values_of
@@ -123,3 +126,10 @@ def test_links_are_dealt_once_and_sharing_heavy_nodes_changes_no_community(spark
     assert moved["merchant_id"] + moved["source"] <= 3 * links.count()
     monkeypatch.setattr("cardlake.graph.communities._TASK_WEIGHT", 100)
     assert rows_of(find_communities(links)) == members
+
+
+def test_scratch_csv_files_are_compressed_and_whole(spark, tmp_path):
+    data = Snapshot(spark, deliveries(tmp_path))
+    lake, records = data.unloaded(TRANSACTIONS), data.raw(TRANSACTIONS)
+    assert files.total_size(spark, lake.bronze(TRANSACTIONS.name)) < 30 * ROWS
+    assert rows_of(TRANSACTIONS.clean(lake.raw(TRANSACTIONS))) == rows_of(TRANSACTIONS.clean(records))
