@@ -206,7 +206,9 @@ class Snapshot(Dataset):
 
     def stored(self, *feeds: Feed) -> Lake:
         lake = Lake.scratch(self.spark)
-        lake.store({feed: self.silver(feed) for feed in feeds})
+        with self.transactions_by_month() if TRANSACTIONS in feeds else nullcontext() as rows:
+            tables = {feed: rows if feed is TRANSACTIONS else self.silver(feed) for feed in feeds}
+            lake.store(tables, arranged=[TRANSACTIONS])
         return lake
 
     def stored_gold(self) -> Table:

@@ -31,6 +31,7 @@ BUDGETS = {
     "gold_month_refresh": {"merchant_city": 1.5, "card_number_hash": 0.5},
     "silver_transactions": {"merchant_city": 0.1},
     "card_report_incremental": {"old": 0.1, "card_brand": 0.5},
+    "gold_fraud_analytics": {"merchant_city": 1.1, "card_number_hash": 0.5},
 }
 
 
