@@ -45,13 +45,17 @@ def match_refunds(transactions: DataFrame, within: timedelta = timedelta(days=90
 
 def subscriptions(transactions: DataFrame, min_months: int = 3) -> DataFrame:
     """The longest runs of consecutive months in each of which the same purchase was made."""
+    by_month = Window.partitionBy(*SAME_CHARGE).orderBy("month")
+    months = F.count("*").over(by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     # Within a run, the month and the row number rise in step, so their difference names the run.
-    run = month_number("month") - F.row_number().over(Window.partitionBy(*SAME_CHARGE).orderBy("month"))
+    run = month_number("month") - F.row_number().over(by_month)
     return (
         transactions.where(_IS_PURCHASE)
         .groupBy(*SAME_CHARGE, month_start("transaction_date").alias("month"))
         .agg(F.count("*").alias("charges"))
-        .withColumn("run", run)
+        .withColumns({"run": run, "months": months})
+        # A purchase of too few months has no long run, and would only take up memory as a group of its own.
+        .where(F.col("months") >= min_months)
         .groupBy(*SAME_CHARGE, "run")
         .agg(
             F.min("month").alias("first_month"),

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cardlake.dataset import Snapshot
+from cardlake.detection.charges import subscriptions
 from cardlake.graph.communities import find_communities
 from cardlake.graph.links import card_merchant_links
 from cardlake.layers.feeds import TRANSACTIONS
@@ -18,7 +19,7 @@ from cardlake.queries import QUERIES
 from cardlake.sources import files
 from cardlake.statements import statement
 from tests.samples import card, documents, transaction, user, write_snapshot
-from tests.support import difference, rows_of, settings, snapshot_connection, values_of
+from tests.support import difference, final_plan, rows_of, settings, snapshot_connection, values_of
 from tests.test_queries import STATEMENTS
 
 ROWS = 3000
@@ -134,3 +135,11 @@ def test_scratch_csv_files_are_compressed_and_whole(spark, tmp_path):
     lake, records = data.unloaded(TRANSACTIONS), data.raw(TRANSACTIONS)
     assert files.total_size(spark, lake.bronze(TRANSACTIONS.name)) < 30 * ROWS
     assert rows_of(TRANSACTIONS.clean(lake.raw(TRANSACTIONS))) == rows_of(TRANSACTIONS.clean(records))
+
+
+def test_single_purchases_are_dropped_before_runs_are_grouped(spark):
+    day = "add_months(date'2023-11-01', int(id % 3)) AS transaction_date"
+    runs = subscriptions(spark.range(ROWS).selectExpr("1 card_id", "1 merchant_id", "greatest(id, 2) amount", day))
+    plan = final_plan(runs)
+    assert "Filter" in plan[plan.index("Aggregate") : plan.index("Window")]
+    assert rows_of(runs, "amount", "month_count") == [(2, 3)]
