@@ -10,6 +10,7 @@ from cardlake.lake import Lake
 from cardlake.layers import gold
 from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS
 from cardlake.layers.runs import Run
+from cardlake.operators.placement import in_place
 from cardlake.reports.card_totals import (
     GROUP,
     REPORT_SCHEMA,
@@ -78,8 +79,8 @@ def card_report_job(transactions: DataFrame, lookups: Lake, state_folder: str, r
 
 def stream_raw_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw transactions through cleaning, quarantine and deduplication, and return silver."""
-    replay = Replay(open_dataset(spark, folder).raw(TRANSACTIONS), "delivery_date")
-    lake = Lake.scratch(spark)
+    raw = in_place(open_dataset(spark, folder).raw(TRANSACTIONS), ["delivery_date"])
+    replay, lake = Replay(raw, "delivery_date", arranged=True), Lake.scratch(spark)
     run_replay([replay], silver_job(replay.stream, lake.silver(TRANSACTIONS), lake.delivery_quarantine))
     return lake.silver(TRANSACTIONS).read().selectExpr(*TRANSACTIONS.columns)
 
