@@ -14,7 +14,7 @@ from cardlake.detection.takeover import purchases_after_probes, reactivations
 from cardlake.detection.velocity import QUARTER, busy_hours
 from cardlake.functions.dates import period_number
 from cardlake.functions.measures import ratio
-from cardlake.operators.joins import lookup
+from cardlake.operators.joins import matching
 from cardlake.sources.literals import small_frame
 from cardlake.workspace import materialise
 
@@ -43,7 +43,7 @@ def rule_hits(transactions: DataFrame, cards: DataFrame) -> dict[str, DataFrame]
         "amount_outlier": amount_outliers(transactions),
         "card_testing": purchases_after_probes(transactions),
         "velocity_alert": _in_busy_hours(transactions.select("transaction_id", "card_id", "transaction_timestamp")),
-        "dormant_card": lookup(transactions, reactivations(transactions), card_day, "left_semi"),
+        "dormant_card": matching(transactions, reactivations(transactions), card_day),
         "unmatched_refund": unmatched.selectExpr("refund_id AS transaction_id"),
     }
 
@@ -52,7 +52,7 @@ def _in_busy_hours(events: DataFrame) -> DataFrame:
     quarters = F.sequence(period_number("window_start", QUARTER), period_number("window_end", QUARTER) - 1)
     alerted = busy_hours(events).select("card_id", F.explode(quarters).alias("quarter"))
     timed = events.withColumn("quarter", period_number("transaction_timestamp", QUARTER))
-    return lookup(timed, alerted, alerted.columns, "left_semi")
+    return matching(timed, alerted, alerted.columns)
 
 
 def score_rules(hits: Mapping[str, DataFrame], labelled: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
 from cardlake.functions.dates import micros, month_number, month_start, utc_date
-from cardlake.operators.joins import lookup
+from cardlake.operators.joins import matching
 from cardlake.operators.sequences import follows_within, latest_event
 
 SAME_CHARGE = ("card_id", "merchant_id", "amount")
@@ -31,7 +31,7 @@ def match_refunds(transactions: DataFrame, within: timedelta = timedelta(days=90
     )
     purchases = transactions.where(_IS_PURCHASE).select(*SAME_CHARGE, _TIME, "transaction_id")
     # Few purchases are ever refunded; only those enter the as-of join.
-    candidates = lookup(purchases, refunds.select(*SAME_CHARGE).distinct(), SAME_CHARGE, "left_semi")
+    candidates = matching(purchases, refunds.select(*SAME_CHARGE).distinct(), SAME_CHARGE)
     in_time = F.unix_micros(_TIME) - F.unix_micros(f"purchase.{_TIME}") <= micros(within)
     return latest_event(refunds, candidates, SAME_CHARGE, _TIME, "purchase").select(
         "refund_id",

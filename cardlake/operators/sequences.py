@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.dates import micros, whole_seconds
-from cardlake.workspace import materialise
+from cardlake.operators.sieve import mark_candidates, repeated_keys
+from cardlake.workspace import cached, materialise
 
 SLICE = "_slice"
 
@@ -31,6 +32,22 @@ def _last_before_each_slice(sliced: DataFrame, row: Column) -> DataFrame:
     return last.where("last IS NOT NULL").select(SLICE, "last.*")
 
 
+def _in_company(rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> DataFrame:
+    """Every row that has another of its key within `reach`, and some more. Only a hash of each row is shuffled.
+
+    A row counts in its own stretch of time and in the one that its reach ends in, so two close rows share one.
+    """
+    length = max(8 * micros(reach), 1)
+    own, reached = (
+        F.xxhash64(*keys, F.expr(f"(unix_micros({time}) + {ahead}) div {length}")) for ahead in (0, micros(reach))
+    )
+    stretches = rows.select(F.explode(F.array_distinct(F.array(own, reached))).alias("_stretch"))
+    shared, marked = materialise(repeated_keys(stretches, ["_stretch"])), rows
+    for name, stretch in (("_own", own), ("_reached", reached)):
+        marked = mark_candidates(marked.withColumn("_stretch", stretch), shared, ["_stretch"], name)
+    return marked.where("_own OR _reached").select(*rows.columns)
+
+
 def follows_within(
     rows: DataFrame, keys: Sequence[str], time: str, tiebreak: str, reach: timedelta, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -38,7 +55,8 @@ def follows_within(
 
     Adds `gap_seconds`, and `previous` with that row's `time`, `tiebreak` and `carry` columns.
     """
-    sliced = materialise(with_even_slices(rows, [*keys, time, tiebreak]))
+    with cached(rows):
+        sliced = materialise(with_even_slices(_in_company(rows, keys, time, reach), [*keys, time, tiebreak]))
     # A carried row comes first in its slice, so it has no gap itself.
     carried = _last_before_each_slice(sliced, F.struct(*keys, time, tiebreak, *carry))
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(time, tiebreak)

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrameWriter
 
 from cardlake.dataset import Snapshot
 from cardlake.detection.charges import subscriptions
+from cardlake.functions.dates import HOUR
 from cardlake.graph.communities import find_communities
 from cardlake.graph.links import card_merchant_links
 from cardlake.layers.feeds import TRANSACTIONS
+from cardlake.operators.sequences import follows_within
 from cardlake.operators.sieve import candidates
 from cardlake.queries import QUERIES
 from cardlake.sources import files
@@ -144,3 +146,11 @@ def test_single_purchases_are_dropped_before_runs_are_grouped(spark):
     plan = final_plan(runs)
     assert "Filter" in plan[plan.index("Aggregate") : plan.index("Window")]
     assert rows_of(runs, "amount", "month_count") == [(2, 3)]
+
+
+def test_only_rows_with_a_close_neighbour_are_sorted(spark):
+    time = "timestamp_seconds((id div 2 - 20) * 1800 + id % 2 * if(id < 100, 3600, 360000)) AS time"
+    with shuffled_columns() as moved:
+        close = follows_within(spark.range(ROWS).selectExpr("id", "id div 2 AS key", time), ["key"], "time", "id", HOUR)
+    assert values_of(close, "id") == list(range(1, 100, 2))
+    assert moved["time"] == 100
