@@ -64,7 +64,8 @@ def apply_corrections(lake: Lake, raw: DataFrame, batches: int) -> Table:
     for batch in delivery_batches(raw, batches):
         if not files.exists(lake.spark, mark := files.join(marks, batch.identity)):
             run = Run()
-            cleaned = transactions.clean(batch.rows.withColumn("record_hash", record_hash(batch.rows)), _ORIGIN)
+            hashed = batch.rows.withColumn("record_hash", record_hash(batch.rows))
+            cleaned = with_split(transactions.clean(hashed, _ORIGIN))
             set_aside = partial(_quarantine_once, corrections_quarantine(lake), cleaned, batch, run)
             _merge_valid(table, cleaned, LATEST_DELIVERY, run, set_aside)
             files.write_text(lake.spark, mark, f"{batch.first_day} to {batch.last_day}")
@@ -74,8 +75,7 @@ def apply_corrections(lake: Lake, raw: DataFrame, batches: int) -> Table:
 def _merge_valid(
     table: Table, cleaned: DataFrame, precedence: Sequence[str], run: Run, set_aside: Callable[[], object]
 ) -> list[Replaced]:
-    columns = [*table.columns, *{SPLIT}.intersection(cleaned.columns)]
-    valid = run.stamp(transactions.derive(TRANSACTIONS.accepted(cleaned))).selectExpr(*columns)
+    valid = run.stamp(transactions.derive(TRANSACTIONS.accepted(cleaned))).selectExpr(*table.columns, SPLIT)
     with cached(cleaned):
         return side_by_side(table.spark, partial(merge, table, valid, [TRANSACTIONS.key], precedence), set_aside)[0]
 

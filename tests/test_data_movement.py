@@ -36,6 +36,7 @@ BUDGETS = {
     "card_report_incremental": {"old": 0.1, "card_brand": 0.5},
     "gold_fraud_analytics": {"merchant_city": 1.1, "card_number_hash": 0.5},
     "stream_raw_to_silver": {"merchant_city": 0.1},
+    "transaction_delivery_upsert": {"merchant_city": 0.1},
 }
 
 
