@@ -37,6 +37,7 @@ BUDGETS = {
     "gold_fraud_analytics": {"merchant_city": 1.1, "card_number_hash": 0.5},
     "stream_raw_to_silver": {"merchant_city": 0.1},
     "transaction_delivery_upsert": {"merchant_city": 0.1},
+    "gold_customer_enrichment": {"gender": 0.1},
 }
 
 
