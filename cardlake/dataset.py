@@ -213,9 +213,14 @@ class Snapshot(Dataset):
 
     def stored_gold(self) -> Table:
         table = Lake.scratch(self.spark).gold
-        table.overwrite(Run().stamp(self.gold()))
+        self.write_gold(table)
         return table
 
+    def write_gold(self, table: Table) -> None:
+        """Overwrite a table with the gold rows."""
+        rows = gold.enrich_by_card(*map(self.silver, gold.INPUTS)).selectExpr(*gold.COLUMNS)
+        table.overwrite(Run().stamp(rows), arranged=True)
+
     def layers(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         cleaned = materialise(transactions.clean(self.raw(TRANSACTIONS)))
         silver = TRANSACTIONS.survivors(cleaned)

@@ -38,6 +38,7 @@ BUDGETS = {
     "stream_raw_to_silver": {"merchant_city": 0.1},
     "transaction_delivery_upsert": {"merchant_city": 0.1},
     "gold_customer_enrichment": {"gender": 0.1},
+    "customer_card_analysis": {"merchant_city": 2.1, "card_number_hash": 0.5},
 }
 
 
