@@ -39,6 +39,7 @@ BUDGETS = {
     "transaction_delivery_upsert": {"merchant_city": 0.1},
     "gold_customer_enrichment": {"gender": 0.1},
     "customer_card_analysis": {"merchant_city": 2.1, "card_number_hash": 0.5},
+    "fraud_flag_counts": {"merchant_city": 2.1, "card_number_hash": 0.5},
 }
 
 
