@@ -29,9 +29,15 @@ def _prepared(data: Dataset) -> DataFrame:
     return with_context(history, data.silver(CARDS), data.silver(USERS))
 
 
-def train_and_score(data: Dataset, cutoff: date, model_folder: str) -> tuple[Scorecard, DataFrame]:
-    """Train on the labelled transactions before the cutoff, save the model, and score all later ones."""
-    prepared = materialise(_prepared(data))
+def train_and_score(
+    data: Dataset, cutoff: date, model_folder: str, labelled_only: bool = False
+) -> tuple[Scorecard, DataFrame]:
+    """Train on the labelled transactions before the cutoff, save the model, and score all later ones.
+
+    With `labelled_only`, a transaction without a label still counts in its card's history, but is not returned.
+    """
+    prepared = _prepared(data)
+    prepared = materialise(prepared.where("is_fraud IS NOT NULL") if labelled_only else prepared)
     is_past = F.col("transaction_date") < cutoff
     train_scorecard(prepared.where(is_past), list(FEATURES), model_folder)
     model = Scorecard.load(prepared.sparkSession, model_folder)
@@ -132,7 +138,8 @@ def fraud_model_scores(
 
 def fraud_review_budget_curve(spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """How much fraud the model catches when analysts can review only the highest-scored share."""
-    _, scored = _scored(spark, folder, cutoff)
+    data, model_folder = open_dataset(spark, folder), scratch_folder(spark, "fraud-model")
+    _, scored = train_and_score(data, cutoff, model_folder, labelled_only=True)
     return review_curve(scored)
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -15,6 +16,7 @@ from cardlake.functions.dates import HOUR
 from cardlake.graph.communities import find_communities
 from cardlake.graph.links import card_merchant_links
 from cardlake.layers.feeds import TRANSACTIONS
+from cardlake.models import fraud
 from cardlake.operators.sequences import follows_within
 from cardlake.operators.sieve import candidates
 from cardlake.queries import QUERIES
@@ -158,3 +160,11 @@ def test_only_rows_with_a_close_neighbour_are_sorted(spark):
         close = follows_within(spark.range(ROWS).selectExpr("id", "id div 2 AS key", time), ["key"], "time", "id", HOUR)
     assert values_of(close, "id") == list(range(1, 100, 2))
     assert moved["time"] == 100
+
+
+def test_the_review_curve_stores_features_only_for_labelled_transactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fraud, "materialise", stored := Mock(wraps=fraud.materialise))
+    curve = fraud.fraud_review_budget_curve(spark, deliveries(tmp_path))
+    labelled = [number for number in range(ROWS) if number % 2 == 0 or number % 3 == 0]
+    assert values_of(stored.call_args.args[0], "transaction_id") == labelled
+    assert max(values_of(curve, "reviewed_count")) == sum(number >= 2000 for number in labelled)
