@@ -17,11 +17,13 @@ from cardlake.graph.communities import find_communities
 from cardlake.graph.links import card_merchant_links
 from cardlake.layers.feeds import TRANSACTIONS
 from cardlake.models import fraud
+from cardlake.operators.placement import least_in_place, with_split
 from cardlake.operators.sequences import follows_within
 from cardlake.operators.sieve import candidates
 from cardlake.queries import QUERIES
 from cardlake.sources import files
 from cardlake.statements import statement
+from cardlake.workspace import cached
 from tests.samples import card, documents, transaction, user, write_snapshot
 from tests.support import difference, final_plan, rows_of, settings, snapshot_connection, values_of
 from tests.test_queries import STATEMENTS
@@ -168,3 +170,10 @@ def test_the_review_curve_stores_features_only_for_labelled_transactions(spark,
     labelled = [number for number in range(ROWS) if number % 2 == 0 or number % 3 == 0]
     assert values_of(stored.call_args.args[0], "transaction_id") == labelled
     assert max(values_of(curve, "reviewed_count")) == sum(number >= 2000 for number in labelled)
+
+
+@pytest.mark.parametrize("month", ["id div 1000", "id % 200", "if(id % 2 = 0, 0, id % 200)"])
+def test_the_least_rows_survive_however_the_months_lie_in_the_input(spark, month):
+    rows = with_split(spark.range(0, ROWS, 1, 3).selectExpr("nullif(id % 2900, 0) AS key", "id", f"{month} AS month"))
+    with cached(rows), least_in_place(rows, ["key"], ["month"]) as least:
+        assert values_of(least, "id") == list(range(2900))
