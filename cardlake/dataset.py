@@ -218,8 +218,8 @@ class Snapshot(Dataset):
 
     def write_gold(self, table: Table) -> None:
         """Overwrite a table with the gold rows."""
-        rows = gold.enrich_by_card(*map(self.silver, gold.INPUTS)).selectExpr(*gold.COLUMNS)
-        table.overwrite(Run().stamp(rows), arranged=True)
+        rows = gold.enrich_raw(self.raw(TRANSACTIONS), *map(self.silver, gold.INPUTS[1:]), self.busy_cards())
+        table.overwrite(Run().stamp(rows.selectExpr(*gold.COLUMNS)), arranged=True)
 
     def layers(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         cleaned = materialise(transactions.clean(self.raw(TRANSACTIONS)))

@@ -3,14 +3,18 @@
 Every join is a left join to a table with one row per key, so no transaction is lost or doubled.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.functions.parsing import read_id
 from cardlake.layers.cards import ATTRIBUTE_SCHEMA
 from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS
-from cardlake.layers.transactions import MONTH
+from cardlake.layers.transactions import FIELD_NAMES, MONTH, unchecked_columns, valid
 from cardlake.operators.dedup import keep_least
 from cardlake.operators.joins import lookup, sized
+from cardlake.operators.sieve import mark_candidates
 from cardlake.operators.skew import heavy_keys
 from cardlake.schemas import column_names
 
@@ -63,19 +67,59 @@ def enrich_stored(transactions: DataFrame, labels: DataFrame, categories: DataFr
     place = ("transaction_id", "card_id")
     keys = keep_least(transactions.select(*place).repartition("transaction_id"), place, place)
     flags = keys.join(labels.selectExpr("transaction_id", "struct(is_fraud) AS _label").hint("merge"), "transaction_id")
-    tasks = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = F.when(F.col("card_id").isin(heavy_keys(transactions, "card_id")), tasks).otherwise(1)
+    parts = _parts_per_card(transactions, heavy_keys(transactions, "card_id"))
     labelled = (
-        transactions.unionByName(flags, allowMissingColumns=True)
-        .withColumn("_part", F.pmod(F.hash("transaction_id"), parts))
-        .repartition("card_id", "_part")
+        _dealt_by_card(transactions, flags, parts)
         .withColumn("_labels", F.expr("collect_list(_label) OVER (PARTITION BY transaction_id, card_id, _part)"))
         .where("_label IS NULL")
         .withColumn("is_fraud", F.explode_outer("_labels.is_fraud"))
     )
+    return _completed(labelled.drop("_label", "_labels"), categories, cards, parts)
+
+
+def enrich_raw(
+    raw: DataFrame, labels: DataFrame, categories: DataFrame, cards: DataFrame, busy_cards: Sequence[int]
+) -> DataFrame:
+    """`enrich_stored` for raw transactions, which are validated and deduplicated on the way.
+
+    One shuffle of the keys both finds the repeated ids and meets the labels. Whole rows are shuffled by id only
+    where a survivor must be chosen; all others go straight to their card's task, and their flags follow.
+    """
+    key, place = TRANSACTIONS.key, ("card_id",)
+    keys = unchecked_columns(raw, [key, *place]).where(f"{key} IS NOT NULL")
+    per_id = keys.groupBy(key).agg(F.count("*").alias("_rows"), *[F.min(name).alias(name) for name in place])
+    # Both uses of `per_id` need all its columns for this, and can therefore share its shuffle.
+    settled = F.expr(" AND ".join(["_rows = 1", *[f"{name} IS NOT NULL" for name in place]]))
+    flags = with_labels(per_id.where(settled), labels).selectExpr(key, *place, "is_fraud AS _label")
+
+    marked = mark_candidates(raw.withColumn(key, read_id("id")), per_id.where(~settled), [key], "_contested")
+    survivors = with_labels(TRANSACTIONS.silver(marked.where("_contested")), labels)
+    rows = valid(marked.where("NOT _contested")).unionByName(survivors, allowMissingColumns=True)
+
+    parts = _parts_per_card(raw, busy_cards)
+    followed = f"max(_label) OVER (PARTITION BY {', '.join(place)}, {key}, _part)"
+    labelled = (
+        _dealt_by_card(rows.select(*FIELD_NAMES, "is_fraud"), flags.where("_label IS NOT NULL"), parts)
+        .withColumn("is_fraud", F.expr(f"coalesce(is_fraud, {followed})"))
+        .where("_label IS NULL")
+    )
+    return _completed(TRANSACTIONS.derive(labelled.drop("_label")), categories, cards, parts)
+
+
+def _parts_per_card(rows: DataFrame, busy_cards: Sequence[int]) -> Column:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(F.col("card_id").isin(*busy_cards), tasks).otherwise(1)
+
+
+def _dealt_by_card(transactions: DataFrame, flags: DataFrame, parts: Column) -> DataFrame:
+    rows = transactions.unionByName(flags, allowMissingColumns=True)
+    return rows.withColumn("_part", F.pmod(F.hash("transaction_id"), parts)).repartition("card_id", "_part")
+
+
+def _completed(labelled: DataFrame, categories: DataFrame, cards: DataFrame, parts: Column) -> DataFrame:
     copies = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part")
     attributes = cards.select("card_id", copies, *column_names(ATTRIBUTE_SCHEMA)).hint("shuffle_hash")
-    rows = labelled.join(attributes, ["card_id", "_part"], "left").drop("_part", "_label", "_labels")
+    rows = labelled.join(attributes, ["card_id", "_part"], "left").drop("_part")
     return in_file_order(_with_category(rows, sized(categories, categories.count())))
 
 

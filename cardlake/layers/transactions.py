@@ -100,6 +100,11 @@ def valid(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return derive(clean(raw, keep).where(_IS_VALID).drop("rejection_reason"))
 
 
+def unchecked_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some typed or derived columns of every raw row, valid or not. Only the id and their own sources are read."""
+    return derive(read_fields(raw, FIELDS, checked=FIELD_NAMES[:1])).selectExpr(*columns)
+
+
 def silver_columns(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of the silver table, straight from cleaned rows.
 

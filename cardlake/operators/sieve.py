@@ -15,7 +15,8 @@ _WORDS = 1 << 20
 def mark_candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a flag that is true for every row whose keys are in `wanted`, and for few others. Null is a key too."""
     code, types = f"xxhash64({', '.join(keys)})", dict(rows.dtypes)
-    word = f"pmod(shiftright({code}, 18), {_WORDS}) AS _word"
+    # A remainder counts as nullable. Its null check would be pushed into `wanted`, whose shuffles could not be shared.
+    word = f"shiftright({code}, 18) & {_WORDS - 1} AS _word"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (0, 6, 12))
     # Equal values hash alike only if they have the same type.
     alike = wanted.selectExpr(*[f"try_cast({key} AS {types[key]}) AS {key}" for key in keys])

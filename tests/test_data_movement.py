@@ -15,6 +15,7 @@ from cardlake.detection.charges import subscriptions
 from cardlake.functions.dates import HOUR
 from cardlake.graph.communities import find_communities
 from cardlake.graph.links import card_merchant_links
+from cardlake.layers import gold
 from cardlake.layers.feeds import TRANSACTIONS
 from cardlake.models import fraud
 from cardlake.operators.placement import least_in_place, with_split
@@ -134,6 +135,40 @@ def test_query_gives_the_stated_rows_within_its_shuffle_budget(spark, tmp_path,
         assert 0 < moved[column] <= times * ROWS, column
 
 
+def test_flags_are_counted_after_one_shuffle_of_whole_transactions(spark, tmp_path):
+    with shuffled_columns() as moved:
+        counts = QUERIES["fraud_flag_counts"](spark, deliveries(tmp_path))
+    assert dict(counts.collect()) == {True: 286, False: 1714, None: 1000}
+    assert 0 < moved["merchant_city"] <= 1.1 * ROWS
+
+
+def _gold_difference(spark, folder: str) -> str | None:
+    rows = Snapshot(spark, folder).stored_gold().read().selectExpr(*gold.COLUMNS)
+    return difference(snapshot_connection(folder), rows.toArrow(), statement(STATEMENTS["gold_fraud_analytics"]))
+
+
+def test_gold_from_damaged_raw_rows_is_right_in_every_column(spark, odd_snapshot):
+    assert _gold_difference(spark, odd_snapshot) is None
+
+
+def test_flags_reach_survivors_on_another_card_or_month_and_rows_marked_by_chance(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardlake.operators.sieve._WORDS", 1)
+    # Made up for the test: ids that come again with another card, another month, a bad amount or unchanged.
+    changes = [{"card_id": "1"}, {"date": "2023-02-28 23:59:00"}, {"card_id": "1", "amount": "?"}, {}]
+    first = [{"id": str(number), "card_id": "2", "date": "2023-03-01 00:00:00"} for number in range(200)]
+    again = [{**row, "id": f" {row['id']}.0", **change} for row, change in zip(first, changes * 6)]
+    flags = {number: ("Yes", "No", "?")[number % 3] for number in range(200) if number % 5}
+    folder = write_snapshot(
+        tmp_path,
+        transactions=[transaction(**row) for row in first + again],
+        cards=[card(id="1", card_type="Prepaid"), card(id="2")],
+        mcc_files=documents('{"5812": "Restaurants"}'),
+        label_files=documents(json.dumps({"target": flags}), delivery_date=DAYS[2]),
+    )
+    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        assert _gold_difference(spark, folder) is None
+
+
 def test_candidates_hold_every_match_whatever_its_type_and_few_others(spark):
     rows = spark.range(ROWS).selectExpr("nullif(id, 0) AS id")
     wanted = spark.range(0, ROWS, 1000).selectExpr("int(nullif(id, 0)) AS id")
