@@ -84,8 +84,11 @@ def enrich_raw(
 
     One shuffle of the keys both finds the repeated ids and meets the labels. Whole rows are shuffled by id only
     where a survivor must be chosen; all others go straight to their card's task, and their flags follow.
+
+    A flag also carries its month. The sort that puts it beside its transaction is then already the order of
+    the files, so the rows are not sorted, or spilled, again once the card attributes have widened them.
     """
-    key, place = TRANSACTIONS.key, ("card_id",)
+    key, place = TRANSACTIONS.key, (*MONTH, "card_id")
     keys = unchecked_columns(raw, [key, *place]).where(f"{key} IS NOT NULL")
     per_id = keys.groupBy(key).agg(F.count("*").alias("_rows"), *[F.min(name).alias(name) for name in place])
     # Both uses of `per_id` need all its columns for this, and can therefore share its shuffle.
@@ -99,7 +102,7 @@ def enrich_raw(
     parts = _parts_per_card(raw, busy_cards)
     followed = f"max(_label) OVER (PARTITION BY {', '.join(place)}, {key}, _part)"
     labelled = (
-        _dealt_by_card(rows.select(*FIELD_NAMES, "is_fraud"), flags.where("_label IS NOT NULL"), parts)
+        _dealt_by_card(rows.select(*FIELD_NAMES, *MONTH, "is_fraud"), flags.where("_label IS NOT NULL"), parts)
         .withColumn("is_fraud", F.expr(f"coalesce(is_fraud, {followed})"))
         .where("_label IS NULL")
     )

@@ -90,9 +90,10 @@ def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def derive(rows: DataFrame) -> DataFrame:
-    """Add the calendar columns and flags of which `rows` has the source."""
-    present = set(rows.columns)
-    return rows.selectExpr("*", *[f"{sql} AS {name}" for name, (source, sql) in _DERIVED.items() if source in present])
+    """Add the calendar columns and flags that `rows` lacks, and of which it has the source."""
+    known = set(rows.columns)
+    added = [f"{sql} AS {name}" for name, (source, sql) in _DERIVED.items() if source in known and name not in known]
+    return rows.selectExpr("*", *added)
 
 
 def valid(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
