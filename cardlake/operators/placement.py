@@ -51,20 +51,25 @@ def in_place(scan: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def least_in_place(
     rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str], order: Sequence[str] = ()
 ) -> Iterator[DataFrame]:
-    """`keep_least` of cached rows `with_split`. Only repeated keys and rows too scattered for a file are shuffled."""
+    """`keep_least` of cached rows `with_split`. Only repeated keys and rows too scattered for a file are shuffled.
 
-    def gathered(moving: DataFrame) -> DataFrame:
-        return keep_least(moving.select(*columns), keys, order).hint("rebalance", *partition_by)
+    A scattered row whose key occurs once has no rival, so it goes straight to the task that writes its partition.
+    """
+
+    def least(rivals: DataFrame) -> DataFrame:
+        return keep_least(rivals.select(*columns), keys, order)
 
     def marked(part: DataFrame) -> DataFrame:
         return mark_candidates(mark_candidates(part, repeated, keys, "_repeated"), scattered, piece, "_scattered")
 
     columns, largest = rows.drop(SPLIT).columns, _largest_split(rows)
     if largest < _FILE_ROWS:
-        yield gathered(rows)
+        yield least(rows).hint("rebalance", *partition_by)
         return
     piece, moves = [SPLIT, *partition_by], F.expr("_repeated OR _scattered")
     scattered = rows.groupBy(*piece).count().where(F.col("count") < _FILE_ROWS)
     with materialised(repeated_keys(rows, keys)) as repeated:
         staying = marked(_in_portions(rows, largest)).where(~moves)
-        yield staying.select(*columns).union(gathered(marked(rows).where(moves)))
+        single = marked(rows).where("_scattered AND NOT _repeated").select(*columns)
+        moving = least(marked(rows).where("_repeated")).union(single)
+        yield staying.select(*columns).union(moving.hint("rebalance", *partition_by))

@@ -221,3 +221,15 @@ def test_the_least_rows_survive_however_the_months_lie_in_the_input(spark, month
     rows = with_split(spark.range(0, ROWS, 1, 3).selectExpr("nullif(id % 2900, 0) AS key", "id", f"{month} AS month"))
     with cached(rows), least_in_place(rows, ["key"], ["month"]) as least:
         assert values_of(least, "id") == list(range(2900))
+
+
+def test_a_load_of_finely_mixed_months_shuffles_whole_rows_once(spark, tmp_path):
+    # Made up for the test: an export of five years in no order of time, and ten ids that come again a day earlier.
+    days = [f"{2015 + number % 5}-{number % 12 + 1:02}-02" for number in range(ROWS)]
+    rows = [transaction(id=str(number), date=day) for number, day in enumerate(days)]
+    again = [transaction(id=str(number), date=f"{day[:-1]}1") for number, day in enumerate(days[:10])]
+    folder = write_snapshot(tmp_path, transactions=rows + again)
+    with shuffled_columns() as moved:
+        loaded = QUERIES["silver_transactions"](spark, folder).toArrow()
+    assert difference(snapshot_connection(folder), loaded, statement(STATEMENTS["silver_transactions"])) is None
+    assert ROWS <= moved["merchant_city"] <= 1.1 * ROWS
