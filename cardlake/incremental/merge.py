@@ -46,8 +46,8 @@ def merge(
     stays. So the order and grouping of batches do not matter, and a repeated batch touches no file.
     The first key is an integer.
 
-    A cached batch `with_split` is written from where it lies. With `complete`, the batch may lack columns
-    that decide nothing: that function adds them to the accepted rows, and arranges these for writing.
+    A cached batch `with_split` is compared and written from where it lies. With `complete`, the batch may lack
+    columns that decide nothing: that function adds them to the accepted rows, and arranges these for writing.
     """
     table.prepare()
     with ExitStack() as scratch:
@@ -55,17 +55,20 @@ def merge(
             offered = scratch.enter_context(least_in_place(table.placed(batch), keys, table.partition_by, precedence))
         else:
             offered = table.placed(keep_least(batch, keys, precedence))
-        if not (table.has_files() or table.change_feed):
-            table.add(complete(offered) if complete else offered if arranged else table.arranged(offered))
+        if not table.has_files():
+            rows = complete(offered) if complete else offered if arranged else table.arranged(offered)
+            table.add(rows, changed=rows)
             return []
         if complete:
             # Cached rows stay partitioned by their key, so joining on it again takes no shuffle.
             scratch.enter_context(cached(offered))
-        else:
+        elif not arranged:
             offered = scratch.enter_context(materialised(offered))
-        count, near = _extent(offered, keys[0])
+        # A cached batch has the same keys as its survivors, which are then chosen only once, to be written.
+        contenders = table.placed(batch) if arranged else offered
+        count, near = _extent(contenders, keys[0])
         stored = table.read()
-        replaced, won, lost = _contest(table, stored.where(near), offered, count, keys, precedence, scratch)
+        replaced, won, lost = _contest(table, stored.where(near), contenders, count, keys, precedence, scratch)
         if count == lost.size:
             return []
         rewritten = {change.old for change in replaced}
@@ -77,9 +80,9 @@ def merge(
         else:
             accepted = _without(offered, lost)
             rows = table.arranged(_without(kept, won).unionByName(accepted) if rewritten else accepted)
-        if rewritten and (complete or arranged):
-            rows = _without_in_place(table, kept, won).unionByName(accepted)
-        table.add(rows, replacing=rewritten, changed=accepted)
+        apart = rewritten and (complete or arranged)
+        unchanged = _without_in_place(table, in_place(kept, table.partition_by), won) if apart else None
+        table.add(rows, replacing=rewritten, changed=accepted, unchanged=unchanged)
         return replaced
 
 
@@ -119,15 +122,22 @@ def _contest(
     precedence: Sequence[str],
     scratch: ExitStack,
 ) -> tuple[list[Replaced], _Keys, _Keys]:
-    """What the offered rows replace, and the stored keys for which they win and for which they lose."""
+    """What the offered rows replace, and the stored keys for which they win and for which they lose.
+
+    Rows `with_split` may still repeat a key; the least of them then stands for it.
+    """
+    repeats = SPLIT in offered.columns
+    # Unlike `distinct`, this shares the sort of the join and holds no hash table beside it.
+    wanted = keep_least(offered.select(*keys), keys, keys) if repeats else offered.select(*keys)
     # A key may be stored in any partition. Finding it takes the key columns only; whole rows are
     # then read just where it was found, and shuffled just for the keys that were.
     shared = stored.select(*keys, *[name for name in table.partition_by if name not in keys])
-    found = scratch.enter_context(materialised(shared.join(sized(offered.select(*keys), n_offered), keys, "left_semi")))
+    found = scratch.enter_context(materialised(shared.join(sized(wanted, n_offered), keys, "left_semi")))
     holding = {tuple(row) for row in found.select(*table.partition_by).distinct().collect()}
     if not holding:
         return [], _Keys(found, 0), _Keys(found, 0)
-    sides = [candidates(rows, found, keys) for rows in (stored.where(table.within(holding)), offered)]
+    rivals, offers = (candidates(rows, found, keys) for rows in (stored.where(table.within(holding)), offered))
+    sides = rivals, keep_least(offers, keys, precedence) if repeats else offers
     clashes = scratch.enter_context(materialised(_clashes(*sides, keys, precedence, table.partition_by)))
     outcomes = clashes.groupBy("wins", "old", "new").count().collect()
     replaced = [Replaced(tuple(old), tuple(new), count) for wins, old, new, count in outcomes if wins]
@@ -140,9 +150,8 @@ def _without(rows: DataFrame, unwanted: _Keys) -> DataFrame:
     return rows.join(sized(*unwanted), unwanted.rows.columns, "left_anti") if unwanted.size else rows
 
 
-def _without_in_place(table: Table, scan: DataFrame, unwanted: _Keys) -> DataFrame:
-    """The other rows of files that are already arranged, ready to be written with next to no shuffle."""
-    rows = in_place(scan, table.partition_by)
+def _without_in_place(table: Table, rows: DataFrame, unwanted: _Keys) -> DataFrame:
+    """The others of rows that are already arranged, ready to be written with next to no shuffle."""
     if unwanted.size <= BROADCAST_KEYS:
         return _without(rows, unwanted)
     marked = mark_candidates(rows, unwanted.rows, unwanted.rows.columns, "_suspect")

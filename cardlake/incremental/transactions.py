@@ -77,6 +77,8 @@ def _merge_valid(
 ) -> list[Replaced]:
     valid = run.stamp(transactions.derive(TRANSACTIONS.accepted(cleaned))).selectExpr(*table.columns, SPLIT)
     with cached(cleaned):
+        # Two jobs that both find the cache empty would each read and parse the batch.
+        cleaned.count()
         return side_by_side(table.spark, partial(merge, table, valid, [TRANSACTIONS.key], precedence), set_aside)[0]
 
 

@@ -67,8 +67,8 @@ def least_in_place(
         yield least(rows).hint("rebalance", *partition_by)
         return
     piece, moves = [SPLIT, *partition_by], F.expr("_repeated OR _scattered")
-    scattered = rows.groupBy(*piece).count().where(F.col("count") < _FILE_ROWS)
-    with materialised(repeated_keys(rows, keys)) as repeated:
+    small_pieces = rows.groupBy(*piece).count().where(F.col("count") < _FILE_ROWS)
+    with materialised(repeated_keys(rows, keys)) as repeated, materialised(small_pieces) as scattered:
         staying = marked(_in_portions(rows, largest)).where(~moves)
         single = marked(rows).where("_scattered AND NOT _repeated").select(*columns)
         moving = least(marked(rows).where("_repeated")).union(single)

@@ -118,19 +118,28 @@ class Table:
         replacing: Collection[Partition] = (),
         changed: DataFrame | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        unchanged: DataFrame | None = None,
     ) -> None:
         """Add `rows` in place of what the partitions in `replacing` held, and put `changed` in the change feed.
 
         Spark's overwrite deletes a partition before it moves the new files in, and a stop in between
         would lose rows that exist nowhere else. So the rows, which may come from the table itself, are
         written once, to a journal beside it, and `prepare` finishes an interrupted move from there.
+
+        If `changed` is `rows` itself, the feed copies them from the journal instead of computing them again.
+        Rows that belong in the table but not in the feed are then given as `unchanged`.
         """
         entry = files.OwnFolder(self.spark, self._journal)
         staged = self._staged(entry.path)
-        writes = [partial(self._write, rows, staged.path)]
-        if changed is not None and self.change_feed:
-            writes.append(partial(changed.write.parquet, files.join(entry.path, "changed")))
         try:
+            self._write(rows, staged.path)
+            writes = []
+            if changed is not None and self.change_feed and staged.has_files():
+                # `read` lists the files now, before those of the unchanged rows join them.
+                feed = staged.read() if changed is rows else changed
+                writes.append(partial(feed.write.parquet, files.join(entry.path, "changed")))
+            if unchanged is not None:
+                writes.append(partial(self._write, unchanged, staged.path, "append"))
             side_by_side(self.spark, *writes)
             if check:
                 check(staged.read())
@@ -194,6 +203,6 @@ class Table:
             else:
                 self._write(nothing, self.path)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.mode("overwrite").partitionBy(*self.partition_by)
+    def _write(self, rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+        writer = rows.write.mode(mode).partitionBy(*self.partition_by)
         writer.options(compression=self.compression, partitionOverwriteMode="static").parquet(folder)
