@@ -38,7 +38,7 @@ def merge(
     batch: DataFrame,
     keys: list[str],
     precedence: Sequence[str],
-    complete: Callable[[DataFrame], DataFrame] | None = None,
+    complete: Callable[[DataFrame, Column], DataFrame] | None = None,
 ) -> list[Replaced]:
     """Make the table hold, for each key, the least of its stored row and the batch's rows.
 
@@ -48,6 +48,7 @@ def merge(
 
     A cached batch `with_split` is compared and written from where it lies. With `complete`, the batch may lack
     columns that decide nothing: that function adds them to the accepted rows, and arranges these for writing.
+    It may read them more than once, and also gets a filter for a few ranges that hold all their first keys.
     """
     table.prepare()
     with ExitStack() as scratch:
@@ -55,14 +56,18 @@ def merge(
             offered = scratch.enter_context(least_in_place(table.placed(batch), keys, table.partition_by, precedence))
         else:
             offered = table.placed(keep_least(batch, keys, precedence))
-        if not table.has_files():
-            rows = complete(offered) if complete else offered if arranged else table.arranged(offered)
-            table.add(rows, changed=rows)
-            return []
         if complete:
             # Cached rows stay partitioned by their key, so joining on it again takes no shuffle.
             scratch.enter_context(cached(offered))
-        elif not arranged:
+        if not table.has_files():
+            if complete:
+                _, near = _extent(offered, keys[0])
+                rows = complete(offered, near)
+            else:
+                rows = offered if arranged else table.arranged(offered)
+            table.add(rows, changed=rows)
+            return []
+        if not (complete or arranged):
             offered = scratch.enter_context(materialised(offered))
         # A cached batch has the same keys as its survivors, which are then chosen only once, to be written.
         contenders = table.placed(batch) if arranged else offered
@@ -74,7 +79,7 @@ def merge(
         rewritten = {change.old for change in replaced}
         kept = stored.where(table.within(rewritten))
         if complete:
-            rows = accepted = complete(_without(offered, lost))
+            rows = accepted = complete(_without(offered, lost), near)
         elif arranged:
             rows = accepted = _without_in_place(table, offered, lost)
         else:

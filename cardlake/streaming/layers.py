@@ -1,6 +1,6 @@
 """Silver, gold and the card report, kept current as files land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardlake.dataset import open_dataset
@@ -47,8 +47,9 @@ def gold_job(transactions: DataFrame, lookups: Lake, target: Table) -> DataStrea
     target.prepare()
 
     def update(rows: DataFrame, _: int) -> None:
-        def enrich(accepted: DataFrame) -> DataFrame:
-            flags = labels.read().where(labels.within(labels.partitions_of(rows)))
+        def enrich(accepted: DataFrame, near: Column) -> DataFrame:
+            # A folder holds millions of ids. Its files are sorted, so the ranges skip most of their pages.
+            flags = labels.read().where(labels.within(labels.partitions_of(accepted)) & near)
             enriched = gold.enrich_by_card(accepted, flags, lookups.newest(CATEGORIES), lookups.newest(CARDS))
             return enriched.selectExpr(*target.columns)
 

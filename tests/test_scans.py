@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.incremental.merge import Replaced
 from cardlake.incremental.transactions import apply_delivery
 from cardlake.lake import Lake
-from cardlake.layers.feeds import TRANSACTIONS
-from cardlake.layers.runs import STAMP_COLUMNS
+from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS
+from cardlake.layers.runs import STAMP_COLUMNS, Run
 from cardlake.operators.placement import least_in_place, with_split
+from cardlake.sources.literals import small_frame
+from cardlake.streaming.layers import gold_job
+from cardlake.streaming.runner import Replay, run_replay
 from cardlake.workspace import cached, materialise
 from tests.samples import raw, transaction
 from tests.support import rows_of, stored_files, values_of
+from tests.test_streaming import Inbox, run_each_batch_twice
 
 ROWS = 1000
-FILES, CACHE = "Scan parquet", "InMemoryTableScan"
+LABELLED = 200_000
+FILES, CACHE, STREAM = "Scan parquet", "InMemoryTableScan", "Scan ExistingRDD"
 
 
 def _row_counters(node: dict) -> Iterator[tuple[int, str]]:
@@ -118,3 +123,36 @@ def test_the_change_feed_gets_only_winners_from_repeated_odd_and_empty_deliverie
     for again in (second, second.limit(0)):
         assert apply_delivery(silver, quarantine, again, 3) == []
         assert stored_files(lake.folder("silver")) == stored
+
+
+@pytest.fixture
+def labelled_lake(spark):
+    """A lake without cards or categories, in which the even ones of many ids are fraud."""
+    lake = Lake.scratch(spark)
+    labels = spark.range(LABELLED).selectExpr("id AS transaction_id", "id % 2 = 0 AS is_fraud")
+    lake.store({LABELS: labels, **{feed: small_frame(spark, [], feed.schema) for feed in (CATEGORIES, CARDS)}})
+    return lake
+
+
+def silver_rows(spark: SparkSession, *rows: dict) -> DataFrame:
+    return Run().stamp(TRANSACTIONS.silver(raw(spark, "transactions", *rows)))
+
+
+def test_a_gold_batch_is_read_once_with_only_the_labels_near_its_ids(spark, labelled_lake):
+    rows = silver_rows(spark, *numbered(range(2)), transaction(id="150000", date="2023-02-01"))
+    replay = Replay(rows, "transaction_date", deliveries=2)
+    with rows_by_step(spark) as read:
+        run_replay([replay], gold_job(replay.stream, labelled_lake, labelled_lake.gold))
+    assert rows_of(labelled_lake.gold.read(), *LABELS.columns) == [(0, True), (1, False), (150_000, True)]
+    assert read[STREAM] == 3
+    assert 0 < read[FILES] < LABELLED / 2
+
+
+def test_gold_takes_batches_with_no_rows_and_with_null_repeated_or_distant_ids(spark, labelled_lake):
+    rows = silver_rows(spark, *[transaction(id=str(number)) for number in (2, LABELLED - 1, 2**40)])
+    nameless = rows.withColumn("transaction_id", rows.transaction_id + None)
+    inbox = Inbox(rows.limit(0), rows.union(rows).union(nameless))
+    run_each_batch_twice(gold_job(inbox.stream, labelled_lake, labelled_lake.gold), inbox)
+    # A null id matches no stored row, so each run of its batch adds one.
+    expected = [(None, None), (None, None), (2, True), (LABELLED - 1, False), (2**40, None)]
+    assert rows_of(labelled_lake.gold.read(), *LABELS.columns) == expected
