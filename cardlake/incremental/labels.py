gold_label_upsert: reuse earlier passes instead of repeating them

Symptom: Storing 3.9M gold rows and applying 0.8M late labels read 26.8M rows in 114 stages.
Evidence: Late labels were stored twice, the label table was scanned four times for them, and all of gold was searched. The search for busy cards computed the transactions a second time for their total.
Fix: Store the batch once and seek its ids once; the merge and the gold update share the flags and id ranges found. Busy cards and their total come from one rollup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3185 -> 3037 s, shuffle 8.78 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 65.57 -> 40.34 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 16723 -> 15079 s, shuffle 55.39 -> 53.27 GB, spill 45.98 -> 47.71 GB, read 365.06 -> 226.58 GB, longest task 58 -> 63 s, peak JVM execution memory of a task 1275 -> 1342 MB; with hot keys, at 1 GB of input CPU 3298 -> 2913 s, shuffle 8.83 -> 8.50 GB, spill 0.00 -> 0.00 GB, read 64.76 -> 39.84 GB, longest task 49 -> 43 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -2,17 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.dataset import open_dataset
 from cardlake.incremental.batches import DEFAULT_CUTOFF, split_at
-from cardlake.incremental.merge import merge
+from cardlake.incremental.merge import merge, overlap
 from cardlake.lake import Lake
 from cardlake.layers import gold
 from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS
 from cardlake.layers.runs import Run
 from cardlake.layers.transactions import MONTH
+from cardlake.operators.dedup import keep_least
 from cardlake.operators.sieve import mark_candidates, repeated_keys
 from cardlake.sources.tables import Table
 from cardlake.workspace import materialise
@@ -27,17 +28,25 @@ def apply_labels(labels: Table, gold_table: Table, entries: DataFrame) -> DataFr
     Gold is compared with the merged labels of all the batch's ids, not just those that changed in
     silver. A job that stops between the two tables therefore catches up when it is run again.
     """
-    batch = materialise(LABELS.accepted(LABELS.clean(entries)))
-    merge(labels, Run().stamp(batch), [LABELS.key], ["is_fraud"])
-    return update_flags(gold_table, labels.read().join(batch.select(LABELS.key).distinct(), LABELS.key, "left_semi"))
+    keys, flag = [LABELS.key], ["is_fraud"]
+    batch = materialise(keep_least(LABELS.accepted(LABELS.clean(entries)), keys, flag))
+    labels.prepare()
+    with overlap(labels, batch, keys, flag) as known:
+        merge(labels, Run().stamp(batch), keys, flag, known=known)
+        merged = LABELS.survivors(batch.union(known.found.select(*batch.columns)))
+        return update_flags(gold_table, merged, known.near)
 
 
-def update_flags(gold_table: Table, labels: DataFrame) -> DataFrame:
-    """Give gold rows the flags of `labels`, rewriting only the months in which one differs."""
+def update_flags(gold_table: Table, labels: DataFrame, near: Column | str = "true") -> DataFrame:
+    """Give gold rows the flags of `labels`, rewriting only the months in which one differs.
+
+    With a filter in `near` that all their ids pass, the search skips the other parts of gold.
+    """
     gold_table.prepare()
     stored = gold_table.read()
     changes = materialise(
-        stored.selectExpr("transaction_id", *_CARD_MONTH, "is_fraud AS old_is_fraud")
+        stored.where(near)
+        .selectExpr("transaction_id", *_CARD_MONTH, "is_fraud AS old_is_fraud")
         .join(labels.selectExpr("transaction_id", "is_fraud AS new_is_fraud").hint("merge"), "transaction_id")
         .where("old_is_fraud IS DISTINCT FROM new_is_fraud")
     )

@@ -1,7 +1,7 @@
 """Merge a batch into a stored table: new keys are appended, and only partitions that lose a row are rewritten."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -26,6 +26,14 @@ class Replaced(NamedTuple):
     rows: int
 
 
+class Overlap(NamedTuple):
+    """A batch's number of rows, a few ranges that hold its first keys, and the stored rows that share its keys."""
+
+    size: int
+    near: Column
+    found: DataFrame
+
+
 class _Keys(NamedTuple):
     """Keys whose rows are to be left out, and their number."""
 
@@ -39,6 +47,7 @@ def merge(
     keys: list[str],
     precedence: Sequence[str],
     complete: Callable[[DataFrame, Column], DataFrame] | None = None,
+    known: Overlap | None = None,
 ) -> list[Replaced]:
     """Make the table hold, for each key, the least of its stored row and the batch's rows.
 
@@ -49,13 +58,16 @@ def merge(
     A cached batch `with_split` is compared and written from where it lies. With `complete`, the batch may lack
     columns that decide nothing: that function adds them to the accepted rows, and arranges these for writing.
     It may read them more than once, and also gets a filter for a few ranges that hold all their first keys.
+
+    A caller that has stored the batch with one row per key, and has its `overlap` with the columns that
+    `precedence` needs, passes that as `known`. The batch is then not stored, nor the table searched, again.
     """
     table.prepare()
     with ExitStack() as scratch:
         if arranged := SPLIT in batch.columns:
             offered = scratch.enter_context(least_in_place(table.placed(batch), keys, table.partition_by, precedence))
         else:
-            offered = table.placed(keep_least(batch, keys, precedence))
+            offered = table.placed(batch if known else keep_least(batch, keys, precedence))
         if complete:
             # Cached rows stay partitioned by their key, so joining on it again takes no shuffle.
             scratch.enter_context(cached(offered))
@@ -67,13 +79,14 @@ def merge(
                 rows = offered if arranged else table.arranged(offered)
             table.add(rows, changed=rows)
             return []
-        if not (complete or arranged):
+        if not (complete or arranged or known):
             offered = scratch.enter_context(materialised(offered))
         # A cached batch has the same keys as its survivors, which are then chosen only once, to be written.
         contenders = table.placed(batch) if arranged else offered
-        count, near = _extent(contenders, keys[0])
+        count, near, found = known or scratch.enter_context(overlap(table, contenders, keys))
         stored = table.read()
-        replaced, won, lost = _contest(table, stored.where(near), contenders, count, keys, precedence, scratch)
+        rivals = found if known else stored.where(near)
+        replaced, won, lost = _contest(table, rivals, contenders, found, keys, precedence, scratch)
         if count == lost.size:
             return []
         rewritten = {change.old for change in replaced}
@@ -91,6 +104,17 @@ def merge(
         return replaced
 
 
+@contextmanager
+def overlap(table: Table, batch: DataFrame, keys: list[str], columns: Sequence[str] = ()) -> Iterator[Overlap]:
+    """Seek a batch's keys in a prepared table. The rows found keep their key, partition and `columns` for the block."""
+    size, near = _extent(batch, keys[0])
+    # Unlike `distinct`, this shares the sort of the join and holds no hash table beside it.
+    wanted = keep_least(batch.select(*keys), keys, keys) if SPLIT in batch.columns else batch.select(*keys)
+    stored = table.read().where(near).select(*dict.fromkeys([*keys, *table.partition_by, *columns]))
+    with materialised(stored.join(sized(wanted, size), keys, "left_semi")) as found:
+        yield Overlap(size, near, found)
+
+
 def _extent(rows: DataFrame, key: str) -> tuple[int, Column]:
     """The number of rows, and a few ranges that hold all their keys, by which a scan skips row groups."""
     block = F.pmod(F.shiftright(key, _ID_BLOCK_BITS), F.lit(_ID_BLOCKS))
@@ -122,7 +146,7 @@ def _contest(
     table: Table,
     stored: DataFrame,
     offered: DataFrame,
-    n_offered: int,
+    found: DataFrame,
     keys: list[str],
     precedence: Sequence[str],
     scratch: ExitStack,
@@ -131,18 +155,13 @@ def _contest(
 
     Rows `with_split` may still repeat a key; the least of them then stands for it.
     """
-    repeats = SPLIT in offered.columns
-    # Unlike `distinct`, this shares the sort of the join and holds no hash table beside it.
-    wanted = keep_least(offered.select(*keys), keys, keys) if repeats else offered.select(*keys)
     # A key may be stored in any partition. Finding it takes the key columns only; whole rows are
     # then read just where it was found, and shuffled just for the keys that were.
-    shared = stored.select(*keys, *[name for name in table.partition_by if name not in keys])
-    found = scratch.enter_context(materialised(shared.join(sized(wanted, n_offered), keys, "left_semi")))
     holding = {tuple(row) for row in found.select(*table.partition_by).distinct().collect()}
     if not holding:
         return [], _Keys(found, 0), _Keys(found, 0)
     rivals, offers = (candidates(rows, found, keys) for rows in (stored.where(table.within(holding)), offered))
-    sides = rivals, keep_least(offers, keys, precedence) if repeats else offers
+    sides = rivals, keep_least(offers, keys, precedence) if SPLIT in offered.columns else offers
     clashes = scratch.enter_context(materialised(_clashes(*sides, keys, precedence, table.partition_by)))
     outcomes = clashes.groupBy("wins", "old", "new").count().collect()
     replaced = [Replaced(tuple(old), tuple(new), count) for wins, old, new, count in outcomes if wins]

@@ -11,6 +11,8 @@ def heavy_keys(rows: DataFrame, key: str) -> list:
     """
     spark = rows.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    counts = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
-    half_a_partition = counts.selectExpr(f"sum(count) / {2 * partitions}").scalar()
-    return sorted(value for value, _ in counts.where(F.col("count") > half_a_partition).collect())
+    # The rollup gives the total, under a null key, in the same pass. A subquery would compute `rows` again.
+    counts = rows.where(f"{key} IS NOT NULL").rollup(key).count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(2 * partitions).collect())
+    half_a_partition = largest.pop(None, 0) / (2 * partitions)
+    return sorted(value for value, count in largest.items() if count > half_a_partition)

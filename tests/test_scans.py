@@ -6,16 +6,19 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake.incremental.labels import apply_labels
 from cardlake.incremental.merge import Replaced
 from cardlake.incremental.transactions import apply_delivery
 from cardlake.lake import Lake
 from cardlake.layers.feeds import CARDS, CATEGORIES, LABELS, TRANSACTIONS
 from cardlake.layers.runs import STAMP_COLUMNS, Run
 from cardlake.operators.placement import least_in_place, with_split
+from cardlake.operators.skew import heavy_keys
 from cardlake.sources.literals import small_frame
 from cardlake.streaming.layers import gold_job
 from cardlake.streaming.runner import Replay, run_replay
@@ -156,3 +159,46 @@ def test_gold_takes_batches_with_no_rows_and_with_null_repeated_or_distant_ids(s
     # A null id matches no stored row, so each run of its batch adds one.
     expected = [(None, None), (None, None), (2, True), (LABELLED - 1, False), (2**40, None)]
     assert rows_of(labelled_lake.gold.read(), *LABELS.columns) == expected
+
+
+@pytest.fixture
+def flagged_lake(labelled_lake):
+    """The same lake with gold: its labelled ids in ten months, and two ids without a label."""
+    flag, month = "if(id >= 0, id % 2 = 0, NULL) AS is_fraud", f"int(id * 10 div {LABELLED}) + 1 AS transaction_month"
+    rows = labelled_lake.spark.range(-2, LABELLED)
+    labelled_lake.gold.overwrite(rows.selectExpr("id AS transaction_id", flag, "2023 AS transaction_year", month))
+    return labelled_lake
+
+
+def changed_flags(lake: Lake, *entries: tuple) -> list[tuple]:
+    changes = apply_labels(lake.silver(LABELS), lake.gold, small_frame(lake.spark, entries, "key string, value string"))
+    return rows_of(changes, "transaction_id", "old_is_fraud", "new_is_fraud")
+
+
+def test_late_labels_are_sought_once_and_only_near_their_ids(spark, flagged_lake):
+    with rows_by_step(spark) as read:
+        assert changed_flags(flagged_lake, ("2", "Yes"), ("3", "Yes")) == []
+    assert 0 < read[FILES] < LABELLED / 4
+
+
+def test_gold_catches_up_with_null_repeated_and_unreadable_labels_after_a_stop(flagged_lake, monkeypatch):
+    # Made up for the test: entries without an id or flag, that contradict each other, or that have no transaction.
+    entries = [(None, "Yes"), ("?", "No"), ("-1", "Yes"), ("-1", "No"), ("-2", None), ("-2", "Yes"), ("-9", "Yes")]
+    entries += [("2", "No"), ("2", "No"), ("3", "Yes"), ("4", "?")]
+    assert changed_flags(flagged_lake) == []
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("cardlake.incremental.labels.update_flags", Mock(side_effect=InterruptedError))
+        changed_flags(flagged_lake, *entries)
+    assert changed_flags(flagged_lake, *entries) == [(-1, None, False), (2, True, False), (4, True, None)]
+    assert changed_flags(flagged_lake, ("4", "No"), ("-2", "Yes")) == []
+    stored = flagged_lake.silver(LABELS).read().where("transaction_id < 5 AND transaction_id NOT IN (0, 1)")
+    assert rows_of(stored, *LABELS.columns) == [(-9, True), (-2, None), (-1, False), (2, False), (3, False), (4, None)]
+
+
+@pytest.mark.parametrize(("key", "heavy"), [("least(id, 500)", [500]), ("7", [7]), ("id", []), ("bigint(NULL)", [])])
+def test_heavy_keys_are_found_in_one_pass(spark, key, heavy):
+    rows = spark.range(ROWS).selectExpr(f"{key} AS key")
+    with cached(rows), rows_by_step(spark) as read:
+        assert heavy_keys(rows, "key") == heavy
+    assert read[CACHE] <= ROWS
+    assert heavy_keys(rows.limit(0), "key") == []
